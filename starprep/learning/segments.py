@@ -33,6 +33,20 @@ def _nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Colu
     return F.array_min(F.array(*[candidate(*numbered) for numbered in enumerate(centres)]))
 
 
+def _k_means(df: DataFrame, columns: Sequence[str], rows: int, k: int, seed: int) -> list[list]:
+    # K-means draws its first centres per partition, so the rows are laid out by content alone.
+    partitions = min(max(rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
+    points = (
+        df.groupBy(*columns)
+        .count()
+        .repartition(partitions, *columns)
+        .sortWithinPartitions(*columns)
+        .select(array_to_vector(F.array(*columns)).alias("features"), "count")
+    )
+    model = KMeans(k=k, seed=seed, maxIter=_ITERATIONS, tol=0.01, weightCol="count").fit(points)
+    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
+
+
 def find_segments(
     df: DataFrame, columns: Sequence[str], k: int, seed: int
 ) -> tuple[DataFrame, list[dict]]:
@@ -56,18 +70,8 @@ def find_segments(
     if not rows:
         return standard.withColumn("segment", F.lit(0)), []
 
-    # K-means draws its first centres per partition, so the rows are laid out by content alone.
-    partitions = min(max(rows // _ROWS_PER_PARTITION, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
-    points = (
-        standard.groupBy(*columns)
-        .count()
-        .repartition(partitions, *columns)
-        .sortWithinPartitions(*columns)
-        .select(array_to_vector(F.array(*columns)).alias("features"), "count")
-    )
-    model = KMeans(k=k, seed=seed, maxIter=_ITERATIONS, tol=0.01, weightCol="count").fit(points)
-    centres = sorted(centre.round(9).tolist() for centre in model.clusterCenters())
-
+    centres = _k_means(standard, columns, rows, k, seed) if any(deviations) else [[0.0] * len(columns)]
+    # While a segment is empty, the row farthest from its centre becomes a centre itself.
     while True:
         assigned = standard.select("*", _nearest(columns, centres).alias("nearest"))
         summary = (

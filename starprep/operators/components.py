@@ -100,5 +100,6 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
         )
         siblings, joined = counting(siblings, materialize)
         if not moved and not joined:
-            return lowest.toDF("node", "component")
+            centres = lowest.select("lowest", "lowest").distinct()
+            return lowest.union(centres).toDF("node", "component")
         edges = lowest.union(siblings).toDF("high", "low")

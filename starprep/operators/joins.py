@@ -12,7 +12,7 @@ from starprep.functions.columns import all_of
 from starprep.limits import BROADCAST_BYTES
 from starprep.runtime import shuffle_partitions
 
-_MOST_HOT_KEYS = 10_000
+_PORTIONS_PER_PARTITION = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -56,21 +56,28 @@ def _left_join(
 def _salt_frequent_keys(
     rows: DataFrame, table: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of a frequent key one of many salts, and that key's table row all of them.
+    """Give each row of a frequent key one of several salts, and that key's table row all of them.
 
-    A key is frequent if it would fill half a partition on its own. One pass with a sketch of
-    fixed size finds them all; the few other keys that it also names are salted harmlessly.
+    A key gets one salt for each portion of the rows that it holds, so the number of partitions
+    bounds both the frequent keys and the copies in the table.
     """
-    salts = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(F.lit(0), *[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-    support = 1 / min(2 * salts, _MOST_HOT_KEYS)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], support).first()[0]
-    is_frequent = key_hash.isin(frequent)
+    counts = rows.groupBy(key_hash.alias("key")).count()
+    portions = _PORTIONS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    portion = F.greatest(counts.agg(F.sum("count")).scalar() / portions, F.lit(1))
+    frequent = (
+        counts.select("key", F.ceil(F.col("count") / portion).alias("salts"))
+        .where(F.col("salts") > _PORTIONS_PER_PARTITION / 4)
+        .collect()
+    )
+    salts = F.lit(1)
+    if frequent:
+        keys, numbers = map(list, zip(*sorted(frequent, key=lambda row: -row.salts)))
+        by_key = F.map_from_arrays(F.lit(keys), F.lit(numbers))
+        salts = F.when(key_hash.isin(keys), by_key[key_hash]).otherwise(1)
     # Unlike a random salt, this one is the same when a lost task runs again.
     content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(salts))
-    last_salt = F.when(is_frequent, salts - 1).otherwise(0)
     return (
-        rows.withColumn("_salt", F.when(is_frequent, salt).otherwise(0)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -44,7 +44,7 @@ class Refresh:
         continues = resume and bool(runs) and runs[-1]["signature"] == signature
         first_run = runs[-1]["first_run"] if continues else number
         self.warehouse.record("refresh_started", run=number, first_run=first_run, signature=signature)
-        finished = self.finished_stages()
+        finished = finished_stages(self.warehouse)
         stages: dict[str, Callable[[], object]] = {
             "staging": self.stage,
             "clean": self.clean,
@@ -65,15 +65,6 @@ class Refresh:
         self.warehouse.record("refresh_finished", run=number)
         return star.loaded_star(self.warehouse)
 
-    def finished_stages(self) -> dict[str, int]:
-        """The stages of the latest refresh that are finished, each with the run that did it."""
-        runs = self.warehouse.history("refresh_started")
-        return {
-            entry["stage"]: entry["run"]
-            for entry in self.warehouse.history("stage_finished")
-            if entry["run"] >= runs[-1]["first_run"]
-        }
-
     def stage(self) -> None:
         if self.source_format == "csv":
             staging.stage_deliveries(self.source, self.warehouse)
@@ -107,6 +98,23 @@ class Refresh:
         return hashlib.sha256(repr(state).encode()).hexdigest()
 
 
+def finished_stages(warehouse: Warehouse) -> dict[str, int]:
+    """The stages of the latest refresh that are finished, each with the run that did it."""
+    runs = warehouse.history("refresh_started")
+    return {
+        entry["stage"]: entry["run"]
+        for entry in warehouse.history("stage_finished")
+        if entry["run"] >= runs[-1]["first_run"]
+    }
+
+
+def refreshed_star(warehouse: Warehouse) -> Star:
+    """The warehouse's star, provided that its latest refresh ran to the end."""
+    if "star" not in finished_stages(warehouse):
+        raise RuntimeError(f"{warehouse.root} holds no finished refresh")
+    return star.loaded_star(warehouse)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     data_dir: str,

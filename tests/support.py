@@ -12,28 +12,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "annonces_raw",
-    "annonces_csv",
-    "annonces_staged",
-    "annonces_clean",
-    "fact_annonces",
-    "dim_date",
-    "dim_location",
-    "dim_bien",
-    "dim_transaction",
-    "ville_aliases",
-)
-
 
 def run_sql(statement: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over a data folder, and over any results given by name."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 pattern = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(pattern)).create_view(table)
+                database.read_parquet(str(pattern)).create_view(path.stem)
         for name, result in results.items():
             database.register(name, result)
         return database.sql(statement).to_arrow_table()
