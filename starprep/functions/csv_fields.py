@@ -38,4 +38,5 @@ def unquote(field: ColumnLike) -> Column:
 
 def null_if_missing(field: ColumnLike) -> Column:
     text = as_column(field)
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
+    return F.when(~F.array_contains(markers, text), text)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import ColumnLike, as_column
 
 _DECIMAL_NOTATION = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Most numbers look like this. The cast judges these rightly, and they are too short to overflow.
+_PLAIN_DIGITS = r"\A[0-9.]{1,300}+\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-_LONG_RANGE = 2.0**63
 
 INVALID_DATE_MESSAGE = "not a valid date: "
 
@@ -24,13 +25,14 @@ def parse_number(column: ColumnLike) -> Column:
     """Finite ASCII decimal notation (sign, fraction, exponent, outer spaces) as a double."""
     text = as_column(column)
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NOTATION) & (F.abs(number) < float("inf")), number)
+    is_valid = text.rlike(_DECIMAL_NOTATION) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_PLAIN_DIGITS) | is_valid, number)
 
 
 def round_to_long(column: ColumnLike) -> Column:
     """Round a double half to even; null beyond 64 bits."""
-    number = as_column(column)
-    return F.when(number < _LONG_RANGE, F.rint(number).try_cast("long"))
+    # Spark's cast turns 2^63, which is one too many, into the greatest long. No double equals that.
+    return F.nullif(F.rint(column).try_cast("long"), F.lit(2**63 - 1))
 
 
 def coerce_integer(column: ColumnLike) -> Column:

@@ -12,7 +12,7 @@ HELD_OUT_SHARE = 0.2
 SEED = 42
 
 
-def held_out(labelled: Column, target: str) -> Column:
+def held_out(labelled: Column, target: str | Column) -> Column:
     """True for a fifth of the labelled listings. A listing stays on its side as the data grows."""
     chosen = random_share(HELD_OUT_SHARE, SEED, F.lit(target), ID)
     return F.coalesce(labelled, F.lit(False)) & chosen

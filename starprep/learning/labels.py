@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,54 +12,26 @@ from starprep.learning.holdout import held_out
 from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
 from starprep.listings.warehouse import Warehouse
+from starprep.operators.bayes import count_tokens, with_probabilities
 from starprep.plans.cleaning import transaction_from_price, type_from_title
-from starprep.runtime import materialize
 from starprep.sources.tables import save
 
-_FEATURES = 1 << 14
-_ITERATIONS = 15
-_PENALTY = 1e-4
 
-
-def with_probabilities(
-    listings: DataFrame, target: str, labels: Sequence[str], tokens: Column, warehouse: Warehouse
+def _learn(
+    listings: DataFrame, target: str, labels: Sequence[str], by_rule: Column, warehouse: Warehouse
 ) -> DataFrame:
-    """Add ``held_out`` and the ``probabilities`` of the labels, learned from a set of tokens.
-
-    The model, a logistic regression on hashed tokens, is saved in the warehouse. Listings with
-    equal tokens and label become one weighted example, which shrinks what each iteration reads.
-    """
-    label = F.nullif(F.array_position(F.lit(list(labels)), F.col(target)), F.lit(0)) - 1
-    rows = listings.withColumns(
-        {"tokens": F.array_distinct(tokens), "held_out": held_out(label.isNotNull(), target)}
-    )
-    examples = materialize(
-        rows.where(label.isNotNull() & ~F.col("held_out"))
-        .groupBy("tokens", label.alias("label"))
-        .count()
+    """Fit and save a model on the ``tokens`` of the training listings, and score all listings."""
+    labelled = F.col(target).isin(*labels)
+    rows = listings.select(
+        ID, target, held_out(labelled, target).alias("held_out"), by_rule.alias("by_rule"), "tokens"
     )
-    seen = [row.label for row in examples.select("label").distinct().collect()]
-    if len(seen) < 2:
-        certain = [float(index == max(seen, default=0)) for index in range(len(labels))]
-        return rows.withColumn("probabilities", F.lit(certain))
-
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    learner = LogisticRegression(
-        weightCol="count", maxIter=_ITERATIONS, regParam=_PENALTY, standardization=False
-    )
-    folder = warehouse.path("models", target)
-    learner.fit(hashed.transform(examples)).write().overwrite().save(folder)
-    # A freshly fitted model holds on to its session, which cannot be sent to executors.
-    scored = LogisticRegressionModel.load(folder).transform(hashed.transform(rows))
-    return scored.withColumn("probabilities", vector_to_array("probability"))
+    counts = count_tokens(rows.where(labelled & ~F.col("held_out")), "tokens", target, labels)
+    return with_probabilities(rows, "tokens", save(counts, warehouse.path("models", target)))
 
 
-def _store(
-    scored: DataFrame, target: str, predicted: str, by_rule: Column, warehouse: Warehouse, *kept: str
-) -> DataFrame:
+def _store(scored: DataFrame, target: str, predicted: str, warehouse: Warehouse) -> DataFrame:
     """Store the predictions and report their held-out accuracy beside the fixed rule's."""
-    rows = scored.select(ID, target, "held_out", *kept, by_rule.alias("by_rule"))
-    stored = save(rows, warehouse.path("predictions", target))
+    stored = save(scored.drop("probabilities"), warehouse.path("predictions", target))
     accuracy = [
         F.avg(F.col(name).eqNullSafe(F.col(target)).cast("int")).alias(f"{who}_accuracy")
         for who, name in (("model", predicted), ("rule", "by_rule"))
@@ -72,12 +41,12 @@ def _store(
     return stored.drop("by_rule")
 
 
-def title_tokens() -> Column:
-    """The title's words and its pairs of consecutive words, which tell what is named first."""
-    pairs = F.regexp_extract_all(
-        F.array_join(words("titre"), " "), F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"), 1
-    )
-    return F.concat(words("titre"), pairs)
+def with_title_tokens(listings: DataFrame) -> DataFrame:
+    """Add ``tokens``: the title's words, and its pairs of words, which tell what is named first."""
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda one, other: F.concat(one, F.lit(" "), other))
+    worded = listings.withColumn("words", words("titre"))
+    return worded.withColumn("tokens", F.concat("words", pairs)).drop("words")
 
 
 def learn_property_type(
@@ -85,15 +54,14 @@ def learn_property_type(
 ) -> DataFrame:
     """Predict every listing's type from its title alone, and fill the missing ones with it."""
     labels, warehouse = rules.PROPERTY_TYPES, Warehouse(spark, output_dir)
-    listings = inputs.staged(spark, data_dir)
+    listings = with_title_tokens(inputs.staged(spark, data_dir))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     scored = (
-        with_probabilities(listings, "type_bien", labels, title_tokens(), warehouse)
+        _learn(listings, "type_bien", labels, type_from_title(F.lit(None)), warehouse)
         .withColumn("predicted_type", F.element_at(F.lit(list(labels)), likeliest))
         .withColumn("filled_type", F.coalesce("type_bien", "predicted_type"))
     )
-    by_rule, kept = type_from_title(F.lit(None)), ("predicted_type", "filled_type")
-    return _store(scored, "type_bien", "predicted_type", by_rule, warehouse, *kept)
+    return _store(scored, "type_bien", "predicted_type", warehouse)
 
 
 def _price_tokens() -> Column:
@@ -107,7 +75,6 @@ def _price_tokens() -> Column:
         F.concat_ws(":", F.lit("price"), doubling(F.col("prix"))),
         F.concat_ws(":", F.lit("unit"), unit_price),
         F.concat_ws(":", F.lit("unit"), unit_price, normalize_text("type_bien")),
-        F.concat_ws(":", F.lit("rule:"), transaction_from_price(F.lit(None), F.col("prix"))),
     )
 
 
@@ -115,15 +82,15 @@ def learn_transaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell rentals from sales by price, area, type and title, and fill the missing labels."""
-    listings, warehouse = inputs.staged(spark, data_dir), Warehouse(spark, output_dir)
-    labels, tokens = (rules.SALE, rules.RENTAL), F.concat(_price_tokens(), words("titre"))
+    labels, warehouse = (rules.SALE, rules.RENTAL), Warehouse(spark, output_dir)
+    tokens = F.concat(_price_tokens(), words("titre"))
+    listings = inputs.staged(spark, data_dir).withColumn("tokens", tokens)
+    by_rule = transaction_from_price(F.lit(None), F.rint("prix"))
     predicted = F.when(F.col("rent_probability") >= 0.5, rules.RENTAL).otherwise(rules.SALE)
     scored = (
-        with_probabilities(listings, "transaction", labels, tokens, warehouse)
+        _learn(listings, "transaction", labels, by_rule, warehouse)
         .withColumn("rent_probability", F.col("probabilities")[1])
         .withColumn("predicted_transaction", predicted)
         .withColumn("filled_transaction", F.coalesce("transaction", "predicted_transaction"))
     )
-    by_rule = transaction_from_price(F.lit(None), F.rint("prix"))
-    kept = ("rent_probability", "predicted_transaction", "filled_transaction")
-    return _store(scored, "transaction", "predicted_transaction", by_rule, warehouse, *kept)
+    return _store(scored, "transaction", "predicted_transaction", warehouse)

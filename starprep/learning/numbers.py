@@ -7,6 +7,8 @@ columns are learned from one scan.
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,45 @@ _GROUPINGS = {
     "etage": (("kind", "city"), ("kind",)),
     "annee_construction": (("kind", "city"), ("kind",)),
 }
+_LEVELS = [f"like_{level}" for level in range(max(map(len, _GROUPINGS.values())))]
 
 
 def _area_band(width: float) -> Column:
     return F.floor(F.ln("surface") / width)
 
 
-def _norms(name: str) -> list[Norm]:
-    """The model of one column, and the median per stated type that it is measured against."""
-    taught = F.when(~F.col(f"{name}_held_out"), F.col(name))
+def _cases(staged: DataFrame) -> DataFrame:
+    """One row per listing and column, with an id for each of its groups as ``like_<level>``."""
+    listings = fix_types(staged).withColumns(
+        {
+            "kind": normalize_text(type_from_title(F.col("type_bien"))),
+            "city": normalize_text("ville"),
+            "fine_area": _area_band(0.1),
+            "coarse_area": _area_band(0.3),
+        }
+    )
+
+    def case(name: str) -> Column:
+        groups = [F.when(present(*keys), F.xxhash64(*keys)) for keys in _GROUPINGS[name]]
+        padded = zip_longest(groups, _LEVELS, fillvalue=F.lit(None).cast("long"))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("known"),
+            *[group.alias(level) for group, level in padded],
+        )
+
+    cases = listings.select(ID, "type_bien", F.inline(F.array(*map(case, _GROUPINGS))))
+    return cases.withColumn("held_out", held_out(present("known"), F.col("column_name")))
+
+
+def _norms() -> list[Norm]:
+    """The model, and the median per stated type that it is measured against."""
+    taught, column = F.when(~F.col("held_out"), F.col("known")), "column_name"
     return [
-        Norm(name, taught, [*_GROUPINGS[name], ()]),
-        Norm(f"{name}_baseline", taught, [("type_bien",), ()]),
+        Norm("model", taught, [*[(column, level) for level in _LEVELS], (column,)]),
+        Norm("baseline", taught, [(column, "type_bien"), (column,)]),
+        # Needed only for a column whose few values are all held out.
+        Norm("last_resort", F.col("known"), [(column,)]),
     ]
 
 
@@ -53,37 +82,17 @@ def learn_missing_numbers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict each listing's rooms, floor and build year, and fill the missing ones with that."""
-    warehouse = Warehouse(spark, output_dir)
-    listings = fix_types(inputs.staged(spark, data_dir)).select(
+    warehouse, cases = Warehouse(spark, output_dir), _cases(inputs.staged(spark, data_dir))
+    fitted = save(fit_norms(cases, _norms(), _FEWEST_PEERS), warehouse.path("models", "numbers"))
+    predicted = F.rint(F.coalesce("model_norm.median", "last_resort_norm.median")).cast("long")
+    outcomes = with_norms(cases, fitted, _norms()).select(
         ID,
-        "type_bien",
-        *_GROUPINGS,
-        *[held_out(present(name), name).alias(f"{name}_held_out") for name in _GROUPINGS],
-        normalize_text(type_from_title(F.col("type_bien"))).alias("kind"),
-        normalize_text("ville").alias("city"),
-        _area_band(0.1).alias("fine_area"),
-        _area_band(0.3).alias("coarse_area"),
-    )
-    norms = [norm for name in _GROUPINGS for norm in _norms(name)]
-    fitted = save(fit_norms(listings, norms, _FEWEST_PEERS), warehouse.path("models", "numbers"))
-    # The last resort, for a column whose few values are all held out.
-    smallest = listings.agg(*[F.min(name).alias(name) for name in _GROUPINGS]).first()
-
-    def outcome(name: str) -> Column:
-        predicted = F.coalesce(F.rint(f"{name}_norm.median").cast("long"), F.lit(smallest[name]))
-        return F.struct(
-            F.col(name).alias("known"),
-            F.col(f"{name}_held_out").alias("held_out"),
-            predicted.alias("predicted"),
-            F.coalesce(name, predicted).alias("filled"),
-            F.col(f"{name}_baseline_norm.median").alias("baseline"),
-        ).alias(name)
-
-    outcomes = (
-        with_norms(listings, fitted, norms)
-        .select(ID, *map(outcome, _GROUPINGS))
-        .unpivot(ID, list(_GROUPINGS), "column_name", "outcome")
-        .select(ID, "column_name", "outcome.*")
+        "column_name",
+        "known",
+        "held_out",
+        predicted.alias("predicted"),
+        F.coalesce("known", predicted).alias("filled"),
+        F.col("baseline_norm.median").alias("baseline"),
     )
     stored = save(outcomes, warehouse.path("predictions", "numbers"))
     errors = [

@@ -11,8 +11,7 @@ import json
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,15 +88,7 @@ class PriceModel:
         rows = with_norms(rows, levels, _norms()[:1]).withColumn("surplus", surplus)
         rows = rows.where(F.abs("surplus") < _GROSS_ERROR)
         premiums = save(_fit_premiums(rows), files.join(folder, "premiums"))
-
-        line = {"intercept": 0.0, "weights": [0.0] * len(_traits())}
-        if not premiums.isEmpty():
-            examples = _with_premiums(rows, premiums).select(
-                array_to_vector(F.array(*_traits())).alias("features"),
-                (F.col("surplus") - F.col("premium")).alias("label"),
-            )
-            fitted = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
-            line = {"intercept": fitted.intercept, "weights": list(map(float, fitted.coefficients))}
+        line = _fit_line(_with_premiums(rows, premiums), F.col("surplus") - F.col("premium"))
         files.write_text(training.sparkSession, files.join(folder, "line.json"), json.dumps(line))
         return cls(levels, premiums, **line)
 
@@ -130,6 +121,15 @@ def _fit_premiums(rows: DataFrame) -> DataFrame:
     )
 
 
+def _fit_line(rows: DataFrame, outcome: Column) -> dict:
+    """Least squares on the traits. One aggregate gives the normal equations, which are tiny."""
+    terms = {f"x{i}": term for i, term in enumerate([F.lit(1.0), *_traits()])}
+    products = [F.expr(f"coalesce(sum({a} * {b}), 0)") for a in terms for b in [*terms, "y"]]
+    sums = np.reshape(rows.withColumns({**terms, "y": outcome}).agg(*products).first(), (len(terms), -1))
+    intercept, *weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist()
+    return {"intercept": intercept, "weights": weights}
+
+
 def learn_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -35,6 +35,9 @@ LAND = "Terrain"
 RENTAL, SALE = "Location", "Vente"
 HIGHEST_RENT = 30_000
 
+# Sellers who name no price enter 0 or 1.
+HIGHEST_PLACEHOLDER_PRICE = 1
+
 # The groups whose mode or median fills each column.
 DISTRICT_FILL = ModeFill("quartier", ("ville",), default="Unknown")
 ROOM_FILLS = tuple(MedianFill(name, ("type_bien",)) for name in ROOMS_AND_FLOOR)

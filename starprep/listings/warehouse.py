@@ -8,9 +8,10 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starprep.runtime import counting, log, scratch_folder
+from starprep.runtime import log, observing, scratch_folder
 from starprep.sources import files
 from starprep.sources.tables import ensure_table, save
 
@@ -42,7 +43,8 @@ class Warehouse:
 
     def quarantine(self, name: str, rows: DataFrame) -> int:
         """Replace a quarantine table and return how many rows it holds."""
-        return counting(rows, lambda seen: save(seen, self.path("quarantine", name)))[1]
+        folder = self.path("quarantine", name)
+        return observing(rows, lambda seen: save(seen, folder), F.count("*"))[1]
 
     def record(self, event: str, **figures) -> None:
         """Log an event and add it to the durable log, a folder of one-line JSON files."""

@@ -1,0 +1,51 @@
+"""Naive Bayes over sets of tokens. Training is one aggregation, and the model is a table."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starprep.operators.joins import lookup
+
+# Every row holds this token, so its counts are those of the labels themselves.
+_EVERY_ROW = ""
+# A token's evidence is pulled towards none as if by this many rows of the usual mix.
+_PRIOR_ROWS = 1.0
+
+
+def _each_token(df: DataFrame, tokens: str) -> DataFrame:
+    distinct = F.array_union(tokens, F.array(F.lit(_EVERY_ROW)))
+    return df.withColumn("token", F.explode_outer(distinct)).where("token IS NOT NULL").drop(tokens)
+
+
+def count_tokens(df: DataFrame, tokens: str, label: str, labels: Sequence[str]) -> DataFrame:
+    """The model: per ``token``, the rows of each label that hold it. Models can be added up."""
+    counts = [F.count_if(F.col(label) == name).alias(f"n{i}") for i, name in enumerate(labels)]
+    return _each_token(df, tokens).groupBy("token").agg(*counts)
+
+
+def with_probabilities(df: DataFrame, tokens: str, model: DataFrame) -> DataFrame:
+    """Replace ``tokens`` with the ``probabilities`` of the labels under a stored model.
+
+    The other columns of ``df`` must identify a row. Unseen tokens count for nothing.
+    """
+    names = model.columns[1:]
+    totals = model.where(F.col("token") == _EVERY_ROW).drop("token").first() or [0] * len(names)
+    priors = [(rows + 1) / (sum(totals) + len(names)) for rows in totals]
+    over_labels = sum(map(F.col, names))
+
+    def score(name: str, prior: float) -> Column:
+        evidence = F.ln((F.col(name) / prior + _PRIOR_ROWS) / (over_labels + _PRIOR_ROWS))
+        return (F.zeroifnull(F.sum(evidence)) + math.log(prior)).alias(name)
+
+    kept = [name for name in df.columns if name != tokens]
+    return (
+        lookup(_each_token(df, tokens), model, ["token"], match_nulls=False)
+        .groupBy(*kept)
+        .agg(*map(score, names, priors))
+        .withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
+        .select(*kept, F.array(*[F.col(name) / over_labels for name in names]).alias("probabilities"))
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where
-from starprep.operators.ordering import Running, sampled_ranges, with_running
+from starprep.operators.ordering import Running, running_in_ranges, sampled_ranges
+from starprep.runtime import materialize_counted
 
 
 def pair_by_key(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -51,15 +52,15 @@ def value_history(df: DataFrame, key: str, value: str, time: str, tiebreak: str)
     ``valid_to``, and the run's ``records``. A key with many records is spread over many tasks.
     """
     order, previous = [time, tiebreak], f"previous_{value}"
-    records = df.select(key, *order, value)
-    ranges = sampled_ranges(records, order, [key])
+    records, rows = materialize_counted(df.select(key, *order, value))
+    ranges = sampled_ranges(records, order, [key], rows)
     behind = {
         "before": Running("max", F.struct(*order, value), "before"),
         "position": Running("sum", F.lit(1)),
         "total": Running("sum", F.lit(1), "all"),
     }
     starts = (
-        with_running(records, behind, order, [key], ranges)
+        running_in_ranges(records, behind, order, [key], ranges)
         .withColumn(previous, F.col("before")[value])
         .where(~F.col(value).eqNullSafe(F.col(previous)))
         .drop("before")
@@ -69,7 +70,7 @@ def value_history(df: DataFrame, key: str, value: str, time: str, tiebreak: str)
         "next": Running("min", F.struct("position", time), "after"),
     }
     end = F.coalesce("next.position", F.col("total") + 1)
-    return with_running(starts, ahead, order, [key], ranges).select(
+    return running_in_ranges(starts, ahead, order, [key], ranges).select(
         key,
         "version",
         value,

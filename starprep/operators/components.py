@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starprep.limits import BLOCK_LINKS
+from starprep.operators.groups import measure_groups
 from starprep.operators.joins import lookup
-from starprep.runtime import counting, materialize
+from starprep.runtime import materialize, materialize_counted
 
 
 def link_equal(df: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
@@ -35,12 +36,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     blocks; a constant will do if nothing is known. Blocks of checked size are joined up in one
     step each, and the others by iterating on Spark.
     """
-    links = materialize(links.toDF("one", "other", "block"))
-    too_large = links.groupBy("block").count().where(F.col("count") > BLOCK_LINKS.of(links))
-    if too_large.isEmpty():
-        return _join_up_blocks(links)
-    sized, is_small = lookup(links, materialize(too_large), ["block"]), F.col("count").isNull()
-    return _join_up_blocks(sized.where(is_small)).union(_contract_to_stars(sized.where(~is_small)))
+    links = links.toDF("one", "other", "block")
+    small, large = measure_groups(links, ["block"], BLOCK_LINKS).split()
+    components = _join_up_blocks(small)
+    return components if large is None else components.union(_contract_to_stars(large))
 
 
 def with_clusters(df: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -79,10 +78,10 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     """
 
     def lowest_neighbours(edges: DataFrame) -> DataFrame:
-        return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+        return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
     ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
-    edges = materialize(links.select(*ends).distinct())
+    edges = materialize(links.select(*ends))
     while True:
         lowest = lowest_neighbours(edges).withColumnRenamed("high", "low")
         lowered = (
@@ -90,7 +89,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
             .groupBy("high", F.coalesce("lowest", "low").alias("low"))
             .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
         )
-        edges, moved = counting(lowered, materialize, where=F.col("moved"))
+        edges, moved = materialize_counted(lowered, where=F.col("moved"))
 
         lowest = lowest_neighbours(edges)
         siblings = (
@@ -98,7 +97,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
             .where(F.col("low") != F.col("lowest"))
             .select("low", "lowest")
         )
-        siblings, joined = counting(siblings, materialize)
+        siblings, joined = materialize_counted(siblings)
         if not moved and not joined:
             centres = lowest.select("lowest", "lowest").distinct()
             return lowest.union(centres).toDF("node", "component")

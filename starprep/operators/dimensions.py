@@ -106,8 +106,9 @@ def surrogate_keys(
     """Number members without gaps by ``order``; ties, or no order, go by their attributes."""
     attributes = [name for name in members.columns if name != order]
     natural = [part for name in attributes for part in nulls_last(name)]
-    parts = natural if order is None else [order, *natural]
-    return with_position(materialize(members), parts, name=key, start=start).select(key, *attributes)
+    parts, tiebreak = (natural, []) if order is None else ([order], natural)
+    numbered = with_position(members, parts, name=key, start=start, tiebreak=tiebreak)
+    return numbered.select(key, *attributes)
 
 
 def build_dimension(df: DataFrame, dimension: Dimension, order: str | None = None) -> DataFrame:

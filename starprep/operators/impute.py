@@ -18,7 +18,8 @@ from pyspark.sql.types import IntegralType
 from starprep.functions.columns import ColumnLike, any_of, as_column, present
 from starprep.functions.text import classify_keywords
 from starprep.operators.joins import lookup
-from starprep.operators.quantiles import histogram, quantile, stack_columns, whole_median, with_ranks
+from starprep.operators.quantiles import histogram, quantile, whole_median, with_ranks
+from starprep.operators.rows import stack_columns
 from starprep.runtime import materialize
 
 NullKeys = Literal["keep", "erase"]

@@ -31,9 +31,9 @@ def lookup(
     it both sides are, and the rows of each frequent key are spread over all partitions.
     """
     if fits_broadcast(table):
-        return _left_join(rows, F.broadcast(table), on, match_nulls)
+        return left_join(rows, F.broadcast(table), on, match_nulls)
     rows, table = _salt_frequent_keys(rows, table, on)
-    return _left_join(rows, table, [*on, "_salt"], match_nulls).drop("_salt")
+    return left_join(rows, table, [*on, "_salt"], match_nulls).drop("_salt")
 
 
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
@@ -42,9 +42,10 @@ def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     return matched.withColumn(column, F.coalesce("_replacement", column)).drop("_replacement")
 
 
-def _left_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool
+def left_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool = True
 ) -> DataFrame:
+    """A plain left join on equally named columns, in which null matches null unless told not to."""
     theirs = {key: f"_their_{key}" for key in on}
     matches = all_of(
         F.col(key).eqNullSafe(F.col(other)) if match_nulls else F.col(key) == F.col(other)

@@ -36,10 +36,10 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], order: str | None = No
 def with_missing_ids(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``missing_<key>`` for each dimension: the fact's id if the dimension lacks it.
 
-    ``dimensions`` maps each key column to the table that must hold its values.
+    ``dimensions`` maps each key column to the table whose primary key it is.
     """
     for key, dimension in dimensions.items():
-        members = dimension.select(key).distinct().withColumn("_found", F.lit(True))
+        members = dimension.select(key).withColumn("_found", F.lit(True))
         fact = (
             lookup(fact, members, [key], match_nulls=False)
             .withColumn(f"missing_{key}", F.when(F.col("_found").isNull(), F.col(key)))

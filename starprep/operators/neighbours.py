@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starprep.limits import GROUP_VALUES
+from starprep.operators.groups import MeasuredGroups, measure_groups
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import with_position
-from starprep.runtime import counting, materialize
-
-_POINTS_PER_STRETCH = 1024
+from starprep.runtime import materialize, materialize_counted
 
 
 def with_nearest(
@@ -25,14 +25,14 @@ def with_nearest(
     """
     point = [*by, axis]
     member = F.struct(F.col(axis).alias("at"), F.col(key).alias("key"), F.col(payload).alias("payload"))
-    points = materialize(_smallest(df, point, [key], member, k + 1))
+    points = measure_groups(_smallest(df, point, [key], member, k + 1), by, GROUP_VALUES)
 
-    closest, unsettled = counting(
-        _closest_in_reach(points, axis, by, k + 1), materialize, where=F.col("unsettled")
+    closest, unsettled = materialize_counted(
+        _closest_in_reach(points, axis, by, k + 1), where=F.col("unsettled")
     )
     if unsettled:
         settled = closest.where(~F.col("unsettled")).drop("unsettled")
-        others = _closest_in_group(closest.where("unsettled"), points, axis, by, k + 1)
+        others = _closest_in_group(closest.where("unsettled"), points.table, axis, by, k + 1)
         closest = materialize(settled.unionByName(others))
 
     not_itself = F.filter("members", lambda other: other["key"] != F.col(key))
@@ -60,19 +60,28 @@ def _with_distance(member: Column, axis: str) -> Column:
     )
 
 
-def _closest_in_reach(points: DataFrame, axis: str, by: Sequence[str], count: int) -> DataFrame:
-    """Each point's ``count`` closest members among the ``count`` points on either side.
-
-    A group's points are windowed in stretches that overlap by that reach. A point is
-    ``unsettled`` if the last point in reach is as close as its farthest chosen member. Only
-    rounding can cause that, at a point far beyond the rest of its group.
-    """
-    position = F.col("position")
+def _in_stretches(points: MeasuredGroups, axis: str, reach: int) -> DataFrame:
+    """Give each point its ``own`` ``stretch``, and copy it into those within ``reach`` points."""
+    if points.oversized is None:
+        return points.table.withColumns({"stretch": F.lit(0), "own": F.lit(True)})
     first, own, last = [
-        F.floor(F.greatest(position + offset, F.lit(0)) / _POINTS_PER_STRETCH)
-        for offset in (-count, 0, count)
+        F.floor((F.col("position") + offset) / GROUP_VALUES.of(points.table))
+        for offset in (-reach, 0, reach)
     ]
-    stretch = Window.partitionBy(*by, "stretch").orderBy("position")
+    return (
+        with_position(points.table, [axis], points.by, store=False)
+        .withColumn("stretch", F.explode(F.sequence(first, last)))
+        .withColumn("own", F.col("stretch") == own)
+    )
+
+
+def _closest_in_reach(points: MeasuredGroups, axis: str, by: Sequence[str], count: int) -> DataFrame:
+    """Each point's ``count`` closest members: its own, and those of the points next to it.
+
+    A point is ``unsettled`` if the first point out of reach is as close as its farthest chosen
+    member. Only rounding can cause that, at a point far beyond the rest of its group.
+    """
+    stretch = Window.partitionBy(*by, "stretch").orderBy(axis)
     edge = F.least(
         F.col(axis) - F.lag(axis, count).over(stretch), F.lead(axis, count).over(stretch) - F.col(axis)
     )
@@ -80,10 +89,9 @@ def _closest_in_reach(points: DataFrame, axis: str, by: Sequence[str], count: in
     by_distance = F.sort_array(F.transform("in_reach", lambda member: _with_distance(member, axis)))
     tied = F.col("edge") <= F.element_at("members", -1)["distance"]
     return (
-        with_position(points, [axis], by)
-        .withColumn("stretch", F.explode(F.sequence(first, last)))
+        _in_stretches(points, axis, count)
         .withColumns({"in_reach": in_reach, "edge": edge})
-        .where(F.col("stretch") == own)
+        .where("own")
         .withColumn("members", F.slice(by_distance, 1, count))
         .select(*by, axis, "members", F.coalesce(tied, F.lit(False)).alias("unsettled"))
     )

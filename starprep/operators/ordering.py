@@ -9,19 +9,19 @@ Orders are ascending with nulls first, and should have no ties.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from starprep.functions.columns import ColumnLike, as_column
 from starprep.limits import RANGE_ROWS
-from starprep.runtime import shuffle_partitions
+from starprep.operators.joins import left_join
+from starprep.runtime import materialize_counted, shuffle_partitions
 
-_RANGES_PER_DOUBLING = 1024
 _RANGES_PER_PARTITION = 32
 _MOST_RANGES = 65_536
 
@@ -30,55 +30,62 @@ _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 @dataclass(frozen=True)
 class Ranges:
-    """A cut of an order into ranges.
+    """An order that is cut at some of its own rows.
 
-    ``number`` never falls along a group's order. ``divided`` is true for every row of a group
-    that may lie in several ranges; other groups need no summary.
+    The ``cuts`` are sorted values of ``key`` as JSON, the one way to write a constant of any
+    struct type. ``divided`` is true for the rows of the groups that hold a cut.
     """
 
-    number: Column
+    key: Column
+    key_type: DataType
+    cuts: Sequence[str]
     divided: Column
 
+    def number(self, df: DataFrame) -> DataFrame:
+        """Add ``_range``: how many cuts lie at or before the row.
 
-def magnitude_ranges(value: ColumnLike) -> Ranges:
-    """Cut a numeric order wherever the value grows by 0.07%. Needs no look at the data.
-
-    Suits orders of distinct numbers, such as a histogram's.
-    """
-    number = F.nanvl(as_column(value).cast("double"), F.lit(float("inf")))
-    doublings = F.log2(F.abs(number)) + 1075
-    steps = F.floor(F.signum(number) * doublings * _RANGES_PER_DOUBLING)
-    return Ranges(F.when(number == 0, 0).otherwise(steps), F.lit(True))
+        This is a binary search written out, one projection and one constant per level.
+        """
+        df = df.withColumns({"_key": self.key, "_range": F.lit(0)})
+        for level in reversed(range(len(self.cuts).bit_length())):
+            middles = ",".join(self.cuts[(1 << level) - 1 :: 2 << level])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(self.key_type)), "_range")
+            passed = F.when(middle <= F.col("_key"), 1).otherwise(0)
+            df = df.withColumn("_range", F.col("_range") * 2 + passed)
+        return df.drop("_key")
 
 
-def sampled_ranges(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = ()) -> Ranges:
-    """Cut any order at sampled rows, so that ranges are of similar size whatever the data.
+def sampled_ranges(
+    df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = (), rows: int | None = None
+) -> Ranges | None:
+    """Cut an order at sampled rows, so that ranges are of similar size whatever the data.
 
-    The cuts become a constant of the plan: a task that runs again finds the same ranges.
+    The cuts become constants of the plan: a task that runs again finds the same ranges.
+    Returns None if the table is too small to cut. Pass its ``rows`` if they are known.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     most = min(_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MOST_RANGES)
     wanted = min(rows // RANGE_ROWS.of(df), most)
+    if not wanted:
+        return None
     key = F.struct(*[as_column(part).alias(f"k{i}") for i, part in enumerate([*by, *order])])
-    keys = df.select(key.alias("key"))
-    key_type = keys.schema["key"].dataType
-    restored = F.from_json(F.to_json("key"), key_type)
-    group = F.xxhash64(F.lit(0), *[restored[f"k{i}"] for i in range(len(by))])
-    sample = []
-    if wanted:
-        sample = keys.sample(wanted / rows, seed=0).select(F.to_json("key"), group).collect()
-    if not sample:
-        return Ranges(F.lit(0), F.lit(False))
-
-    texts, groups = zip(*sample)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(key_type)))
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(texts).bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= key, at + stride).otherwise(at),
+    sample = df.sample(wanted / rows, seed=0).select(key.alias("key"))
+    key_type = sample.schema["key"].dataType
+    # JSON may round a value, so the cuts are sorted and hashed as they will be read back.
+    group = _group_hash([F.col("key")[f"k{i}"] for i in range(len(by))])
+    cuts = (
+        sample.select(F.from_json(F.to_json("key"), key_type).alias("key"))
+        .orderBy("key")
+        .limit(2 * _MOST_RANGES)
+        .select(F.to_json("key"), group)
+        .collect()
     )
-    return Ranges(cuts_passed, F.xxhash64(F.lit(0), *by).isin(*set(groups)))
+    texts, groups = [cut[0] for cut in cuts], {cut[1] for cut in cuts}
+    return Ranges(key, key_type, texts, _group_hash(by).isin(list(groups)))
+
+
+def _group_hash(keys: Sequence[ColumnLike]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 @dataclass(frozen=True)
@@ -92,15 +99,17 @@ class Running:
     value: ColumnLike
     span: Literal["through", "before", "from", "after", "all"] = "through"
 
-    def over(self, name: str, group: WindowSpec, order: Sequence[Column], own: bool) -> Column:
-        total = _AGGREGATES[self.aggregate](name)
-        if self.span == "all":
-            return total.over(group)
+    def of(self, value: ColumnLike) -> Column:
+        return _AGGREGATES[self.aggregate](value)
+
+    def frame(self, group: WindowSpec, order: Sequence[ColumnLike], own_row: bool) -> WindowSpec:
         # Frames that end at the last row cost quadratic time, so look back along the reverse.
         if self.span in ("from", "after"):
-            order = [part.desc() for part in order]
-        end = 0 if own and self.span in ("through", "from") else -1
-        return total.over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, end))
+            order = [as_column(part).desc() for part in order]
+        end = 0 if own_row and self.span in ("through", "from") else -1
+        if self.span == "all":
+            end = Window.unboundedFollowing
+        return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
     def combine(self, local: Column, carried: Column) -> Column:
         if self.span == "all":
@@ -112,43 +121,52 @@ class Running:
 
 def with_running(
     df: DataFrame,
-    columns: dict[str, Running],
+    columns: Mapping[str, Running],
     order: Sequence[ColumnLike],
     by: Sequence[str] = (),
-    ranges: Ranges | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Add running aggregates. Equals a window over ``by`` and ``order``, with one shuffle."""
-    ranges = ranges or sampled_ranges(df, order, by)
-    rows = df.withColumns(
-        {
-            "_cell": F.struct(ranges.number.alias("_range"), *by),
-            **{name: as_column(running.value) for name, running in columns.items()},
-        }
-    )
-    subtotals = (
-        rows.where(ranges.divided)
-        .groupBy("_cell")
-        .agg(*[_AGGREGATES[run.aggregate](name).alias(name) for name, run in columns.items()])
-    )
-    group, cell = Window.partitionBy(*[F.col("_cell")[key] for key in by]), Window.partitionBy("_cell")
-    carries = subtotals.select(
-        "_cell",
-        *[
-            run.over(name, group, [F.col("_cell._range")], own=False).alias(f"_carried_{name}")
-            for name, run in columns.items()
-        ],
-    )
-    parts = [as_column(part) for part in order]
-    local = rows.withColumns(
-        {name: run.over(name, cell, parts, own=True) for name, run in columns.items()}
-    )
-    # The join key is the window's partition key, so the rows are not shuffled again.
-    return local.join(carries, "_cell", "left").select(
-        *[name for name in df.columns if name not in columns],
-        *[
-            run.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+    """Add running aggregates. Equals a window over ``by`` and ``order``, with one shuffle.
+
+    ``df`` is scanned several times; materialize it first if it is costly to compute.
+    """
+    return running_in_ranges(df, columns, order, by, sampled_ranges(df, order, by, rows))
+
+
+def running_in_ranges(
+    df: DataFrame,
+    columns: Mapping[str, Running],
+    order: Sequence[ColumnLike],
+    by: Sequence[str],
+    ranges: Ranges | None,
+) -> DataFrame:
+    """`with_running` over given ranges. Without any, every group must be known to be small."""
+
+    def within(keys: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*keys)
+        return {
+            name: run.of(run.value).over(run.frame(window, order, own_row=True))
             for name, run in columns.items()
-        ],
+        }
+
+    if ranges is None:
+        return df.withColumns(within(by))
+
+    rows, cell = ranges.number(df), ["_range", *by]
+    carried = {
+        f"_carried_{name}": run.of(run.of(run.value)).over(
+            run.frame(Window.partitionBy(*by), ["_range"], own_row=False)
+        )
+        for name, run in columns.items()
+    }
+    subtotals = rows.where(ranges.divided).groupBy(*cell)
+    two_rows_per_cut = F.broadcast(subtotals.agg(*[c.alias(name) for name, c in carried.items()]))
+    return (
+        left_join(rows.withColumns(within(cell)), two_rows_per_cut, cell)
+        .withColumns(
+            {n: run.combine(F.col(n), F.col(f"_carried_{n}")) for n, run in columns.items()}
+        )
+        .drop("_range", *carried)
     )
 
 
@@ -158,12 +176,17 @@ def with_position(
     by: Sequence[str] = (),
     name: str = "position",
     start: int = 0,
+    tiebreak: Sequence[ColumnLike] = (),
+    store: bool = True,
 ) -> DataFrame:
     """Number the rows of each group along ``order``, without gaps.
 
-    ``df`` is scanned several times; materialize it first if it is costly to compute.
+    ``tiebreak`` orders the few rows that ``order`` leaves tied. ``df`` is read several times and
+    is therefore stored first; for a plain scan, turn ``store`` off.
     """
-    counted = with_running(df, {name: Running("sum", F.lit(1))}, order, by)
+    df, rows = materialize_counted(df) if store else (df, None)
+    ranges = sampled_ranges(df, order, by, rows)
+    counted = running_in_ranges(df, {name: Running("sum", F.lit(1))}, [*order, *tiebreak], by, ranges)
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 
@@ -174,7 +197,7 @@ def nulls_last(column: ColumnLike) -> list[Column]:
 
 def sort_nulls_last(df: DataFrame, column: ColumnLike, tiebreak: Sequence[str]) -> DataFrame:
     """Add ``position``, from 0: ascending by ``column``, nulls last, ties by ``tiebreak``."""
-    return with_position(df, [*nulls_last(column), *tiebreak])
+    return with_position(df, [*nulls_last(column), *tiebreak], store=False)
 
 
 def head(df: DataFrame, n: int, order: Sequence[ColumnLike]) -> DataFrame:

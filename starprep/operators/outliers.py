@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import ColumnLike, as_column
 from starprep.operators.impute import MedianFill, fit_fills, with_fill_values
 from starprep.operators.joins import lookup
-from starprep.operators.quantiles import histogram, quantile, stack_columns, with_ranks
+from starprep.operators.quantiles import histogram, quantile, with_ranks
+from starprep.operators.rows import stack_columns
 from starprep.runtime import materialize
 
 FENCE_FACTOR = 1.5
@@ -43,7 +44,7 @@ def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR) -> DataFrame:
     """The quartiles and fences of each column, from one scan. Nulls are ignored."""
-    return _column_bounds(_column_counts(df, columns), k)
+    return bounds_of(_ranked_columns(df, columns), ["column_name"], k)
 
 
 def iqr_outliers(
@@ -74,8 +75,8 @@ def outlier_report(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTO
     There is a row per column and a row ``total``, in which a row counts once per offending
     column; its percentage can therefore pass 100.
     """
-    counts = materialize(_column_counts(df, columns))
-    one_row_per_column = F.broadcast(_column_bounds(counts, k))
+    counts = _ranked_columns(df, columns)
+    one_row_per_column = F.broadcast(bounds_of(counts, ["column_name"], k))
     is_total = F.grouping("column_name") == 1
     outliers = F.sum(F.when(outside_fences("value"), F.col("rows")).otherwise(0))
     input_rows = F.sum("rows") / F.when(is_total, len(columns)).otherwise(1)
@@ -116,11 +117,7 @@ def replace_over_limit(df: DataFrame, limits: Mapping[str, float], by: Sequence[
     )
 
 
-def _column_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _ranked_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = histogram(stack_columns(df, columns), "value", ["column_name"])
     nothing = column_names(df.sparkSession, columns).withColumn("rows", F.lit(0))
-    return counts.unionByName(nothing, allowMissingColumns=True)
-
-
-def _column_bounds(counts: DataFrame, k: float) -> DataFrame:
-    return bounds_of(with_ranks(counts, ["column_name"]), ["column_name"], k)
+    return with_ranks(counts.unionByName(nothing, allowMissingColumns=True), ["column_name"])

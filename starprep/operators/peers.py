@@ -59,9 +59,12 @@ def with_norms(df: DataFrame, fitted: DataFrame, norms: Sequence[Norm]) -> DataF
     kept = df.columns
     for norm in norms:
         levels = []
-        for group in norm.groups():
-            levels.append(f"_{norm.name}_{len(levels)}")
-            table = fitted.toDF("_group", levels[-1])
-            df = lookup(df.withColumn("_group", group), table, ["_group"], match_nulls=False)
+        for keys, group in zip(norm.groupings, norm.groups()):
+            if keys:
+                levels.append(f"_{norm.name}_{len(levels)}")
+                table = fitted.toDF("_group", levels[-1])
+                df = lookup(df.withColumn("_group", group), table, ["_group"], match_nulls=False)
+            else:
+                levels.append(fitted.where(F.col("group") == group).select("norm").scalar())
         kept.append(F.coalesce(*levels).alias(f"{norm.name}_norm"))
     return df.select(*kept)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import names_where, present
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import with_position
-from starprep.operators.quantiles import mean, quantile, ranked_values, stack_columns
+from starprep.operators.quantiles import mean, quantile, ranked_values
+from starprep.operators.rows import stack_columns
 from starprep.runtime import materialize
 
 
@@ -37,7 +38,7 @@ def category_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's non-null values with their ``rows`` and their sorted ``position``."""
     values = stack_columns(df, columns).where(present("value"))
     counts = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    return with_position(materialize(counts), ["value"], ["column_name"])
+    return with_position(counts, ["value"], ["column_name"])
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
@@ -45,13 +46,13 @@ def distinct_values(df: DataFrame, columns: Sequence[str], order: str) -> DataFr
     first = f"first_{order}"
     values = stack_columns(df, columns, [order])
     firsts = values.groupBy("column_name", "value").agg(F.min(order).alias(first))
-    return with_position(materialize(firsts), [first], ["column_name"])
+    return with_position(firsts, [first], ["column_name"])
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The ``rows`` of each non-null value and its ``position``: rarest first, then smallest."""
     counts = df.where(present(column)).groupBy(column).agg(F.count("*").alias("rows"))
-    return with_position(materialize(counts), ["rows", column])
+    return with_position(counts, ["rows", column])
 
 
 def group_describe(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -59,7 +60,7 @@ def group_describe(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
     Rows with a null key are left out.
     """
-    ranked = materialize(ranked_values(df.where(present(*by)), column, by))
+    ranked = ranked_values(df.where(present(*by)), column, by)
     # Summing deviations from the mean, rather than raw squares, avoids cancellation.
     means = materialize(ranked.groupBy(*by).agg(mean().alias("mean")))
     squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("rows"))

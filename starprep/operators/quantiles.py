@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
-Here rows are reduced to a histogram, which is spread by value, and ranks come from running
-totals over it.
+Here rows are reduced to a histogram, which is spread by value and then measured, and ranks come
+from running totals over it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import ColumnLike, as_column
-from starprep.operators.ordering import Running, magnitude_ranges, with_running
-
-
-def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column, as ``column_name`` and ``value``."""
-    return df.unpivot(list(keep), list(columns), "column_name", "value")
+from starprep.limits import GROUP_VALUES
+from starprep.operators.groups import measure_groups
+from starprep.operators.ordering import Running, running_in_ranges, sampled_ranges
 
 
 def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
@@ -27,12 +24,23 @@ def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataF
     return df.groupBy(*by, as_column(value).alias("value")).agg(F.count("*").alias("rows"))
 
 
+def with_cumulative(counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str]) -> DataFrame:
+    """Store a histogram and add running totals along each group's values.
+
+    The order is cut into ranges as soon as one group has too many values for one task.
+    """
+    measured = measure_groups(counts, by, GROUP_VALUES)
+    ranges = None
+    if measured.oversized is not None:
+        ranges = sampled_ranges(measured.table, ["value"], by, measured.rows)
+    return running_in_ranges(measured.table, totals, ["value"], by, ranges)
+
+
 def with_ranks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to a histogram how many values of the group are ``below`` each one, and ``known``."""
     weight = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    totals = {"below": Running("sum", weight, "before"), "known": Running("sum", weight, "all")}
-    ranked = with_running(counts, totals, ["value"], by, magnitude_ranges("value"))
-    return ranked.withColumn("below", F.coalesce("below", F.lit(0)))
+    totals = {"below": Running("sum", weight), "known": Running("sum", weight, "all")}
+    return with_cumulative(counts, totals, by).withColumn("below", F.col("below") - weight)
 
 
 def ranked_values(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +74,8 @@ def whole_median() -> Column:
 
 def mean() -> Column:
     """Aggregate of a ranked histogram: the average of the values that it counts."""
-    return F.try_divide(F.sum(F.col("value").cast("double") * F.col("rows")), F.max("known"))
+    value, rows = F.col("value").cast("double"), F.col("rows")
+    return F.sum(value * rows) / F.sum(F.when(value.isNotNull(), rows))
 
 
 def exact_quantiles(

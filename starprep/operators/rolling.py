@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import ColumnLike, as_column
 from starprep.operators.joins import lookup
 from starprep.operators.quantiles import histogram, quantile, with_ranks
-from starprep.runtime import materialize
+from starprep.runtime import materialize, shuffle_partitions
 
 _SLICES = 32
 
@@ -72,7 +72,7 @@ def _median_slices(sliced: DataFrame, by: Sequence[str], days: int) -> DataFrame
     in_period = [
         F.sum(name).over(so_far) - F.coalesce(F.sum(name).over(expired), F.lit(0)) for name in names
     ]
-    periods = daily.select(
+    periods = daily.repartition(shuffle_partitions(sliced.sparkSession), *by).select(
         *by,
         F.col("day").alias("end"),
         F.col(names[-1]).alias("day_rows"),

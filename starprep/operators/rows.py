@@ -26,7 +26,21 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> None:
 def project(df: DataFrame, schema: StructType) -> DataFrame:
     """Pick the columns of ``schema`` by name, in its order and with its types."""
     require_columns(df, schema.names)
-    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    retyped = [field for field in schema if df.schema[field.name].dataType != field.dataType]
+    picked = df.select(*schema.names)
+    return picked.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in retyped})
+
+
+def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column, as ``column_name`` and ``value``."""
+    return df.unpivot(list(keep), list(columns), "column_name", "value")
+
+
+def per_column(df: DataFrame, keep: Sequence[str], findings: Mapping[str, Column]) -> DataFrame:
+    """One row per input row and non-null finding: its ``column_name`` and its struct's fields."""
+    wide = df.select(*keep, *[finding.alias(name) for name, finding in findings.items()])
+    stacked = stack_columns(wide, list(findings), keep).where(F.col("value").isNotNull())
+    return stacked.select(*keep, "column_name", "value.*")
 
 
 @dataclass(frozen=True)
@@ -61,18 +75,24 @@ def filter_ranges(df: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
 
 
 def dedup_by_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], last: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnLike],
+    last: bool = False,
+    copies: str | None = None,
 ) -> DataFrame:
     """Keep each key's first row in ``order``, or its ``last``. Nulls come first in the order.
 
-    Every task reduces its own rows before the shuffle, so a hot key sends one row per task.
+    ``copies`` names a new column for the number of rows that the key had. Every task reduces
+    its own rows before the shuffle, so a hot key sends one row per task.
     """
     others = [name for name in df.columns if name not in keys]
     pick = F.max_by if last else F.min_by
+    columns = [name if name in keys else F.col(f"_row.{name}") for name in df.columns]
     return (
         df.groupBy(sort_prefix(keys), *keys)
-        .agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-        .select(*[name if name in keys else F.col("_row")[name].alias(name) for name in df.columns])
+        .agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), F.count("*").alias("_copies"))
+        .select(*columns, *([F.col("_copies").alias(copies)] if copies else []))
     )
 
 

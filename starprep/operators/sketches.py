@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starprep.functions.columns import ColumnLike, present
 from starprep.operators.outliers import BOUNDS, FENCE_FACTOR, fences, outside_fences
-from starprep.operators.quantiles import stack_columns
+from starprep.operators.rows import stack_columns
 from starprep.runtime import materialize
 
 # A quantile's rank is off by at most this share of the values.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
 from starprep.operators.joins import lookup
-from starprep.operators.ordering import Running, magnitude_ranges, with_running
-from starprep.operators.quantiles import ranked_values, stack_columns
+from starprep.operators.ordering import Running
+from starprep.operators.quantiles import ranked_values, with_cumulative
+from starprep.operators.rows import stack_columns
 from starprep.runtime import in_parallel, materialize
 
 
@@ -79,7 +80,7 @@ def kolmogorov_smirnov(
     }
     gap = F.try_divide("old_through", "old_count") - F.try_divide("new_through", "new_count")
     return (
-        with_running(counts, totals, ["value"], group, magnitude_ranges("value"))
+        with_cumulative(counts, totals, group)
         .groupBy(*group, "old_count", "new_count")
         .agg(F.max(F.abs(gap)).alias("distance"))
     )

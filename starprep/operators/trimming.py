@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starprep.limits import TRIM_VALUES
+from starprep.limits import GROUP_VALUES
+from starprep.operators.groups import measure_groups
 from starprep.operators.joins import lookup
 from starprep.operators.outliers import FENCE_FACTOR, bounds_of, outside_fences
 from starprep.operators.quantiles import histogram, with_ranks
-from starprep.runtime import counting, materialize
+from starprep.runtime import materialize, materialize_counted
 
 _REMOVED = "removed_in_round"
 
@@ -28,15 +29,11 @@ def trim_until_stable(
     Equal values share their fate, so all passes work on the histogram and the rows are read
     twice in all. A histogram of checked size is trimmed in one task; any larger one by Spark.
     """
-    counts = materialize(histogram(df.where(F.col(column).isNotNull()), column, by))
-    too_large = counts.groupBy(*by).count().where(F.col("count") > TRIM_VALUES.of(df))
-    if too_large.isEmpty():
-        removed = _trim_in_tasks(counts, by, k)
-    else:
-        sized, is_small = lookup(counts, materialize(too_large), by), F.col("count").isNull()
-        removed = _trim_in_tasks(sized.where(is_small).drop("count"), by, k).unionByName(
-            _trim_in_passes(sized.where(~is_small).drop("count"), by, k)
-        )
+    counts = histogram(df.where(F.col(column).isNotNull()), column, by)
+    small, large = measure_groups(counts, by, GROUP_VALUES).split()
+    removed = _trim_in_tasks(small, by, k)
+    if large is not None:
+        removed = removed.unionByName(_trim_in_passes(large, by, k))
     removed = removed.select(*by, F.col("value").alias(column), _REMOVED)
     return lookup(df, materialize(removed), [*by, column])
 
@@ -73,6 +70,6 @@ def _trim_in_passes(counts: DataFrame, by: Sequence[str], k: float) -> DataFrame
         bounds = materialize(bounds_of(with_ranks(remaining, by), by, k))
         fate = F.coalesce(_REMOVED, F.when(outside_fences("value"), number))
         judged = lookup(state, bounds, by).withColumn(_REMOVED, fate).select(*state.columns)
-        state, removed = counting(judged, materialize, where=F.col(_REMOVED) == number)
+        state, removed = materialize_counted(judged, where=F.col(_REMOVED) == number)
         if not removed:
             return state.where(F.col(_REMOVED).isNotNull())

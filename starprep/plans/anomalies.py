@@ -86,6 +86,6 @@ def score_listings(listings: DataFrame) -> DataFrame:
 
 def score_suspect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the clean listings by how badly their price, area, rooms, type and place fit together."""
-    scores = materialize(score_listings(inputs.clean(spark, data_dir)).select(ID, "score", "reason"))
+    scores = score_listings(inputs.clean(spark, data_dir)).select(ID, "score", "reason")
     ranked = with_position(scores, [-F.col("score"), ID], name="suspect_rank", start=1)
     return ranked.withColumn("suspect", F.col("score") >= SUSPECT_SCORE)

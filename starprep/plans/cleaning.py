@@ -20,7 +20,7 @@ from starprep.listings.schema import DATE, FIELDS, ID, ORDER, ROOMS_AND_FLOOR, W
 from starprep.listings.warehouse import Warehouse
 from starprep.operators import impute, outliers
 from starprep.operators.joins import apply_aliases, lookup
-from starprep.operators.rows import broken_limits, filter_ranges, within_limits
+from starprep.operators.rows import broken_limits, filter_ranges, per_column, within_limits
 from starprep.runtime import in_parallel, log, logged_step, materialize
 from starprep.sources.csv_files import csv_sink
 from starprep.sources.tables import save
@@ -183,15 +183,10 @@ def imputation_log(staged: DataFrame, aliases: DataFrame | None = None) -> DataF
         before, after = F.col(f"had_{name}"), present(name)
         rule = F.when(after, filled_by[name]).otherwise("erased")
         change = F.struct(rule.alias("rule"), F.col(name).cast("string").alias("new_value"))
-        return F.when(before != after, change).alias(name)
-
-    return (
-        lookup(filled, districts, ["ville"], match_nulls=False)
-        .select(ID, *map(entry, audited))
-        .unpivot(ID, list(audited), "column_name", "change")
-        .where(present("change"))
-        .select(ID, "column_name", "change.*")
-    )
+        return F.when(before != after, change)
+
+    judged = lookup(filled, districts, ["ville"], match_nulls=False)
+    return per_column(judged, [ID], {name: entry(name) for name in audited})
 
 
 def imputation_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -34,7 +34,7 @@ from starprep.operators.rows import dedup_by_key, project
 from starprep.plans.cleaning import standardize_cities
 from starprep.plans.features import with_features
 from starprep.plans.staging import first_records, type_numbers, with_id, without_id
-from starprep.runtime import counting, in_parallel, materialize
+from starprep.runtime import in_parallel, materialize, observing
 from starprep.sources import tables
 from starprep.sources.versioned import VersionedTable
 
@@ -54,7 +54,7 @@ def append_unseen(feed: DataFrame, table: str, warehouse: Warehouse) -> int:
         .where(F.col("stored").isNull())
         .withColumn("appended", F.lit(True))
     )
-    _, appended = counting(unseen, lambda rows: tables.table_append(rows, table))
+    _, appended = observing(unseen, lambda rows: tables.table_append(rows, table), F.count("*"))
     warehouse.record("staging_appended", rows_appended=appended)
     return appended
 

@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import present
 from starprep.functions.derived import month_start
 from starprep.listings import inputs, rules
-from starprep.listings.schema import DATE, DIM_BIEN, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION, ID
+from starprep.listings.schema import (
+    COLLECTED,
+    DATE,
+    DIM_BIEN,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_TRANSACTION,
+    ID,
+    ORDER,
+)
 from starprep.operators import quantiles
+from starprep.operators.changes import value_history
 from starprep.operators.joins import lookup
 from starprep.operators.neighbours import with_nearest
 from starprep.operators.profile import with_share
 from starprep.operators.rolling import rolling_median
+from starprep.plans.repairs import priced_sightings
 from starprep.runtime import materialize
 
 MARKET = ("ville", "transaction")
@@ -206,6 +217,27 @@ def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count cuts and rises of asking prices per month, with their median size in per cent.
+
+    Sellers cut prices before sale prices fall, and staging keeps none of that.
+    """
+    sightings = priced_sightings(inputs.feed(spark, data_dir))
+    sightings = sightings.where(F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE)
+    changes = (
+        value_history(sightings, ID, "prix", COLLECTED, ORDER)
+        .where(present("previous_prix"))
+        .select(
+            month_start("valid_from").alias("month"),
+            F.when(F.col("prix") < F.col("previous_prix"), "cut").otherwise("rise").alias("direction"),
+            (100 * (F.col("prix") / F.col("previous_prix") - 1)).alias("percent"),
+        )
+    )
+    return quantiles.exact_median(changes, "percent", ["month", "direction"]).select(
+        "month", "direction", F.col("rows").alias("changes"), F.col("median").alias("median_percent")
+    )
+
+
 def comparable_listings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Value each listing from the five of its kind in its district that are closest in area."""
     listings = (

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
@@ -19,12 +21,20 @@ from starprep.listings.schema import (
     ORDER,
     ROOMS_AND_FLOOR,
 )
-from starprep.operators import keys, outliers, profile
+from starprep.operators import impute, keys, outliers, profile
 from starprep.operators.joins import lookup
+from starprep.operators.rows import per_column, stack_columns, within_limits
 from starprep.operators.spelling import close_spellings
 from starprep.operators.statistics import kolmogorov_smirnov
-from starprep.plans.cleaning import transaction_from_price, type_from_title
+from starprep.plans.cleaning import (
+    as_tested,
+    prepare,
+    standardize_cities,
+    transaction_from_price,
+    type_from_title,
+)
 from starprep.plans.features import price_band, size_band
+from starprep.plans.staging import first_records, without_id
 from starprep.runtime import materialize
 from starprep.sources.deliveries import audit_lines
 
@@ -59,25 +69,54 @@ def check_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
     for dimension, members in star.members.items():
         found = members.withColumn(f"has_{dimension.key}", F.lit(True))
         facts = lookup(facts, found, [dimension.key], match_nulls=False)
-    checks = {
-        "prix_m2": (rounded_ratio("prix", "surface"), F.lit(True)),
-        "categorie_prix": (price_band("prix"), F.col("has_transaction_id")),
-        "categorie_surface": (size_band("surface"), F.col("has_bien_id")),
-    }
+
+    def finding(name: str, expected: Column, applies: Column) -> tuple[str, Column]:
+        stored = F.col(name)
+        both = F.struct(stored.cast("string").alias("stored"), expected.cast("string").alias("expected"))
+        return name, F.when(applies & ~stored.eqNullSafe(expected), both)
+
     findings = [
-        F.when(
-            applies & ~F.col(name).eqNullSafe(expected),
-            F.struct(
-                F.col(name).cast("string").alias("stored"), expected.cast("string").alias("expected")
-            ),
-        ).alias(name)
-        for name, (expected, applies) in checks.items()
+        finding("prix_m2", rounded_ratio("prix", "surface"), F.lit(True)),
+        finding("categorie_prix", price_band("prix"), F.col("has_transaction_id")),
+        finding("categorie_surface", size_band("surface"), F.col("has_bien_id")),
     ]
+    return per_column(facts, [ID], dict(findings))
+
+
+def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the facts of every member, to find unused members and those that dominate."""
+    star = inputs.star(spark, data_dir)
+    used = stack_columns(star.fact, list(star.members_by_key)).withColumn("is_fact", F.lit(True))
+    listed = [ids.select(F.lit(key), key, F.lit(False)) for key, ids in star.members_by_key.items()]
+    return (
+        reduce(DataFrame.union, listed, used)
+        .groupBy("column_name", F.col("value").alias("member_id"))
+        .agg(F.count_if("is_fact").alias("facts"), F.bool_and("is_fact").alias("is_orphan"))
+        .where(~F.col("is_orphan"))
+        .drop("is_orphan")
+    )
+
+
+def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account per city for every raw record: no id, a repeat, beyond the limits, or a fact.
+
+    A listing's repeats count in the city of its first record.
+    """
+    feed = inputs.feed(spark, data_dir)
+    listings = as_tested(materialize(first_records(feed, copies="records")))
+    fates = listings.select("ville", "records", within_limits(rules.LIMITS).alias("kept")).union(
+        without_id(feed).select("ville", F.lit(1), F.lit(None))
+    )
     return (
-        facts.select(ID, *findings)
-        .unpivot(ID, list(checks), "column_name", "finding")
-        .where(present("finding"))
-        .select(ID, "column_name", "finding.*")
+        standardize_cities(fates, inputs.aliases(spark, data_dir))
+        .groupBy("ville")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count_if(F.col("kept").isNull()).alias("without_id"),
+            (F.sum("records") - F.count("*")).alias("repeats"),
+            F.count_if(~F.col("kept")).alias("beyond_limits"),
+            F.count_if("kept").alias("facts"),
+        )
     )
 
 
@@ -114,21 +153,45 @@ def backtest_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "type_bien": type_from_title(unstated),
         "transaction": transaction_from_price(unstated, F.rint("prix")),
     }
-    outcomes = [
-        F.struct(F.col(name).alias("stated"), label.alias("inferred")).alias(name)
+    outcomes = {
+        name: F.struct(F.col(name).alias("stated"), label.alias("inferred"))
         for name, label in inferred.items()
-    ]
+    }
     counts = (
-        inputs.staged(spark, data_dir)
-        .select(*outcomes)
-        .unpivot([], list(inferred), "column_name", "outcome")
-        .groupBy("column_name", "outcome.stated", "outcome.inferred")
+        per_column(inputs.staged(spark, data_dir), [], outcomes)
+        .groupBy("column_name", "stated", "inferred")
         .agg(F.count("*").alias("listings"))
         .where(present("stated"))
     )
     return profile.with_share(counts, "listings", ["column_name", "stated"])
 
 
+def backtest_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the group modes and medians with the values that listings state themselves.
+
+    ``hit_share`` and ``mean_error`` estimate how far a filled value can be trusted.
+    """
+    prepared = prepare(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
+    fitted = materialize(impute.fit_fills(prepared, rules.GROUP_FILLS))
+
+    def outcome(fill: impute.GroupFill) -> Column:
+        stated, guess = F.col(fill.column), F.col(f"_fill_{fill.column}")
+        is_number = isinstance(fill, impute.MedianFill)
+        error = F.abs(stated.cast("double") - guess) if is_number else F.lit(None).cast("double")
+        return F.struct((stated == guess).alias("hit"), error.alias("error"))
+
+    guessed = impute.with_fill_values(prepared, fitted, rules.GROUP_FILLS)
+    return (
+        per_column(guessed, [], {fill.column: outcome(fill) for fill in rules.GROUP_FILLS})
+        .groupBy("column_name")
+        .agg(
+            F.count("hit").alias("compared"),
+            F.avg(F.col("hit").cast("int")).alias("hit_share"),
+            F.avg("error").alias("mean_error"),
+        )
+    )
+
+
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged prices, areas and room counts outside their column's fences."""
     return outliers.iqr_outliers(inputs.staged(spark, data_dir), rules.OUTLIER_COLUMNS, [ID])

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where, present
-from starprep.functions.parsing import (
-    INVALID_DATE_MESSAGE,
-    parse_date,
-    parse_date_strict,
-    parse_number,
-)
+from starprep.functions.parsing import parse_date, parse_date_strict, parse_number
+from starprep.functions.text import classify_keywords, normalize_text
 from starprep.listings import inputs, rules
 from starprep.listings.schema import COLLECTED, DATE, DETAILS, FIELDS, ID, NUMBERS, ORDER
 from starprep.listings.warehouse import Warehouse
 from starprep.operators import ordering, outliers, rows
 from starprep.operators.changes import value_history
+from starprep.operators.joins import lookup
 from starprep.plans.cleaning import fix_types, standardize_cities
 from starprep.plans.staging import type_numbers, with_id
 from starprep.runtime import materialize
-from starprep.sources.tables import save
+from starprep.sources.tables import empty_frame, save
+
+# How titles state an area ("98 m²"), a district ("... - Agdal réf. 12") and a transaction.
+TITLE_AREA = r"(?:^| )([0-9]{1,6}) ?m[²2]"
+TITLE_DISTRICT = r" - ([^-]+?)(?: réf\. [0-9]+)?$"
+TITLE_TRANSACTIONS = {"à louer": rules.RENTAL, "à vendre": rules.SALE}
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,25 +43,38 @@ def invalid_dates(records: DataFrame) -> DataFrame:
     )
 
 
+class InvalidDates(ValueError):
+    """A load holds texts that are no dates. ``causes`` lists them."""
+
+    def __init__(self, causes: DataFrame):
+        super().__init__("some publication dates are not valid")
+        self.causes = causes
+
+
+def publish_dated_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the records with typed dates, or raise `InvalidDates` and store none.
+
+    The date column is checked on its own first, so a refusal names every cause.
+    """
+    causes = warehouse.report("invalid_dates", invalid_dates(records))
+    if not causes.isEmpty():
+        raise InvalidDates(causes)
+    dated = records.withColumn(DATE, parse_date_strict(DATE))
+    return save(dated, warehouse.path("staging", "dated_records"))
+
+
 def validate_dates_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the feed with typed dates only if all are valid; return the texts that are not.
-
-    The conversion runs over the date column alone first, so a refused load writes no record.
-    """
+    """Publish the feed with typed dates only if all are valid; return the texts that are not."""
     warehouse, records = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
-    converted = records.withColumn(DATE, parse_date_strict(DATE))
     try:
-        converted.agg(F.max(DATE)).collect()
-    except SparkRuntimeException as error:
-        if INVALID_DATE_MESSAGE not in str(error):
-            raise
+        publish_dated_records(records, warehouse)
+    except InvalidDates as refusal:
         warehouse.record("dates_refused")
-    else:
-        save(converted, warehouse.path("staging", "dated_records"))
-        warehouse.record("dates_accepted")
-    return warehouse.report("invalid_dates", invalid_dates(records))
+        return refusal.causes
+    warehouse.record("dates_accepted")
+    return empty_frame(spark, invalid_dates(records).schema)
 
 
 def fill_dates_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +114,41 @@ def consolidate_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.consolidate(with_id(inputs.feed(spark, data_dir)), ID, DETAILS, ORDER)
 
 
+def recover_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the areas, districts and transactions that a title states and its listing lacks or denies.
+
+    Cleaning would drop such a listing or guess the value. A district counts only if another
+    listing of the same city states it in its own field.
+    """
+    listings = standardize_cities(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
+    districts = (
+        listings.groupBy("ville", normalize_text("quartier").alias("named"))
+        .agg(F.min("quartier").alias("title_quartier"))
+        .where(F.col("named") != "")
+    )
+    titled = listings.withColumn("titre", normalize_text("titre")).withColumns(
+        {
+            "named": F.regexp_extract("titre", TITLE_DISTRICT, 1),
+            "title_surface": F.nullif(F.regexp_extract("titre", TITLE_AREA, 1), F.lit("")).cast("int"),
+            "title_transaction": classify_keywords("titre", TITLE_TRANSACTIONS),
+        }
+    )
+    denied = {
+        "surface": F.abs(F.col("surface") - F.col("title_surface")) >= 1,
+        "quartier": normalize_text("quartier") != F.col("named"),
+        "transaction": normalize_text("transaction") != F.lower("title_transaction"),
+    }
+
+    def finding(name: str) -> Column:
+        verdict = F.when(F.col(name).isNull(), "fills").when(denied[name], "contradicts")
+        value = F.col(f"title_{name}").cast("string")
+        return F.struct(value.alias("title_value"), verdict.alias("verdict"))
+
+    found = lookup(titled, materialize(districts), ["ville", "named"], match_nulls=False)
+    findings = rows.per_column(found, [ID], {name: finding(name) for name in denied})
+    return findings.where(present("title_value", "verdict"))
+
+
 def priced_sightings(records: DataFrame) -> DataFrame:
     """The records that have an id, a collection time and a usable price."""
     priced = records.select(ID, COLLECTED, ORDER, parse_number("prix").alias("prix"))
@@ -110,6 +159,6 @@ def listing_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each listing's successive asking prices with the period in which each was valid."""
-    sightings = materialize(priced_sightings(inputs.feed(spark, data_dir)))
+    sightings = priced_sightings(inputs.feed(spark, data_dir))
     history = value_history(sightings, ID, "prix", COLLECTED, ORDER)
     return save(history, Warehouse(spark, output_dir).path("history", "prices"))

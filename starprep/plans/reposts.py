@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import all_of, present
 from starprep.functions.text import fold_accents, normalize_text
-from starprep.listings import inputs
+from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
 from starprep.operators.components import link_equal, with_clusters
 from starprep.operators.joins import apply_aliases, lookup
 from starprep.operators.ordering import Running, with_running
 from starprep.plans.cleaning import prepare
 from starprep.plans.quality import alias_suggestions
-from starprep.runtime import materialize
+from starprep.runtime import materialize, materialize_counted
 
 # What never differs between two listings of one property.
 PROPERTY = ("ville", "quartier", "type_bien", "transaction", "surface", "etage", "annee_construction")
@@ -42,7 +44,7 @@ FALSE_LINK_CHANCE = 0.01
 # Over about these widths spread the logarithms of the areas of similar properties, and of their
 # prices at a given area. Values are quoted in steps of about one per cent.
 _AREA_SPREAD, _PRICE_SPREAD, _QUOTING_STEP = 1.25, 0.5, 0.01
-_HIGHEST_PLACEHOLDER_PRICE = 1
+_FILE_NUMBER = r"(?iu)r[ée]f\.? *+([0-9]{4,}+)"
 
 
 def cluster_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def _skeleton(name: str) -> Column:
 
 
 def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Reduce each listing to what survives rewording: its market, details, area and price."""
+    """Reduce each listing to what is compared: its market, details, area, price and title."""
     suggested = alias_suggestions(staged, aliases).select("spelling", "suggested_ville")
     listings = apply_aliases(prepare(staged, aliases), "ville", materialize(suggested))
     rooms = ("nb_chambres", "nb_salles_bain")
@@ -87,7 +89,9 @@ def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("annee_construction").alias("year"),
         F.when(present(*rooms), F.xxhash64(*rooms)).alias("rooms"),
         F.ln(F.rint("surface")).alias("area"),
-        F.when(F.col("prix") > _HIGHEST_PLACEHOLDER_PRICE, F.ln("prix")).alias("price"),
+        F.when(F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE, F.ln("prix")).alias("price"),
+        F.when(normalize_text("titre") != "", F.xxhash64(normalize_text("titre"))).alias("title"),
+        F.nullif(F.regexp_extract("titre", _FILE_NUMBER, 1), F.lit("")).alias("file_number"),
     )
 
 
@@ -95,16 +99,21 @@ def _in_blocks(described: DataFrame) -> DataFrame:
     """Put each listing in one block per set of `GAPS`: those equal in market and other details.
 
     An ``anchor`` lacks all the details that its block ignores, so it contradicts no one there.
-    Blocks without one, or with a single listing, hold no match and are left out.
+    Titles that quote the same agency file number form one more block, whatever the details.
+    Blocks without an anchor, or with a single listing, hold no match and are left out.
     """
-    memberships = []
-    for number, gaps in enumerate(GAPS):
+
+    def membership(compared: Sequence[str], anchor: Column, strict: bool) -> Column:
+        block = F.when(present(*compared), F.xxhash64(F.lit(" ".join(compared)), "market", *compared))
+        return F.struct(block.alias("block"), anchor.alias("anchor"), F.lit(strict).alias("strict"))
+
+    memberships = [membership(["file_number"], F.lit(True), strict=True)]
+    for gaps in GAPS:
         compared = [name for name in DETAILS if name not in gaps]
-        block = F.when(present(*compared), F.xxhash64(F.lit(number), "market", *compared))
-        anchor = all_of(F.col(name).isNull() for name in gaps)
-        memberships.append(F.struct(block.alias("block"), anchor.alias("anchor")))
-    rows = described.select(ID, "market", "area", "price", F.inline(F.array(*memberships)))
-    rows = rows.where(present("block", "area", "price"))
+        lacks_them = all_of(F.col(name).isNull() for name in gaps)
+        memberships.append(membership(compared, lacks_them, strict=set(gaps) <= {"rooms"}))
+    rows = described.select(ID, "market", "area", "price", "title", F.inline(F.array(*memberships)))
+    rows = rows.where(present("block", "area"))
     blocks = (
         rows.groupBy("block")
         .agg(
@@ -117,27 +126,35 @@ def _in_blocks(described: DataFrame) -> DataFrame:
 
 
 def _comparisons() -> Column:
-    """The ways to compare two listings of a block: one number in the same cell, the other close.
+    """The ways to compare two listings of a block: they share a cell, and a value is close.
 
-    The more different properties a block holds, the closer the numbers must be to prove anything.
+    The more different properties a block holds, the closer the values must be to prove anything.
+    Where district, floor and year agree, the same area with the same price or title always does.
     """
 
-    def compare(number: int, cell: Column, width: float, moving: str, widest: float) -> Column:
-        chance_per_tolerance = F.col("rivals") * 2 * width / (_AREA_SPREAD * _PRICE_SPREAD)
-        tolerance = F.least(F.lit(widest), FALSE_LINK_CHANCE / chance_per_tolerance - _QUOTING_STEP / 2)
-        return F.struct(
-            F.xxhash64("block", F.lit(number), cell).alias("cell"),
-            F.col(moving).alias("value"),
-            tolerance.alias("tolerance"),
-        )
+    def within(cell_width: float, widest: float) -> Column:
+        chance_per_unit = F.col("rivals") * 2 * cell_width / (_AREA_SPREAD * _PRICE_SPREAD)
+        return F.least(F.lit(widest), FALSE_LINK_CHANCE / chance_per_unit - _QUOTING_STEP / 2)
 
+    equal_if_strict = F.when(F.col("strict"), 0.0)
     # Two areas that differ by up to half a cell share a cell in one of two staggered grids.
-    grid = F.col("area") / (2 * AREA_TOLERANCE)
+    width = 2 * AREA_TOLERANCE
+    grids = [F.floor(F.col("area") / width + shift) for shift in (0, 0.5)]
+    ways = [
+        (F.col("area"), "price", F.greatest(within(_QUOTING_STEP, PRICE_TOLERANCE), equal_if_strict)),
+        (F.col("price"), "area", within(_QUOTING_STEP, AREA_TOLERANCE)),
+        (F.col("title"), "area", equal_if_strict),
+        *[(grid, "price", within(width, PRICE_TOLERANCE)) for grid in grids],
+    ]
     return F.array(
-        compare(0, F.col("area"), _QUOTING_STEP, "price", PRICE_TOLERANCE),
-        compare(1, F.col("price"), _QUOTING_STEP, "area", AREA_TOLERANCE),
-        compare(2, F.floor(grid), 2 * AREA_TOLERANCE, "price", PRICE_TOLERANCE),
-        compare(3, F.floor(grid + 0.5), 2 * AREA_TOLERANCE, "price", PRICE_TOLERANCE),
+        *[
+            F.struct(
+                F.when(present(cell), F.xxhash64("block", F.lit(number), cell)).alias("cell"),
+                F.col(value).alias("value"),
+                tolerance.alias("tolerance"),
+            )
+            for number, (cell, value, tolerance) in enumerate(ways)
+        ]
     )
 
 
@@ -149,15 +166,15 @@ def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     comparing all pairs would give.
     """
     described = materialize(describe_properties(staged, aliases))
-    compared = materialize(
+    compared, count = materialize_counted(
         _in_blocks(described)
         .select(ID, "market", "anchor", F.inline(_comparisons()))
-        .where(F.col("tolerance") >= 0)
+        .where(present("cell", "value") & (F.col("tolerance") >= 0))
     )
     anchor = F.when(F.col("anchor"), F.struct("value", ID))
     sides = {"below": Running("max", anchor, "before"), "above": Running("min", anchor, "after")}
     links = (
-        with_running(compared, sides, ["value", ID], ["cell", "market"])
+        with_running(compared, sides, ["value", ID], ["cell", "market"], count)
         .withColumn("other", F.explode(F.array("below", "above")))
         .where(F.abs(F.col("other.value") - F.col("value")) <= F.col("tolerance"))
         .select(F.greatest(ID, F.col("other")[ID]), F.least(ID, F.col("other")[ID]), "market")

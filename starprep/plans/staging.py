@@ -11,7 +11,7 @@ from starprep.listings.schema import FIELDS, ID, NUMBERS, ORDER
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.keys import require_primary_key
 from starprep.operators.rows import dedup_by_key, require_columns
-from starprep.runtime import counting, in_parallel
+from starprep.runtime import in_parallel, observing
 from starprep.sources.deliveries import parse_records, read_lines
 from starprep.sources.tables import table_reload, table_scan
 
@@ -29,9 +29,10 @@ def without_id(records: DataFrame) -> DataFrame:
     return records.where(F.col(ID).isNull()).withColumn("reason", F.lit("missing_id"))
 
 
-def first_records(records: DataFrame) -> DataFrame:
+def first_records(records: DataFrame, copies: str | None = None) -> DataFrame:
     """Each listing's first record, whole and typed. Records without an id are left out."""
-    return type_numbers(dedup_by_key(with_id(records).select(*FIELDS, ORDER), [ID], [ORDER]))
+    identified = with_id(records).select(*FIELDS, ORDER)
+    return type_numbers(dedup_by_key(identified, [ID], [ORDER], copies=copies))
 
 
 def staging_table(warehouse: Warehouse) -> str:
@@ -53,14 +54,15 @@ def stage_deliveries(folder: str, warehouse: Warehouse) -> DataFrame:
 
 
 def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> DataFrame:
-    table, listings = staging_table(warehouse), first_records(accepted)
-    records, quarantined, _ = in_parallel(
+    table, listings = staging_table(warehouse), first_records(accepted, copies="records")
+    quarantined, _ = in_parallel(
         warehouse.spark,
-        accepted.count,
         lambda: warehouse.quarantine("staging", rejected),
         lambda: require_primary_key(listings, [ID], table),
     )
-    _, staged = counting(listings, lambda rows: table_reload(rows, table))
+    _, staged, records = observing(
+        listings, lambda rows: table_reload(rows, table), F.count("*"), F.zeroifnull(F.sum("records"))
+    )
     warehouse.record(
         "staging_reloaded",
         rows_read=records + quarantined,

@@ -23,7 +23,13 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Streaming state grows with the listings, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A refresh generates far more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -71,14 +77,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def counting(
-    df: DataFrame, action: Callable[[DataFrame], Any], where: Column | None = None
-) -> tuple[Any, int]:
-    """Run a write on ``df``; return its result and the rows it saw, without a second pass."""
+def observing(df: DataFrame, write: Callable[[DataFrame], Any], *totals: Column) -> tuple:
+    """Run ``write`` on ``df``; return its result and then the aggregates, without a second pass."""
     seen = Observation()
-    rows = F.count("*") if where is None else F.count_if(where)
-    result = action(df.observe(seen, rows.alias("rows")))
-    return result, seen.get["rows"]
+    result = write(df.observe(seen, *[total.alias(str(i)) for i, total in enumerate(totals)]))
+    return result, *[seen.get[str(i)] for i in range(len(totals))]
+
+
+def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, also returning how many rows there are, or how many meet ``where``."""
+    return observing(df, materialize, F.count("*") if where is None else F.count_if(where))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starprep.functions.csv_fields import null_if_missing, split_fields, unquote
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import Running, with_running
-from starprep.runtime import materialize
+from starprep.runtime import materialize, materialize_counted
 
 # Only a line feed ends a line; a carriage return before it is dropped, any other is content.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -49,7 +49,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     lines = materialize(located.withColumn("counter", F.monotonically_increasing_id()))
     encoded_name = F.substring_index("path", "/", -1)
     in_file = Window.partitionBy("path").orderBy("block")
-    blocks = materialize(
+    blocks, count = materialize_counted(
         lines.groupBy("path", "block")
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
         .withColumns(
@@ -60,7 +60,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         )
     )
     overall = {"last_row_ord": Running("sum", "lines")}
-    blocks = materialize(with_running(blocks, overall, ["file_name", "path", "block"]))
+    blocks = materialize(with_running(blocks, overall, ["file_name", "path", "block"], rows=count))
     to_go = F.col("last_counter") - F.col("counter")
     return lookup(lines, blocks, ["path", "block"], match_nulls=False).select(
         "file_name",

@@ -24,9 +24,9 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = locate(spark, path)
-    return system.exists(location)
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -33,14 +33,13 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, folder: st
 
     Files that an earlier application left in the table's folder become its contents.
     """
+    if spark.catalog.tableExists(table):
+        return
     namespace, name = table.rsplit(".", 1)
     folder = files.absolute(spark, folder)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
-    if not spark.catalog.tableExists(table):
-        location = files.join(folder, name)
-        system, path = files.locate(spark, location)
-        system.mkdirs(path)
-        spark.catalog.createTable(table, location, "parquet", schema)
+    files.make_folder(spark, files.join(folder, name))
+    spark.catalog.createTable(table, files.join(folder, name), "parquet", schema)
 
 
 def table_scan(spark: SparkSession, table: str) -> DataFrame:

@@ -22,6 +22,7 @@ from starprep.plans import cleaning, staging
 from starprep.plans.features import with_features
 from starprep.runtime import in_parallel
 from starprep.sources import deliveries
+from starprep.sources.tables import save
 from starprep.sources.versioned import latest_by
 from starprep.streaming.runner import Pace, Stream
 
@@ -99,17 +100,19 @@ def stream_clean_listings(
     """
     stream, aliases = Stream(spark, "cleaning", output_dir, pace), inputs.aliases(spark, data_dir)
     clean, quarantine = stream.table("annonces", _CLEANED), stream.table("quarantine", _CLEANED)
-    statistics = fit_fills(cleaning.prepare(inputs.staged(spark, data_dir), aliases), rules.GROUP_FILLS)
-    fill_values = stream.table("fill_values", statistics.schema)
-    fill_values.add(statistics, step=0)
+    if not stream.warehouse.history("stream_fill_values_stored"):
+        prepared = cleaning.prepare(inputs.staged(spark, data_dir), aliases)
+        save(fit_fills(prepared, rules.GROUP_FILLS), stream.path("fill_values"))
+        stream.warehouse.record("stream_fill_values_stored")
+    fitted = spark.read.parquet(stream.path("fill_values"))
 
     def append(batch: DataFrame, number: int) -> None:
-        cleaned = clean_records(batch, aliases, fill_values.read())
-        in_parallel(
-            spark,
-            lambda: clean.add(cleaned.where("accepted"), number),
-            lambda: quarantine.add(cleaned.where("NOT accepted"), number),
-        )
+        cleaned = clean_records(batch, aliases, fitted).select(*_CLEANED.names).persist()
+        try:
+            clean.add(cleaned.where("accepted"), number)
+            quarantine.add(cleaned.where("NOT accepted"), number)
+        finally:
+            cleaned.unpersist()
 
     stream.run(stream.read_feed(data_dir), append)
     return clean.read().union(quarantine.read())

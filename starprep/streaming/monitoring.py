@@ -47,7 +47,10 @@ def stream_daily_city_counts(
 
     def count(batch: DataFrame, number: int) -> None:
         arrived = standardize_cities(batch, aliases).groupBy(*keys, ID).count()
-        earlier = counted.read(before=number).select(F.struct(*keys, ID).alias("counted"))
+        # Naming the batch's days lets the scan skip the files of all other days.
+        days = [row[0] for row in batch.select(F.col(day).cast("string")).distinct().collect()]
+        earlier = counted.read(before=number).where(F.col(day).isin([F.lit(d).cast("date") for d in days]))
+        earlier = earlier.select(F.struct(*keys, ID).alias("counted"))
         marked = materialize(
             arrived.join(earlier, F.struct(*keys, ID) == F.col("counted"), "left").select(
                 *keys,

@@ -45,7 +45,7 @@ def strained(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(limits.BROADCAST_BYTES.setting, "-1")
     session.conf.set(limits.RANGE_ROWS.setting, "7")
-    session.conf.set(limits.TRIM_VALUES.setting, "12")
+    session.conf.set(limits.GROUP_VALUES.setting, "12")
     session.conf.set(limits.BLOCK_LINKS.setting, "3")
     return session
 

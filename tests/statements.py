@@ -61,6 +61,7 @@ STATEMENTS = {
     repairs.replace_over_limit: repairs_sql.REPLACED_VALUES_SQL,
     repairs.dedup_rows: repairs_sql.DISTINCT_RECORDS_SQL,
     repairs.sort_by_date: repairs_sql.DATE_POSITIONS_SQL,
+    repairs.recover_from_titles: repairs_sql.TITLE_FINDINGS_SQL,
     exploration.explore_raw_listings: exploration_sql.EXPLORED_RECORDS_SQL,
     exploration.profile_columns: exploration_sql.COLUMN_PROFILES_SQL,
     exploration.preview_first_rows: exploration_sql.FIRST_ROWS_SQL,
@@ -81,6 +82,9 @@ STATEMENTS = {
     quality.iqr_outlier_rows: quality_sql.OUTLIER_ROWS_SQL,
     quality.segment_outliers: quality_sql.SEGMENT_OUTLIERS_SQL,
     quality.distribution_drift: quality_sql.DRIFT_SQL,
+    quality.dimension_usage: quality_sql.MEMBER_USAGE_SQL,
+    quality.listing_funnel: quality_sql.FUNNEL_SQL,
+    quality.backtest_fill_values: quality_sql.FILL_BACKTEST_SQL,
     anomalies.trim_outliers_until_stable: anomalies_sql.TRIMMED_PRICES_SQL,
     reposts.cluster_reposts: reposts_sql.REPOST_CLUSTERS_SQL,
     market.market_overview_cube: market_sql.OVERVIEW_CUBE_SQL,
@@ -93,6 +97,7 @@ STATEMENTS = {
     market.rolling_median_price: market_sql.ROLLING_MEDIAN_SQL,
     market.mix_adjusted_price_index: market_sql.PRICE_INDEX_SQL,
     market.comparable_listings: market_sql.COMPARABLES_SQL,
+    market.price_changes_by_month: market_sql.PRICE_CHANGES_SQL,
     loading.stream_stage_listings: staging_sql.STAGED_LISTINGS_SQL,
     loading.stream_clean_listings: loading_sql.CLEANED_RECORDS_SQL,
     loading.stream_build_star: star_sql.STAR_SQL,

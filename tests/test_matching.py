@@ -39,6 +39,9 @@ def test_variants_of_a_listing_match_and_other_properties_do_not(session, tmp_pa
         "reworded": {"titre": "شقة", "prix": 930_000.0},
         "misspelt": {"ville": " RABBAT", "quartier": "hay-riyad", "type_bien": None},
         "gaps": {"quartier": None, "etage": None},
+        "mistyped price": {"prix": 10_000_000.0},
+        "numbered": {"titre": "Appartement réf. 45795"},
+        "numbered only": {"titre": "RÉF 45795", "quartier": None, "annee_construction": None},
         "remeasured": {"surface": 102.0},
         "drifted": {"surface": 98.0, "prix": 1_005_000.0},
     }
@@ -46,7 +49,7 @@ def test_variants_of_a_listing_match_and_other_properties_do_not(session, tmp_pa
         "other city": {"ville": "Fes"},
         "other year": {"annee_construction": 1980.0},
         "larger": {"surface": 140.0},
-        "dearer": {"prix": 2_000_000.0},
+        "dearer": {"titre": "Appartement de standing", "prix": 2_000_000.0},
         "rented": {"transaction": "Location"},
         "blank": dict.fromkeys(FLAT),
         "blank too": dict.fromkeys(FLAT),

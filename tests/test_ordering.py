@@ -53,18 +53,10 @@ def test_every_running_aggregate_equals_its_window(session, by):
 def test_sampled_ranges_split_a_hot_group(strained):
     df = skewed(strained)
     ranges = ordering.sampled_ranges(df, ["t", "id"], ["g"])
-    largest = df.groupBy(ranges.number).count().agg(F.max("count")).first()[0]
+    largest = ranges.number(df).groupBy("_range").count().agg(F.max("count")).first()[0]
     assert largest < df.where("g = 'hot'").count() / 3
 
 
-def test_magnitude_ranges_never_fall_along_the_numbers(spark):
-    positive = [5e-324, 1e-9, 0.5, 1.0, 1.0001, 80.0, 2e7, 1e300, float("inf")]
-    values = [*[-v for v in reversed(positive)], -0.0, 0.0, *positive, float("nan")]
-    frame = spark.createDataFrame([(v,) for v in values], "v double")
-    numbers = [row[0] for row in frame.select(ordering.magnitude_ranges("v").number).collect()]
-    assert numbers == sorted(numbers)
-
-
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_positions_do_not_depend_on_partitioning(strained, partitions):
     rows = ordering.sort_nulls_last(skewed(strained, partitions), "t", ["id"]).collect()
