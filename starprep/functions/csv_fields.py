@@ -22,16 +22,15 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def split_fields(line: ColumnLike) -> Column:
-    """The fields of one line, still quoted; null if its quoting is broken."""
+    """The texts of one line's fields; null if its quoting is broken."""
     text = as_column(line)
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, fields)
+    plain = ~text.contains('"')
+    return F.when(plain, F.split(text, ",")).when(well_formed, F.transform(quoted, _unquote))
 
 
-def unquote(field: ColumnLike) -> Column:
-    """The text of one well-formed field."""
-    text = as_column(field)
+def _unquote(text: Column) -> Column:
     inner = text.substr(F.lit(2), F.length(text) - 2)
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 

@@ -26,8 +26,11 @@ BROADCAST_BYTES = SizeLimit("spark.starprep.broadcastBytes", 10 << 20)
 # Fewest rows for which an ordered operator opens another range.
 RANGE_ROWS = SizeLimit("spark.starprep.rangeRows", 2_000)
 
-# Distinct values up to which a group's histogram goes to one task; larger ones are spread.
-GROUP_VALUES = SizeLimit("spark.starprep.groupValues", 200_000)
+# Distinct values up to which one task ranks a group's histogram; larger ones are cut up.
+GROUP_VALUES = SizeLimit("spark.starprep.groupValues", 100_000)
+
+# Distinct values up to which one task trims a group's histogram; larger ones iterate on Spark.
+TRIM_VALUES = SizeLimit("spark.starprep.trimValues", 500_000)
 
 # Links up to which one task joins up a block; larger blocks iterate on Spark.
 BLOCK_LINKS = SizeLimit("spark.starprep.blockLinks", 256)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starprep.limits import SizeLimit
 from starprep.operators.joins import lookup
-from starprep.runtime import materialize_counted
+from starprep.runtime import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,8 @@ class MeasuredGroups:
         """The rows of the groups within the limit, and those of the others if there are any."""
         if self.oversized is None:
             return self.table, None
-        sized, is_small = lookup(self.table, self.oversized, self.by), F.col("_size").isNull()
+        sized = lookup(self.table, materialize(self.oversized), self.by)
+        is_small = F.col("_size").isNull()
         return sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
 
 
@@ -37,5 +38,5 @@ def measure_groups(df: DataFrame, by: Sequence[str], limit: SizeLimit) -> Measur
     if rows <= most:
         return MeasuredGroups(table, rows, by, None)
     sizes = table.groupBy(*by).agg(F.count("*").alias("_size"))
-    oversized, found = materialize_counted(sizes.where(F.col("_size") > most))
-    return MeasuredGroups(table, rows, by, oversized if found else None)
+    oversized = sizes.where(F.col("_size") > most)
+    return MeasuredGroups(table, rows, by, oversized if oversized.count() else None)

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from starprep.functions.columns import ColumnLike, any_of, as_column, present
 from starprep.functions.text import classify_keywords
-from starprep.operators.joins import lookup
+from starprep.operators.joins import lookup, sized
 from starprep.operators.quantiles import histogram, quantile, whole_median, with_ranks
 from starprep.operators.rows import stack_columns
 from starprep.runtime import materialize
@@ -99,17 +99,11 @@ def fit_fills(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
 
 
 def with_fill_values(df: DataFrame, fitted: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
-    """Add ``_fill_<column>`` for each fill, with one lookup per distinct grouping."""
-    for by in dict.fromkeys(fill.by for fill in fills):
-        own = [fill for fill in fills if fill.by == by]
-        values = [
-            F.max(F.when(F.col("column_name") == fill.column, _fill_value(df, fill))).alias(
-                f"_fill_{fill.column}"
-            )
-            for fill in own
-        ]
-        table = fitted.where(_is_one_of(own)).groupBy(*by).agg(*values)
-        df = lookup(df, table, by, match_nulls=False)
+    """Add each fill's value for the row's group as ``_fill_<column>``."""
+    for fill in fills:
+        value = _fill_value(df, fill).alias(f"_fill_{fill.column}")
+        table = fitted.where(_is_one_of([fill])).select(*fill.by, value)
+        df = lookup(df, sized(table), fill.by, match_nulls=False)
     return df
 
 

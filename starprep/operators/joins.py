@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from starprep.functions.columns import all_of
 from starprep.limits import BROADCAST_BYTES
 from starprep.runtime import shuffle_partitions
 
 _PORTIONS_PER_PARTITION = 64
+_EXACT_TYPES = (IntegralType, StringType, DateType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -21,6 +22,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= BROADCAST_BYTES.of(table)
 
 
+def sized(part: DataFrame) -> DataFrame:
+    """Store a part of a large table by itself, so that `lookup` judges it by its own size."""
+    return part if fits_broadcast(part) else materialize(part)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool = True
 ) -> DataFrame:
@@ -76,8 +82,8 @@ def _salt_frequent_keys(
         keys, numbers = map(list, zip(*sorted(frequent, key=lambda row: -row.salts)))
         by_key = F.map_from_arrays(F.lit(keys), F.lit(numbers))
         salts = F.when(key_hash.isin(keys), by_key[key_hash]).otherwise(1)
-    # Unlike a random salt, this one is the same when a lost task runs again.
-    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    # The salt must be the same when a lost task runs again: nothing random, no floating point.
+    content = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
     return (
         rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *content), salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

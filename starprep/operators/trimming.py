@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starprep.limits import GROUP_VALUES
+from starprep.limits import TRIM_VALUES
 from starprep.operators.groups import measure_groups
 from starprep.operators.joins import lookup
 from starprep.operators.outliers import FENCE_FACTOR, bounds_of, outside_fences
@@ -30,7 +30,7 @@ def trim_until_stable(
     twice in all. A histogram of checked size is trimmed in one task; any larger one by Spark.
     """
     counts = histogram(df.where(F.col(column).isNotNull()), column, by)
-    small, large = measure_groups(counts, by, GROUP_VALUES).split()
+    small, large = measure_groups(counts, by, TRIM_VALUES).split()
     removed = _trim_in_tasks(small, by, k)
     if large is not None:
         removed = removed.unionByName(_trim_in_passes(large, by, k))

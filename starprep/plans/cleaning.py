@@ -106,17 +106,18 @@ def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Wareho
     """
     prepared = prepare(staged, aliases).withColumn(DATE_ORDER, date_order())
     with logged_step("cleaning: normalise, type and find fill values"):
-        filled = fill_from_groups(prepared, store_fill_values(prepared, warehouse))
-    filled = impute.fill_sorted(filled, DATE, stats_from=fix_types(staged))
+        fitted = store_fill_values(prepared, warehouse)
 
     def report() -> None:
         with logged_step("cleaning: report outliers"):
-            counts = outliers.outlier_report(filled, rules.OUTLIER_COLUMNS)
+            tested = fill_from_groups(apply_row_rules(staged), fitted, rules.ROOM_FILLS)
+            counts = outliers.outlier_report(tested, rules.OUTLIER_COLUMNS)
             for row in warehouse.report("outliers", counts).collect():
                 log.info("outliers in %s: %d (%.2f%%)", row.column_name, row.outliers, row.percent or 0)
 
     def hand_off() -> DataFrame:
         with logged_step("cleaning: fill gaps and apply limits"):
+            filled = impute.fill_sorted(fill_from_groups(prepared, fitted), DATE, fix_types(staged))
             plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
             clean = save(plausible, warehouse.path(*_CLEAN_FOLDER))
         with logged_step("cleaning: write the hand-off"):

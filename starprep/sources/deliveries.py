@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starprep.functions.csv_fields import null_if_missing, split_fields, unquote
+from starprep.functions.csv_fields import null_if_missing, split_fields
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import Running, with_running
 from starprep.runtime import materialize, materialize_counted
@@ -79,10 +79,10 @@ def parse_records(
     ``reason``: ``broken_quoting``, ``too_many_fields`` or ``missing_id``.
     """
     body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    values = F.transform(split_fields("line_text"), null_if_missing)
     # A generator keeps later filters from splitting the line again for each field they test.
-    split = body.withColumn("_fields", F.explode(F.array(split_fields("line_text"))))
-    texts = split.withColumns({name: unquote(F.get("_fields", i)) for i, name in enumerate(fields)})
-    parsed = texts.withColumns({name: null_if_missing(name) for name in fields})
+    split = body.withColumn("_fields", F.explode(F.array(values)))
+    parsed = split.withColumns({name: F.get("_fields", i) for i, name in enumerate(fields)})
     reason = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > len(fields), "too_many_fields")

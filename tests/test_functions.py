@@ -98,9 +98,6 @@ def test_age_counts_to_the_given_or_the_current_year(spark):
 
 
 def test_lines_split_by_strict_quoting(spark):
-    def fields(line):
-        return F.transform(csv_fields.split_fields(line), lambda field: csv_fields.unquote(field))
-
     cases = {
         "a,,": ["a", "", ""],
         '"a ""b"", c", d': ['a "b", c', " d"],
@@ -108,4 +105,4 @@ def test_lines_split_by_strict_quoting(spark):
         '"' + 'x""' * 50_000 + '"': ['x"' * 50_000],
     }
     cases |= dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"', '"a""'])
-    assert apply(spark, fields, cases) == cases
+    assert apply(spark, csv_fields.split_fields, cases) == cases
