@@ -100,7 +100,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    offered = {"output_dir": options.output, "as_of_year": options.as_of_year, "pace": _pace(options)}
+    offered = {
+        "output_dir": options.output,
+        "as_of_year": options.as_of_year,
+        "pace": _pace(options),
+    }
     taken = inspect.signature(job).parameters
     result = job(spark, options.input, **{k: v for k, v in offered.items() if k in taken})
     if "output_dir" not in taken:

@@ -21,7 +21,7 @@ from starprep.learning.holdout import held_out
 from starprep.listings import inputs
 from starprep.listings.schema import ID
 from starprep.listings.warehouse import Warehouse
-from starprep.operators.joins import lookup
+from starprep.operators.joins import lookup, sized
 from starprep.operators.peers import Norm, fit_norms, with_norms
 from starprep.runtime import materialize
 from starprep.sources import files
@@ -66,8 +66,10 @@ def _traits() -> list[Column]:
 
 def _with_premiums(rows: DataFrame, premiums: DataFrame) -> DataFrame:
     cities = premiums.groupBy("city").agg(F.max("city_premium").alias("city_premium"))
-    rows = lookup(lookup(rows, cities, ["city"]), premiums.drop("city_premium"), ["city", "district"])
-    return rows.withColumn("premium", F.zeroifnull("city_premium") + F.zeroifnull("district_premium"))
+    rows = lookup(rows, sized(cities), ["city"])
+    rows = lookup(rows, premiums.drop("city_premium"), ["city", "district"])
+    premium = F.zeroifnull("city_premium") + F.zeroifnull("district_premium")
+    return rows.withColumn("premium", premium)
 
 
 @dataclass(frozen=True)
@@ -94,13 +96,15 @@ class PriceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
-        levels, premiums = (spark.read.parquet(files.join(folder, n)) for n in ("levels", "premiums"))
-        return cls(levels, premiums, **json.loads(files.read_text(spark, files.join(folder, "line.json"))))
+        levels = spark.read.parquet(files.join(folder, "levels"))
+        premiums = spark.read.parquet(files.join(folder, "premiums"))
+        line = json.loads(files.read_text(spark, files.join(folder, "line.json")))
+        return cls(levels, premiums, **line)
 
     def score(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_prix``, positive and finite for any listing, and ``baseline_prix``."""
         rows = _with_premiums(with_norms(_describe(listings), self.levels, _norms()), self.premiums)
-        line = sum((trait * weight for trait, weight in zip(_traits(), self.weights)), self.intercept)
+        line = self.intercept + sum(x * weight for x, weight in zip(_traits(), self.weights))
         log_price = F.col("log_area") + F.zeroifnull("level_norm.median") + F.col("premium") + line
         return rows.select(
             *listings.columns,
@@ -111,13 +115,18 @@ class PriceModel:
 
 def _fit_premiums(rows: DataFrame) -> DataFrame:
     places = materialize(
-        rows.groupBy("city", "district").agg(F.sum("surplus").alias("total"), F.count("*").alias("n"))
+        rows.groupBy("city", "district").agg(
+            F.sum("surplus").alias("total"), F.count("*").alias("n")
+        )
     )
     city_premium = F.sum("total") / (F.sum("n") + _PRIOR_LISTINGS)
     cities = places.groupBy("city").agg(city_premium.alias("city_premium"))
     left = F.col("total") - F.col("n") * F.col("city_premium")
-    return lookup(places, cities, ["city"]).select(
-        "city", "district", "city_premium", (left / (F.col("n") + _PRIOR_LISTINGS)).alias("district_premium")
+    return lookup(places, sized(cities), ["city"]).select(
+        "city",
+        "district",
+        "city_premium",
+        (left / (F.col("n") + _PRIOR_LISTINGS)).alias("district_premium"),
     )
 
 
@@ -125,7 +134,8 @@ def _fit_line(rows: DataFrame, outcome: Column) -> dict:
     """Least squares on the traits. One aggregate gives the normal equations, which are tiny."""
     terms = {f"x{i}": term for i, term in enumerate([F.lit(1.0), *_traits()])}
     products = [F.expr(f"coalesce(sum({a} * {b}), 0)") for a in terms for b in [*terms, "y"]]
-    sums = np.reshape(rows.withColumns({**terms, "y": outcome}).agg(*products).first(), (len(terms), -1))
+    totals = rows.withColumns({**terms, "y": outcome}).agg(*products).first()
+    sums = np.reshape(totals, (len(terms), -1))
     intercept, *weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist()
     return {"intercept": intercept, "weights": weights}
 

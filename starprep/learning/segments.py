@@ -70,7 +70,9 @@ def find_segments(
     if not rows:
         return standard.withColumn("segment", F.lit(0)), []
 
-    centres = _k_means(standard, columns, rows, k, seed) if any(deviations) else [[0.0] * len(columns)]
+    centres = [[0.0] * len(columns)]
+    if any(deviations):
+        centres = _k_means(standard, columns, rows, k, seed)
     # While a segment is empty, the row farthest from its centre becomes a centre itself.
     while True:
         assigned = standard.select("*", _nearest(columns, centres).alias("nearest"))

@@ -54,7 +54,9 @@ def _numbers(names: Sequence[str], whole: DataType) -> list[StructField]:
 
 
 TEXT_FIELDS = StructType(columns(StringType(), *FIELDS))
-STAGED_FIELDS = StructType(columns(StringType(), ID, DATE, *LABELS) + columns(DoubleType(), *NUMBERS))
+STAGED_FIELDS = StructType(
+    columns(StringType(), ID, DATE, *LABELS) + columns(DoubleType(), *NUMBERS)
+)
 CLEAN_FIELDS = StructType(
     columns(StringType(), ID)
     + columns(DateType(), DATE)

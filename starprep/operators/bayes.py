@@ -47,5 +47,6 @@ def with_probabilities(df: DataFrame, tokens: str, model: DataFrame) -> DataFram
         .groupBy(*kept)
         .agg(*map(score, names, priors))
         .withColumns({name: F.exp(F.col(name) - F.greatest(*names)) for name in names})
-        .select(*kept, F.array(*[F.col(name) / over_labels for name in names]).alias("probabilities"))
+        .withColumn("probabilities", F.array(*[F.col(name) / over_labels for name in names]))
+        .drop(*names)
     )

@@ -77,7 +77,7 @@ class Star:
         member_ids = reduce(
             DataFrame.union,
             [
-                table.select(F.lit(dimension.table).alias("table"), F.col(dimension.key).alias("id"))
+                table.select(F.lit(dimension.table), dimension.key).toDF("table", "id")
                 for dimension, table in self.members.items()
             ],
         )

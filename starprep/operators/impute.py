@@ -173,7 +173,8 @@ def _group_counts(df: DataFrame, fills: Sequence[GroupFill], keys: Sequence[str]
         for key in keys
     }
     values = stack_columns(df, [fill.column for fill in fills], keys)
-    return histogram(values.where(in_a_group).withColumns(own_keys), "value", ["column_name", *keys])
+    grouped = values.where(in_a_group).withColumns(own_keys)
+    return histogram(grouped, "value", ["column_name", *keys])
 
 
 def _modes(df: DataFrame, fills: Sequence[ModeFill], keys: Sequence[str]) -> DataFrame:

@@ -24,7 +24,9 @@ def with_nearest(
     ``k + 1`` smallest keys of a point can be anyone's neighbour. So the search runs over points.
     """
     point = [*by, axis]
-    member = F.struct(F.col(axis).alias("at"), F.col(key).alias("key"), F.col(payload).alias("payload"))
+    member = F.struct(
+        F.col(axis).alias("at"), F.col(key).alias("key"), F.col(payload).alias("payload")
+    )
     points = measure_groups(_smallest(df, point, [key], member, k + 1), by, GROUP_VALUES)
 
     closest, unsettled = materialize_counted(
@@ -75,7 +77,9 @@ def _in_stretches(points: MeasuredGroups, axis: str, reach: int) -> DataFrame:
     )
 
 
-def _closest_in_reach(points: MeasuredGroups, axis: str, by: Sequence[str], count: int) -> DataFrame:
+def _closest_in_reach(
+    points: MeasuredGroups, axis: str, by: Sequence[str], count: int
+) -> DataFrame:
     """Each point's ``count`` closest members: its own, and those of the points next to it.
 
     A point is ``unsettled`` if the first point out of reach is as close as its farthest chosen
@@ -83,7 +87,8 @@ def _closest_in_reach(points: MeasuredGroups, axis: str, by: Sequence[str], coun
     """
     stretch = Window.partitionBy(*by, "stretch").orderBy(axis)
     edge = F.least(
-        F.col(axis) - F.lag(axis, count).over(stretch), F.lead(axis, count).over(stretch) - F.col(axis)
+        F.col(axis) - F.lag(axis, count).over(stretch),
+        F.lead(axis, count).over(stretch) - F.col(axis),
     )
     in_reach = F.flatten(F.collect_list("members").over(stretch.rowsBetween(1 - count, count - 1)))
     by_distance = F.sort_array(F.transform("in_reach", lambda member: _with_distance(member, axis)))

@@ -186,7 +186,8 @@ def with_position(
     """
     df, rows = materialize_counted(df) if store else (df, None)
     ranges = sampled_ranges(df, order, by, rows)
-    counted = running_in_ranges(df, {name: Running("sum", F.lit(1))}, [*order, *tiebreak], by, ranges)
+    count = {name: Running("sum", F.lit(1))}
+    counted = running_in_ranges(df, count, [*order, *tiebreak], by, ranges)
     return counted.withColumn(name, F.col(name) + (start - 1))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import ColumnLike, present
-from starprep.operators.joins import lookup
+from starprep.operators.joins import fits_broadcast, lookup
 from starprep.operators.quantiles import exact_quantiles
+from starprep.runtime import materialize
+
+_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 @dataclass(frozen=True)
@@ -24,12 +27,11 @@ class Norm:
     value: Column
     groupings: Sequence[Sequence[ColumnLike]]
 
-    def groups(self) -> list[Column]:
-        """A 64-bit id for the row's group in each grouping."""
-        return [
-            F.when(present(*keys), F.xxhash64(F.lit(self.name), F.lit(level), *keys))
-            for level, keys in enumerate(self.groupings)
-        ]
+    def levels(self) -> Iterator[tuple[Column, Column]]:
+        """For each grouping, a 64-bit id for the grouping itself and one for the row's group."""
+        for level, keys in enumerate(self.groupings):
+            grouping = F.xxhash64(F.lit(self.name), F.lit(level))
+            yield grouping, F.when(present(*keys), F.xxhash64(grouping, *keys))
 
 
 def fit_norms(df: DataFrame, norms: Sequence[Norm], fewest_peers: int) -> DataFrame:
@@ -40,31 +42,37 @@ def fit_norms(df: DataFrame, norms: Sequence[Norm], fewest_peers: int) -> DataFr
     memberships = [
         F.struct(
             group.alias("group"),
+            grouping.alias("grouping"),
             F.lit(1 if level == len(norm.groupings) else fewest_peers).alias("needed"),
             norm.value.alias("value"),
         )
         for norm in norms
-        for level, group in enumerate(norm.groups(), start=1)
+        for level, (grouping, group) in enumerate(norm.levels(), start=1)
     ]
     values = df.select(F.inline(F.array(*memberships))).where(present("group", "value"))
     return (
-        exact_quantiles(values, "value", ["group", "needed"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+        exact_quantiles(values, "value", ["group", "grouping", "needed"], _QUARTILES)
         .where(F.col("known") >= F.col("needed"))
-        .select("group", F.struct("q1", "median", "q3", "known").alias("norm"))
+        .select("grouping", "group", F.struct(*_QUARTILES).alias("norm"))
     )
 
 
 def with_norms(df: DataFrame, fitted: DataFrame, norms: Sequence[Norm]) -> DataFrame:
-    """Add ``<name>_norm`` from a stored result of `fit_norms`; null if no group fits the row."""
-    kept = df.columns
+    """Add ``<name>_norm`` from a stored result of `fit_norms`; null if no group fits the row.
+
+    A large table is looked up grouping by grouping, so only its large groupings cost a shuffle.
+    """
+    kept, is_small = df.columns, fits_broadcast(fitted)
     for norm in norms:
-        levels = []
-        for keys, group in zip(norm.groupings, norm.groups()):
-            if keys:
-                levels.append(f"_{norm.name}_{len(levels)}")
-                table = fitted.toDF("_group", levels[-1])
-                df = lookup(df.withColumn("_group", group), table, ["_group"], match_nulls=False)
-            else:
-                levels.append(fitted.where(F.col("group") == group).select("norm").scalar())
-        kept.append(F.coalesce(*levels).alias(f"{norm.name}_norm"))
+        found = []
+        for keys, (grouping, group) in zip(norm.groupings, norm.levels()):
+            part = fitted.where(F.col("grouping") == grouping)
+            if not keys:
+                found.append(part.select("norm").scalar())
+                continue
+            found.append(f"_{norm.name}_{len(found)}")
+            table = fitted if is_small else materialize(part)
+            table = table.select("group", "norm").toDF("_group", found[-1])
+            df = lookup(df.withColumn("_group", group), table, ["_group"], match_nulls=False)
+        kept.append(F.coalesce(*found).alias(f"{norm.name}_norm"))
     return df.select(*kept)

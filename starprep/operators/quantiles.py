@@ -24,7 +24,9 @@ def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataF
     return df.groupBy(*by, as_column(value).alias("value")).agg(F.count("*").alias("rows"))
 
 
-def with_cumulative(counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str]) -> DataFrame:
+def with_cumulative(
+    counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str]
+) -> DataFrame:
     """Store a histogram and add running totals along each group's values.
 
     The order is cut into ranges as soon as one group has too many values for one task.

@@ -28,7 +28,7 @@ def project(df: DataFrame, schema: StructType) -> DataFrame:
     require_columns(df, schema.names)
     retyped = [field for field in schema if df.schema[field.name].dataType != field.dataType]
     picked = df.select(*schema.names)
-    return picked.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in retyped})
+    return picked.withColumns({one.name: F.col(one.name).cast(one.dataType) for one in retyped})
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -26,7 +26,9 @@ def correlations(
     group = [*by, "column_name"]
     complete = present("value", target)
     pairs = stack_columns(df, columns, [*by, target]).select(
-        *group, F.when(complete, F.col("value")).alias("x"), F.when(complete, F.col(target)).alias("y")
+        *group,
+        F.when(complete, F.col("value")).alias("x"),
+        F.when(complete, F.col(target)).alias("y"),
     )
 
     def ranks(side: str) -> DataFrame:

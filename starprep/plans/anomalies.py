@@ -35,7 +35,8 @@ def _traits() -> list[tuple[Norm, float]]:
     def norm(name: str, value: Column, *groupings: tuple) -> Norm:
         return Norm(name, F.rint(value * 100) / 100, [*groupings, ()])
 
-    local = ("deal", "kind", "ville", "quartier"), ("deal", "kind", "ville"), ("deal", "kind"), ("deal",)
+    place = ("deal", "kind", "ville", "quartier")
+    local = [place[:depth] for depth in (4, 3, 2, 1)]
     return [
         (norm("unit_price", log("prix") - log("surface"), *local), 0.15),
         (norm("area", log("surface"), ("kind", "nb_chambres"), ("kind",)), 0.2),
@@ -85,7 +86,7 @@ def score_listings(listings: DataFrame) -> DataFrame:
 
 
 def score_suspect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the clean listings by how badly their price, area, rooms, type and place fit together."""
+    """Rank the clean listings by how badly price, area, rooms, type and place fit together."""
     scores = score_listings(inputs.clean(spark, data_dir)).select(ID, "score", "reason")
     ranked = with_position(scores, [-F.col("score"), ID], name="suspect_rank", start=1)
     return ranked.withColumn("suspect", F.col("score") >= SUSPECT_SCORE)

@@ -7,12 +7,13 @@ every statistic sees the listings that the limits drop afterwards.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
-from starprep.functions.columns import clip, present
+from starprep.functions.columns import present
 from starprep.functions.parsing import parse_date, round_to_long
 from starprep.functions.text import map_aliases, normalize_text
 from starprep.listings import inputs, rules, schema
@@ -28,9 +29,10 @@ from starprep.sources.tables import save
 DATE_ORDER = "date_order"
 
 _CLEAN_FOLDER = ("clean", "annonces")
-_CLEAN_TABLE = StructType([*schema.CLEAN_FIELDS, StructField(DATE_ORDER, LongType())])
+_DATE_ORDER_TYPE = DecimalType(26)
+_CLEAN_TABLE = StructType([*schema.CLEAN_FIELDS, StructField(DATE_ORDER, _DATE_ORDER_TYPE)])
 _DAY_AFTER_YEAR_9999 = 2_932_897
-_PLACES_PER_DAY = 1 << 41
+_PLACES_PER_DAY = Decimal(2**64)
 
 
 def standardize_cities(df: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
@@ -73,7 +75,7 @@ def prepare(staged: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
 
 
 def store_fill_values(prepared: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Compute the group modes and medians and store them for review and for later loads."""
+    """Compute the group modes and medians and store them, to be inspected and reused."""
     fitted = impute.fit_fills(prepared, rules.GROUP_FILLS)
     return save(fitted, warehouse.path("clean", "fill_values"))
 
@@ -88,10 +90,10 @@ def fill_from_groups(
 def date_order() -> Column:
     """One number that sorts listings by publication day, undated ones last, then by load order.
 
-    A single integer lets the star find first appearances by hashing instead of sorting.
+    Unlike a struct, a number lets the star find first appearances by hashing instead of sorting.
     """
-    day = F.coalesce(F.unix_date(DATE), F.lit(_DAY_AFTER_YEAR_9999)).cast("long")
-    return day * _PLACES_PER_DAY + clip(ORDER, 0, _PLACES_PER_DAY - 1)
+    day = F.coalesce(F.unix_date(DATE), F.lit(_DAY_AFTER_YEAR_9999))
+    return (day * _PLACES_PER_DAY + F.col(ORDER)).cast(_DATE_ORDER_TYPE)
 
 
 def clean_table(warehouse: Warehouse) -> DataFrame:
@@ -113,7 +115,8 @@ def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Wareho
             tested = fill_from_groups(apply_row_rules(staged), fitted, rules.ROOM_FILLS)
             counts = outliers.outlier_report(tested, rules.OUTLIER_COLUMNS)
             for row in warehouse.report("outliers", counts).collect():
-                log.info("outliers in %s: %d (%.2f%%)", row.column_name, row.outliers, row.percent or 0)
+                percent = row.percent or 0
+                log.info("outliers in %s: %d (%.2f%%)", row.column_name, row.outliers, percent)
 
     def hand_off() -> DataFrame:
         with logged_step("cleaning: fill gaps and apply limits"):
@@ -121,7 +124,8 @@ def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Wareho
             plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
             clean = save(plausible, warehouse.path(*_CLEAN_FOLDER))
         with logged_step("cleaning: write the hand-off"):
-            csv_sink(clean.orderBy(DATE_ORDER, ID).select(*FIELDS), warehouse.path("handoff", "clean"))
+            in_date_order = clean.orderBy(DATE_ORDER, ID).select(*FIELDS)
+            csv_sink(in_date_order, warehouse.path("handoff", "clean"))
         return clean
 
     return in_parallel(warehouse.spark, hand_off, report)[0]
@@ -149,7 +153,9 @@ def report_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_report(as_tested(inputs.staged(spark, data_dir)), rules.OUTLIER_COLUMNS)
 
 
-def cleaning_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cleaning_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the listings that cleaning drops, with the limits that each one breaks."""
     staged = inputs.staged(spark, data_dir).withColumn("staged", F.struct(*FIELDS, ORDER))
     rejects = (
@@ -190,7 +196,9 @@ def imputation_log(staged: DataFrame, aliases: DataFrame | None = None) -> DataF
     return per_column(judged, [ID], {name: entry(name) for name in audited})
 
 
-def imputation_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def imputation_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a log of every value that cleaning fills or erases, and the rule responsible."""
     entries = imputation_log(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
     return Warehouse(spark, output_dir).report("imputations", entries)

@@ -8,7 +8,8 @@ from starprep.listings.sql import ALL_FIELDS, each, whole
 
 def typed(table: str) -> str:
     numbers = each(lambda c: f"{whole(c)} AS {c}", WHOLE_NUMBERS)
-    return f"SELECT * REPLACE ({sql.day('date_publication')} AS date_publication, {numbers}) FROM {table}"
+    day = f"{sql.day('date_publication')} AS date_publication"
+    return f"SELECT * REPLACE ({day}, {numbers}) FROM {table}"
 
 
 def with_row_rules(table: str) -> str:
@@ -91,7 +92,8 @@ FROM prepared LEFT JOIN districts USING (ville) WHERE ville IS NOT NULL GROUP BY
 CLEANING_REJECTS_SQL = f"""
 WITH {_STEPS}
 SELECT annonce_id, surface, nb_chambres, nb_salles_bain, prix,
-       concat_ws(',', if(surface >= 30, NULL, 'surface'), if(nb_chambres <= 10, NULL, 'nb_chambres'),
+       concat_ws(',', if(surface >= 30, NULL, 'surface'),
+                 if(nb_chambres <= 10, NULL, 'nb_chambres'),
                  if(nb_salles_bain <= 6, NULL, 'nb_salles_bain'),
                  if(prix <= 20000000, NULL, 'prix')) AS broken_limits
 FROM filled ANTI JOIN clean USING (annonce_id)
@@ -110,7 +112,8 @@ _RULES = {
 def _imputations(column: str) -> str:
     return f"""SELECT annonce_id, '{column}' AS column_name,
         if(f.{column} IS NULL, 'erased', {_RULES[column]}) AS rule, f.{column}::VARCHAR AS new_value
-    FROM typed t JOIN filled f USING (annonce_id) WHERE (t.{column} IS NULL) <> (f.{column} IS NULL)"""
+    FROM typed t JOIN filled f USING (annonce_id)
+    WHERE (t.{column} IS NULL) <> (f.{column} IS NULL)"""
 
 
 IMPUTATIONS_SQL = f"WITH {_STEPS} {each(_imputations, _RULES, ' UNION ALL ')}"

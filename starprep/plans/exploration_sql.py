@@ -3,7 +3,12 @@
 from starprep.listings import sql
 from starprep.listings.schema import FIELDS, NUMBERS
 from starprep.listings.sql import ALL_FIELDS, each
-from starprep.plans.cleaning_sql import FILLED_DATE, FILLED_DISTRICT, FILLED_YEAR, commonest_districts
+from starprep.plans.cleaning_sql import (
+    FILLED_DATE,
+    FILLED_DISTRICT,
+    FILLED_YEAR,
+    commonest_districts,
+)
 from starprep.plans.repairs_sql import TYPED_FEED
 from starprep.plans.staging_sql import STAGED_LISTINGS_SQL
 
@@ -13,7 +18,8 @@ WITH typed AS (
 filled AS (
     SELECT * REPLACE ({FILLED_DATE}, {FILLED_DISTRICT}, {FILLED_YEAR})
     FROM typed LEFT JOIN ({commonest_districts("typed")}) USING (ville))
-SELECT min(row_ord) AS row_ord, {ALL_FIELDS} FROM filled WHERE {sql.WITHIN_UPPER_LIMITS} GROUP BY ALL
+SELECT min(row_ord) AS row_ord, {ALL_FIELDS}
+FROM filled WHERE {sql.WITHIN_UPPER_LIMITS} GROUP BY ALL
 """
 
 COLUMN_PROFILES_SQL = " UNION ALL ".join(
@@ -40,7 +46,8 @@ WHERE value IS NOT NULL GROUP BY column_name, value
 """
 
 VALUES_IN_ORDER_SQL = f"""
-SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY min(row_ord)) - 1 AS position,
+SELECT column_name,
+       row_number() OVER (PARTITION BY column_name ORDER BY min(row_ord)) - 1 AS position,
        value, min(row_ord) AS first_row_ord
 FROM ({sql.stacked("annonces_raw", ["annee_construction", "type_bien"], "VARCHAR")})
 GROUP BY column_name, value
@@ -75,7 +82,8 @@ FROM annonces_staged GROUP BY type_bien, missing_fields
 
 def _average_rank(column: str) -> str:
     group = "PARTITION BY transaction, column_name, value IS NULL"
-    return f"(rank() OVER ({group} ORDER BY {column}) + count(*) OVER ({group} ORDER BY {column})) / 2"
+    window = f"({group} ORDER BY {column})"
+    return f"(rank() OVER {window} + count(*) OVER {window}) / 2"
 
 
 CORRELATIONS_SQL = f"""

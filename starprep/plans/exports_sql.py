@@ -11,7 +11,9 @@ SELECT {each(lambda c: f"if({c} IN {MISSING_MARKERS}, NULL, {c}) AS {c}", [ID, D
 FROM annonces_staged
 """
 
-_HAS_MEMBER = {one.key: f"{one.key} IN (SELECT {one.key} FROM {one.table})" for one in STAR.dimensions}
+_HAS_MEMBER = {
+    one.key: f"{one.key} IN (SELECT {one.key} FROM {one.table})" for one in STAR.dimensions
+}
 
 DASHBOARD_EXTRACT_SQL = f"""
 WITH {FACTS}

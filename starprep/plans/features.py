@@ -58,4 +58,5 @@ def enrich_listings(
     as_of_year: int | None = rules.REPORTING_YEAR,
 ) -> DataFrame:
     """Enrich the clean listings and write them as the feature hand-off."""
-    return hand_off_features(inputs.clean(spark, data_dir), Warehouse(spark, output_dir), as_of_year)
+    clean = inputs.clean(spark, data_dir)
+    return hand_off_features(clean, Warehouse(spark, output_dir), as_of_year)

@@ -19,4 +19,6 @@ def features(clean: str) -> str:
     FROM {clean})"""
 
 
-ENRICHED_LISTINGS_SQL = f"WITH {features('annonces_clean')} SELECT * EXCLUDE (row_ord) FROM features"
+ENRICHED_LISTINGS_SQL = f"""
+WITH {features("annonces_clean")} SELECT * EXCLUDE (row_ord) FROM features
+"""

@@ -69,7 +69,8 @@ def append_new_listings(
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     table = warehouse.table("staging", "annonces_appended", _APPENDED)
     if not warehouse.history("staging_copied"):
-        tables.table_reload(inputs.staged(spark, data_dir).withColumn("appended", F.lit(False)), table)
+        stored = inputs.staged(spark, data_dir)
+        tables.table_reload(stored.withColumn("appended", F.lit(False)), table)
         warehouse.record("staging_copied")
     if append_unseen(feed, table, warehouse) and append_unseen(feed, table, warehouse):
         raise RuntimeError(f"{table} still lacked listings after they were appended")
@@ -183,7 +184,8 @@ def update_monthly_summary(facts: DataFrame, load: DataFrame, folder: str) -> Da
     spark, facts, load = facts.sparkSession, _by_month(facts), _by_month(load)
     replaced = facts.join(load, ID, "left_semi")
     touched = materialize(replaced.select("month").union(load.select("month")).distinct())
-    in_touched = lookup(facts, touched.withColumn("touched", F.lit(True)), ["month"]).where("touched")
+    marks = touched.withColumn("touched", F.lit(True))
+    in_touched = lookup(facts, marks, ["month"]).where("touched")
     staying = in_touched.drop("touched").join(load, ID, "left_anti")
     months = materialize(_summarize(staying.unionByName(load), rewritten=True))
     tables.save_partitioned(months, folder, "month", keep_others=True)

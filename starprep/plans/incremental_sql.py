@@ -59,20 +59,23 @@ MERGED_STAR_SQL = f"""
 WITH {features("annonces_clean")}, {", ".join(map(_extended, STAR.dimensions))},
 merged AS (
     SELECT annonce_id, {MEASURES}, {", ".join(map(_member_id, STAR.dimensions))},
-           if(annonce_id IN (SELECT annonce_id FROM fact_annonces), 'replaced', 'inserted') AS action
+           if(annonce_id IN (SELECT annonce_id FROM fact_annonces), 'replaced', 'inserted')
+           AS action
     FROM features f
     UNION ALL SELECT *, 'kept' FROM fact_annonces ANTI JOIN features USING (annonce_id))
 SELECT annonce_id, {MEASURES}, {IDS}, {ATTRIBUTES}, action FROM merged
 {" ".join(f"LEFT JOIN merged_{one.table} USING ({one.key})" for one in STAR.dimensions)}
 """
 
-_BY_MONTH = "annonce_id, date_trunc('month', date_publication)::DATE AS month, ville, transaction, prix"
+_BY_MONTH = """annonce_id, date_trunc('month', date_publication)::DATE AS month,
+    ville, transaction, prix"""
 
 MONTHLY_SUMMARY_SQL = f"""
 WITH {sql.FACTS},
 stored AS (SELECT {_BY_MONTH} FROM facts),
 loaded AS (SELECT {_BY_MONTH} FROM annonces_clean),
-touched AS (SELECT month FROM loaded UNION SELECT month FROM stored SEMI JOIN loaded USING (annonce_id)),
+touched AS (
+    SELECT month FROM loaded UNION SELECT month FROM stored SEMI JOIN loaded USING (annonce_id)),
 summary AS (
     SELECT month, ville, transaction, count(*) AS listings, sum(prix)::DOUBLE AS prix_sum
     FROM (FROM loaded UNION ALL FROM stored ANTI JOIN loaded USING (annonce_id)) GROUP BY ALL)

@@ -224,17 +224,21 @@ def price_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sightings = priced_sightings(inputs.feed(spark, data_dir))
     sightings = sightings.where(F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE)
+    ratio = F.col("prix") / F.col("previous_prix")
     changes = (
         value_history(sightings, ID, "prix", COLLECTED, ORDER)
         .where(present("previous_prix"))
         .select(
             month_start("valid_from").alias("month"),
-            F.when(F.col("prix") < F.col("previous_prix"), "cut").otherwise("rise").alias("direction"),
-            (100 * (F.col("prix") / F.col("previous_prix") - 1)).alias("percent"),
+            F.when(ratio < 1, "cut").otherwise("rise").alias("direction"),
+            (100 * (ratio - 1)).alias("percent"),
         )
     )
     return quantiles.exact_median(changes, "percent", ["month", "direction"]).select(
-        "month", "direction", F.col("rows").alias("changes"), F.col("median").alias("median_percent")
+        "month",
+        "direction",
+        F.col("rows").alias("changes"),
+        F.col("median").alias("median_percent"),
     )
 
 

@@ -76,7 +76,8 @@ GROUP BY ville, quartier, type_bien HAVING sale_listings > 0 AND rent_listings >
 
 PRICE_POSITIONS_SQL = f"""
 WITH {FACTS}
-SELECT annonce_id, prix_m2, count(*) OVER w AS peers, prix_m2 / median(prix_m2) OVER w AS median_ratio,
+SELECT annonce_id, prix_m2, count(*) OVER w AS peers,
+       prix_m2 / median(prix_m2) OVER w AS median_ratio,
        (rank() OVER (w ORDER BY prix_m2) - 1) / count(*) OVER w AS cheaper_share
 FROM facts WHERE {_PLACED} AND prix_m2 > 0
 WINDOW w AS (PARTITION BY ville, quartier, type_bien, transaction)
@@ -88,7 +89,8 @@ SELECT DISTINCT ville, transaction, date_publication,
        count(*) OVER (PARTITION BY ville, transaction, date_publication) AS day_listings,
        count(*) OVER w AS period_listings, median(prix_m2) OVER w AS median_prix_m2
 FROM facts WHERE {_IN_MARKET} AND prix_m2 IS NOT NULL
-WINDOW w AS (PARTITION BY ville, transaction ORDER BY date_publication RANGE INTERVAL 89 DAYS PRECEDING)
+WINDOW w AS (PARTITION BY ville, transaction ORDER BY date_publication
+             RANGE INTERVAL 89 DAYS PRECEDING)
 """
 
 PRICE_INDEX_SQL = f"""
@@ -97,7 +99,8 @@ cells AS (
     SELECT ville, transaction, quartier, type_bien, count(*) AS n, avg(prix_m2) AS price,
            date_trunc('quarter', date_publication)::DATE AS quarter_start
     FROM facts WHERE {_IN_MARKET} AND {_PLACED} AND prix_m2 > 0 GROUP BY ALL),
-base AS (FROM cells QUALIFY quarter_start = min(quarter_start) OVER (PARTITION BY ville, transaction))
+base AS (
+    FROM cells QUALIFY quarter_start = min(quarter_start) OVER (PARTITION BY ville, transaction))
 SELECT ville, transaction, c.quarter_start, count(b.n) AS cells,
        100 * sum(b.n * c.price) / sum(b.n * b.price) AS price_index
 FROM cells c LEFT JOIN base b USING (ville, transaction, quartier, type_bien) GROUP BY ALL

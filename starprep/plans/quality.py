@@ -72,7 +72,7 @@ def check_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def finding(name: str, expected: Column, applies: Column) -> tuple[str, Column]:
         stored = F.col(name)
-        both = F.struct(stored.cast("string").alias("stored"), expected.cast("string").alias("expected"))
+        both = F.struct(stored, expected).cast("struct<stored: string, expected: string>")
         return name, F.when(applies & ~stored.eqNullSafe(expected), both)
 
     findings = [
@@ -202,7 +202,8 @@ def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     segment = ["ville", "type_bien", "transaction"]
     unit_price = F.rint(F.try_divide("prix", "surface")).alias("prix_m2")
     listings = inputs.clean(spark, data_dir).where(F.col("surface") > 0)
-    abnormal = outliers.group_outliers(listings.select(ID, *segment, unit_price), "prix_m2", segment)
+    priced = listings.select(ID, *segment, unit_price)
+    abnormal = outliers.group_outliers(priced, "prix_m2", segment)
     return abnormal.drop("q1", "q3")
 
 

@@ -17,7 +17,8 @@ SELECT file_name,
        bool_or(line_no = 1 AND line_text IN ('{_HEADER}', chr(65279) || '{_HEADER}')) AS header_ok,
        count(*) FILTER (line_no <> 1 AND line_text = '') AS empty_lines,
        count(*) FILTER (line_no <> 1 AND NOT well_formed) AS broken_lines,
-       count(*) FILTER (line_no <> 1 AND well_formed AND len(f) < 13 AND line_text <> '') AS short_lines,
+       count(*) FILTER (line_no <> 1 AND well_formed AND len(f) < 13 AND line_text <> '')
+       AS short_lines,
        count(*) FILTER (line_no <> 1 AND well_formed AND len(f) = 13) AS full_lines,
        count(*) FILTER (line_no <> 1 AND well_formed AND len(f) > 13) AS long_lines
 FROM split_lines GROUP BY file_name
@@ -28,7 +29,8 @@ SELECT date_trunc('month', collected_at)::DATE AS month, count(*) AS rows_read,
        count(*) - count(annonce_id) AS null_ids,
        count(annonce_id) FILTER (row_ord = first_of_id) AS first_records,
        count(annonce_id) FILTER (row_ord > first_of_id) AS repeats,
-       count(annonce_id) FILTER (row_ord > first_of_id AND first_copy = first_of_id) AS identical_repeats
+       count(annonce_id) FILTER (row_ord > first_of_id AND first_copy = first_of_id)
+       AS identical_repeats
 FROM (SELECT *, min(row_ord) OVER (PARTITION BY annonce_id) AS first_of_id,
              min(row_ord) OVER (PARTITION BY {ALL_FIELDS}) AS first_copy FROM annonces_raw)
 GROUP BY month
@@ -57,7 +59,8 @@ WHERE stored IS DISTINCT FROM expected
 """
 
 # DuckDB measures edits in bytes, so each character first becomes one byte: its place in the alias.
-_RECODED = "array_to_string([chr(33 + strpos(a.spelling, c)::INT) FOR c IN regexp_extract_all({0}, '(?s).')], '')"
+_RECODED = """array_to_string(
+    [chr(33 + strpos(a.spelling, c)::INT) FOR c IN regexp_extract_all({0}, '(?s).')], '')"""
 
 ALIAS_SUGGESTIONS_SQL = f"""
 WITH unlisted AS (
@@ -73,8 +76,10 @@ FROM unlisted u LEFT JOIN LATERAL (
 
 LABEL_BACKTEST_SQL = f"""
 WITH listings AS (SELECT * REPLACE ({sql.half_even("prix")} AS prix) FROM annonces_staged)
-SELECT *, count(*) AS listings, count(*) / sum(count(*)) OVER (PARTITION BY column_name, stated) AS share
-FROM (SELECT 'type_bien' AS column_name, type_bien AS stated, {sql.TITLE_TYPE} AS inferred FROM listings
+SELECT *, count(*) AS listings,
+       count(*) / sum(count(*)) OVER (PARTITION BY column_name, stated) AS share
+FROM (SELECT 'type_bien' AS column_name, type_bien AS stated, {sql.TITLE_TYPE} AS inferred
+      FROM listings
       UNION ALL SELECT 'transaction', transaction, {sql.PRICE_TRANSACTION} FROM listings)
 WHERE stated IS NOT NULL GROUP BY column_name, stated, inferred
 """

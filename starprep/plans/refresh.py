@@ -43,7 +43,9 @@ class Refresh:
         number = len(runs) + 1
         continues = resume and bool(runs) and runs[-1]["signature"] == signature
         first_run = runs[-1]["first_run"] if continues else number
-        self.warehouse.record("refresh_started", run=number, first_run=first_run, signature=signature)
+        self.warehouse.record(
+            "refresh_started", run=number, first_run=first_run, signature=signature
+        )
         finished = finished_stages(self.warehouse)
         stages: dict[str, Callable[[], object]] = {
             "staging": self.stage,

@@ -115,7 +115,7 @@ def consolidate_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas, districts and transactions that a title states and its listing lacks or denies.
+    """List the areas, districts and transactions in titles that their listing lacks or denies.
 
     Cleaning would drop such a listing or guess the value. A district counts only if another
     listing of the same city states it in its own field.
@@ -126,10 +126,11 @@ def recover_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("quartier").alias("title_quartier"))
         .where(F.col("named") != "")
     )
+    area = F.regexp_extract("titre", TITLE_AREA, 1)
     titled = listings.withColumn("titre", normalize_text("titre")).withColumns(
         {
             "named": F.regexp_extract("titre", TITLE_DISTRICT, 1),
-            "title_surface": F.nullif(F.regexp_extract("titre", TITLE_AREA, 1), F.lit("")).cast("int"),
+            "title_surface": F.nullif(area, F.lit("")).cast("int"),
             "title_transaction": classify_keywords("titre", TITLE_TRANSACTIONS),
         }
     )

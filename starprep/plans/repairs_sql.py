@@ -44,7 +44,8 @@ _LIMITS = {"prix": 20_000_000, "nb_chambres": 10, "nb_salles_bain": 6}
 
 
 def _repaired(column: str) -> str:
-    median = f"if(ville IS NULL OR type_bien IS NULL, NULL, {group_median(column, 'ville, type_bien')})"
+    of_group = group_median(column, "ville, type_bien")
+    median = f"if(ville IS NULL OR type_bien IS NULL, NULL, {of_group})"
     return f"if({column} > {_LIMITS[column]}, {median}, {column}) AS {column}"
 
 
@@ -78,7 +79,8 @@ numbered AS (
     SELECT *, count(*) FILTER (is_new)
               OVER (PARTITION BY annonce_id ORDER BY collected_at, row_ord) AS version
     FROM changes)
-SELECT annonce_id, version, prix, lag(prix) OVER w AS previous_prix, min(collected_at) AS valid_from,
+SELECT annonce_id, version, prix, lag(prix) OVER w AS previous_prix,
+       min(collected_at) AS valid_from,
        lead(min(collected_at)) OVER w AS valid_to, count(*) AS records
 FROM numbered GROUP BY annonce_id, version, prix
 WINDOW w AS (PARTITION BY annonce_id ORDER BY version)
@@ -96,7 +98,8 @@ SELECT annonce_id, 'surface' AS column_name, area::VARCHAR AS title_value,
        if(surface IS NULL, 'fills', 'contradicts') AS verdict
 FROM listings WHERE area IS NOT NULL AND coalesce(abs(surface - area) >= 1, true)
 UNION ALL SELECT annonce_id, 'transaction', deal, if(transaction IS NULL, 'fills', 'contradicts')
-FROM listings WHERE deal IS NOT NULL AND lower(deal) IS DISTINCT FROM {sql.normalized("transaction")}
+FROM listings
+WHERE deal IS NOT NULL AND lower(deal) IS DISTINCT FROM {sql.normalized("transaction")}
 UNION ALL SELECT annonce_id, 'quartier', spelled, if(quartier IS NULL, 'fills', 'contradicts')
 FROM listings
 JOIN (SELECT ville, district AS named, min(quartier) AS spelled FROM listings GROUP BY ALL)

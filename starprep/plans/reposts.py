@@ -19,7 +19,15 @@ from starprep.plans.quality import alias_suggestions
 from starprep.runtime import materialize, materialize_counted
 
 # What never differs between two listings of one property.
-PROPERTY = ("ville", "quartier", "type_bien", "transaction", "surface", "etage", "annee_construction")
+PROPERTY = (
+    "ville",
+    "quartier",
+    "type_bien",
+    "transaction",
+    "surface",
+    "etage",
+    "annee_construction",
+)
 
 # The details that tell properties apart, and the sets of them that a repost may lack.
 DETAILS = ("district", "floor", "year", "rooms")
@@ -80,7 +88,7 @@ def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     suggested = alias_suggestions(staged, aliases).select("spelling", "suggested_ville")
     listings = apply_aliases(prepare(staged, aliases), "ville", materialize(suggested))
     rooms = ("nb_chambres", "nb_salles_bain")
-    market = F.xxhash64(_skeleton("ville"), normalize_text("type_bien"), normalize_text("transaction"))
+    market = F.xxhash64(_skeleton("ville"), *map(normalize_text, ("type_bien", "transaction")))
     return listings.select(
         ID,
         market.alias("market"),
@@ -104,7 +112,8 @@ def _in_blocks(described: DataFrame) -> DataFrame:
     """
 
     def membership(compared: Sequence[str], anchor: Column, strict: bool) -> Column:
-        block = F.when(present(*compared), F.xxhash64(F.lit(" ".join(compared)), "market", *compared))
+        kind = F.lit(" ".join(compared))
+        block = F.when(present(*compared), F.xxhash64(kind, "market", *compared))
         return F.struct(block.alias("block"), anchor.alias("anchor"), F.lit(strict).alias("strict"))
 
     memberships = [membership(["file_number"], F.lit(True), strict=True)]
@@ -137,11 +146,12 @@ def _comparisons() -> Column:
         return F.least(F.lit(widest), FALSE_LINK_CHANCE / chance_per_unit - _QUOTING_STEP / 2)
 
     equal_if_strict = F.when(F.col("strict"), 0.0)
+    at_same_area = within(_QUOTING_STEP, PRICE_TOLERANCE)
     # Two areas that differ by up to half a cell share a cell in one of two staggered grids.
     width = 2 * AREA_TOLERANCE
     grids = [F.floor(F.col("area") / width + shift) for shift in (0, 0.5)]
     ways = [
-        (F.col("area"), "price", F.greatest(within(_QUOTING_STEP, PRICE_TOLERANCE), equal_if_strict)),
+        (F.col("area"), "price", F.greatest(at_same_area, equal_if_strict)),
         (F.col("price"), "area", within(_QUOTING_STEP, AREA_TOLERANCE)),
         (F.col("title"), "area", equal_if_strict),
         *[(grid, "price", within(width, PRICE_TOLERANCE)) for grid in grids],

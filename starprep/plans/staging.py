@@ -61,7 +61,10 @@ def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> D
         lambda: require_primary_key(listings, [ID], table),
     )
     _, staged, records = observing(
-        listings, lambda rows: table_reload(rows, table), F.count("*"), F.zeroifnull(F.sum("records"))
+        listings,
+        lambda rows: table_reload(rows, table),
+        F.count("*"),
+        F.zeroifnull(F.sum("records")),
     )
     warehouse.record(
         "staging_reloaded",

@@ -6,7 +6,6 @@ When a cleaned value looks wrong, these show which step gave it without running
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starprep.functions.parsing import coerce_integer, parse_date
 from starprep.functions.text import classify_keywords, normalize_text
@@ -78,7 +77,8 @@ def filled_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged listing's district, or the commonest of its city as spelled."""
-    places, fill = inputs.staged(spark, data_dir).select(ID, "ville", "quartier"), rules.DISTRICT_FILL
+    fill = rules.DISTRICT_FILL
+    places = inputs.staged(spark, data_dir).select(ID, *fill.by, fill.column)
     return impute.impute_group_mode(places, fill.column, fill.by, fill.default)
 
 

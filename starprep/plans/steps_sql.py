@@ -20,35 +20,38 @@ def _enriched(columns: str) -> str:
     return f"SELECT annonce_id, {columns} FROM ({ENRICHED_LISTINGS_SQL})"
 
 
+def _by_type(column: str) -> str:
+    median = f"if(type_bien IS NULL, NULL, {group_median(column, 'type_bien')})"
+    return f"coalesce({column}, {median}) AS {column}"
+
+
 def _members(one: Dimension) -> str:
     return f"SELECT DISTINCT {one.key}, {', '.join(one.attributes)} FROM ({STAR_SQL})"
 
 
 CITY_SPELLINGS_SQL = f"SELECT annonce_id, ville, {_SPELLING} AS spelling FROM annonces_staged"
 STANDARD_CITIES_SQL = f"""
-SELECT annonce_id, coalesce(MAP {CITY_ALIASES}[{_SPELLING}], {_SPELLING}) AS ville FROM annonces_staged
+SELECT annonce_id, coalesce(MAP {CITY_ALIASES}[{_SPELLING}], {_SPELLING}) AS ville
+FROM annonces_staged
 """
 PARSED_DATES_SQL = f"""
 SELECT annonce_id, date_publication, {sql.day("date_publication")} AS day FROM annonces_staged
 """
 WHOLE_NUMBERS_SQL = f"SELECT row_ord, {', '.join(WHOLE_NUMBERS)} FROM ({TYPED_FEED})"
-TITLE_TYPES_SQL = f"SELECT annonce_id, type_bien, {sql.TITLE_TYPE} AS title_type FROM annonces_staged"
+TITLE_TYPES_SQL = f"""
+SELECT annonce_id, type_bien, {sql.TITLE_TYPE} AS title_type FROM annonces_staged
+"""
 FILLED_TYPES_SQL = f"SELECT annonce_id, type_bien FROM {_ROW_RULES}"
 FILLED_TRANSACTIONS_SQL = f"SELECT annonce_id, transaction FROM {_ROW_RULES}"
 LAND_ZEROS_SQL = f"SELECT annonce_id, nb_chambres, nb_salles_bain, etage FROM {_ROW_RULES}"
 FILLED_DATES_SQL = f"SELECT annonce_id, {cleaning_sql.FILLED_DATE} FROM {_TYPED}"
 FILLED_DISTRICTS_SQL = f"""
-SELECT annonce_id, ville, coalesce(quartier, commonest, if(ville IS NULL, NULL, 'Unknown')) AS quartier
+SELECT annonce_id, ville,
+       coalesce(quartier, commonest, if(ville IS NULL, NULL, 'Unknown')) AS quartier
 FROM annonces_staged LEFT JOIN ({cleaning_sql.commonest_districts("annonces_staged")}) USING (ville)
 """
 FILLED_ROOMS_SQL = f"""
-SELECT annonce_id, type_bien, {
-    sql.each(
-        lambda c: f"coalesce({c}, if(type_bien IS NULL, NULL, {group_median(c, 'type_bien')})) AS {c}",
-        ROOMS_AND_FLOOR,
-    )
-}
-FROM {_TYPED}
+SELECT annonce_id, type_bien, {sql.each(_by_type, ROOMS_AND_FLOOR)} FROM {_TYPED}
 """
 FILLED_YEARS_SQL = f"""
 SELECT annonce_id, ville, type_bien,

@@ -34,7 +34,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. No result depends on these settings, so any session will do."""
     builder = SparkSession.builder.appName("starprep")
     if master:

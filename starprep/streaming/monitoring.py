@@ -36,7 +36,8 @@ def stream_daily_city_counts(
 
     A second table remembers which listings each day and city has counted already.
     """
-    stream, aliases = Stream(spark, "daily_counts", output_dir, pace), inputs.aliases(spark, data_dir)
+    stream = Stream(spark, "daily_counts", output_dir, pace)
+    aliases = inputs.aliases(spark, data_dir)
     day, keys = "collected_day", ["collected_day", "ville"]
     records = stream.read_feed(data_dir).where(present(COLLECTED))
     records = records.select(F.col(COLLECTED).cast("date").alias(day), "ville", ID)
@@ -49,7 +50,8 @@ def stream_daily_city_counts(
         arrived = standardize_cities(batch, aliases).groupBy(*keys, ID).count()
         # Naming the batch's days lets the scan skip the files of all other days.
         days = [row[0] for row in batch.select(F.col(day).cast("string")).distinct().collect()]
-        earlier = counted.read(before=number).where(F.col(day).isin([F.lit(d).cast("date") for d in days]))
+        on_those_days = F.col(day).isin([F.lit(text).cast("date") for text in days])
+        earlier = counted.read(before=number).where(on_those_days)
         earlier = earlier.select(F.struct(*keys, ID).alias("counted"))
         marked = materialize(
             arrived.join(earlier, F.struct(*keys, ID) == F.col("counted"), "left").select(

@@ -33,8 +33,10 @@ WITH sightings AS (
            collected_at > lag(collected_at) OVER (PARTITION BY annonce_id ORDER BY collected_at)
                           + INTERVAL 14 DAYS AS is_new
     FROM annonces_raw WHERE annonce_id IS NOT NULL AND collected_at IS NOT NULL)
-SELECT annonce_id, min(collected_at) AS first_seen, max(collected_at) AS last_seen, count(*) AS records
-FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY annonce_id ORDER BY collected_at) AS spell
+SELECT annonce_id, min(collected_at) AS first_seen, max(collected_at) AS last_seen,
+       count(*) AS records
+FROM (SELECT *, count(*) FILTER (is_new)
+                OVER (PARTITION BY annonce_id ORDER BY collected_at) AS spell
       FROM sightings)
 GROUP BY annonce_id, spell
 """

@@ -75,7 +75,8 @@ _NUMBERS = {
     "etage": ([1, 1, 2], [-2.5, 0, 40, 5e9]),
     "annee_construction": ([2010, 2010, 2011], [1900, 2030, 2010.5, 0, -1e19]),
 }
-_BAD_NUMBERS = ["7000d", "72,5", "1 250", "Infinity", "NaN", "1e999", "", ".", "0x10", "٣", "\t3", "3\n"]
+_BAD_NUMBERS = ["7000d", "72,5", "1 250", "Infinity", "NaN", "1e999", "", ".", "0x10", "٣"]
+_BAD_NUMBERS += ["\t3", "3\n"]
 _ODD_NUMBERS = [" 2 ", ".5", "3.", "+4", "850e3", "1E-2"]
 _ODD_LINES = [
     "",
@@ -117,7 +118,8 @@ class _Maker:
         for name in _NUMBERS:
             if row[name] is not None:
                 odd = self.random.random() < 0.06
-                row[name] = self.random.choice(_BAD_NUMBERS + _ODD_NUMBERS) if odd else str(row[name])
+                texts = _BAD_NUMBERS + _ODD_NUMBERS
+                row[name] = self.random.choice(texts) if odd else str(row[name])
         return {"annonce_id": listing, **row}
 
     def clean(self) -> dict:
@@ -176,7 +178,8 @@ class _Maker:
         return self.random.sample(rows, len(rows))
 
     def star(self, count: int) -> dict[str, list[dict]]:
-        days = [date(2022, 11, 1) + timedelta(n) for n in (0, 1, 89, 90, 91, 200, 365, 366, 400, 455)]
+        offsets = (0, 1, 89, 90, 91, 200, 365, 366, 400, 455)
+        days = [date(2022, 11, 1) + timedelta(offset) for offset in offsets]
         tuples = {
             schema.DIM_DATE: [(d, d.year, d.month, (d.month + 2) // 3) for d in days]
             + [(None, None, None, None), (None, 2022, 1, 1)],
@@ -184,11 +187,13 @@ class _Maker:
             + [("Rabat", None), ("Rabat", None), (None, None), ("Salé", "Unknown")],
             schema.DIM_BIEN: [("Appartement", "Petit"), ("Appartement", "Moyen"), ("Villa", None)]
             + [(None, "Grand")],
-            schema.DIM_TRANSACTION: [("Vente", "Moyen"), ("Location", "Economique"), ("Vente", None)]
-            + [("Vente", "Luxe"), (None, "luxe")],
+            schema.DIM_TRANSACTION: [("Vente", "Moyen"), ("Location", "Economique")]
+            + [("Vente", None), ("Vente", "Luxe"), (None, "luxe")],
         }
         tables = {
-            one.table: [dict(zip([one.key, *one.attributes], [n, *row])) for n, row in enumerate(rows, 5)]
+            one.table: [
+                {one.key: key, **dict(zip(one.attributes, row))} for key, row in enumerate(rows, 5)
+            ]
             for one, rows in tuples.items()
         }
 
@@ -216,7 +221,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     def listings(row, count: int) -> list[dict]:
         places = make.random.sample(range(10 * count), count)
-        return [{"annonce_id": f"A{n}", **row(), "row_ord": place} for n, place in enumerate(places)]
+        return [{"annonce_id": f"A{n}", **row(), "row_ord": at} for n, at in enumerate(places)]
 
     return {
         "annonces_raw": make.feed(600),

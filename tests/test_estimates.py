@@ -34,7 +34,8 @@ def assert_near_count(estimate: int, exact: int) -> None:
 
 def test_price_quantiles(spark, data_dir):
     prices = defaultdict(list)
-    for row in rows_of(run_sql("SELECT type_bien, transaction, prix FROM annonces_staged", data_dir)):
+    staged = run_sql("SELECT type_bien, transaction, prix FROM annonces_staged", data_dir)
+    for row in rows_of(staged):
         if None not in row:
             prices[row[:2]].append(row[2])
     found = rows_of(estimates.approx_price_quantiles(spark, data_dir))
@@ -85,7 +86,8 @@ def test_frequent_values(spark, data_dir):
     for column in ("annonce_id", "titre", "quartier", "prix"):
         counts = Counter(values_of(column, data_dir))
         reported = {row[1]: row[2:] for row in found if row[0] == column}
-        assert {value for value, n in counts.items() if n >= 0.005 * counts.total()} <= set(reported)
+        frequent = {value for value, n in counts.items() if n >= 0.005 * counts.total()}
+        assert frequent <= set(reported)
         for value, (non_null, estimate) in reported.items():
             assert non_null == counts.total()
             assert counts[value] >= 0.004 * non_null
@@ -104,7 +106,8 @@ def test_a_sample_has_each_segments_share_and_its_prices(spark, data_dir):
     assert len({row[:4] for row in sample} & set(rows_of(listings))) == len(sample)
     for segment, prices in segments.items():
         assert len(drawn[segment]) == math.ceil(len(prices) / 20)
-        shares = [np.searchsorted(sorted(side), prices, "right") / len(side) for side in (prices, drawn[segment])]
+        sides = prices, drawn[segment]
+        shares = [np.searchsorted(sorted(side), prices, "right") / len(side) for side in sides]
         assert np.abs(shares[0] - shares[1]).max() <= 3 / math.sqrt(len(drawn[segment]))
 
 

@@ -25,19 +25,21 @@ def any_mode(request, spark):
 
 def test_numbers_need_plain_decimal_notation(any_mode):
     cases = {"3.0": 3.0, ".5": 0.5, "850e3": 850000.0, " 2 ": 2.0, "-1E-2": -0.01, "+4.": 4.0}
-    cases |= dict.fromkeys(["7000d", "72,5", "1 250", "Infinity", "NaN", "1e999", "", "3\n", "٣", None])
+    cases |= dict.fromkeys(["7000d", "72,5", "1 250", "Infinity", "NaN", "1e999"])
+    cases |= dict.fromkeys(["", "3\n", "٣", None])
     assert apply(any_mode, parsing.parse_number, cases) == cases
 
 
 def test_integers_round_half_to_even_and_fit_64_bits(any_mode):
-    cases = {"2.5": 2, "3.5": 4, "-2.5": -2, "12.7": 13, "1e3": 1000, "-9223372036854775808": -(2**63)}
+    cases = {"2.5": 2, "3.5": 4, "-2.5": -2, "12.7": 13, "1e3": 1000, str(-(2**63)): -(2**63)}
     cases |= dict.fromkeys(["12d", "9223372036854775808", "-1e19"])
     assert apply(any_mode, parsing.coerce_integer, cases) == cases
 
 
 def test_dates_are_existing_days_written_year_month_day(any_mode):
     cases = {"2024-1-5": date(2024, 1, 5), "2024-02-29": date(2024, 2, 29), "0001-1-1": date.min}
-    cases |= dict.fromkeys(["2025-02-30", "2025-04", "0000-01-01", "2024-01-05 ", "2024-01-05T10", None])
+    cases |= dict.fromkeys(["2025-02-30", "2025-04", "0000-01-01"])
+    cases |= dict.fromkeys(["2024-01-05 ", "2024-01-05T10", None])
     assert apply(any_mode, parsing.parse_date, cases) == cases
 
 
@@ -64,7 +66,8 @@ def test_cities_lose_unicode_space_and_case_but_not_accents(spark):
 
 def test_white_space_is_what_unicode_calls_so():
     separators = set("\x1c\x1d\x1e\x1f")
-    assert set(text.WHITE_SPACE) == {c for c in map(chr, range(0x10000)) if c.isspace()} - separators
+    spaces = {c for c in map(chr, range(0x10000)) if c.isspace()}
+    assert set(text.WHITE_SPACE) == spaces - separators
 
 
 def test_accents_fold_in_either_unicode_form(spark):
@@ -73,7 +76,8 @@ def test_accents_fold_in_either_unicode_form(spark):
 
 
 def test_the_order_of_the_keywords_decides(spark):
-    cases = {"Villa ou APPARTEMENT": "Appartement", "Terrain au village": "Villa", "x": None, None: None}
+    cases = {"Villa ou APPARTEMENT": "Appartement", "Terrain au village": "Villa"}
+    cases |= dict.fromkeys(["x", None])
     assert apply(spark, lambda v: text.classify_keywords(v, rules.TITLE_KEYWORDS), cases) == cases
 
 

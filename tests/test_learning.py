@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, rows_of, run_sql
 def beside(result, statement: str, data_dir: str) -> pd.DataFrame:
     """The result joined with more columns of the listings, none of which it may lack."""
     listings = run_sql(statement, data_dir).to_pandas()
-    joined = result.toArrow().to_pandas().merge(listings, how="outer", on="annonce_id", indicator=True)
+    found = result.toArrow().to_pandas()
+    joined = found.merge(listings, how="outer", on="annonce_id", indicator=True)
     assert (joined.pop("_merge") == "both").all()
     return joined
 
@@ -39,7 +40,8 @@ def test_prices_beat_the_median_of_their_transaction(spark, data_dir, tmp_path):
     rows = beside(result, "SELECT annonce_id, transaction FROM annonces_clean", data_dir)
     training, test = split(rows, rows.prix > 0)
     baseline = test.transaction.map(training.groupby("transaction").prix.median())
-    model_error, median_error = (np.log(p / test.prix).abs().median() for p in (test.predicted_prix, baseline))
+    guesses = test.predicted_prix, baseline
+    model_error, median_error = (np.log(guess / test.prix).abs().median() for guess in guesses)
     assert model_error <= 0.7 * median_error
     (reported,) = Warehouse(spark, tmp_path).history("model_tested")
     assert reported["model_error"] == pytest.approx(model_error, rel=0.05)
@@ -48,20 +50,24 @@ def test_prices_beat_the_median_of_their_transaction(spark, data_dir, tmp_path):
 
 def test_held_out_prices_change_nothing_and_a_saved_model_scores_alike(spark, small_data, tmp_path):
     first = learn_price_model(spark, small_data, tmp_path / "first")
-    listings = inputs.clean(spark, small_data).join(first.select("annonce_id", "held_out"), "annonce_id")
+    sides = first.select("annonce_id", "held_out")
+    listings = inputs.clean(spark, small_data).join(sides, "annonce_id")
     changed = listings.withColumn("prix", F.when(F.col("held_out"), 777).otherwise(F.col("prix")))
     changed.write.parquet(inputs.table_path(tmp_path, inputs.CLEAN))
     saved = PriceModel.load(spark, str(tmp_path / "first" / "models" / "prices"))
     for other in (learn_price_model(spark, str(tmp_path)), saved.score(changed)):
-        assert_same_rows(*[rows_of(one.select("annonce_id", "predicted_prix")) for one in (other, first)])
+        columns = ["annonce_id", "predicted_prix"]
+        assert_same_rows(rows_of(other[columns]), rows_of(first[columns]))
 
 
 def test_types_beat_the_keywords(spark, data_dir, tmp_path):
     result = learn_property_type(spark, data_dir, tmp_path)
-    more = f"SELECT annonce_id, {sql.TITLE_TYPE} AS rule, {sql.normalized('titre')} AS title FROM annonces_staged"
+    more = f"""SELECT annonce_id, {sql.TITLE_TYPE} AS rule, {sql.normalized("titre")} AS title
+        FROM annonces_staged"""
     rows = beside(result, more, data_dir)
     _, test = split(rows, rows.type_bien.isin(rules.PROPERTY_TYPES))
-    model_error, rule_error = ((guess != test.type_bien).mean() for guess in (test.predicted_type, test.rule))
+    guesses = test.predicted_type, test.rule
+    model_error, rule_error = ((guess != test.type_bien).mean() for guess in guesses)
     assert model_error <= 0.4 * rule_error
     assert (rows.groupby("title").predicted_type.nunique() == 1).all()
     assert rows.filled_type.equals(rows.type_bien.fillna(rows.predicted_type))
@@ -74,7 +80,8 @@ def test_transactions_match_the_price_threshold_at_least(spark, data_dir):
     more = f"SELECT annonce_id, {sql.PRICE_TRANSACTION} AS rule FROM annonces_staged"
     rows = beside(learn_transaction(spark, data_dir), more, data_dir)
     _, test = split(rows, rows.transaction.isin([rules.SALE, rules.RENTAL]))
-    errors = [(guess != test.transaction).mean() for guess in (test.predicted_transaction, test.rule)]
+    guesses = test.predicted_transaction, test.rule
+    errors = [(guess != test.transaction).mean() for guess in guesses]
     assert errors[0] <= errors[1] + 0.02
     assert ((rows.rent_probability >= 0.5) == (rows.predicted_transaction == rules.RENTAL)).all()
 
@@ -82,7 +89,8 @@ def test_transactions_match_the_price_threshold_at_least(spark, data_dir):
 def test_numbers_beat_the_median_of_their_type(spark, data_dir):
     more = "SELECT annonce_id, type_bien FROM annonces_staged"
     allowed = {"nb_chambres": 0.9, "nb_salles_bain": 1, "etage": 1.25, "annee_construction": 1.25}
-    for name, rows in beside(learn_missing_numbers(spark, data_dir), more, data_dir).groupby("column_name"):
+    cases = beside(learn_missing_numbers(spark, data_dir), more, data_dir)
+    for name, rows in cases.groupby("column_name"):
         training, test = split(rows, rows.known.notna())
         medians = test.type_bien.map(training.groupby("type_bien").known.median())
         guesses = test.predicted, medians.fillna(training.known.median())
@@ -109,13 +117,14 @@ def test_segments_are_tight(spark, data_dir):
 def test_segments_do_not_depend_on_partitioning(spark, small_data):
     columns = ["surface", "nb_chambres"]
     listings = inputs.clean(spark, small_data).select("annonce_id", *columns)
-    results = [rows_of(find_segments(listings.repartition(n), columns, 6, seed=1)[0]) for n in (1, 5)]
+    layouts = listings.repartition(1), listings.repartition(5)
+    results = [rows_of(find_segments(layout, columns, 6, seed=1)[0]) for layout in layouts]
     assert results[0] == results[1]
 
 
 @pytest.mark.parametrize("different", [1, 4, 6])
 def test_rare_descriptions_still_fill_the_segments(spark, different):
-    rows = spark.range(300).select(F.least("id", F.lit(different - 1)).alias("x"), F.lit(7).alias("y"))
+    rows = spark.range(300).selectExpr(f"least(id, {different - 1}) AS x", "7 AS y")
     _, sizes = find_segments(rows, ["x", "y"], 6, seed=1)
     assert len(sizes) == different and sum(one["size"] for one in sizes) == 300
 

@@ -24,7 +24,9 @@ def snapshot(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_a_reload_replaces_everything_and_accounts_for_every_record(spark, small_data, awkward_data, tmp_path):
+def test_a_reload_replaces_everything_and_accounts_for_every_record(
+    spark, small_data, awkward_data, tmp_path
+):
     staging.stage_listings(spark, small_data, tmp_path)
     staged = staging.stage_listings(spark, awkward_data, tmp_path)
     assert_matches_sql(staged, STATEMENTS[staging.stage_listings], awkward_data)
@@ -33,17 +35,20 @@ def test_a_reload_replaces_everything_and_accounts_for_every_record(spark, small
     quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "staging"))
     assert entry["rows_read"] == feed.count()
     assert entry["rows_staged"] == staged.count()
-    assert entry["rows_quarantined"] == quarantined.count() == feed.where("annonce_id IS NULL").count()
+    without_id = feed.where("annonce_id IS NULL")
+    assert entry["rows_quarantined"] == quarantined.count() == without_id.count()
 
 
 def test_a_feed_without_a_declared_column_is_refused(spark, awkward_data, tmp_path):
-    inputs.feed(spark, awkward_data).drop("etage").write.parquet(inputs.table_path(tmp_path, inputs.FEED))
+    incomplete = inputs.feed(spark, awkward_data).drop("etage")
+    incomplete.write.parquet(inputs.table_path(tmp_path, inputs.FEED))
     with pytest.raises(SchemaError, match="etage"):
         staging.stage_listings(spark, str(tmp_path))
 
 
 def test_a_broken_key_stops_the_star_before_anything_is_replaced(spark, awkward_data, tmp_path):
-    warehouse, features = Warehouse(spark, tmp_path), with_features(inputs.clean(spark, awkward_data))
+    warehouse = Warehouse(spark, tmp_path)
+    features = with_features(inputs.clean(spark, awkward_data))
     star.reload_star(features, "row_ord", warehouse)
     before = snapshot(tmp_path / "star")
     with pytest.raises(KeyViolation):
@@ -51,7 +56,9 @@ def test_a_broken_key_stops_the_star_before_anything_is_replaced(spark, awkward_
     assert snapshot(tmp_path / "star") == before
 
 
-def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_stopped_refresh_resumes_without_redoing_finished_stages(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     warehouse = Warehouse(spark, tmp_path)
     refresh = Refresh(warehouse, inputs.table_path(awkward_data, inputs.FEED), as_of_year=2025)
 
@@ -97,7 +104,8 @@ def test_a_changed_input_or_setting_is_never_resumed(spark, tmp_path, monkeypatc
 def test_rejected_listings_are_quarantined_as_they_were_staged(spark, awkward_data, tmp_path):
     rejects = cleaning.cleaning_rejects(spark, awkward_data, tmp_path)
     stored = spark.read.parquet(str(tmp_path / "quarantine" / "cleaning")).select("staged.*")
-    assert rows_of(stored) == rows_of(inputs.staged(spark, awkward_data).join(rejects, "annonce_id", "semi"))
+    staged = inputs.staged(spark, awkward_data)
+    assert rows_of(stored) == rows_of(staged.join(rejects, "annonce_id", "semi"))
 
 
 def test_exploring_reports_on_the_records_before_the_limits(spark, awkward_data, tmp_path):
@@ -106,7 +114,8 @@ def test_exploring_reports_on_the_records_before_the_limits(spark, awkward_data,
     def report(name: str):
         return spark.read.parquet(str(tmp_path / "reports" / f"exploration_{name}")).collect()
 
-    assert {(r.table_name, r.total_rows) for r in report("completeness")} == {("before", 600), ("after", kept)}
+    counted = {(row.table_name, row.total_rows) for row in report("completeness")}
+    assert counted == {("before", 600), ("after", kept)}
     assert max(row["max"] for row in report("prices")) > 20_000_000
     assert {row.probability for row in report("price_tails")} == {0.9, 0.95, 0.99}
     assert len(report("outliers")) == 5
@@ -126,7 +135,8 @@ def test_dated_records_are_published_only_if_every_date_is_valid(spark, awkward_
 def test_appending_again_adds_nothing(spark, awkward_data, tmp_path):
     first = rows_of(incremental.append_new_listings(spark, awkward_data, tmp_path))
     assert rows_of(incremental.append_new_listings(spark, awkward_data, tmp_path)) == first
-    counts = [entry["rows_appended"] for entry in Warehouse(spark, tmp_path).history("staging_appended")]
+    entries = Warehouse(spark, tmp_path).history("staging_appended")
+    counts = [entry["rows_appended"] for entry in entries]
     assert counts == [sum(row[-1] for row in first), 0, 0]
 
 
@@ -135,11 +145,14 @@ def test_merging_the_feed_again_changes_no_field(spark, awkward_data, tmp_path):
     second = rows_of(incremental.upsert_staging(spark, awkward_data, tmp_path))
     assert second == [(*row[:-1], "unchanged") for row in first]
     actions = [row[-1] for row in first]
-    counts = [(e["inserted"], e["updated"]) for e in Warehouse(spark, tmp_path).history("staging_merged")]
+    entries = Warehouse(spark, tmp_path).history("staging_merged")
+    counts = [(entry["inserted"], entry["updated"]) for entry in entries]
     assert counts == [(actions.count("inserted"), actions.count("updated")), (0, 0)]
 
 
-def test_a_star_merge_that_stopped_before_its_facts_doubles_no_member(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_star_merge_that_stopped_before_its_facts_doubles_no_member(
+    spark, awkward_data, tmp_path, monkeypatch
+):
     replace = VersionedTable.replace
 
     def all_but_facts(table, contents):
@@ -153,15 +166,17 @@ def test_a_star_merge_that_stopped_before_its_facts_doubles_no_member(spark, awk
     merged = incremental.merge_into_star(spark, awkward_data, tmp_path)
     assert_matches_sql(merged, STATEMENTS[incremental.merge_into_star], awkward_data)
     versions = spark.read.parquet(str(tmp_path / "merged_star" / "dim_location"))
-    assert rows_of(versions.where("step = 0").drop("step")) == rows_of(versions.where("step = 1").drop("step"))
+    stopped, repeated = (versions.where(f"step = {step}").drop("step") for step in (0, 1))
+    assert rows_of(stopped) == rows_of(repeated)
 
 
 def test_the_summary_rewrites_touched_months_and_loses_emptied_ones(spark, tmp_path):
     moved = {"date_publication": date(2024, 3, 9), "transaction": "Vente", "prix": 5}
     tables = {
-        "dim_date": [{"date_id": month, "date_publication": date(2024, month, 5)} for month in (1, 2)],
+        "dim_date": [{"date_id": n, "date_publication": date(2024, n, 5)} for n in (1, 2)],
         "fact_annonces": [
-            {"annonce_id": name, "date_id": day, "prix": 1} for name, day in zip("abc", (1, 2, None))
+            {"annonce_id": name, "date_id": day, "prix": 1}
+            for name, day in zip("abc", (1, 2, None))
         ],
         "annonces_clean": [{"annonce_id": name, **moved} for name in "bc"],
     }
@@ -180,7 +195,8 @@ def test_the_summary_rewrites_touched_months_and_loses_emptied_ones(spark, tmp_p
 def test_the_command_line_runs_any_job_and_fails_loudly(spark, awkward_data, tmp_path, capsys):
     assert set(STATEMENTS) <= set(jobs().values())
     assert main(["jobs"]) == 0 and "rental_yield" in capsys.readouterr().out
-    assert main(["run", "check_primary_key", "--input", awkward_data, "--output", str(tmp_path)]) == 0
+    folders = ["--input", awkward_data, "--output", str(tmp_path)]
+    assert main(["run", "check_primary_key", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "reports" / "check_primary_key")).count()
     assert main(["refresh", "--input", str(tmp_path / "absent"), "--output", str(tmp_path)]) == 1
     assert main(["publish", "--output", str(tmp_path)]) == 1

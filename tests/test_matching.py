@@ -70,7 +70,8 @@ def test_planted_reposts_are_found_with_few_false_matches(spark, medium_data, tm
     # One listing per description, so that the table's own reposts do not count as false matches.
     traits = ("type_bien", "surface", "annee_construction")
     complete = [row for row in staged if None not in row.values() and row["prix"] > 1]
-    originals = list({tuple(str(row[name]).lower() for name in traits): row for row in complete}.values())
+    by_description = {tuple(str(row[name]).lower() for name in traits): row for row in complete}
+    originals = list(by_description.values())
 
     def repost(row: dict) -> dict:
         change = chance.choice(
@@ -114,7 +115,8 @@ def test_planted_errors_rank_first_with_their_reason(spark, medium_data, tmp_pat
 
 
 def test_awkward_and_empty_tables_give_one_row_per_listing(spark, awkward_data, empty_data):
-    assert score_suspect_listings(spark, awkward_data).where("score BETWEEN 0 AND 1e300").count() == 400
+    scores = score_suspect_listings(spark, awkward_data)
+    assert scores.where("score BETWEEN 0 AND 1e300").count() == 400
     assert match_reworded_reposts(spark, awkward_data).count() == 260
     assert score_suspect_listings(spark, empty_data).isEmpty()
     assert match_reworded_reposts(spark, empty_data).isEmpty()

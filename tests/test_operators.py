@@ -33,15 +33,17 @@ def test_quantiles_are_exact_and_interpolated(session):
     shares = [0, 0.01, 0.25, 0.5, 0.9, 1]
     df = session.createDataFrame(data, "g string, v double")
     found = exact_quantiles(df, "v", ["g"], {f"p{i}": share for i, share in enumerate(shares)})
-    expected = [(g, len(v) + 1, len(v), *np.quantile(v, shares).tolist()) for g, v in groups.items()]
+    expected = [
+        (g, len(v) + 1, len(v), *np.quantile(v, shares).tolist()) for g, v in groups.items()
+    ]
     assert_same_rows(rows_of(found), [*expected, ("none", 1, 0, *[None] * 6)])
 
 
 @pytest.mark.parametrize("days", [1, 7, 90])
 def test_rolling_medians_are_exact(spark, days):
-    chance = random.Random(days)
+    chance, start = random.Random(days), date(1969, 10, 1)
     data = [
-        (g, date(1969, 10, 1) + timedelta(offset), chance.choice([50, offset, chance.randrange(999)]))
+        (g, start + timedelta(offset), chance.choice([50, offset, chance.randrange(999)]))
         for g in ("a", "a", "a", None)
         for offset in chance.choices(range(300), k=150)
     ]
@@ -56,8 +58,10 @@ def test_rolling_medians_are_exact(spark, days):
 
 @pytest.mark.parametrize("match_nulls", [True, False])
 def test_lookup_keeps_every_row_once(session, match_nulls):
-    left = session.createDataFrame([(n, [1, 1, None, 2, 9][n % 5]) for n in range(50)], "id int, k int")
-    table = materialize(session.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string"))
+    data = [(n, [1, 1, None, 2, 9][n % 5]) for n in range(50)]
+    left = session.createDataFrame(data, "id int, k int")
+    members = [(1, "a"), (2, "b"), (None, "c")]
+    table = materialize(session.createDataFrame(members, "k long, v string"))
     values = {1: "a", 2: "b", None: "c" if match_nulls else None}
     expected = [(n, k, values.get(k)) for n, k in rows_of(left)]
     assert rows_of(lookup(left, table, ["k"], match_nulls)) == expected
@@ -87,7 +91,8 @@ def test_components_follow_long_chains_and_hubs(session):
     links = [(a, b, 0) for a, b in zip(chain, chain[1:])] + [(hub[0], n, 0) for n in hub[1:]]
     links += [(a, b, 1) for a, b in zip(ring, ring[1:] + ring[:1])] + [(*pair, 2), (*pair[::-1], 2)]
     found = connected_components(session.createDataFrame(links, "a long, b long, block int"))
-    assert rows_of(found) == sorted((n, min(part)) for part in (chain, hub, ring, pair) for n in part)
+    parts = chain, hub, ring, pair
+    assert rows_of(found) == sorted((node, min(part)) for part in parts for node in part)
 
 
 def test_nearest_rows_are_exact_even_where_distances_round_to_ties(session):
@@ -161,7 +166,8 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 
 def test_the_replacing_median_includes_the_offending_values(spark):
-    df = spark.createDataFrame([(1, "a", 2), (2, "a", 4), (3, "a", 15), (4, None, 15)], "id int, g string, v long")
+    data = [(1, "a", 2), (2, "a", 4), (3, "a", 15), (4, None, 15)]
+    df = spark.createDataFrame(data, "id int, g string, v long")
     repaired = outliers.replace_over_limit(df, {"v": 10}, ["g"])
     assert [row[2:] for row in rows_of(repaired)] == [(2, 0), (4, 0), (4, 1), (None, 1)]
 
@@ -201,6 +207,7 @@ def test_new_members_take_no_id_that_an_orphan_holds(spark, sales):
 )
 def test_broken_keys_are_refused(spark, facts, members):
     fact = spark.createDataFrame(facts, "id long, colour_id long")
-    colours = spark.createDataFrame([(key, "red") for key in members], "colour_id long, colour string")
+    reds = [(key, "red") for key in members]
+    colours = spark.createDataFrame(reds, "colour_id long, colour string")
     with pytest.raises(keys.KeyViolation):
         Star(SALES, fact, {COLOUR: colours}).require_keys()

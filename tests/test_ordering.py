@@ -68,13 +68,14 @@ def test_fills_cross_any_number_of_empty_ranges(strained):
     df = strained.range(300).withColumn("v", F.when(F.col("id").isin(10, 250), F.col("id") * 2))
     forward = rows_of(ordering.fill_forward(df, "v", ["id"], source="donor"))
     backward = rows_of(ordering.fill_backward(df, "v", ["id"]))
-    assert [row[1:] for row in forward] == [(None, None)] * 10 + [(20, 10)] * 240 + [(500, 250)] * 50
+    expected = [(None, None)] * 10 + [(20, 10)] * 240 + [(500, 250)] * 50
+    assert [row[1:] for row in forward] == expected
     assert [row[1] for row in backward] == [20] * 11 + [500] * 240 + [None] * 49
 
 
 def test_a_value_that_returns_starts_a_new_version(strained):
     price = F.when(F.col("id").between(100, 199), 2.0).otherwise(1.0)
-    df = strained.range(300).select(F.lit("A").alias("k"), "id", F.col("id").alias("t"), price.alias("p"))
+    df = strained.range(300).withColumns({"k": F.lit("A"), "t": F.col("id"), "p": price})
     assert rows_of(value_history(df, "k", "p", "t", "id")) == [
         ("A", 1, 1.0, None, 0, 100, 100),
         ("A", 2, 2.0, 1.0, 100, 200, 100),

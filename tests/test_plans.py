@@ -41,7 +41,8 @@ def test_foreign_keys_are_checked_in_one_scan_without_a_shuffle(spark, small_dat
 
 
 def test_limits_and_fact_filters_reach_the_scan(spark, small_data):
-    assert "PushedFilters: [IsNotNull(surface)" in plan_of(steps.plausible_as_staged(spark, small_data))
+    plausible = steps.plausible_as_staged(spark, small_data)
+    assert "PushedFilters: [IsNotNull(surface)" in plan_of(plausible)
     assert "GreaterThan(prix_m2,0)" in plan_of(market.mix_adjusted_price_index(spark, small_data))
 
 

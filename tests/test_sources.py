@@ -26,7 +26,7 @@ def pairs(spark, *rows):
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     chance = random.Random(1)
-    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "\0", "#", "a", "é", "🏠", "\N{LINE SEPARATOR}"]
+    alphabet = '",\\\r\n \t\0#aé🏠\N{LINE SEPARATOR}'
     texts = ["".join(chance.choices(alphabet, k=chance.randint(1, 5))) for _ in range(3000)]
     data = [(text, number, text) for number, text in enumerate([*texts, "x" * 200_000, None])]
     df = spark.createDataFrame(data, "first string, id long, last string")
@@ -57,8 +57,11 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(session, tmp_
     for name, lines in contents.items():
         data = "".join(f"{line}\r\n" for line in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
-    expected = [(name, n, line) for name, lines in contents.items() for n, line in enumerate(lines, 1)]
-    with settings(session, {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}):
+    expected = [
+        (name, n, line) for name, lines in contents.items() for n, line in enumerate(lines, 1)
+    ]
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0}
+    with settings(session, tiny_splits):
         found = rows_of(read_lines(session, str(tmp_path)))
     assert found == [(*line, place) for place, line in enumerate(expected, 1)]
 
@@ -66,7 +69,8 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(session, tmp_
 def test_rejected_lines_tell_their_reason(spark):
     texts = ["id,text", "1,ok", "", "2", '3,"open', "4,a,b", "NA,x"]
     lines = spark.createDataFrame(
-        [("f", n, text) for n, text in enumerate(texts, 1)], "file_name string, line_no long, line_text string"
+        [("f", n, text) for n, text in enumerate(texts, 1)],
+        "file_name string, line_no long, line_text string",
     )
     accepted, rejected = parse_records(lines, ["id", "text"], "id")
     assert rows_of(accepted.select("id", "text")) == [("1", "ok"), ("2", None)]
@@ -103,7 +107,8 @@ def test_a_failed_replacement_leaves_the_earlier_version(spark, tmp_path):
 
 
 def test_changes_fold_and_a_replayed_step_is_ignored(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), pairs(spark).schema, latest_by(["id"]), fold_after=2)
+    declared = pairs(spark).schema
+    table = VersionedTable(spark, str(tmp_path), declared, latest_by(["id"]), fold_after=2)
     for step in range(4):
         assert table.add(pairs(spark, (0, f"v{step}"), (step + 1, "x")), step)
         assert not table.add(pairs(spark, (0, "replayed")), step)
@@ -138,6 +143,7 @@ def test_a_database_enforces_its_keys_and_loads_all_or_nothing(spark):
     child = TableDefinition("child", children().schema, "name", {"id": "parent"})
     parents = pairs(spark, (1, "فاس 🏠 "), (5, None))
     stored = [("a", 1, date(2024, 2, 29), 80.5), ("a ", 5, None, None), ("é", None, None, 0.1)]
+    orphan = children(("x", 7, None, None))
     with embedded_database(spark) as connection:
         database, both = Database(spark, connection, "trial"), [parent, child]
         for _ in range(2):
@@ -145,7 +151,7 @@ def test_a_database_enforces_its_keys_and_loads_all_or_nothing(spark):
             # The repeated rows stand for a task that ran again after it had committed.
             database.table_reload({"parent": parents, "child": children(*stored, *stored)}, both)
         with pytest.raises(Py4JJavaError, match="foreign key"):
-            database.table_reload({"parent": parents, "child": children(("x", 7, None, None))}, both)
+            database.table_reload({"parent": parents, "child": orphan}, both)
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.table_append({"parent": pairs(spark, (2, "new"), (1, "again"))}, [parent])
         database.table_append({"parent": pairs(spark, (9, "new"))}, [parent])

@@ -57,7 +57,8 @@ def crash(monkeypatch):
         run(stream, rows, handle_then_die, *others, **named)
 
     def crashed(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        outage = pytest.raises(StreamingQueryException, match="made-up")
+        with monkeypatch.context() as patch, outage:
             patch.setattr(Stream, "run", dying)
             start()
 
@@ -91,7 +92,8 @@ def test_a_growing_star_keeps_the_ids_that_it_gave(spark, awkward_data, tmp_path
 
     assert early and set(early) < set(rows_of(final))
     keys = loading.STAR.foreign_keys
-    statement = f"SELECT * EXCLUDE ({', '.join(keys)}) FROM ({STATEMENTS[loading.stream_build_star]})"
+    in_one_go = STATEMENTS[loading.stream_build_star]
+    statement = f"SELECT * EXCLUDE ({', '.join(keys)}) FROM ({in_one_go})"
     assert_matches_sql(final.drop_columns(keys), statement, awkward_data)
     for one in loading.STAR.dimensions:
         members = set(rows_of(final.select([one.key, *one.attributes])))
@@ -103,7 +105,8 @@ def test_each_delivered_file_lands_exactly_once(spark, awkward_data, tmp_path, c
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     lines = sorted(tuple(row.values()) for row in awkward_tables()["annonces_csv"])
-    contents = [(name, [row[2] for row in rows]) for name, rows in groupby(lines, lambda row: row[0])]
+    by_file = groupby(lines, lambda row: row[0])
+    contents = [(name, [row[2] for row in rows]) for name, rows in by_file]
 
     def deliver(files):
         for name, texts in files:

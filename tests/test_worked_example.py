@@ -66,7 +66,8 @@ def test_the_clean_hand_off_is_filled_and_in_date_order(output):
 
 
 def test_the_feature_hand_off(output):
-    found = {row[0]: ",".join(row[13:]) for row in csv.reader(csv_lines(output / "handoff" / "features")[1:])}
+    records = csv.reader(csv_lines(output / "handoff" / "features")[1:])
+    found = {row[0]: ",".join(row[13:]) for row in records}
     assert found == {
         "A01": "12500,15,Moyen,Petit,2024,1,1",
         "A02": "2000,14,Economique,Moyen,2024,3,1",
