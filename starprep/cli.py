@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
     deliveries = "a folder of CSV files"
     reload = command("refresh", _refresh, "run all four stages", f"{deliveries}, or a Parquet feed")
-    reload.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    reload.add_argument("--format", choices=get_args(refresh.SourceFormat), default="csv")
     reload.add_argument("--aliases", help="Parquet table of city aliases; by default built in")
     reload.add_argument("--resume", action="store_true", help="keep the stages that are finished")
 

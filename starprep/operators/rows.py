@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starprep.functions.columns import ColumnLike, all_of, names_where
+from starprep.functions.columns import all_of, names_where
 
 
 class SchemaError(ValueError):
@@ -77,23 +77,21 @@ def filter_ranges(df: DataFrame, limits: Mapping[str, Limit]) -> DataFrame:
 def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[ColumnLike],
+    order: Sequence[str],
     last: bool = False,
     copies: str | None = None,
 ) -> DataFrame:
-    """Keep each key's first row in ``order``, or its ``last``. Nulls come first in the order.
+    """Keep each key's first row in ``order``, or its ``last``.
 
-    ``copies`` names a new column for the number of rows that the key had. Every task reduces
-    its own rows before the shuffle, so a hot key sends one row per task.
+    Nulls come first in the order, and the other columns break ties. ``copies`` names a new
+    column for the number of rows that the key had. Every task reduces its own rows before the
+    shuffle, so a hot key sends one row per task.
     """
-    others = [name for name in df.columns if name not in keys]
-    pick = F.max_by if last else F.min_by
-    columns = [name if name in keys else F.col(f"_row.{name}") for name in df.columns]
-    return (
-        df.groupBy(sort_prefix(keys), *keys)
-        .agg(pick(F.struct(*others), F.struct(*order)).alias("_row"), F.count("*").alias("_copies"))
-        .select(*columns, *([F.col("_copies").alias(copies)] if copies else []))
+    row = F.struct(*order, *[name for name in df.columns if name not in (*keys, *order)])
+    reduced = df.groupBy(sort_prefix(keys), *keys).agg(
+        (F.max(row) if last else F.min(row)).alias("_row"), F.count("*").alias(copies or "_copies")
     )
+    return reduced.select("*", "_row.*").select(*df.columns, *([copies] if copies else []))
 
 
 def dedup_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:

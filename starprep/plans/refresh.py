@@ -10,26 +10,32 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starprep.listings import inputs, rules
+from starprep.listings import inputs, rules, schema
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.dimensions import Star
 from starprep.plans import cleaning, features, staging, star
-from starprep.runtime import log, logged_step
+from starprep.runtime import log, logged_step, scratch_scope
 from starprep.sources import files
+from starprep.sources.csv_files import csv_scan
 from starprep.sources.tables import table_scan
 
+SourceFormat = Literal["csv", "multiline-csv", "parquet"]
+
 
 @dataclass
 class Refresh:
     """A full reload of a warehouse from a Parquet feed or from a folder of CSV deliveries.
 
+    With ``csv`` each line is a record and bad ones are quarantined. With ``multiline-csv``
+    quoted fields may hold line breaks, but one task reads each file and a bad record is an error.
+
     Each stage reads what the one before stored and replaces its own outputs whole. The
     warehouse's log records every finished stage, which is all that a restart needs.
     """
 
     warehouse: Warehouse
     source: str
-    source_format: Literal["parquet", "csv"] = "parquet"
+    source_format: SourceFormat = "parquet"
     aliases_path: str | None = None
     as_of_year: int = field(default_factory=lambda: date.today().year)
 
@@ -58,7 +64,7 @@ class Refresh:
                 log.info("%s: kept from run %d", name, finished[name])
                 continue
             try:
-                with logged_step(name):
+                with logged_step(name), scratch_scope(self._spark):
                     work()
             except BaseException as error:
                 self.warehouse.record("refresh_failed", run=number, stage=name, error=repr(error))
@@ -70,6 +76,9 @@ class Refresh:
     def stage(self) -> None:
         if self.source_format == "csv":
             staging.stage_deliveries(self.source, self.warehouse)
+        elif self.source_format == "multiline-csv":
+            records = csv_scan(self._spark, self.source, schema.TEXT_FIELDS, order=schema.ORDER)
+            staging.stage_feed(records, self.warehouse)
         else:
             staging.stage_feed(inputs.read_feed(self._spark, self.source), self.warehouse)
 

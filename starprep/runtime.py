@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ from starprep.sources import files
 
 log = logging.getLogger("starprep")
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,16 +72,32 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared scratch space and read it back.
 
     The result is computed once, outlives any executor, has no lineage and has a known size.
-    Its folder is removed when the application ends.
+    Its folder is removed when the enclosing `scratch_scope`, or else the application, ends.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
+    _materialized.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` stores within this block. For work that ends in writes."""
+    folders: list[str] = []
+    token = _materialized.set(folders)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in folders:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
 def observing(df: DataFrame, write: Callable[[DataFrame], Any], *totals: Column) -> tuple:
     """Run ``write`` on ``df``; return its result and then the aggregates, without a second pass."""
     seen = Observation()
@@ -94,7 +113,8 @@ def materialize_counted(df: DataFrame, where: Column | None = None) -> tuple[Dat
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together. All of them end before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.csv_fields import null_if_missing, split_fields
-from starprep.operators.joins import lookup
-from starprep.operators.ordering import Running, with_running
-from starprep.runtime import materialize, materialize_counted
+from starprep.sources.file_order import file_block, number_rows
 
 # Only a line feed ends a line; a carriage return before it is dropped, any other is content.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -26,48 +24,14 @@ _BYTE_ORDER_MARK = "\ufeff"
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, with their overall order as ``row_ord``."""
     text = spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS).format("text").load(folder)
-    return number_lines(locate_lines(text))
+    return number_rows(locate_lines(text))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
-    """Tell for each line of a text source, batch or stream, which block of which file holds it."""
+    """Prepare a text source, batch or stream, for `number_rows`."""
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        without_return.alias("line_text"),
-    )
-
-
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number located lines within their file, and over all files in order of file name.
-
-    A task sees the lines of a block in order, so only the counts per block are shuffled. The
-    lines are stored once with the task's counter, which then holds however often they are read.
-    """
-    lines = materialize(located.withColumn("counter", F.monotonically_increasing_id()))
-    encoded_name = F.substring_index("path", "/", -1)
-    in_file = Window.partitionBy("path").orderBy("block")
-    blocks, count = materialize_counted(
-        lines.groupBy("path", "block")
-        .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
-        .withColumns(
-            {
-                "file_name": F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))),
-                "last_line_no": F.sum("lines").over(in_file),
-            }
-        )
-    )
-    overall = {"last_row_ord": Running("sum", "lines")}
-    blocks = materialize(with_running(blocks, overall, ["file_name", "path", "block"], rows=count))
-    to_go = F.col("last_counter") - F.col("counter")
-    return lookup(lines, blocks, ["path", "block"], match_nulls=False).select(
-        "file_name",
-        (F.col("last_line_no") - to_go).alias("line_no"),
-        "line_text",
-        (F.col("last_row_ord") - to_go).alias("row_ord"),
-    )
+    return text.select(without_return.alias("line_text"), *file_block())
 
 
 def parse_records(

@@ -28,6 +28,11 @@ def latest_by(keys: Sequence[str]) -> Fold:
     return lambda rows: dedup_by_key(rows, keys, [STEP], last=True)
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The fold that only gathers many small steps into one."""
+    return rows
+
+
 class VersionedTable:
     """A table whose steps hold either its whole contents or only changes.
 

@@ -22,8 +22,9 @@ from starprep.plans import cleaning, staging
 from starprep.plans.features import with_features
 from starprep.runtime import in_parallel
 from starprep.sources import deliveries
+from starprep.sources.file_order import number_rows
 from starprep.sources.tables import save
-from starprep.sources.versioned import latest_by
+from starprep.sources.versioned import keep_all, latest_by
 from starprep.streaming.runner import Pace, Stream
 
 _REASON = columns(StringType(), "reason")
@@ -45,7 +46,7 @@ def land_deliveries(
     quarantine = stream.table("quarantine", StructType([*schema.LINES, *_REASON]))
 
     def land(batch: DataFrame, number: int) -> None:
-        accepted, rejected = deliveries.parse_records(deliveries.number_lines(batch), FIELDS, ID)
+        accepted, rejected = deliveries.parse_records(number_rows(batch), FIELDS, ID)
         in_parallel(
             spark,
             lambda: landing.add(staging.type_numbers(accepted), number),
@@ -131,7 +132,9 @@ def stream_build_star(
     """
     stream = Stream(spark, "star", output_dir, pace)
     facts = stream.table(STAR.fact_table, schema.FACT, latest_by([ID]))
-    dimensions = {one: stream.table(one.table, schema.MEMBERS[one]) for one in STAR.dimensions}
+    dimensions = {
+        one: stream.table(one.table, schema.MEMBERS[one], keep_all) for one in STAR.dimensions
+    }
 
     def members() -> dict[Dimension, DataFrame]:
         return {one: table.read() for one, table in dimensions.items()}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from starprep.listings import inputs, schema
 from starprep.listings.warehouse import Warehouse
+from starprep.runtime import scratch_scope
 from starprep.sources import files
 from starprep.sources.versioned import Fold, VersionedTable
 
@@ -62,10 +63,15 @@ class Stream:
 
         After a stop Spark replays the unfinished batch with the same rows and number.
         """
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, number)
+
         writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(handle)
+            .foreachBatch(handle_and_tidy)
         )
         if self.pace.poll_seconds is None:
             writer = writer.trigger(availableNow=True)

@@ -15,7 +15,7 @@ from starprep.plans.features import read_features, with_features
 from starprep.plans.refresh import Refresh, finished_stages, refreshed_star
 from starprep.plans.refresh_sql import REFRESHED_STAR_SQL
 from starprep.sources.versioned import VersionedTable
-from tests.datasets import write_folder
+from tests.datasets import HEADER, write_folder
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, rows_of
 
@@ -46,6 +46,16 @@ def test_a_feed_without_a_declared_column_is_refused(spark, awkward_data, tmp_pa
         staging.stage_listings(spark, str(tmp_path))
 
 
+def test_multiline_files_keep_line_breaks_and_their_first_record(spark, tmp_path):
+    empty_fields = "," * 10
+    delivery = tmp_path / "delivery.csv"
+    delivery.write_text(f'{HEADER}\nA,,"two\nlines"{empty_fields}\nA,,later{empty_fields}\n')
+    warehouse = Warehouse(spark, tmp_path / "out")
+    Refresh(warehouse, str(delivery), "multiline-csv").stage()
+    staged = spark.table(staging.staging_table(warehouse))
+    assert rows_of(staged.select("annonce_id", "titre", "row_ord")) == [("A", "two\nlines", 1)]
+
+
 def test_a_broken_key_stops_the_star_before_anything_is_replaced(spark, awkward_data, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     features = with_features(inputs.clean(spark, awkward_data))

@@ -3,13 +3,15 @@
 import gzip
 import random
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starprep.runtime import materialize, scratch_folder
+from starprep.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from starprep.sources import tables
 from starprep.sources.csv_files import csv_scan, csv_sink
 from starprep.sources.database import Connection, Database, TableDefinition, embedded_database
@@ -125,6 +127,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in materialize(spark.range(1)).inputFiles()[0]
 
 
+def test_a_scratch_scope_removes_only_what_was_stored_within_it(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *in_parallel(spark, stored_file)]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_connections_come_from_the_environment():
     # The host and the password are made up for this test.
     named = {"DB_HOST": "db.invalid", "DB_NAME": "homes", "DB_USER": "u", "DB_PASSWORD": "made-up"}
