@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import groupby
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,20 @@ from starprep.plans import (
     anomalies,
     cleaning,
     estimates,
+    expectations,
     exploration,
     exports,
     features,
     incremental,
+    lifecycle,
+    maintenance,
     market,
     quality,
     refresh,
     repairs,
     reposts,
+    salvage,
+    spellings,
     staging,
     star,
     steps,
@@ -38,9 +44,10 @@ from starprep.streaming import loading, monitoring
 from starprep.streaming.runner import Pace
 
 _JOB_MODULES = (
-    *(staging, cleaning, features, star, refresh, incremental, exports, steps, repairs),
-    *(exploration, quality, anomalies, reposts, market, estimates),
-    *(loading, monitoring, labels, numbers, prices, segments),
+    staging, cleaning, features, star, refresh, incremental, maintenance, exports,
+    exploration, estimates, quality, expectations, spellings, anomalies, reposts,
+    repairs, salvage, market, lifecycle, loading, monitoring,
+    labels, numbers, prices, segments, steps,
 )
 _SHOWN_ROWS = 40
 
@@ -61,8 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A failure is logged and gives exit status 1."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print(inspect.getdoc(jobs()[options.job]) if options.job else _catalogue())
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -74,6 +80,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _catalogue() -> str:
+    """Every job's summary, under that of its module."""
+    lines = []
+    for module, members in groupby(jobs().values(), inspect.getmodule):
+        lines += ["", _summary(module), *[f"  {j.__name__:31}{_summary(j)}" for j in members]]
+    return "\n".join(lines[1:])
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.output)
     refresh.Refresh(
@@ -121,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starprep", description="Property listings, ready to analyse.")
     parser.add_argument("--master", help="Spark master; by default Spark's own setting")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs that 'run' accepts")
+    listing = commands.add_parser("jobs", help="list the jobs that 'run' accepts, or describe one")
+    listing.add_argument("job", nargs="?", choices=list(jobs()), metavar="job")
 
     def command(name: str, action: Callable, summary: str, source: str | None = None):
         added = commands.add_parser(name, help=summary, description=summary)

@@ -13,14 +13,17 @@ ColumnLike = Column | str
 
 
 def as_column(column: ColumnLike) -> Column:
+    """A column, given as itself or by its name."""
     return F.col(column) if isinstance(column, str) else column
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every condition holds; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """True where any condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

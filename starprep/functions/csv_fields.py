@@ -36,6 +36,6 @@ def _unquote(text: Column) -> Column:
 
 
 def null_if_missing(field: ColumnLike) -> Column:
+    """The field's text; null if it is empty or exactly one of the missing markers."""
     text = as_column(field)
-    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
-    return F.when(~F.array_contains(markers, text), text)
+    return F.when(~text.isin(*MISSING_MARKERS), text)

@@ -35,6 +35,12 @@ def fold_accents(column: ColumnLike) -> Column:
     return F.regexp_replace(plain, r"\p{M}+", "")
 
 
+def comparable_name(column: ColumnLike) -> Column:
+    """A name without case, accents, spaces or punctuation; null if nothing else is left."""
+    letters = F.regexp_replace(fold_accents(F.lower(column)), r"[^\p{L}\p{N}]+", "")
+    return F.nullif(letters, F.lit(""))
+
+
 def words(column: ColumnLike) -> Column:
     """The lower-cased runs of letters of a text, in any script; no words for null."""
     text = F.lower(F.coalesce(as_column(column), F.lit("")))
@@ -58,3 +64,11 @@ def classify_keywords(column: ColumnLike, rules: Mapping[str, str]) -> Column:
     text = F.lower(column)
     labels = [F.when(text.contains(keyword.lower()), label) for keyword, label in rules.items()]
     return F.coalesce(*labels, F.lit(None).cast("string"))
+
+
+def rewrite(column: ColumnLike, rules: Mapping[str, str]) -> Column:
+    """Replace the matches of each regular expression in turn; ``$1`` is its first group."""
+    text = as_column(column)
+    for pattern, replacement in rules.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text

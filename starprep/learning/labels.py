@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.text import normalize_text, words
+from starprep.learning.classifier import fit_classifier, with_probabilities
 from starprep.learning.holdout import held_out
 from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
 from starprep.listings.warehouse import Warehouse
-from starprep.operators.bayes import count_tokens, with_probabilities
 from starprep.plans.cleaning import transaction_from_price, type_from_title
 from starprep.sources.tables import save
 
@@ -25,8 +26,9 @@ def _learn(
     rows = listings.select(
         ID, target, held_out(labelled, target).alias("held_out"), by_rule.alias("by_rule"), "tokens"
     )
-    counts = count_tokens(rows.where(labelled & ~F.col("held_out")), "tokens", target, labels)
-    return with_probabilities(rows, "tokens", save(counts, warehouse.path("models", target)))
+    model = fit_classifier(rows.where(labelled & ~F.col("held_out")), target, labels)
+    model.write().overwrite().save(warehouse.path("models", target))
+    return with_probabilities(rows, model)
 
 
 def _store(scored: DataFrame, target: str, predicted: str, warehouse: Warehouse) -> DataFrame:
@@ -43,16 +45,20 @@ def _store(scored: DataFrame, target: str, predicted: str, warehouse: Warehouse)
 
 def with_title_tokens(listings: DataFrame) -> DataFrame:
     """Add ``tokens``: the title's words, and its pairs of words, which tell what is named first."""
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.zip_with("words", following, lambda one, other: F.concat(one, F.lit(" "), other))
-    worded = listings.withColumn("words", words("titre"))
-    return worded.withColumn("tokens", F.concat("words", pairs)).drop("words")
+    pairing = NGram(n=2, inputCol="words", outputCol="pairs")
+    paired = pairing.transform(listings.withColumn("words", words("titre")))
+    return paired.withColumn("tokens", F.concat("words", "pairs")).drop("words", "pairs")
 
 
 def learn_property_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict every listing's type from its title alone, and fill the missing ones with it."""
+    """Predict every listing's type from its title alone, and fill the missing ones with it.
+
+    The five keywords miss synonyms and Arabic titles, and read "village" as a villa. The model is
+    saved under ``models``, and its held-out accuracy is logged beside theirs. Returns each staged
+    listing's stated, predicted and filled type, and whether it was ``held_out``.
+    """
     labels, warehouse = rules.PROPERTY_TYPES, Warehouse(spark, output_dir)
     listings = with_title_tokens(inputs.staged(spark, data_dir))
     likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
@@ -81,7 +87,12 @@ def _price_tokens() -> Column:
 def learn_transaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell rentals from sales by price, area, type and title, and fill the missing labels."""
+    """Tell rentals from sales by price, area, type and title, and fill the missing labels.
+
+    One price threshold takes dear rentals for sales, and placeholder prices for rents. The model is
+    saved under ``models``, and its held-out accuracy is logged beside the threshold's. Returns each
+    staged listing's ``rent_probability`` and its stated, predicted and filled transaction.
+    """
     labels, warehouse = (rules.SALE, rules.RENTAL), Warehouse(spark, output_dir)
     tokens = F.concat(_price_tokens(), words("titre"))
     listings = inputs.staged(spark, data_dir).withColumn("tokens", tokens)

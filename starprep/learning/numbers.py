@@ -81,7 +81,11 @@ def _norms() -> list[Norm]:
 def learn_missing_numbers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each listing's rooms, floor and build year, and fill the missing ones with that."""
+    """Predict each listing's rooms, floor and build year, and fill the missing ones with that.
+
+    Each column's held-out error is logged beside that of the type's median. Returns one row per
+    staged listing and column, with its ``known``, ``predicted`` and ``filled`` value.
+    """
     warehouse, cases = Warehouse(spark, output_dir), _cases(inputs.staged(spark, data_dir))
     fitted = save(fit_norms(cases, _norms(), _FEWEST_PEERS), warehouse.path("models", "numbers"))
     predicted = F.rint(F.coalesce("model_norm.median", "last_resort_norm.median")).cast("long")

@@ -96,6 +96,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
+        """Open the model that `fit` saved in ``folder``."""
         levels = spark.read.parquet(files.join(folder, "levels"))
         premiums = spark.read.parquet(files.join(folder, "premiums"))
         line = json.loads(files.read_text(spark, files.join(folder, "line.json")))
@@ -114,6 +115,7 @@ class PriceModel:
 
 
 def _fit_premiums(rows: DataFrame) -> DataFrame:
+    """Each city's mean ``surplus``, and what each of its districts adds to that."""
     places = materialize(
         rows.groupBy("city", "district").agg(
             F.sum("surplus").alias("total"), F.count("*").alias("n")
@@ -143,7 +145,12 @@ def _fit_line(rows: DataFrame, outcome: Column) -> dict:
 def learn_price_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save a price model, score every clean listing and report the held-out error."""
+    """Learn what a property should cost, and score every clean listing with it.
+
+    The model is saved in ``models/prices`` for later loads, and its held-out error is logged beside
+    that of the median price. Returns each listing's price, its ``predicted_prix`` and whether it
+    was ``held_out`` of training.
+    """
     warehouse, labelled = Warehouse(spark, output_dir), F.col("prix") > 0
     listings = inputs.clean(spark, data_dir).withColumn("held_out", held_out(labelled, "prix"))
     training = listings.where(labelled & ~F.col("held_out"))

@@ -99,7 +99,11 @@ def find_segments(
 def learn_market_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Sort the listings for sale into six segments by unit price, area and rooms."""
+    """Sort the listings for sale into six segments by unit price, area and rooms.
+
+    Each segment's size and centre are logged, and a seed always gives the same segments. Returns
+    each clean listing for sale that has a price and an area, with its ``segment`` from 0 to 5.
+    """
     for_sale = (F.col("transaction") == rules.SALE) & (F.col("prix") > 0) & (F.col("surface") > 0)
     described = (
         inputs.clean(spark, data_dir)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class SizeLimit:
+    """A session ``setting`` with the value that applies where it is not set."""
+
     setting: str
     default: int
 
@@ -23,14 +25,14 @@ class SizeLimit:
 # Stored bytes up to which a lookup table is broadcast; larger ones take a salted shuffle join.
 BROADCAST_BYTES = SizeLimit("spark.starprep.broadcastBytes", 10 << 20)
 
-# Fewest rows for which an ordered operator opens another range.
-RANGE_ROWS = SizeLimit("spark.starprep.rangeRows", 2_000)
+# Rows up to which one task sorts a group for a window; larger groups are cut into ranges.
+GROUP_ROWS = SizeLimit("spark.starprep.groupRows", 100_000)
 
-# Distinct values up to which one task ranks a group's histogram; larger ones are cut up.
-GROUP_VALUES = SizeLimit("spark.starprep.groupValues", 100_000)
+# Fewest rows for which it pays to open another such range.
+RANGE_ROWS = SizeLimit("spark.starprep.rangeRows", 4_000)
 
 # Distinct values up to which one task trims a group's histogram; larger ones iterate on Spark.
 TRIM_VALUES = SizeLimit("spark.starprep.trimValues", 500_000)
 
-# Links up to which one task joins up a block; larger blocks iterate on Spark.
-BLOCK_LINKS = SizeLimit("spark.starprep.blockLinks", 256)
+# Links up to which one task joins up clusters; larger sets of links iterate on Spark.
+TASK_LINKS = SizeLimit("spark.starprep.taskLinks", 200_000)

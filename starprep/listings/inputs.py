@@ -17,6 +17,7 @@ ALIASES = "ville_aliases"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return files.join(data_dir, f"{name}.parquet")
 
 
@@ -26,6 +27,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed: untyped records in ``row_ord`` order, in which ids repeat or are missing."""
     return read_feed(spark, table_path(data_dir, FEED))
 
 
@@ -35,10 +37,12 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table: one row per listing, with typed numbers and uncleaned texts."""
     return _read(spark, data_dir, STAGED, schema.STAGED)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean hand-off: one typed and filled row per listing."""
     return _read(spark, data_dir, CLEAN, schema.CLEAN)
 
 
@@ -48,6 +52,7 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's city aliases."""
     return read_aliases(spark, table_path(data_dir, ALIASES))
 
 

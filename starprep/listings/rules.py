@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from math import inf
 
 from starprep.listings.schema import ROOMS_AND_FLOOR
@@ -60,5 +61,8 @@ PRICE_LABELS = ("Economique", "Moyen", "Haut Standing", "Luxe")
 SIZE_EDGES = (0, 80, 150, inf)
 SIZE_LABELS = ("Petit", "Moyen", "Grand")
 
+# A listing that goes unseen for longer than this has left the market.
+LONGEST_SILENCE = timedelta(days=14)
+
 # The year that the jobs over a data folder count ages to, so that their reruns agree.
 REPORTING_YEAR = 2025

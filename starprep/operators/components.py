@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from starprep.limits import BLOCK_LINKS
-from starprep.operators.groups import measure_groups
+from starprep.limits import TASK_LINKS
+from starprep.operators.groups import split_by_size
 from starprep.operators.joins import lookup
-from starprep.runtime import materialize, materialize_counted
+from starprep.runtime import materialize, materialize_counted, shuffle_partitions
+
+# Blocks are bundled so that an average bundle has this share of the links that a task may hold.
+_BUNDLE_SHARE = 0.05
 
 
 def link_equal(df: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
@@ -30,24 +35,28 @@ def link_equal(df: DataFrame, key: str, on: Sequence[str]) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each linked ``node`` its ``component``, the smallest node that it is connected to.
+    """Give each linked ``node`` its ``component``, named by its smallest node, and its ``size``.
 
     ``links`` has three columns: two different nodes and a block. No component may span two
-    blocks; a constant will do if nothing is known. Blocks of checked size are joined up in one
-    step each, and the others by iterating on Spark.
+    blocks; a constant will do if nothing is known. Blocks are hashed into bundles, which are
+    counted. One task joins up a bundle within the limit; the others are contracted by Spark.
     """
-    links = links.toDF("one", "other", "block")
-    small, large = measure_groups(links, ["block"], BLOCK_LINKS).split()
-    components = _join_up_blocks(small)
-    return components if large is None else components.union(_contract_to_stars(large))
+    stored, count = materialize_counted(links.toDF("one", "other", "block"))
+    bundles = 1 + int(count / (_BUNDLE_SHARE * TASK_LINKS.of(links)))
+    bundle = F.pmod(F.xxhash64("block"), F.lit(bundles)).alias("bundle")
+    small, large = split_by_size(stored.select("*", bundle), count, ["bundle"], TASK_LINKS)
+    components = _join_up_in_tasks(small, bundles)
+    if large is None:
+        return components
+    contracted = materialize(_contract_to_stars(large))
+    sizes = materialize(contracted.groupBy("component").agg(F.count("*").alias("size")))
+    return components.unionByName(lookup(contracted, sizes, ["component"], match_nulls=False))
 
 
 def with_clusters(df: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add ``cluster_id`` and ``cluster_size``. A row without links is a cluster of its own."""
-    members = materialize(connected_components(links).toDF(key, "cluster_id"))
-    sizes = materialize(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    clustered = lookup(members, sizes, ["cluster_id"], match_nulls=False)
-    return df.join(clustered, key, "left").withColumns(
+    members = materialize(connected_components(links).toDF(key, "cluster_id", "cluster_size"))
+    return df.join(members, key, "left").withColumns(
         {
             "cluster_id": F.coalesce("cluster_id", key),
             "cluster_size": F.coalesce("cluster_size", F.lit(1)),
@@ -55,18 +64,25 @@ def with_clusters(df: DataFrame, key: str, links: DataFrame) -> DataFrame:
     )
 
 
-def _join_up_blocks(links: DataFrame) -> DataFrame:
-    def absorb(sets: Column, pair: Column) -> Column:
-        touched = F.filter(sets, lambda nodes: F.arrays_overlap(nodes, pair))
-        untouched = F.filter(sets, lambda nodes: ~F.arrays_overlap(nodes, pair))
-        return F.concat(untouched, F.array(F.array_union(F.flatten(touched), pair)))
-
-    no_sets = F.array().cast(ArrayType(ArrayType(links.schema["one"].dataType)))
+def _join_up_in_tasks(links: DataFrame, bundles: int) -> DataFrame:
+    def join_up(bundle: pa.Table) -> pa.Table:
+        """Hang each linked root under the smaller one and shorten all paths, until none differ."""
+        nodes = pa.chunked_array(bundle["one"].chunks + bundle["other"].chunks).unique().sort()
+        ends = np.array([pc.index_in(bundle[end], nodes) for end in ("one", "other")])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        sizes = np.bincount(root)[root]
+        return pa.table({"node": nodes, "component": nodes.take(root), "size": sizes})
+
+    kind = links.schema["one"].dataType.simpleString()
     return (
-        links.groupBy("block")
-        .agg(F.collect_list(F.array("one", "other")).alias("pairs"))
-        .select(F.explode(F.aggregate("pairs", no_sets, absorb)).alias("nodes"))
-        .select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("component"))
+        links.select("one", "other", "bundle")
+        .repartition(min(bundles, shuffle_partitions(links.sparkSession)), "bundle")
+        .groupBy("bundle")
+        .applyInArrow(join_up, f"node {kind}, component {kind}, size bigint")
     )
 
 
@@ -83,6 +99,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     edges = materialize(links.select(*ends))
     while True:
+        # Large star: move each link's lower end on to that node's own lowest neighbour.
         lowest = lowest_neighbours(edges).withColumnRenamed("high", "low")
         lowered = (
             lookup(edges, lowest, ["low"], match_nulls=False)
@@ -91,6 +108,7 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
         )
         edges, moved = materialize_counted(lowered, where=F.col("moved"))
 
+        # Small star: link a node's other lower neighbours to its lowest one instead.
         lowest = lowest_neighbours(edges)
         siblings = (
             lookup(edges, lowest, ["high"], match_nulls=False)

@@ -18,6 +18,8 @@ from starprep.runtime import in_parallel, materialize
 
 @dataclass(frozen=True)
 class Dimension:
+    """A dimension ``table``: its surrogate ``key`` and the ``attributes`` that make a member."""
+
     table: str
     key: str
     attributes: tuple[str, ...]
@@ -25,6 +27,8 @@ class Dimension:
 
 @dataclass(frozen=True)
 class StarSpec:
+    """The layout of a star: its fact, whose rows ``key`` identifies, and its dimensions."""
+
     fact_table: str
     key: str
     measures: tuple[str, ...]
@@ -120,7 +124,7 @@ def new_members(
     df: DataFrame,
     dimension: Dimension,
     stored: DataFrame,
-    order: str,
+    order: str | None = None,
     fact: DataFrame | None = None,
 ) -> DataFrame:
     """The members that occur in ``df`` but not in ``stored``.

@@ -1,42 +1,30 @@
-"""Measuring groups before any of them is given to a single task."""
+"""Counting groups before any of them is held in the memory of a single task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprep.limits import SizeLimit
 from starprep.operators.joins import lookup
-from starprep.runtime import materialize, materialize_counted
+from starprep.runtime import materialize_counted
 
 
-@dataclass(frozen=True)
-class MeasuredGroups:
-    """A stored table, its number of ``rows``, and its ``oversized`` groups if there are any."""
+def split_by_size(
+    table: DataFrame, rows: int, by: Sequence[str], limit: SizeLimit
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split a stored table of so many ``rows`` into its groups within ``limit`` and the others.
 
-    table: DataFrame
-    rows: int
-    by: Sequence[str]
-    oversized: DataFrame | None
-
-    def split(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows of the groups within the limit, and those of the others if there are any."""
-        if self.oversized is None:
-            return self.table, None
-        sized = lookup(self.table, materialize(self.oversized), self.by)
-        is_small = F.col("_size").isNull()
-        return sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
-
-
-def measure_groups(df: DataFrame, by: Sequence[str], limit: SizeLimit) -> MeasuredGroups:
-    """Store ``df`` and find its groups with more rows than ``limit``."""
-    table, rows = materialize_counted(df)
-    most = limit.of(df)
+    The second part is None if no group exceeds the limit.
+    """
+    most = limit.of(table)
     if rows <= most:
-        return MeasuredGroups(table, rows, by, None)
+        return table, None
     sizes = table.groupBy(*by).agg(F.count("*").alias("_size"))
-    oversized = sizes.where(F.col("_size") > most)
-    return MeasuredGroups(table, rows, by, oversized if oversized.count() else None)
+    oversized, found = materialize_counted(sizes.where(F.col("_size") > most))
+    if not found:
+        return table, None
+    marked, is_small = lookup(table, oversized, by), F.col("_size").isNull()
+    return marked.where(is_small).drop("_size"), marked.where(~is_small).drop("_size")

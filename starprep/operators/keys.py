@@ -73,4 +73,5 @@ def require_none(violations: DataFrame, problem: str) -> None:
 
 
 def require_primary_key(df: DataFrame, keys: Sequence[str], table: str) -> None:
+    """Raise `KeyViolation` unless ``keys`` are present and unique; ``table`` is for the message."""
     require_none(check_primary_key(df, keys), f"{table} has missing or repeated keys")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starprep.limits import GROUP_VALUES
-from starprep.operators.groups import MeasuredGroups, measure_groups
+from starprep.limits import GROUP_ROWS
+from starprep.operators.groups import split_by_size
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import with_position
 from starprep.runtime import materialize, materialize_counted
@@ -27,14 +27,14 @@ def with_nearest(
     member = F.struct(
         F.col(axis).alias("at"), F.col(key).alias("key"), F.col(payload).alias("payload")
     )
-    points = measure_groups(_smallest(df, point, [key], member, k + 1), by, GROUP_VALUES)
-
+    points, count = materialize_counted(_smallest(df, point, [key], member, k + 1))
+    stretches = _in_stretches(points, count, axis, by, k + 1)
     closest, unsettled = materialize_counted(
-        _closest_in_reach(points, axis, by, k + 1), where=F.col("unsettled")
+        _closest_in_reach(stretches, axis, by, k + 1), where=F.col("unsettled")
     )
     if unsettled:
         settled = closest.where(~F.col("unsettled")).drop("unsettled")
-        others = _closest_in_group(closest.where("unsettled"), points.table, axis, by, k + 1)
+        others = _closest_in_group(closest.where("unsettled"), points, axis, by, k + 1)
         closest = materialize(settled.unionByName(others))
 
     not_itself = F.filter("members", lambda other: other["key"] != F.col(key))
@@ -62,24 +62,30 @@ def _with_distance(member: Column, axis: str) -> Column:
     )
 
 
-def _in_stretches(points: MeasuredGroups, axis: str, reach: int) -> DataFrame:
-    """Give each point its ``own`` ``stretch``, and copy it into those within ``reach`` points."""
-    if points.oversized is None:
-        return points.table.withColumns({"stretch": F.lit(0), "own": F.lit(True)})
+def _in_stretches(
+    points: DataFrame, count: int, axis: str, by: Sequence[str], reach: int
+) -> DataFrame:
+    """Give each point its ``own`` ``stretch``, and copy it into those within ``reach`` points.
+
+    A group that one task may sort is a single stretch.
+    """
+    small, large = split_by_size(points, count, by, GROUP_ROWS)
+    whole = small.withColumns({"stretch": F.lit(0), "own": F.lit(True)})
+    if large is None:
+        return whole
     first, own, last = [
-        F.floor((F.col("position") + offset) / GROUP_VALUES.of(points.table))
+        F.floor((F.col("position") + offset) / GROUP_ROWS.of(points))
         for offset in (-reach, 0, reach)
     ]
-    return (
-        with_position(points.table, [axis], points.by, store=False)
+    return whole.unionByName(
+        with_position(large, [axis], by)
         .withColumn("stretch", F.explode(F.sequence(first, last)))
         .withColumn("own", F.col("stretch") == own)
+        .drop("position")
     )
 
 
-def _closest_in_reach(
-    points: MeasuredGroups, axis: str, by: Sequence[str], count: int
-) -> DataFrame:
+def _closest_in_reach(stretches: DataFrame, axis: str, by: Sequence[str], count: int) -> DataFrame:
     """Each point's ``count`` closest members: its own, and those of the points next to it.
 
     A point is ``unsettled`` if the first point out of reach is as close as its farthest chosen
@@ -94,8 +100,7 @@ def _closest_in_reach(
     by_distance = F.sort_array(F.transform("in_reach", lambda member: _with_distance(member, axis)))
     tied = F.col("edge") <= F.element_at("members", -1)["distance"]
     return (
-        _in_stretches(points, axis, count)
-        .withColumns({"in_reach": in_reach, "edge": edge})
+        stretches.withColumns({"in_reach": in_reach, "edge": edge})
         .where("own")
         .withColumn("members", F.slice(by_distance, 1, count))
         .select(*by, axis, "members", F.coalesce(tied, F.lit(False)).alias("unsettled"))
@@ -105,11 +110,18 @@ def _closest_in_reach(
 def _closest_in_group(
     unsettled: DataFrame, points: DataFrame, axis: str, by: Sequence[str], count: int
 ) -> DataFrame:
-    """Search the whole group for the few points whose distances round to ties."""
-    members = points.select(F.struct(*by).alias("group"), F.explode("members").alias("member"))
-    measured = (
-        unsettled.select(*by, axis, F.struct(*by).alias("group"))
-        .join(members, "group")
+    """Settle the points whose distances round to ties, in one more pass over their groups.
+
+    A difference of doubles rounds only if they lie more than a factor of two apart. The range of
+    doubles therefore bounds a group's unsettled points, however many rows the group has.
+    """
+    search = F.struct(axis, F.element_at("members", -1)["distance"].alias("radius"))
+    searches = unsettled.groupBy(*by).agg(F.collect_list(search).alias("searches"))
+    within_radius = (
+        lookup(points.drop(axis), materialize(searches), by)
+        .select(*by, "members", F.inline("searches"))
+        .withColumn("member", F.explode("members"))
         .withColumn("member", _with_distance(F.col("member"), axis))
+        .where(F.col("member.distance") <= F.col("radius"))
     )
-    return _smallest(measured, [*by, axis], ["member"], F.col("member"), count)
+    return _smallest(within_radius, [*by, axis], ["member"], F.col("member"), count)

@@ -1,14 +1,18 @@
 """Running totals, positions and fills along an order, without a whole group in one task.
 
 A plain window sorts each group in a single task, and the whole table if there are no groups.
-Here the order is cut into ranges. The window runs inside each range, and a summary with one
-row per range carries the running values across the cuts.
+Here it takes three steps:
+
+1. `sampled_ranges` finds the groups that are too large for one task and cuts them into ranges.
+2. The window runs inside each range, and over each of the other groups whole.
+3. A summary with one row per range carries the running values across the cuts.
 
 Orders are ascending with nulls first, and should have no ties.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -18,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from starprep.functions.columns import ColumnLike, as_column
-from starprep.limits import RANGE_ROWS
+from starprep.limits import GROUP_ROWS, RANGE_ROWS
 from starprep.operators.joins import left_join
 from starprep.runtime import materialize_counted, shuffle_partitions
 
+# Ranges are hashed to partitions, so it takes many small ones to fill all partitions evenly.
 _RANGES_PER_PARTITION = 32
 _MOST_RANGES = 65_536
 
@@ -42,15 +47,16 @@ class Ranges:
     divided: Column
 
     def number(self, df: DataFrame) -> DataFrame:
-        """Add ``_range``: how many cuts lie at or before the row.
+        """Add ``_range``: how many cuts lie at or before the row; 0 in an undivided group.
 
-        This is a binary search written out, one projection and one constant per level.
+        This is a binary search written out. Each level compares the row with the middle one of
+        its remaining cuts, which gives the next bit of the number.
         """
-        df = df.withColumns({"_key": self.key, "_range": F.lit(0)})
+        df = df.withColumns({"_key": F.when(self.divided, self.key), "_range": F.lit(0)})
         for level in reversed(range(len(self.cuts).bit_length())):
-            middles = ",".join(self.cuts[(1 << level) - 1 :: 2 << level])
+            middles = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(self.key_type)), "_range")
-            passed = F.when(middle <= F.col("_key"), 1).otherwise(0)
+            passed = F.when(F.col("_key") >= middle, 1).otherwise(0)
             df = df.withColumn("_range", F.col("_range") * 2 + passed)
         return df.drop("_key")
 
@@ -58,30 +64,35 @@ class Ranges:
 def sampled_ranges(
     df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = (), rows: int | None = None
 ) -> Ranges | None:
-    """Cut an order at sampled rows, so that ranges are of similar size whatever the data.
+    """Cut the large groups of an order at sampled rows, so that ranges are of similar size.
 
-    The cuts become constants of the plan: a task that runs again finds the same ranges.
-    Returns None if the table is too small to cut. Pass its ``rows`` if they are known.
+    The sample decides only which task gets a row. The cuts become constants of the plan, so a
+    task that runs again finds the same ranges. Returns None if nothing is large enough to cut.
+    Pass the number of ``rows`` if it is known.
     """
     rows = df.count() if rows is None else rows
-    most = min(_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MOST_RANGES)
-    wanted = min(rows // RANGE_ROWS.of(df), most)
-    if not wanted:
+    uncut_rows = (GROUP_ROWS if by else RANGE_ROWS).of(df)
+    if rows <= uncut_rows:
         return None
+    most = min(_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MOST_RANGES)
+    rows_per_range = max(rows / most, RANGE_ROWS.of(df))
+
     key = F.struct(*[as_column(part).alias(f"k{i}") for i, part in enumerate([*by, *order])])
-    sample = df.sample(wanted / rows, seed=0).select(key.alias("key"))
+    sample = df.sample(1 / rows_per_range, seed=0).select(key.alias("key"))
     key_type = sample.schema["key"].dataType
-    # JSON may round a value, so the cuts are sorted and hashed as they will be read back.
     group = _group_hash([F.col("key")[f"k{i}"] for i in range(len(by))])
-    cuts = (
+    # JSON may round a value, so the cuts are sorted and hashed as they will be read back.
+    sampled = (
         sample.select(F.from_json(F.to_json("key"), key_type).alias("key"))
         .orderBy("key")
         .limit(2 * _MOST_RANGES)
-        .select(F.to_json("key"), group)
+        .select(F.to_json("key").alias("cut"), group.alias("group"))
         .collect()
     )
-    texts, groups = [cut[0] for cut in cuts], {cut[1] for cut in cuts}
-    return Ranges(key, key_type, texts, _group_hash(by).isin(list(groups)))
+    hits, needed = Counter(row.group for row in sampled), max(uncut_rows / rows_per_range, 2)
+    large = {group for group, count in hits.items() if count >= needed}
+    cuts = [row.cut for row in sampled if row.group in large]
+    return Ranges(key, key_type, cuts, _group_hash(by).isin(list(large))) if cuts else None
 
 
 def _group_hash(keys: Sequence[ColumnLike]) -> Column:
@@ -103,6 +114,7 @@ class Running:
         return _AGGREGATES[self.aggregate](value)
 
     def frame(self, group: WindowSpec, order: Sequence[ColumnLike], own_row: bool) -> WindowSpec:
+        """The span as a window frame. Without ``own_row`` it stops short of the current row."""
         # Frames that end at the last row cost quadratic time, so look back along the reverse.
         if self.span in ("from", "after"):
             order = [as_column(part).desc() for part in order]
@@ -112,6 +124,7 @@ class Running:
         return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
     def combine(self, local: Column, carried: Column) -> Column:
+        """Join the value within a range to the one that the other ranges carry into it."""
         if self.span == "all":
             return F.coalesce(carried, local)
         if self.aggregate == "sum":
@@ -218,7 +231,8 @@ def fill_forward(
 
     ``source`` names a new column for the first order value of the row that supplied it.
     """
-    return _fill(df, column, order, by, source, "max", "through")
+    nearest = Running("max", _donor(column, order), "through")
+    return _fill(df, column, nearest, order, by, source)
 
 
 def fill_backward(
@@ -229,13 +243,24 @@ def fill_backward(
     source: str | None = None,
 ) -> DataFrame:
     """Like `fill_forward`, but with the nearest later value."""
-    return _fill(df, column, order, by, source, "min", "from")
+    nearest = Running("min", _donor(column, order), "from")
+    return _fill(df, column, nearest, order, by, source)
+
 
+def _donor(column: str, order: Sequence[str]) -> Column:
+    """A row's place and value, which compare by place; null if it has no value to give."""
+    return F.when(F.col(column).isNotNull(), F.struct(*order, F.col(column).alias("_value")))
 
-def _fill(df, column, order, by, source, aggregate, span) -> DataFrame:
-    donor = F.when(F.col(column).isNotNull(), F.struct(*order, F.col(column).alias("_value")))
-    found = with_running(df, {"_donor": Running(aggregate, donor, span)}, order, by)
+
+def _fill(
+    df: DataFrame,
+    column: str,
+    nearest: Running,
+    order: Sequence[str],
+    by: Sequence[str],
+    source: str | None,
+) -> DataFrame:
     filled = {column: F.col("_donor._value")}
     if source:
         filled[source] = F.col("_donor")[order[0]]
-    return found.withColumns(filled).drop("_donor")
+    return with_running(df, {"_donor": nearest}, order, by).withColumns(filled).drop("_donor")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where, present
@@ -108,38 +109,71 @@ def missing_patterns(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -
     return with_share(counts, "rows", by)
 
 
-def load_audit(
-    df: DataFrame, key: str, columns: Sequence[str], order: str, period: Column
+def commonest(
+    df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Per ``period``: rows read, rows without a key, first rows of a key, and repeats.
+    """Per group: its commonest non-null value, the ``rows`` that hold it, and all ``known`` ones.
 
-    ``identical_repeats`` equal their key's first row in all ``columns``. Rows are compared by a
-    SHA-256 digest of their full content, so that long texts stay out of the shuffles.
+    Ties go to the smallest value. ``weight`` names a column for how many rows each stands for.
     """
-    content = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-    variants = (
-        df.where(present(key))
-        .groupBy(key, content.alias("content"), period.alias("period"))
-        .agg(F.count("*").alias("rows"), F.min(order).alias("first"))
-        .withColumn("since", F.min("first").over(Window.partitionBy("content", key)))
+    rows = F.sum(weight) if weight else F.count("*")
+    counts = df.where(present(column)).groupBy(*by, column).agg(rows.alias("rows"))
+    return counts.groupBy(*by).agg(
+        F.min_by(column, F.struct(-F.col("rows"), column)).alias(column),
+        F.max("rows").alias("rows"),
+        F.sum("rows").alias("known"),
     )
-    # Spark applies a limit on the rank before the shuffle too, so a hot key stays small.
-    earliest = F.rank().over(Window.partitionBy(key).orderBy("since"))
-    like_the_first = (
-        variants.withColumn("rank", earliest)
-        .where(F.col("rank") == 1)
-        .select("period", "rows", (F.col("first") == F.col("since")).alias("is_first"))
+
+
+def dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ordered pair of text columns: how well the ``given`` one tells the ``guessed`` one.
+
+    Among the rows that have both, ``agreement`` is the share that holds the commonest guessed
+    value of its given value; 1 is a functional dependency. ``baseline`` is the share that holds
+    the commonest guessed value of all.
+    """
+    pairs = [
+        F.struct(
+            F.lit(given).alias("given"),
+            F.lit(guessed).alias("guessed"),
+            F.col(given).alias("key"),
+            F.col(guessed).alias("value"),
+        )
+        for given, guessed in permutations(columns, 2)
+    ]
+    # Each combination counts under its own key and, for the baseline, under a null key.
+    cells = (
+        df.groupBy(*columns)
+        .count()
+        .select("count", F.inline(F.array(*pairs)))
+        .where(present("key", "value"))
+        .withColumn("key", F.explode(F.array("key", F.lit(None))))
     )
-    everything = df.select(period.alias("period"), F.col(key).isNotNull().alias("has_key"))
-    firsts = F.count_if("is_first")
+    compared, keyed = F.max("known"), present("key")
+    return (
+        commonest(cells, "value", ["given", "guessed", "key"], weight="count")
+        .groupBy("given", "guessed")
+        .agg(
+            compared.alias("compared"),
+            (F.sum(F.when(keyed, F.col("rows"))) / compared).alias("agreement"),
+            (F.sum(F.when(~keyed, F.col("rows"))) / compared).alias("baseline"),
+        )
+    )
+
+
+def value_formats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text column's formats, with their ``rows``, ``distinct_values`` and an ``example``.
+
+    A ``format`` is a value with each digit as ``9`` and each run of letters as ``a``.
+    """
+    counts = stack_columns(df, columns).groupBy("column_name", "value").count()
+    masked = F.regexp_replace(F.regexp_replace("value", r"[\p{L}\p{M}]+", "a"), "[0-9]", "9")
     return (
-        everything.unionByName(like_the_first, allowMissingColumns=True)
-        .groupBy("period")
+        counts.where(present("value"))
+        .groupBy("column_name", masked.alias("format"))
         .agg(
-            F.count("has_key").alias("rows_read"),
-            F.count_if(~F.col("has_key")).alias("null_ids"),
-            firsts.alias("first_records"),
-            (F.count_if("has_key") - firsts).alias("repeats"),
-            (F.coalesce(F.sum("rows"), F.lit(0)) - firsts).alias("identical_repeats"),
+            F.sum("count").alias("rows"),
+            F.count("*").alias("distinct_values"),
+            F.min("value").alias("example"),
         )
     )

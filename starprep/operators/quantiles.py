@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task's memory.
-Here rows are reduced to a histogram, which is spread by value and then measured, and ranks come
-from running totals over it.
+Here rows are first reduced to a histogram, which is spread by group and value. Running totals
+turn it into a *ranked histogram*, from which any quantile is a plain aggregate.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import ColumnLike, as_column
-from starprep.limits import GROUP_VALUES
-from starprep.operators.groups import measure_groups
-from starprep.operators.ordering import Running, running_in_ranges, sampled_ranges
+from starprep.operators.ordering import Running, with_running
+from starprep.runtime import materialize_counted
 
 
 def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:
@@ -27,15 +26,9 @@ def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataF
 def with_cumulative(
     counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str]
 ) -> DataFrame:
-    """Store a histogram and add running totals along each group's values.
-
-    The order is cut into ranges as soon as one group has too many values for one task.
-    """
-    measured = measure_groups(counts, by, GROUP_VALUES)
-    ranges = None
-    if measured.oversized is not None:
-        ranges = sampled_ranges(measured.table, ["value"], by, measured.rows)
-    return running_in_ranges(measured.table, totals, ["value"], by, ranges)
+    """Store a histogram and add running totals along each group's values."""
+    stored, rows = materialize_counted(counts)
+    return with_running(stored, totals, ["value"], by, rows)
 
 
 def with_ranks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

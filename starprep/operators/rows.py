@@ -17,6 +17,7 @@ class SchemaError(ValueError):
 
 
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
+    """Raise `SchemaError` unless ``df`` has all these columns."""
     held = set(df.columns)
     missing = [name for name in names if name not in held]
     if missing:
@@ -61,6 +62,7 @@ class Limit:
 
 
 def within_limits(limits: Mapping[str, Limit]) -> Column:
+    """True where every column is within its limit."""
     return all_of(limit.holds(name) for name, limit in limits.items())
 
 
@@ -100,23 +102,6 @@ def dedup_rows(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     return collapsed.select(order, *columns, "copies")
 
 
-def consolidate(df: DataFrame, key: str, columns: Sequence[str], order: str) -> DataFrame:
-    """Merge each key's rows: every column takes its own first non-null value in ``order``.
-
-    Adds the number of ``records`` and the ``conflicts``: the columns with differing values.
-    """
-    firsts = [
-        F.min_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name)
-        for name in columns
-    ]
-    conflicts = names_where({name: F.min(name) != F.max(name) for name in columns})
-    return (
-        df.groupBy(sort_prefix([key]), key)
-        .agg(*firsts, F.count("*").alias("records"), conflicts.alias("conflicts"))
-        .select(key, *columns, "records", "conflicts")
-    )
-
-
 def sort_prefix(keys: Sequence[str]) -> Column:
     """A redundant first grouping column that speeds up sort-based aggregation.
 

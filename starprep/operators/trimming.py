@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starprep.limits import TRIM_VALUES
-from starprep.operators.groups import measure_groups
+from starprep.operators.groups import split_by_size
 from starprep.operators.joins import lookup
 from starprep.operators.outliers import FENCE_FACTOR, bounds_of, outside_fences
 from starprep.operators.quantiles import histogram, with_ranks
@@ -29,8 +29,8 @@ def trim_until_stable(
     Equal values share their fate, so all passes work on the histogram and the rows are read
     twice in all. A histogram of checked size is trimmed in one task; any larger one by Spark.
     """
-    counts = histogram(df.where(F.col(column).isNotNull()), column, by)
-    small, large = measure_groups(counts, by, TRIM_VALUES).split()
+    counts, rows = materialize_counted(histogram(df.where(F.col(column).isNotNull()), column, by))
+    small, large = split_by_size(counts, rows, by, TRIM_VALUES)
     removed = _trim_in_tasks(small, by, k)
     if large is not None:
         removed = removed.unionByName(_trim_in_passes(large, by, k))
@@ -39,6 +39,8 @@ def trim_until_stable(
 
 
 def _trim_in_tasks(counts: DataFrame, by: Sequence[str], k: float) -> DataFrame:
+    """The removed values of histograms that fit a task. A pass is a few binary searches."""
+
     def trim(group: pa.Table) -> pa.Table:
         group = group.sort_by("value")
         values = group["value"].to_numpy().astype("float64")
@@ -64,6 +66,7 @@ def _trim_in_tasks(counts: DataFrame, by: Sequence[str], k: float) -> DataFrame:
 
 
 def _trim_in_passes(counts: DataFrame, by: Sequence[str], k: float) -> DataFrame:
+    """The removed values of histograms of any size. Each pass stores its outcome for the next."""
     state = materialize(counts.withColumn(_REMOVED, F.lit(None).cast("int")))
     for number in count(1):
         remaining = state.where(F.col(_REMOVED).isNull())

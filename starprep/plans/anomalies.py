@@ -20,7 +20,11 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove price outliers repeatedly, so that gross errors cannot hide milder ones."""
+    """Remove price outliers repeatedly, so that gross errors cannot hide milder ones.
+
+    Each type and transaction gets new fences from its remaining listings until they remove no more.
+    Returns every clean listing with its price and ``removed_in_round``, null if it remains.
+    """
     group = ["type_bien", "transaction"]
     listings = inputs.clean(spark, data_dir).select(ID, "prix", *group)
     return trim_until_stable(listings, "prix", group).drop(*group)
@@ -86,7 +90,12 @@ def score_listings(listings: DataFrame) -> DataFrame:
 
 
 def score_suspect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the clean listings by how badly price, area, rooms, type and place fit together."""
+    """Rank the clean listings by how badly price, area, rooms, type and place fit together.
+
+    This orders the queue for manual checking. Returns every listing with its ``score``, the
+    ``reason`` that weighs most, its ``suspect_rank`` from 1, and whether the score makes it a
+    ``suspect``.
+    """
     scores = score_listings(inputs.clean(spark, data_dir)).select(ID, "score", "reason")
     ranked = with_position(scores, [-F.col("score"), ID], name="suspect_rank", start=1)
     return ranked.withColumn("suspect", F.col("score") >= SUSPECT_SCORE)

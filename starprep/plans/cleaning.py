@@ -50,10 +50,12 @@ def fix_types(staged: DataFrame) -> DataFrame:
 
 
 def type_from_title(stated: Column) -> Column:
+    """The stated type, or else the first known type that the title contains."""
     return impute.impute_from_keywords(stated, "titre", rules.TITLE_KEYWORDS)
 
 
 def transaction_from_price(stated: Column, price: Column) -> Column:
+    """The stated transaction, or else a rental for a low price and a sale for a high one."""
     return impute.impute_by_threshold(stated, price, rules.HIGHEST_RENT, rules.RENTAL, rules.SALE)
 
 
@@ -132,13 +134,26 @@ def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Wareho
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the staging table, write the hand-off and return the surviving listings."""
+    """Turn the staging table into listings that are typed, complete and plausible.
+
+    Cities get their standard name. Missing dates take the latest date, districts their city's
+    commonest, types a keyword of the title, transactions a price rule, and rooms, floors and build
+    years a group median. Listings beyond `rules.LIMITS` are then dropped.
+
+    Writes ``clean/annonces``, the CSV hand-off ``handoff/clean`` in date order, the fill values and
+    the outlier report. Returns the 13 listing fields of each listing that survives.
+    """
     staged, aliases = inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir)
     return clean_staged(staged, aliases, Warehouse(spark, output_dir)).select(*FIELDS)
 
 
 def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the modes and medians that cleaning fills gaps with, and how much data backs each."""
+    """Store the modes and medians that cleaning fills gaps with.
+
+    They can then be inspected, or applied to a later load with `fill_from_groups`. Returns one row
+    per filled column and group of ``ville`` or ``type_bien``, with its ``fill_text`` or
+    ``fill_number``, the ``known`` values that back it and the ``missing`` ones that it would fill.
+    """
     prepared = prepare(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
     return store_fill_values(prepared, Warehouse(spark, output_dir))
 
@@ -149,14 +164,24 @@ def as_tested(staged: DataFrame) -> DataFrame:
 
 
 def report_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the outliers of price, area and rooms after filling and before the limits."""
+    """Count the outliers of price, area and rooms, after filling and before the limits.
+
+    The fences remove nothing; the report shows whether the fixed limits still suit the data.
+    Returns one row per column with its exact quartiles, its fences, its ``outliers`` and their
+    ``percent`` of all listings, and a row ``total`` that adds up the four.
+    """
     return outliers.outlier_report(as_tested(inputs.staged(spark, data_dir)), rules.OUTLIER_COLUMNS)
 
 
 def cleaning_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the listings that cleaning drops, with the limits that each one breaks."""
+    """Quarantine the listings that cleaning drops, so that none vanishes unexplained.
+
+    ``quarantine/cleaning`` keeps each one as it was staged. Returns one row per dropped listing,
+    with the four values that were tested and the names of its ``broken_limits``. A null breaks its
+    limit.
+    """
     staged = inputs.staged(spark, data_dir).withColumn("staged", F.struct(*FIELDS, ORDER))
     rejects = (
         as_tested(staged)
@@ -199,6 +224,10 @@ def imputation_log(staged: DataFrame, aliases: DataFrame | None = None) -> DataF
 def imputation_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a log of every value that cleaning fills or erases, and the rule responsible."""
+    """Store a log that tells the values that cleaning made up from those that sellers stated.
+
+    Returns one row per staged listing and column that cleaning fills or erases, with the ``rule``
+    responsible and the ``new_value`` as text. Rounding and respelling are not logged.
+    """
     entries = imputation_log(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
     return Warehouse(spark, output_dir).report("imputations", entries)

@@ -20,7 +20,11 @@ FREQUENT_SHARE = 0.0045
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate price percentiles per property type and transaction."""
+    """Estimate price percentiles per property type and transaction, in one scan.
+
+    Returns one row per group and ``percentile``, with the listings ``priced`` and a price whose
+    rank is off by at most 0.02% of them.
+    """
     group = ["type_bien", "transaction"]
     listings = inputs.staged(spark, data_dir).where(present(*group))
     estimates = sketches.approx_quantiles(listings, "prix", group, PRICE_PERCENTILES)
@@ -28,14 +32,22 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw feed's outliers against fences from estimated quartiles."""
+    """Count the raw feed's outliers against fences from estimated quartiles.
+
+    This is a check that can run before staging. Returns one row per column, with its valid
+    ``numbers``, quartiles and fences, and the exact count of ``outliers`` beyond those fences.
+    """
     numbers = type_numbers(inputs.feed(spark, data_dir))
     report = sketches.approx_outlier_report(numbers, rules.OUTLIER_COLUMNS)
     return report.withColumnRenamed("known", "numbers")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of each raw field, to spot keys and to size dimensions."""
+    """Estimate the distinct values of each raw field, to spot keys and to size dimensions.
+
+    Returns one row per field, with its ``non_null`` values and a ``distinct_estimate`` that is
+    typically within 1%.
+    """
     return sketches.approx_distinct(inputs.feed(spark, data_dir), FIELDS)
 
 
@@ -66,7 +78,12 @@ def roll_up_sketches(stored: DataFrame) -> DataFrame:
 def approx_listings_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per city and month, and estimate distinct listings and their totals."""
+    """Estimate distinct listings per city and month, and their totals, from stored sketches.
+
+    Distinct counts cannot be added up, but the sketches in ``reports/listing_sketches`` can.
+    Returns one row per ``level`` and group, with its exact ``records`` and its
+    ``listings_estimate``.
+    """
     summaries = listing_sketches(inputs.feed(spark, data_dir), inputs.aliases(spark, data_dir))
     return roll_up_sketches(Warehouse(spark, output_dir).report("listing_sketches", summaries))
 
@@ -74,7 +91,8 @@ def approx_listings_rollup(
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that dominate the feed, such as promoted listings and placeholder prices.
 
-    Every value with at least 0.5% of its column is found, and none with less than 0.4%.
+    Returns one row per frequent id, title, district or price, with its ``records_estimate``. Every
+    value with at least 0.5% of its column is found, and none with less than 0.4%.
     """
     columns = [ID, "titre", "quartier", "prix"]
     frequent = sketches.approx_frequent(inputs.feed(spark, data_dir), columns, FREQUENT_SHARE)
@@ -82,7 +100,11 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_listings_by_segment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Draw one in twenty clean listings for manual checking, from every city and type."""
+    """Draw one in twenty clean listings for manual checking, from every city and type.
+
+    The share is rounded up, so even the smallest segment appears, and a seed always draws the same
+    listings. Returns each drawn listing with its city, type, price and ``segment_size``.
+    """
     listings = inputs.clean(spark, data_dir).select(ID, "ville", "type_bien", "prix")
     drawn = stratified_sample(listings, ID, ["ville", "type_bien"], one_in=20, seed=seed)
     return drawn.withColumnRenamed("group_size", "segment_size")

@@ -24,10 +24,11 @@ TAIL_PROBABILITIES = (0.90, 0.95, 0.99)
 def explore_raw_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take a quick pass over the unstaged feed, report on it and return what looks plausible.
+    """Take a quick pass over the unstaged feed, to see what it holds before rules are set.
 
-    Lighter than cleaning: cities stay as spelled, rooms and transactions are not filled, only
-    identical rows collapse, and area has no limit.
+    It is lighter than cleaning: cities stay as spelled, rooms and transactions are not filled, only
+    identical rows collapse, and area has no limit. Reports on completeness, prices and outliers go
+    to ``reports/exploration_*``. Returns the typed records within the price and room limits.
     """
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     typed = fix_types(type_numbers(feed))
@@ -61,7 +62,11 @@ def _profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each listing field's type and completeness in the raw, staged and clean layers."""
+    """Report each listing field's type and completeness in the raw, staged and clean layers.
+
+    Side by side they show where gaps arise and where they are filled. Returns one row per table and
+    field, with its ``data_type``, ``total_rows``, ``non_null`` values and ``missing_percent``.
+    """
     return _profiles(
         {
             inputs.FEED: inputs.feed(spark, data_dir),
@@ -72,33 +77,51 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:
-    """Show the earliest-published records of the feed, as they were delivered."""
+    """Show the earliest-published records of the feed, as they were delivered.
+
+    Returns the first ``count`` records with their ``position`` from 0. Undated ones come last.
+    """
     records = inputs.feed(spark, data_dir).select(ORDER, *FIELDS, parse_date(DATE).alias("day"))
     return ordering.head(records, count, [F.asc_nulls_last("day"), ORDER]).drop("day")
 
 
 def category_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values of property type and transaction, sorted, with their listings."""
+    """List the values of property type and transaction, to spot stray labels and case variants.
+
+    Returns one row per column and staged ``value``, with its sorted ``position`` and its
+    ``listings``.
+    """
     domains = profile.category_domain(inputs.staged(spark, data_dir), ["type_bien", "transaction"])
     position = F.col("position").cast("int")
     return domains.select("column_name", "value", position, F.col("rows").alias("listings"))
 
 
 def distinct_values_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed's build years and property types in order of first appearance."""
+    """List the feed's build years and property types in order of first appearance.
+
+    Returns one row per column and raw ``value``, null included. ``first_row_ord`` leads to the
+    record that first brought it.
+    """
     columns = ["annee_construction", "type_bien"]
     values = profile.distinct_values(inputs.feed(spark, data_dir), columns, ORDER)
     return values.select("column_name", "position", "value", "first_row_ord")
 
 
 def surface_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean listings of each area, rarest first."""
+    """Count the clean listings of each area, rarest first, which is where mistyped areas gather.
+
+    Returns one row per ``surface``, with its ``listings`` and its ``position`` from 0.
+    """
     counts = profile.value_counts(inputs.clean(spark, data_dir), "surface")
     return counts.withColumnRenamed("rows", "listings")
 
 
 def describe_price_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the asking prices of sales and of rentals, from each listing's first record."""
+    """Describe the asking prices of sales and of rentals, before cleaning removes any.
+
+    Each listing counts once, with its first record. Returns one row per stated transaction: the
+    listings ``priced``, mean, sample deviation, extremes and exact quartiles.
+    """
     records = with_id(inputs.feed(spark, data_dir)).select(ID, ORDER, "transaction", "prix")
     prices = rows.dedup_by_key(records, [ID], [ORDER]).withColumn("prix", coerce_integer("prix"))
     described = profile.group_describe(prices, "prix", ["transaction"])
@@ -106,7 +129,10 @@ def describe_price_by_transaction(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def price_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exact upper price percentiles per transaction, from which limits are chosen."""
+    """Find the exact upper price percentiles per transaction, from which limits are chosen.
+
+    Returns one row per stated transaction and ``percentile`` (90, 95 and 99) of the staged prices.
+    """
     prices = inputs.staged(spark, data_dir).withColumn("prix", F.rint("prix"))
     tails = profile.group_quantiles(prices, "prix", ["transaction"], TAIL_PROBABILITIES)
     percentile = F.round(F.col("probability") * 100).cast("int")
@@ -114,12 +140,43 @@ def price_tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields go missing together in each property type."""
+    """Show which fields go missing together in each property type.
+
+    Gaps that come together have a cause, as with land that has no rooms, and call for a rule rather
+    than a median. Returns one row per type and set of ``missing_fields``, with its ``listings`` and
+    their ``share`` of the type.
+    """
     patterns = profile.missing_patterns(inputs.staged(spark, data_dir), FIELDS, ["type_bien"])
     return patterns.withColumnRenamed("rows", "listings")
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely price follows each other number, for sales and rentals apart."""
+    """Measure how closely price follows each other number, for sales and rentals apart.
+
+    Returns one row per transaction and column, with its complete ``pairs``, the ``pearson``
+    coefficient, and the ``spearman`` one, which mistyped prices hardly move.
+    """
     others = [name for name in NUMBERS if name != "prix"]
     return correlations(inputs.clean(spark, data_dir), "prix", others, ["transaction"])
+
+
+def measure_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each of city, district, type and transaction tells each other one.
+
+    This shows which columns are worth grouping by when gaps are filled, and which belong in one
+    dimension. Returns one row per ``given`` and ``guessed`` column of the clean listings:
+    ``agreement`` is how often the best guess from the given value is right, and ``baseline`` how
+    often the best guess without it is.
+    """
+    labels = ["ville", "quartier", "type_bien", "transaction"]
+    return profile.dependencies(inputs.clean(spark, data_dir), labels)
+
+
+def profile_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the formats in which the feed writes its dates and numbers, such as ``99/99/9999``.
+
+    A source that changes its notation shows here as a new format before it shows as gaps.
+    Returns one row per field and ``format``, with its ``records`` and an ``example``.
+    """
+    formats = profile.value_formats(inputs.feed(spark, data_dir), [DATE, *NUMBERS])
+    return formats.withColumnRenamed("rows", "records")

@@ -1,7 +1,7 @@
 """What the exploratory jobs return, in DuckDB SQL."""
 
 from starprep.listings import sql
-from starprep.listings.schema import FIELDS, NUMBERS
+from starprep.listings.schema import DATE, FIELDS, NUMBERS
 from starprep.listings.sql import ALL_FIELDS, each
 from starprep.plans.cleaning_sql import (
     FILLED_DATE,
@@ -94,3 +94,27 @@ FROM (SELECT *, {_average_rank("value")} AS x, {_average_rank("prix")} AS y
       FROM ({sql.stacked("annonces_clean", NUMBERS[1:])}))
 GROUP BY transaction, column_name
 """
+
+_LABELS = ("ville", "quartier", "type_bien", "transaction")
+
+DEPENDENCIES_SQL = f"""
+WITH cells AS (FROM ({sql.stacked("annonces_clean", _LABELS, "VARCHAR")}) WHERE value IS NOT NULL),
+pairs AS (
+    SELECT a.column_name AS given, b.column_name AS guessed, a.value AS key, count(*) AS n,
+           sum(count(*)) OVER (PARTITION BY a.column_name, b.column_name, b.value) AS overall
+    FROM cells a JOIN cells b USING (annonce_id) WHERE a.column_name <> b.column_name
+    GROUP BY a.column_name, b.column_name, a.value, b.value)
+SELECT given, guessed, sum(total)::BIGINT AS compared, sum(best) / sum(total) AS agreement,
+       max(best_overall) / sum(total) AS baseline
+FROM (SELECT given, guessed, sum(n) AS total, max(n) AS best, max(overall) AS best_overall
+      FROM pairs GROUP BY given, guessed, key)
+GROUP BY given, guessed
+"""
+
+VALUE_FORMATS_SQL = rf"""
+SELECT column_name,
+       translate(regexp_replace(value, '[\pL\pM]+', 'a', 'g'), '012345678', '999999999') AS format,
+       count(*) AS records, count(DISTINCT value) AS distinct_values, min(value) AS example
+FROM ({sql.stacked("annonces_raw", [DATE, *NUMBERS], "VARCHAR")}) WHERE value IS NOT NULL
+GROUP BY ALL
+"""

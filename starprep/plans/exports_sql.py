@@ -38,3 +38,15 @@ PUBLISHED_COUNTS_SQL = " UNION ALL ".join(
         _published(STAR.fact_table, FACT.names, _NO_ORPHAN),
     ]
 )
+
+CALENDAR_SQL = """
+WITH dated AS (FROM fact_annonces JOIN dim_date USING (date_id)),
+days AS (
+    SELECT unnest(generate_series(min(date_publication), max(date_publication), INTERVAL 1 DAY))
+           ::DATE AS d
+    FROM dated)
+SELECT d AS date_publication, year(d)::INT AS annee_publication, month(d)::INT AS mois_publication,
+       quarter(d)::INT AS trimestre_publication, week(d)::INT AS week, isodow(d)::INT AS weekday,
+       count(annonce_id) AS listings
+FROM days LEFT JOIN dated ON d = date_publication GROUP BY d
+"""

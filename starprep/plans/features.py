@@ -13,10 +13,12 @@ from starprep.sources.csv_files import csv_scan, csv_sink
 
 
 def price_band(price: ColumnLike) -> Column:
+    """The price band, from Economique to Luxe; null for a price of 0 or less."""
     return band(price, rules.PRICE_EDGES, rules.PRICE_LABELS)
 
 
 def size_band(area: ColumnLike) -> Column:
+    """The size band, from Petit to Grand; null for an area of 0 or less."""
     return band(area, rules.SIZE_EDGES, rules.SIZE_LABELS)
 
 
@@ -34,6 +36,7 @@ def with_features(clean: DataFrame, as_of_year: int | None = None) -> DataFrame:
 
 
 def features_folder(warehouse: Warehouse) -> str:
+    """Where a warehouse keeps the feature hand-off."""
     return warehouse.path("handoff", "features")
 
 
@@ -57,6 +60,11 @@ def enrich_listings(
     output_dir: str | None = None,
     as_of_year: int | None = rules.REPORTING_YEAR,
 ) -> DataFrame:
-    """Enrich the clean listings and write them as the feature hand-off."""
+    """Add the figures that the dashboard slices by, and write them as the feature hand-off.
+
+    Returns each clean listing with ``prix_m2``, its age in ``as_of_year`` (None means this year),
+    its price and size bands, and the year, month and quarter of its publication. The same rows
+    replace the CSV files in ``handoff/features``.
+    """
     clean = inputs.clean(spark, data_dir)
     return hand_off_features(clean, Warehouse(spark, output_dir), as_of_year)

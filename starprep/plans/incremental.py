@@ -27,14 +27,13 @@ from starprep.listings.schema import (
 )
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.changes import pair_by_key, upsert
-from starprep.operators.dimensions import Dimension, Star, build_fact, lookup_keys, new_members
+from starprep.operators.dimensions import Dimension, Star, build_fact, new_members
 from starprep.operators.joins import lookup
 from starprep.operators.keys import require_primary_key
 from starprep.operators.rows import dedup_by_key, project
-from starprep.plans.cleaning import standardize_cities
 from starprep.plans.features import with_features
 from starprep.plans.staging import first_records, type_numbers, with_id, without_id
-from starprep.runtime import in_parallel, materialize, observing
+from starprep.runtime import in_parallel, materialize, materialize_counted
 from starprep.sources import tables
 from starprep.sources.versioned import VersionedTable
 
@@ -45,18 +44,25 @@ _SUMMARY_KEYS = ("month", "ville", "transaction")
 
 
 def append_unseen(feed: DataFrame, table: str, warehouse: Warehouse) -> int:
-    """Append the first record of each listing that ``table`` lacks; return how many."""
-    stored = tables.table_scan(warehouse.spark, table).select(ID)
+    """Append the first record of each listing that ``table`` lacks; return how many.
+
+    Only ids and places in the feed are compared, so a load with nothing new reads nothing else.
+    """
+    stored = tables.table_scan(warehouse.spark, table).select(ID, F.lit(True).alias("stored"))
     # Not an anti join: Spark would run that before the repeats of a hot id are collapsed.
-    unseen = (
-        first_records(feed)
-        .join(stored.withColumn("stored", F.lit(True)), ID, "left")
+    places, unseen = materialize_counted(
+        with_id(feed)
+        .groupBy(ID)
+        .agg(F.min(ORDER).alias(ORDER))
+        .join(stored, ID, "left")
         .where(F.col("stored").isNull())
-        .withColumn("appended", F.lit(True))
+        .select(ORDER)
     )
-    _, appended = observing(unseen, lambda rows: tables.table_append(rows, table), F.count("*"))
-    warehouse.record("staging_appended", rows_appended=appended)
-    return appended
+    if unseen:
+        records = type_numbers(feed.join(places, ORDER, "left_semi"))
+        tables.table_append(records.withColumn("appended", F.lit(True)), table)
+    warehouse.record("staging_appended", rows_appended=unseen)
+    return unseen
 
 
 def append_new_listings(
@@ -64,7 +70,8 @@ def append_new_listings(
 ) -> DataFrame:
     """Add the feed's unseen listings to a copy of the staging table and leave its rows alone.
 
-    The load is repeated once to confirm that it is complete: the repeat must add nothing.
+    The load is repeated once to confirm that it is complete: the repeat must add nothing. Returns
+    the table, one row per listing, with ``appended`` true for those that came from the feed.
     """
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     table = warehouse.table("staging", "annonces_appended", _APPENDED)
@@ -85,7 +92,9 @@ def newest_records(feed: DataFrame) -> DataFrame:
 def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the staging table: each listing's newest record wins.
 
-    The merge becomes a new version, so the earlier contents stay readable if it fails.
+    Newest goes by collection time, so a late record displaces no fresher one of the same feed. The
+    merge becomes a new version, and the earlier one stays readable if it fails. Returns the table,
+    one row per listing, with an ``action`` of ``inserted``, ``updated`` or ``unchanged``.
     """
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     table = VersionedTable(spark, warehouse.path("staging", "annonces_merged"), _UPSERTED)
@@ -100,7 +109,11 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def diff_feed_against_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a full reload: the listings that it would add, remove or change, and in what."""
+    """Preview a full reload, to catch a truncated or corrupted feed before it replaces anything.
+
+    Returns one row per listing that would differ: its ``change`` (``added``, ``removed`` or
+    ``changed``), the ``changed_fields``, and its old and new price.
+    """
     new = first_records(inputs.feed(spark, data_dir))
     change = (
         F.when(F.col("old").isNull(), "added")
@@ -154,7 +167,11 @@ def merge_into_star(
     output_dir: str | None = None,
     as_of_year: int | None = rules.REPORTING_YEAR,
 ) -> DataFrame:
-    """Load the clean listings into a copy of the stored star, keeping every member's id."""
+    """Load the clean listings into a copy of the stored star, keeping every member's id.
+
+    Unlike a rebuild, this keeps older facts and whatever refers to the ids. Returns one row per
+    merged fact, with its attributes and an ``action`` of ``inserted``, ``replaced`` or ``kept``.
+    """
     features = with_features(inputs.clean(spark, data_dir), as_of_year)
     merged = merge_features(features, inputs.star(spark, data_dir), Warehouse(spark, output_dir))
     return merged.flatten().select(*schema.FACT.names, *STAR.attributes, "action")
@@ -197,7 +214,12 @@ def update_monthly_summary(facts: DataFrame, load: DataFrame, folder: str) -> Da
 def refresh_monthly_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the monthly summary up to date with the clean listings, month by touched month."""
+    """Bring the monthly summary up to date with the clean listings, month by touched month.
+
+    The first run stores the summary of the star. After that only the months that gain or lose a
+    listing are written. Returns one row per month, city and transaction, with its ``listings``,
+    their ``prix_sum`` and whether the month was ``rewritten``.
+    """
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.path("reports", "monthly_summary")
     facts = inputs.facts(spark, data_dir, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION)
@@ -207,41 +229,10 @@ def refresh_monthly_summary(
     return update_monthly_summary(facts, inputs.clean(spark, data_dir), folder)
 
 
-def remap_location_members(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def _recorded(
+    merged: DataFrame, event: str, actions: tuple[str, ...], warehouse: Warehouse
 ) -> DataFrame:
-    """Respell the cities of a stored star, merge the members that coincide and repoint facts.
-
-    The member with the smallest id survives. The fact is written first: its new ids exist in the
-    old dimension as well, so it has no new orphan at any moment.
-    """
-    warehouse, key, old_key = Warehouse(spark, output_dir), DIM_LOCATION.key, "old_location_id"
-    stored = inputs.star(spark, data_dir, DIM_LOCATION)
-    respelled = materialize(
-        standardize_cities(stored.members[DIM_LOCATION], inputs.aliases(spark, data_dir))
-    )
-    moves = materialize(
-        lookup_keys(respelled.withColumnRenamed(key, old_key), DIM_LOCATION, respelled)
-    )
-    repointed = lookup(
-        stored.fact.withColumnRenamed(key, old_key),
-        moves.select(old_key, key),
-        [old_key],
-        match_nulls=False,
-    ).withColumn(key, F.coalesce(key, old_key))
-    fact = tables.save(
-        repointed.select(*schema.FACT.names, old_key),
-        warehouse.path("remapped_star", STAR.fact_table),
-    )
-    survivors = tables.save(
-        moves.where(F.col(old_key) == F.col(key)).select(key, *DIM_LOCATION.attributes),
-        warehouse.path("remapped_star", DIM_LOCATION.table),
-    )
-    remapped = Star(STAR, fact, {DIM_LOCATION: survivors})
-    return remapped.flatten().select(ID, old_key, key, *DIM_LOCATION.attributes)
-
-
-def _recorded(merged: DataFrame, event: str, actions: tuple[str, ...], warehouse: Warehouse):
+    """Log how many rows of a merged table had each of the ``actions``, and return the table."""
     counts = merged.agg(*[F.count_if(F.col("action") == one).alias(one) for one in actions])
     warehouse.record(event, **counts.first().asDict())
     return merged

@@ -39,26 +39,27 @@ WHERE changed_fields IS DISTINCT FROM ''
 """
 
 
-def _extended(one: Dimension) -> str:
+def extended(one: Dimension, by_appearance: bool = True) -> str:
     attributes = ", ".join(one.attributes)
+    order = f"min(row_ord), {attributes}" if by_appearance else attributes
     same = each("f.{0} IS NOT DISTINCT FROM d.{0}", one.attributes, " AND ")
     return f"""merged_{one.table} AS (
     FROM {one.table} UNION ALL
     SELECT greatest(0, (SELECT max({one.key}) FROM {one.table}),
                     (SELECT max({one.key}) FROM fact_annonces))
-           + row_number() OVER (ORDER BY min(row_ord), {attributes}), {attributes}
+           + row_number() OVER (ORDER BY {order}), {attributes}
     FROM features f ANTI JOIN {one.table} d ON {same} GROUP BY {attributes})"""
 
 
-def _member_id(one: Dimension) -> str:
+def member_id(one: Dimension) -> str:
     same = each("f.{0} IS NOT DISTINCT FROM d.{0}", one.attributes, " AND ")
     return f"(SELECT min({one.key}) FROM merged_{one.table} d WHERE {same}) AS {one.key}"
 
 
 MERGED_STAR_SQL = f"""
-WITH {features("annonces_clean")}, {", ".join(map(_extended, STAR.dimensions))},
+WITH {features("annonces_clean")}, {", ".join(map(extended, STAR.dimensions))},
 merged AS (
-    SELECT annonce_id, {MEASURES}, {", ".join(map(_member_id, STAR.dimensions))},
+    SELECT annonce_id, {MEASURES}, {", ".join(map(member_id, STAR.dimensions))},
            if(annonce_id IN (SELECT annonce_id FROM fact_annonces), 'replaced', 'inserted')
            AS action
     FROM features f
@@ -82,12 +83,3 @@ summary AS (
 SELECT *, EXISTS (FROM touched t WHERE t.month IS NOT DISTINCT FROM s.month) AS rewritten
 FROM summary s
 """
-
-REMAPPED_LOCATIONS_SQL = f"""
-WITH members AS (
-    SELECT *, min(location_id) OVER (PARTITION BY ville, quartier) AS survivor
-    FROM ({sql.with_cities("dim_location")}))
-SELECT annonce_id, f.location_id AS old_location_id,
-       coalesce(survivor, f.location_id) AS location_id, ville, quartier
-FROM fact_annonces f LEFT JOIN members m ON f.location_id = m.location_id
-"""

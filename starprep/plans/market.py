@@ -12,23 +12,12 @@ from pyspark.sql import functions as F
 from starprep.functions.columns import present
 from starprep.functions.derived import month_start
 from starprep.listings import inputs, rules
-from starprep.listings.schema import (
-    COLLECTED,
-    DATE,
-    DIM_BIEN,
-    DIM_DATE,
-    DIM_LOCATION,
-    DIM_TRANSACTION,
-    ID,
-    ORDER,
-)
+from starprep.listings.schema import DATE, DIM_BIEN, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION, ID
 from starprep.operators import quantiles
-from starprep.operators.changes import value_history
 from starprep.operators.joins import lookup
 from starprep.operators.neighbours import with_nearest
 from starprep.operators.profile import with_share
 from starprep.operators.rolling import rolling_median
-from starprep.plans.repairs import priced_sightings
 from starprep.runtime import materialize
 
 MARKET = ("ville", "transaction")
@@ -38,7 +27,9 @@ PEERS = ("ville", "quartier", "type_bien", "transaction")
 def market_overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give headline figures for every combination of city, type and transaction, with subtotals.
 
-    ``level`` adds 4 where cities are summed over, 2 for types and 1 for transactions.
+    Returns one row per group, with its ``listings``, the sum of prices, and mean price, area and
+    unit price. ``level`` adds 4 where cities are summed over, 2 for types and 1 for transactions,
+    which tells a subtotal from a group whose attribute is null.
     """
     axes, measures = ("ville", "type_bien", "transaction"), ("prix", "surface", "prix_m2")
     finest = (
@@ -60,7 +51,11 @@ def market_overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow supply and median unit price by month, against the month and the year before."""
+    """Follow supply and median unit price by month, against the month and the year before.
+
+    Returns one row per city, transaction and month, empty months in between included, with its
+    ``listings``, ``median_prix_m2``, ``month_ratio`` and ``year_ratio``.
+    """
     facts = inputs.facts(spark, data_dir, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION)
     facts = facts.where(present(DATE, *MARKET)).withColumn("month", month_start(DATE))
     in_time = Window.partitionBy(*MARKET).orderBy("month")
@@ -86,7 +81,11 @@ def monthly_market_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each city's districts by median unit price and compare them with the whole city."""
+    """Rank each city's districts by median unit price and compare them with the whole city.
+
+    Returns one row per city, type, transaction and district, with its ``listings``, its median, the
+    ``city_ratio`` and its ``price_rank``. The dearest is 1, and ties share a rank.
+    """
     city = ["ville", "type_bien", "transaction"]
     facts = inputs.facts(spark, data_dir, DIM_LOCATION, DIM_BIEN, DIM_TRANSACTION)
     # Each fact counts in its district and, under a null district, in its city.
@@ -110,7 +109,11 @@ def district_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate size bands against price bands for each city and transaction."""
+    """Cross-tabulate size bands against price bands for each city and transaction.
+
+    Returns one row per city, transaction and size band, with a count for each price band, their sum
+    as ``listings``, and its ``share`` of the city's listings of that transaction.
+    """
     cells = {
         label.lower().replace(" ", "_"): F.count_if(F.col("categorie_prix") == label)
         for label in rules.PRICE_LABELS
@@ -128,7 +131,11 @@ def band_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_building_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show supply and unit price by decade of age, for each type and transaction."""
+    """Show supply and unit price by decade of age, for each type and transaction.
+
+    Returns one row per type, transaction and ``age_from``, with its ``listings`` and their mean and
+    median unit price. Buildings that are not finished yet have a negative age.
+    """
     group = ["type_bien", "transaction", "age_from"]
     facts = inputs.facts(spark, data_dir, DIM_BIEN, DIM_TRANSACTION)
     facts = facts.withColumn("age_from", F.floor(F.col("age_bien") / 10) * 10)
@@ -144,7 +151,11 @@ def price_by_building_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the gross yearly yield of each district and type from its rents and sale prices."""
+    """Estimate the gross yearly yield of each district and type from its rents and sale prices.
+
+    Returns one row per city, district and type that has both, with each side's listings and median
+    price per square metre. ``yield_percent`` is twelve median rents over the median sale price.
+    """
     place = ["ville", "quartier", "type_bien"]
     facts = inputs.facts(spark, data_dir, DIM_LOCATION, DIM_BIEN, DIM_TRANSACTION).where(
         present(*place)
@@ -167,7 +178,11 @@ def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_position_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how cheap or dear each listing is among those of its kind in its district."""
+    """Tell how cheap or dear each listing is among those of its kind in its district.
+
+    Returns one row per fact with a place, labels and a positive unit price: the number of its
+    ``peers``, its ``median_ratio`` to them, and the ``cheaper_share`` of them.
+    """
     facts = (
         inputs.facts(spark, data_dir, DIM_LOCATION, DIM_BIEN, DIM_TRANSACTION)
         .where(present(*PEERS) & (F.col("prix_m2") > 0))
@@ -186,7 +201,12 @@ def price_position_in_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_median_price(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """Smooth each city's unit price with the median over the listings of the last 90 days."""
+    """Smooth each city's unit price with the median over the listings of the last 90 days.
+
+    Returns one row per city, transaction and day with facts: ``day_listings``, ``period_listings``
+    and ``median_prix_m2``, which is exact over the period's listings and not a mean of daily
+    figures.
+    """
     facts = inputs.facts(spark, data_dir, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION)
     facts = facts.where(present("prix_m2", DATE, *MARKET))
     return rolling_median(facts, "prix_m2", DATE, MARKET, days).withColumnsRenamed(
@@ -197,7 +217,9 @@ def rolling_median_price(spark: SparkSession, data_dir: str, days: int = 90) ->
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a quarterly price index per city that holds the mix of districts and types fixed.
 
-    It is a Laspeyres index: each district and type weighs what it did in the first quarter.
+    A plain average rises when more villas are listed. This is a Laspeyres index: each district and
+    type weighs what it did in the first quarter. Returns one row per city, transaction and quarter,
+    with its ``price_index`` from 100 and the number of ``cells`` that both quarters have.
     """
     cells = (
         inputs.facts(spark, data_dir)
@@ -217,33 +239,13 @@ def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count cuts and rises of asking prices per month, with their median size in per cent.
+def comparable_listings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Value each listing from the five of its kind in its district that are closest in area.
 
-    Sellers cut prices before sale prices fall, and staging keeps none of that.
+    Returns one row per clean listing with a place, a price and an area: how many ``comparables`` it
+    has, the ``nearest_id``, and ``estimated_prix``, its area times their median unit price. Its own
+    price never enters the estimate.
     """
-    sightings = priced_sightings(inputs.feed(spark, data_dir))
-    sightings = sightings.where(F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE)
-    ratio = F.col("prix") / F.col("previous_prix")
-    changes = (
-        value_history(sightings, ID, "prix", COLLECTED, ORDER)
-        .where(present("previous_prix"))
-        .select(
-            month_start("valid_from").alias("month"),
-            F.when(ratio < 1, "cut").otherwise("rise").alias("direction"),
-            (100 * (ratio - 1)).alias("percent"),
-        )
-    )
-    return quantiles.exact_median(changes, "percent", ["month", "direction"]).select(
-        "month",
-        "direction",
-        F.col("rows").alias("changes"),
-        F.col("median").alias("median_percent"),
-    )
-
-
-def comparable_listings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Value each listing from the five of its kind in its district that are closest in area."""
     listings = (
         inputs.clean(spark, data_dir)
         .where(present("ville", "quartier") & (F.col("prix") > 0) & (F.col("surface") > 0))

@@ -1,7 +1,6 @@
 """What the market reports return, in DuckDB SQL."""
 
 from starprep.listings.sql import FACTS
-from starprep.plans.repairs_sql import PRICED
 
 _IN_MARKET = "date_publication IS NOT NULL AND ville IS NOT NULL AND transaction IS NOT NULL"
 _PLACED = """ville IS NOT NULL AND quartier IS NOT NULL
@@ -119,13 +118,3 @@ SELECT annonce_id, count(other)::INT AS comparables, arg_min(other, place) AS ne
        surface * median(unit_price) AS estimated_prix
 FROM pairs WHERE place <= 5 GROUP BY annonce_id, surface
 """
-
-PRICE_CHANGES_SQL = f"""
-WITH {PRICED}
-SELECT date_trunc('month', collected_at)::DATE AS month,
-       if(prix < earlier, 'cut', 'rise') AS direction, count(*) AS changes,
-       median(100 * (prix / earlier - 1)) AS median_percent
-FROM (SELECT *, lag(prix) OVER (PARTITION BY annonce_id ORDER BY collected_at, row_ord) AS earlier
-      FROM priced WHERE prix > 1)
-WHERE prix <> earlier GROUP BY ALL
-"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
 from starprep.functions.derived import month_start, rounded_ratio
-from starprep.functions.text import normalize_text
 from starprep.listings import inputs, rules
 from starprep.listings.schema import (
     COLLECTED,
@@ -21,10 +20,9 @@ from starprep.listings.schema import (
     ORDER,
     ROOMS_AND_FLOOR,
 )
-from starprep.operators import impute, keys, outliers, profile
+from starprep.operators import impute, keys, outliers, profile, repeats
 from starprep.operators.joins import lookup
 from starprep.operators.rows import per_column, stack_columns, within_limits
-from starprep.operators.spelling import close_spellings
 from starprep.operators.statistics import kolmogorov_smirnov
 from starprep.plans.cleaning import (
     as_tested,
@@ -40,30 +38,50 @@ from starprep.sources.deliveries import audit_lines
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the header and the line structure of every delivered file before it is loaded."""
+    """Check the header and the line structure of every delivered file before it is loaded.
+
+    Returns one row per file: ``header_ok``, and how many of its other lines are empty, have broken
+    quoting, or have fewer than, exactly or more than 13 fields.
+    """
     return audit_lines(inputs.delivered_lines(spark, data_dir), FIELDS)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month of collection the records read, new listings, missing ids and repeats."""
+    """Count per month of collection how much of the feed is new and how much is sent again.
+
+    Returns one row per ``month``. Its ``rows_read`` are the sum of ``null_ids``, ``first_records``
+    and ``repeats``; ``identical_repeats`` add nothing to their listing's first record.
+    """
     feed = inputs.feed(spark, data_dir)
-    audit = profile.load_audit(feed, ID, DETAILS, ORDER, month_start(COLLECTED))
+    audit = repeats.load_audit(feed, ID, DETAILS, ORDER, month_start(COLLECTED))
     return audit.withColumnRenamed("period", "month")
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed's ids that would break the staging table's primary key."""
+    """List the feed's ids that would break the staging table's primary key.
+
+    Returns one row per ``repeated`` id and one for all ``missing`` ids, with their ``records`` and
+    their first and last place in the feed. A feed with a sound key gives no rows.
+    """
     return keys.check_primary_key(inputs.feed(spark, data_dir), [ID], ORDER)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored facts that point to a member that does not exist."""
+    """List the stored facts that point to a member that does not exist.
+
+    Parquet enforces no references, and a database would refuse these facts. Returns one row per
+    fact and id column, with the ``missing_id``. A null id is no violation.
+    """
     star = inputs.star(spark, data_dir)
     return keys.check_foreign_keys(star.fact, star.members_by_key, [ID])
 
 
 def check_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored unit prices and bands that no longer follow from price and area."""
+    """List the stored unit prices and bands that no longer follow from price and area.
+
+    They go stale when a fact is edited after loading. Returns one row per fact and stale column,
+    with the ``stored`` and the ``expected`` value as text. A band without a member is not checked.
+    """
     star = inputs.star(spark, data_dir, DIM_BIEN, DIM_TRANSACTION)
     facts = star.fact
     for dimension, members in star.members.items():
@@ -84,7 +102,10 @@ def check_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the facts of every member, to find unused members and those that dominate."""
+    """Count the facts of every member, to find unused members and those that dominate.
+
+    Returns one row per id column and ``member_id``, with its ``facts``.
+    """
     star = inputs.star(spark, data_dir)
     used = stack_columns(star.fact, list(star.members_by_key)).withColumn("is_fact", F.lit(True))
     listed = [ids.select(F.lit(key), key, F.lit(False)) for key, ids in star.members_by_key.items()]
@@ -98,9 +119,10 @@ def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account per city for every raw record: no id, a repeat, beyond the limits, or a fact.
+    """Account per city for every raw record, to explain why the star holds fewer listings.
 
-    A listing's repeats count in the city of its first record.
+    Returns one row per city. Its ``records`` are the sum of those ``without_id``, ``repeats``,
+    listings ``beyond_limits`` and ``facts``. Repeats count in the city of their first record.
     """
     feed = inputs.feed(spark, data_dir)
     listings = as_tested(materialize(first_records(feed, copies="records")))
@@ -120,34 +142,13 @@ def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def alias_suggestions(records: DataFrame, aliases: DataFrame, most_edits: int = 2) -> DataFrame:
-    """Each unlisted ``spelling`` with its ``records`` and the city of the closest alias, if any."""
-    unlisted = materialize(
-        records.where(present("ville"))
-        .groupBy(normalize_text("ville").alias("spelling"))
-        .agg(F.count("*").alias("records"))
-        .join(aliases, "spelling", "left")
-        .where(F.col("ville").isNull())
-        .drop("ville")
-    )
-    closest = (
-        close_spellings(unlisted.select("spelling"), aliases.select("spelling"), most_edits)
-        .join(aliases.withColumnRenamed("spelling", "known"), "known")
-        .groupBy(F.col("text").alias("spelling"))
-        .agg(F.min(F.struct("distance", F.col("ville").alias("suggested_ville"))).alias("best"))
-    )
-    return unlisted.join(closest, "spelling", "left").select(
-        "spelling", "records", "best.suggested_ville", "best.distance"
-    )
-
-
-def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the city spellings that the aliases miss, each with the city it most resembles."""
-    return alias_suggestions(inputs.feed(spark, data_dir), inputs.aliases(spark, data_dir))
-
-
 def backtest_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the title and price rules with the labels that listings state themselves."""
+    """Test the title and price rules on the listings that state their labels themselves.
+
+    That estimates how often a filled label is wrong. Returns a confusion table: one row per column,
+    ``stated`` label and ``inferred`` label, with its ``listings`` and their ``share`` of the stated
+    one.
+    """
     unstated = F.lit(None).cast("string")
     inferred = {
         "type_bien": type_from_title(unstated),
@@ -169,7 +170,8 @@ def backtest_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the group modes and medians with the values that listings state themselves.
 
-    ``hit_share`` and ``mean_error`` estimate how far a filled value can be trusted.
+    Returns one row per filled column. Over the values ``compared``, ``hit_share`` and
+    ``mean_error`` estimate how far a filled value can be trusted.
     """
     prepared = prepare(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
     fitted = materialize(impute.fit_fills(prepared, rules.GROUP_FILLS))
@@ -193,12 +195,20 @@ def backtest_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged prices, areas and room counts outside their column's fences."""
+    """List the staged prices, areas and room counts outside their column's fences.
+
+    These are the listings to look at when the outlier counts move. Returns one row per listing and
+    column, with the ``value``, both fences and its ``side``: ``low`` or ``high``.
+    """
     return outliers.iqr_outliers(inputs.staged(spark, data_dir), rules.OUTLIER_COLUMNS, [ID])
 
 
 def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clean listings whose unit price is abnormal for their city, type and transaction."""
+    """List the clean listings whose unit price is abnormal for their city, type and transaction.
+
+    Fences over all listings pool rents with sales and miss these. Returns one row per such listing,
+    with its segment, its ``prix_m2`` and the segment's fences.
+    """
     segment = ["ville", "type_bien", "transaction"]
     unit_price = F.rint(F.try_divide("prix", "surface")).alias("prix_m2")
     listings = inputs.clean(spark, data_dir).where(F.col("surface") > 0)
@@ -208,7 +218,11 @@ def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the clean listings have drifted from the stored facts, before loading."""
+    """Measure how far the clean listings have drifted from the stored facts, before loading.
+
+    Returns one row per transaction and measure, with both sides' counts and the exact
+    Kolmogorov-Smirnov ``distance``: 0 for equal distributions and 1 for those that do not overlap.
+    """
     stored = inputs.facts(spark, data_dir, DIM_TRANSACTION).where(present("transaction"))
     measures = ["prix", "surface", *ROOMS_AND_FLOOR]
     return kolmogorov_smirnov(stored, inputs.clean(spark, data_dir), measures, ["transaction"])

@@ -58,22 +58,6 @@ FROM (SELECT annonce_id, 'prix_m2' AS column_name, prix_m2::VARCHAR AS stored,
 WHERE stored IS DISTINCT FROM expected
 """
 
-# DuckDB measures edits in bytes, so each character first becomes one byte: its place in the alias.
-_RECODED = """array_to_string(
-    [chr(33 + strpos(a.spelling, c)::INT) FOR c IN regexp_extract_all({0}, '(?s).')], '')"""
-
-ALIAS_SUGGESTIONS_SQL = f"""
-WITH unlisted AS (
-    SELECT spelling, count(*) AS records
-    FROM (SELECT {sql.normalized("ville")} AS spelling FROM annonces_raw WHERE ville IS NOT NULL)
-    ANTI JOIN ville_aliases USING (spelling) GROUP BY spelling)
-SELECT u.spelling, records, suggested_ville, distance
-FROM unlisted u LEFT JOIN LATERAL (
-    SELECT a.ville AS suggested_ville,
-           levenshtein({sql.each(_RECODED, ["u.spelling", "a.spelling"])})::INT AS distance
-    FROM ville_aliases a WHERE distance <= 2 ORDER BY distance, a.ville LIMIT 1) ON true
-"""
-
 LABEL_BACKTEST_SQL = f"""
 WITH listings AS (SELECT * REPLACE ({sql.half_even("prix")} AS prix) FROM annonces_staged)
 SELECT *, count(*) AS listings,

@@ -74,6 +74,7 @@ class Refresh:
         return star.loaded_star(self.warehouse)
 
     def stage(self) -> None:
+        """Stage 1: reload the staging table from the source."""
         if self.source_format == "csv":
             staging.stage_deliveries(self.source, self.warehouse)
         elif self.source_format == "multiline-csv":
@@ -83,19 +84,23 @@ class Refresh:
             staging.stage_feed(inputs.read_feed(self._spark, self.source), self.warehouse)
 
     def clean(self) -> None:
+        """Stage 2: write the clean table, its hand-off and the outlier report."""
         aliases = inputs.read_aliases(self._spark, self.aliases_path) if self.aliases_path else None
         staged = table_scan(self._spark, staging.staging_table(self.warehouse))
         cleaning.clean_staged(staged, aliases, self.warehouse)
 
     def enrich(self) -> None:
+        """Stage 3: write the feature hand-off."""
         features.hand_off_features(self.clean_table(), self.warehouse, self.as_of_year)
 
     def load_star(self) -> None:
+        """Stage 4: check the keys, then reload the dimensions and the fact."""
         # Deriving the features again from Parquet is cheaper than parsing their CSV hand-off.
         enriched = features.with_features(self.clean_table(), self.as_of_year)
         star.reload_star(enriched, cleaning.DATE_ORDER, self.warehouse)
 
     def clean_table(self) -> DataFrame:
+        """The clean listings that stage 2 stored."""
         return cleaning.clean_table(self.warehouse)
 
     @property
@@ -132,7 +137,13 @@ def refresh_warehouse(
     output_dir: str | None = None,
     as_of_year: int = rules.REPORTING_YEAR,
 ) -> DataFrame:
-    """Take the feed through all four stages; return the star's facts with their attributes."""
+    """Take the raw feed through staging, cleaning and features to a fully reloaded star.
+
+    This is the daily run. Each stage logs its outcome, the first failure stops the run, and a rerun
+    leaves the same tables. Members are numbered in order of publication. Returns one row per
+    written fact, with the attributes that its ids point to. Use `Refresh` for CSV input or to
+    resume.
+    """
     refresh = Refresh(
         Warehouse(spark, output_dir),
         inputs.table_path(data_dir, inputs.FEED),

@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where, present
-from starprep.functions.parsing import parse_date, parse_date_strict, parse_number
-from starprep.functions.text import classify_keywords, normalize_text
+from starprep.functions.parsing import parse_date, parse_date_strict
 from starprep.listings import inputs, rules
-from starprep.listings.schema import COLLECTED, DATE, DETAILS, FIELDS, ID, NUMBERS, ORDER
+from starprep.listings.schema import DATE, DETAILS, FIELDS, ID, NUMBERS, ORDER
 from starprep.listings.warehouse import Warehouse
-from starprep.operators import ordering, outliers, rows
-from starprep.operators.changes import value_history
-from starprep.operators.joins import lookup
+from starprep.operators import ordering, outliers, repeats, rows
 from starprep.plans.cleaning import fix_types, standardize_cities
-from starprep.plans.staging import type_numbers, with_id
-from starprep.runtime import materialize
+from starprep.plans.staging import type_numbers
 from starprep.sources.tables import empty_frame, save
 
-# How titles state an area ("98 m²"), a district ("... - Agdal réf. 12") and a transaction.
-TITLE_AREA = r"(?:^| )([0-9]{1,6}) ?m[²2]"
-TITLE_DISTRICT = r" - ([^-]+?)(?: réf\. [0-9]+)?$"
-TITLE_TRANSACTIONS = {"à louer": rules.RENTAL, "à vendre": rules.SALE}
-
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every raw record leniently, and name the fields whose text could not be converted."""
+    """Type every raw record leniently, and name the fields whose text could not be converted.
+
+    No value stops the job. Returns one row per record, with its typed date and numbers and its
+    ``failed_fields``, which tell a value that was lost from one that was never given.
+    """
     converted = (DATE, *NUMBERS)
     records = inputs.feed(spark, data_dir).withColumns({f"had_{n}": present(n) for n in converted})
     failed = names_where({name: F.col(f"had_{name}") & ~present(name) for name in converted})
@@ -66,7 +61,12 @@ def publish_dated_records(records: DataFrame, warehouse: Warehouse) -> DataFrame
 def validate_dates_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the feed with typed dates only if all are valid; return the texts that are not."""
+    """Publish the feed with typed dates only if all of them are valid.
+
+    This is for loads in which a guessed date is worse than a delay. Null dates pass. Returns one
+    row per ``bad_text``, with its ``records`` and ``first_row_ord``; no rows mean that
+    ``staging/dated_records`` was written.
+    """
     warehouse, records = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     try:
         publish_dated_records(records, warehouse)
@@ -78,26 +78,43 @@ def validate_dates_strict(
 
 
 def fill_dates_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing dates from the nearest earlier record of the whole feed."""
+    """Fill missing dates from the nearest earlier record of the whole feed.
+
+    The feed is roughly in time order, so this does not pile undated records onto the last day as
+    cleaning does. Returns each record's date and the ``source_row_ord`` of the record that gave it.
+    """
     dates = inputs.feed(spark, data_dir).select(ORDER, parse_date(DATE).alias(DATE))
     return ordering.fill_forward(dates, DATE, [ORDER], source="source_row_ord")
 
 
 def fill_dates_backward_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing dates from the next listing that was loaded for the same city."""
+    """Fill missing dates from the next listing that was loaded for the same city.
+
+    This suits sources that deliver city by city. Returns each staged listing's standard city, its
+    date and the ``source_row_ord`` of the listing that gave it; both are null after a city's last
+    date.
+    """
     staged = standardize_cities(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
     dates = staged.select(ID, "ville", parse_date(DATE).alias(DATE), ORDER)
     return ordering.fill_backward(dates, DATE, [ORDER, ID], ["ville"], "source_row_ord").drop(ORDER)
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the staged listings in publication order, undated ones last."""
+    """Number the staged listings in publication order, undated ones last.
+
+    Returns each listing's date and its ``position`` from 0, without gaps. Ties keep their load
+    order.
+    """
     dates = inputs.staged(spark, data_dir).select(ID, parse_date(DATE).alias(DATE), ORDER)
     return ordering.sort_nulls_last(dates, DATE, [ORDER, ID]).drop(ORDER)
 
 
 def replace_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair prices and room counts above their limit with the median of their city and type."""
+    """Repair prices and room counts above their limit with the median of their city and type.
+
+    This keeps the listings that cleaning would drop. Returns each staged listing's three values and
+    how many of them were ``replaced``. Without a city or type, such a value becomes null.
+    """
     limits = {name: limit.at_most for name, limit in rules.UPPER_LIMITS.items()}
     listings = fix_types(inputs.staged(spark, data_dir)).select(ID, "ville", "type_bien", *limits)
     repaired = outliers.replace_over_limit(listings, limits, ["ville", "type_bien"])
@@ -105,61 +122,18 @@ def replace_over_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse raw records that are equal in every listing field, and count their copies."""
+    """Collapse raw records that are equal in every listing field.
+
+    Unlike staging, this keeps the records that share an id but differ. Returns each distinct record
+    with its first ``row_ord`` and its number of ``copies``.
+    """
     return rows.dedup_rows(inputs.feed(spark, data_dir), FIELDS, ORDER)
 
 
 def consolidate_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each listing's records: later ones fill the first one's gaps, conflicts are named."""
-    return rows.consolidate(with_id(inputs.feed(spark, data_dir)), ID, DETAILS, ORDER)
-
+    """Merge each listing's records, so that later ones fill the first one's gaps.
 
-def recover_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas, districts and transactions in titles that their listing lacks or denies.
-
-    Cleaning would drop such a listing or guess the value. A district counts only if another
-    listing of the same city states it in its own field.
+    Returns one row per listing, with each field's first non-null text, the number of ``records``,
+    and the names of the fields on which they disagree as ``conflicts``.
     """
-    listings = standardize_cities(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
-    districts = (
-        listings.groupBy("ville", normalize_text("quartier").alias("named"))
-        .agg(F.min("quartier").alias("title_quartier"))
-        .where(F.col("named") != "")
-    )
-    area = F.regexp_extract("titre", TITLE_AREA, 1)
-    titled = listings.withColumn("titre", normalize_text("titre")).withColumns(
-        {
-            "named": F.regexp_extract("titre", TITLE_DISTRICT, 1),
-            "title_surface": F.nullif(area, F.lit("")).cast("int"),
-            "title_transaction": classify_keywords("titre", TITLE_TRANSACTIONS),
-        }
-    )
-    denied = {
-        "surface": F.abs(F.col("surface") - F.col("title_surface")) >= 1,
-        "quartier": normalize_text("quartier") != F.col("named"),
-        "transaction": normalize_text("transaction") != F.lower("title_transaction"),
-    }
-
-    def finding(name: str) -> Column:
-        verdict = F.when(F.col(name).isNull(), "fills").when(denied[name], "contradicts")
-        value = F.col(f"title_{name}").cast("string")
-        return F.struct(value.alias("title_value"), verdict.alias("verdict"))
-
-    found = lookup(titled, materialize(districts), ["ville", "named"], match_nulls=False)
-    findings = rows.per_column(found, [ID], {name: finding(name) for name in denied})
-    return findings.where(present("title_value", "verdict"))
-
-
-def priced_sightings(records: DataFrame) -> DataFrame:
-    """The records that have an id, a collection time and a usable price."""
-    priced = records.select(ID, COLLECTED, ORDER, parse_number("prix").alias("prix"))
-    return priced.where(present(ID, COLLECTED, "prix"))
-
-
-def listing_price_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store each listing's successive asking prices with the period in which each was valid."""
-    sightings = priced_sightings(inputs.feed(spark, data_dir))
-    history = value_history(sightings, ID, "prix", COLLECTED, ORDER)
-    return save(history, Warehouse(spark, output_dir).path("history", "prices"))
+    return repeats.consolidate(inputs.feed(spark, data_dir), ID, DETAILS, ORDER)

@@ -64,45 +64,3 @@ SELECT annonce_id, {each("arg_min({0}, row_ord) AS {0}", DETAILS)}, count(*) AS
        concat_ws(',', {each("if(count(DISTINCT {0}) > 1, '{0}', NULL)", DETAILS)}) AS conflicts
 FROM annonces_raw WHERE annonce_id IS NOT NULL GROUP BY annonce_id
 """
-
-PRICED = f"""priced AS (
-    FROM ({sql.with_numbers("annonces_raw")})
-    WHERE annonce_id IS NOT NULL AND collected_at IS NOT NULL AND prix IS NOT NULL)"""
-
-PRICE_HISTORY_SQL = f"""
-WITH {PRICED},
-changes AS (
-    SELECT *, prix IS DISTINCT FROM
-              lag(prix) OVER (PARTITION BY annonce_id ORDER BY collected_at, row_ord) AS is_new
-    FROM priced),
-numbered AS (
-    SELECT *, count(*) FILTER (is_new)
-              OVER (PARTITION BY annonce_id ORDER BY collected_at, row_ord) AS version
-    FROM changes)
-SELECT annonce_id, version, prix, lag(prix) OVER w AS previous_prix,
-       min(collected_at) AS valid_from,
-       lead(min(collected_at)) OVER w AS valid_to, count(*) AS records
-FROM numbered GROUP BY annonce_id, version, prix
-WINDOW w AS (PARTITION BY annonce_id ORDER BY version)
-"""
-
-TITLE_FINDINGS_SQL = rf"""
-WITH listings AS (
-    SELECT *, {sql.normalized("titre")} AS title, {sql.normalized("quartier")} AS district,
-           try_cast(regexp_extract(title, '(?:^| )([0-9]{{1,6}}) ?m[²2]', 1) AS INT) AS area,
-           nullif(regexp_extract(title, ' - ([^-]+?)(?: réf\. [0-9]+)?$', 1), '') AS named,
-           CASE WHEN title LIKE '%à louer%' THEN 'Location'
-                WHEN title LIKE '%à vendre%' THEN 'Vente' END AS deal
-    FROM ({sql.with_cities("annonces_staged")}))
-SELECT annonce_id, 'surface' AS column_name, area::VARCHAR AS title_value,
-       if(surface IS NULL, 'fills', 'contradicts') AS verdict
-FROM listings WHERE area IS NOT NULL AND coalesce(abs(surface - area) >= 1, true)
-UNION ALL SELECT annonce_id, 'transaction', deal, if(transaction IS NULL, 'fills', 'contradicts')
-FROM listings
-WHERE deal IS NOT NULL AND lower(deal) IS DISTINCT FROM {sql.normalized("transaction")}
-UNION ALL SELECT annonce_id, 'quartier', spelled, if(quartier IS NULL, 'fills', 'contradicts')
-FROM listings
-JOIN (SELECT ville, district AS named, min(quartier) AS spelled FROM listings GROUP BY ALL)
-     USING (ville, named)
-WHERE named IS DISTINCT FROM district
-"""

@@ -15,7 +15,7 @@ from starprep.operators.components import link_equal, with_clusters
 from starprep.operators.joins import apply_aliases, lookup
 from starprep.operators.ordering import Running, with_running
 from starprep.plans.cleaning import prepare
-from starprep.plans.quality import alias_suggestions
+from starprep.plans.spellings import alias_suggestions
 from starprep.runtime import materialize, materialize_counted
 
 # What never differs between two listings of one property.
@@ -56,9 +56,11 @@ _FILE_NUMBER = r"(?iu)r[ée]f\.? *+([0-9]{4,}+)"
 
 
 def cluster_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group clean listings of one property, following chains of new prices and new titles.
+    """Group clean listings of one property, so that supply is not counted several times.
 
-    Two listings are linked if they describe the same property and share a price or a title.
+    Two listings are linked if they agree in all of `PROPERTY` and share a price or a title. Links
+    are followed through chains of any length. Returns every listing with its ``cluster_id``, the
+    smallest id in its cluster, and the ``cluster_size``.
     """
     listings = inputs.clean(spark, data_dir)
     described = listings.where(present(*PROPERTY)).withColumn("block", F.xxhash64(*PROPERTY))
@@ -194,5 +196,11 @@ def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def match_reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match staged listings of one property despite new titles, misspellings, gaps and drift."""
+    """Match staged listings of one property despite new titles, misspellings, gaps and drift.
+
+    `cluster_reposts` needs exact agreement. Here places compare by their consonants, up to two
+    details may be missing, and price and area may move by less the more look-alikes a listing has.
+    Returns every listing with its ``cluster_id``, the smallest id in its cluster, and the
+    ``cluster_size``.
+    """
     return match_listings(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))

@@ -12,7 +12,7 @@ from starprep.listings.warehouse import Warehouse
 from starprep.operators.keys import require_primary_key
 from starprep.operators.rows import dedup_by_key, require_columns
 from starprep.runtime import in_parallel, observing
-from starprep.sources.deliveries import parse_records, read_lines
+from starprep.sources.deliveries import parse_records, scan_lines
 from starprep.sources.tables import table_reload, table_scan
 
 
@@ -22,10 +22,12 @@ def type_numbers(records: DataFrame) -> DataFrame:
 
 
 def with_id(records: DataFrame) -> DataFrame:
+    """The records that can be staged: those with an id."""
     return records.where(F.col(ID).isNotNull())
 
 
 def without_id(records: DataFrame) -> DataFrame:
+    """The records that cannot be staged, with that ``reason`` for the quarantine."""
     return records.where(F.col(ID).isNull()).withColumn("reason", F.lit("missing_id"))
 
 
@@ -36,6 +38,7 @@ def first_records(records: DataFrame, copies: str | None = None) -> DataFrame:
 
 
 def staging_table(warehouse: Warehouse) -> str:
+    """The catalog name of the warehouse's staging table, which is created if absent."""
     return warehouse.table("staging", "annonces", schema.STAGED)
 
 
@@ -50,10 +53,11 @@ def stage_deliveries(folder: str, warehouse: Warehouse) -> DataFrame:
 
     Lines with broken quoting, too many fields or no id are quarantined with that reason.
     """
-    return _reload(*parse_records(read_lines(warehouse.spark, folder), FIELDS, ID), warehouse)
+    return _reload(*parse_records(scan_lines(warehouse.spark, folder), FIELDS, ID), warehouse)
 
 
 def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Check the key, then replace the table, and log what became of every record."""
     table, listings = staging_table(warehouse), first_records(accepted, copies="records")
     quarantined, _ = in_parallel(
         warehouse.spark,
@@ -77,5 +81,11 @@ def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> D
 
 
 def stage_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reload the staging table from the feed and return it. A listing's first record wins."""
+    """Reload the staging table from the feed, so that later stages see each listing once.
+
+    A listing's first record wins whole, even if a later one is fuller. Texts stay as delivered and
+    unusable numbers become null. Records without an id go to ``quarantine/staging``, and a feed
+    that lacks a column is refused. Returns the reloaded table: the 13 listing fields and
+    ``row_ord``.
+    """
     return stage_feed(inputs.feed(spark, data_dir), Warehouse(spark, output_dir))

@@ -51,7 +51,12 @@ def build_star(
     output_dir: str | None = None,
     as_of_year: int | None = rules.REPORTING_YEAR,
 ) -> DataFrame:
-    """Rebuild the star from the clean listings; return its facts with their attributes."""
+    """Rebuild the star from the clean listings: four dimensions and one fact.
+
+    Each dimension holds the attribute tuples that occur, numbered from 1 by first appearance. A
+    tuple with nulls is a member too, so no fact has a null id. Nothing is replaced unless all keys
+    hold. Returns one row per written fact, with the attributes that its ids point to.
+    """
     features = with_features(inputs.clean(spark, data_dir), as_of_year)
     return reload_star(features, ORDER, Warehouse(spark, output_dir)).flatten()
 
@@ -59,7 +64,12 @@ def build_star(
 def number_large_dimension(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a dimension of title and place, which grows with the feed, and key every record."""
+    """Store a dimension of title and place, which grows with the feed, and key every record.
+
+    Unlike the star's dimensions it may outgrow any one task or broadcast. Members are still
+    numbered from 1 without gaps, by first appearance. Writes ``star/dim_title`` and returns each
+    raw record's ``row_ord``, id and ``member_id``.
+    """
     records = inputs.feed(spark, data_dir).select(ORDER, ID, *DIM_TITLE.attributes)
     folder = Warehouse(spark, output_dir).path("star", DIM_TITLE.table)
     members = save(build_dimension(records, DIM_TITLE, ORDER), folder)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starprep.functions.columns import present
 from starprep.functions.csv_fields import null_if_missing, split_fields
 from starprep.sources.file_order import file_block, number_rows
 
@@ -21,10 +22,15 @@ TEXT_SCHEMA = "value string"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files under ``folder``, located but not yet numbered."""
+    reader = spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS)
+    return locate_lines(reader.format("text").load(folder))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, with their overall order as ``row_ord``."""
-    text = spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS).format("text").load(folder)
-    return number_rows(locate_lines(text))
+    return number_rows(scan_lines(spark, folder))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
@@ -35,28 +41,28 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def parse_records(
-    lines: DataFrame, fields: Sequence[str], key: str
+    located: DataFrame, fields: Sequence[str], key: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Split lines into accepted records and rejected lines. Headers and empty lines are neither.
+    """Split the result of `locate_lines` into accepted records and rejected lines.
 
-    Records have the ``fields`` as text; short ones are padded with nulls. Rejected lines have a
-    ``reason``: ``broken_quoting``, ``too_many_fields`` or ``missing_id``.
+    Records have the ``fields`` as text, and ``row_ord``; short ones are padded with nulls.
+    Rejected lines have a ``reason``: ``broken_quoting``, ``too_many_fields`` or ``missing_id``.
+    Headers and empty lines are neither. Each line is split once, however often the two are read.
     """
-    body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    values = F.transform(split_fields("line_text"), null_if_missing)
-    # A generator keeps later filters from splitting the line again for each field they test.
-    split = body.withColumn("_fields", F.explode(F.array(values)))
-    parsed = split.withColumns({name: F.get("_fields", i) for i, name in enumerate(fields)})
     reason = (
         F.when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.size("_fields") > len(fields), "too_many_fields")
         .when(F.col(key).isNull(), "missing_id")
     )
-    accepted = parsed.where(reason.isNull()).drop("_fields", "line_text")
-    rejected = parsed.where(reason.isNotNull()).select(
-        "file_name", "line_no", "line_text", reason.alias("reason")
+    split = (
+        located.withColumn("_fields", split_fields("line_text"))
+        .withColumns({name: null_if_missing(F.get("_fields", i)) for i, name in enumerate(fields)})
+        .withColumns({"reason": reason, "line_text": F.when(present(reason), F.col("line_text"))})
     )
-    return accepted, rejected
+    body = number_rows(split.drop("_fields")).where(F.col("line_no") != 1)
+    accepted = body.where(~present("reason")).drop("line_text", "reason")
+    rejected = body.where(present("reason") & (F.col("line_text") != ""))
+    return accepted, rejected.select("file_name", "line_no", "line_text", "reason")
 
 
 def audit_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:

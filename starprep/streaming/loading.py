@@ -22,7 +22,6 @@ from starprep.plans import cleaning, staging
 from starprep.plans.features import with_features
 from starprep.runtime import in_parallel
 from starprep.sources import deliveries
-from starprep.sources.file_order import number_rows
 from starprep.sources.tables import save
 from starprep.sources.versioned import keep_all, latest_by
 from starprep.streaming.runner import Pace, Stream
@@ -39,14 +38,16 @@ def land_deliveries(
 ) -> DataFrame:
     """Append the records of each CSV file that arrives under ``folder`` to a landing table.
 
-    Every file is loaded exactly once. Rejected lines are quarantined with their file's name.
+    Every file is loaded exactly once, and rejected lines are quarantined with their file's name.
+    Returns the landing table: each accepted record, repeats included, with typed numbers and its
+    ``file_name``.
     """
     stream = Stream(spark, "deliveries", output_dir, pace)
     landing = stream.table("landing", _LANDED)
     quarantine = stream.table("quarantine", StructType([*schema.LINES, *_REASON]))
 
     def land(batch: DataFrame, number: int) -> None:
-        accepted, rejected = deliveries.parse_records(number_rows(batch), FIELDS, ID)
+        accepted, rejected = deliveries.parse_records(batch, FIELDS, ID)
         in_parallel(
             spark,
             lambda: landing.add(staging.type_numbers(accepted), number),
@@ -61,7 +62,11 @@ def land_deliveries(
 def stream_stage_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a staging table current: each listing's first record, whichever batch brings it."""
+    """Keep a staging table current as the feed arrives, instead of reloading it.
+
+    A listing's first record wins, whichever batch brings it, and records without an id are
+    quarantined. Returns the table, which ends with the same rows as `stage_listings` gives.
+    """
     stream = Stream(spark, "staging", output_dir, pace)
     table = stream.table("annonces", schema.STAGED, lambda rows: dedup_by_key(rows, [ID], [ORDER]))
     quarantine = stream.table("quarantine", StructType([*schema.RAW, *_REASON]))
@@ -94,10 +99,11 @@ def clean_records(records: DataFrame, aliases: DataFrame | None, fitted: DataFra
 def stream_clean_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Clean records as they arrive, into a clean table or a quarantine; return both.
+    """Clean records as they arrive, into a clean table or a quarantine.
 
-    Gaps are filled with the staging table's statistics as they were when the stream first
-    started, so a restart changes no value.
+    Gaps are filled with the staging table's statistics as they were when the stream first started,
+    so neither batching nor a restart changes a value. Returns every record of both tables, with
+    ``accepted`` true for those that have an id and lie within the limits.
     """
     stream, aliases = Stream(spark, "cleaning", output_dir, pace), inputs.aliases(spark, data_dir)
     clean, quarantine = stream.table("annonces", _CLEANED), stream.table("quarantine", _CLEANED)
@@ -126,9 +132,10 @@ def stream_build_star(
     pace: Pace = Pace(),
     as_of_year: int | None = rules.REPORTING_YEAR,
 ) -> DataFrame:
-    """Grow a star as clean listings arrive; return its facts with their attributes.
+    """Grow a star as clean listings arrive.
 
-    A batch's new members are stored before its facts, and keep their ids for good.
+    A batch's new members are stored before its facts, and keep their ids for good. A listing that
+    comes again replaces its fact. Returns one row per fact, with the attributes of its members.
     """
     stream = Stream(spark, "star", output_dir, pace)
     facts = stream.table(STAR.fact_table, schema.FACT, latest_by([ID]))

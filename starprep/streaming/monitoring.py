@@ -6,23 +6,23 @@ reduced to a partial result, and partial results combine in any order.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
 from starprep.functions.parsing import parse_date, parse_number
-from starprep.listings import inputs
+from starprep.listings import inputs, rules
 from starprep.listings.schema import COLLECTED, DATE, ID, ORDER
+from starprep.operators.spells import as_spells, unite_spells
 from starprep.plans.cleaning import standardize_cities
-from starprep.plans.repairs import priced_sightings
+from starprep.plans.lifecycle import priced_sightings
 from starprep.runtime import in_parallel, materialize
 from starprep.sources.versioned import Fold, latest_by
 from starprep.streaming.runner import Pace, Stream
 
 WINDOW_DAYS = 7
-LONGEST_SILENCE = timedelta(days=14)
 
 
 def _summed_by(keys: list[str], counts: list[str]) -> Fold:
@@ -34,7 +34,8 @@ def stream_daily_city_counts(
 ) -> DataFrame:
     """Count records and exactly distinct listings per city and day of collection.
 
-    A second table remembers which listings each day and city has counted already.
+    A second table remembers which listings each day and city has counted already. Returns one row
+    per ``collected_day`` and standard city, with its ``records`` and ``listings``.
     """
     stream = Stream(spark, "daily_counts", output_dir, pace)
     aliases = inputs.aliases(spark, data_dir)
@@ -76,7 +77,9 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count missing and unusable values over a sliding week, so a broken source shows quickly.
 
-    Records are counted once, by day; only those daily counts enter seven windows each.
+    Records are counted once, by day; only those daily counts enter seven windows each. Returns one
+    row per ``window_start``, with its ``records``, their missing ids, districts and types, and
+    their unusable dates and prices.
     """
     stream = Stream(spark, "quality", output_dir, pace)
     faults = {
@@ -109,6 +112,8 @@ def stream_price_tracker(
     """Track each listing's first, current, lowest and highest price, in order of collection.
 
     Spark's state store holds one small row per listing, and a batch writes only those it changed.
+    Returns one row per listing, with the four prices, its ``records`` and whether it was
+    ``reduced``.
     """
     stream = Stream(spark, "prices", output_dir, pace)
     in_time = F.struct(COLLECTED, ORDER)
@@ -135,52 +140,18 @@ def stream_price_tracker(
     return prices.read()
 
 
-def _spell_totals() -> list[Column]:
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("records").alias("records"),
-    ]
-
-
-def unite_spells(spells: DataFrame, silence: timedelta = LONGEST_SILENCE) -> DataFrame:
-    """Unite each listing's spells that overlap or lie at most ``silence`` apart.
-
-    Spells that start in the same stretch of that length always unite, so they are aggregated
-    first. However many records a listing has, the window then sees one row per stretch.
-    """
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', first_seen)")
-    in_time = Window.partitionBy(ID).orderBy("first_seen")
-    seen_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.groupBy(ID, F.floor(seconds / int(silence.total_seconds())).alias("stretch"))
-        .agg(*_spell_totals())
-        .withColumn("is_new", F.col("first_seen") > seen_until + silence)
-        .withColumn("spell", F.count_if("is_new").over(in_time))
-        .groupBy(ID, "spell")
-        .agg(*_spell_totals())
-        .drop("spell")
-    )
-
-
 def stream_listing_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Group each listing's sightings into spells that end after more than 14 days of silence.
 
     A late record between two spells unites them, and the table then holds only the united one.
+    Returns one row per spell, with ``first_seen``, ``last_seen`` and its ``records``.
     """
     stream = Stream(spark, "spells", output_dir, pace)
-    sightings = (
-        stream.read_feed(data_dir)
-        .where(present(ID, COLLECTED))
-        .select(
-            ID,
-            F.col(COLLECTED).alias("first_seen"),
-            F.col(COLLECTED).alias("last_seen"),
-            F.lit(1).cast("long").alias("records"),
-        )
-    )
-    spells = stream.table("spells", sightings.schema, unite_spells)
-    stream.run(sightings, lambda batch, number: spells.add(unite_spells(batch), number))
+    records = stream.read_feed(data_dir).where(present(ID, COLLECTED))
+    sightings = as_spells(records, [ID], COLLECTED)
+    unite = partial(unite_spells, keys=[ID], silence=rules.LONGEST_SILENCE)
+    spells = stream.table("spells", sightings.schema, unite)
+    stream.run(sightings, lambda batch, number: spells.add(unite(batch), number))
     return spells.read()

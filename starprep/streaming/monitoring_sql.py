@@ -1,7 +1,7 @@
 """What the monitoring streams hold once all records have arrived, in DuckDB SQL."""
 
 from starprep.listings import sql
-from starprep.plans.repairs_sql import PRICED
+from starprep.plans.lifecycle_sql import PRICED, spells
 
 DAILY_CITY_COUNTS_SQL = f"""
 SELECT collected_at::DATE AS collected_day, ville, count(*) AS records,
@@ -27,16 +27,4 @@ SELECT annonce_id, first(prix ORDER BY collected_at, row_ord) AS first_prix,
 FROM priced GROUP BY annonce_id
 """
 
-LISTING_SPELLS_SQL = """
-WITH sightings AS (
-    SELECT annonce_id, collected_at,
-           collected_at > lag(collected_at) OVER (PARTITION BY annonce_id ORDER BY collected_at)
-                          + INTERVAL 14 DAYS AS is_new
-    FROM annonces_raw WHERE annonce_id IS NOT NULL AND collected_at IS NOT NULL)
-SELECT annonce_id, min(collected_at) AS first_seen, max(collected_at) AS last_seen,
-       count(*) AS records
-FROM (SELECT *, count(*) FILTER (is_new)
-                OVER (PARTITION BY annonce_id ORDER BY collected_at) AS spell
-      FROM sightings)
-GROUP BY annonce_id, spell
-"""
+LISTING_SPELLS_SQL = f"WITH {spells('annonces_raw', 'annonce_id')} FROM spells"

@@ -39,12 +39,15 @@ class Stream:
         self.pace = pace
 
     def path(self, name: str) -> str:
+        """A folder of this stream in the warehouse."""
         return self.warehouse.path("streams", self.name, name)
 
     def table(self, name: str, declared: StructType, fold: Fold | None = None) -> VersionedTable:
+        """A table of this stream, which takes each batch as one step."""
         return VersionedTable(self.spark, self.path(name), declared, fold)
 
     def reader(self, declared: StructType | str) -> DataStreamReader:
+        """A file source with a declared schema, at this pace."""
         reader = self.spark.readStream.schema(declared)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
@@ -52,10 +55,12 @@ class Stream:
         return reader.option("maxFileAge", "36500d")
 
     def read_table(self, data_dir: str, name: str, declared: StructType) -> DataFrame:
+        """A table of a data folder, as its files arrive."""
         # As a pattern, the name matches a single file as well as a folder of arriving files.
         return self.reader(declared).parquet(files.join(data_dir, f"{{{name}.parquet}}"))
 
     def read_feed(self, data_dir: str) -> DataFrame:
+        """The raw feed of a data folder, as its files arrive."""
         return self.read_table(data_dir, inputs.FEED, schema.RAW)
 
     def run(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:

@@ -9,6 +9,15 @@ from starprep import limits
 from starprep.runtime import build_session
 from tests import datasets
 
+STRAINED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    limits.BROADCAST_BYTES.setting: "-1",
+    limits.RANGE_ROWS.setting: "7",
+    limits.GROUP_ROWS.setting: "12",
+    limits.TRIM_VALUES.setting: "12",
+    limits.TASK_LINKS.setting: "3",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def no_real_database():
@@ -42,12 +51,8 @@ def spark(tmp_path_factory):
 def strained(spark):
     """A session in which a few rows exceed every size limit, as 100 TB would."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(limits.BROADCAST_BYTES.setting, "-1")
-    session.conf.set(limits.RANGE_ROWS.setting, "7")
-    session.conf.set(limits.GROUP_VALUES.setting, "12")
-    session.conf.set(limits.TRIM_VALUES.setting, "12")
-    session.conf.set(limits.BLOCK_LINKS.setting, "3")
+    for name, value in STRAINED.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -5,6 +5,8 @@ from starprep.plans import (
     anomalies_sql,
     cleaning,
     cleaning_sql,
+    expectations,
+    expectations_sql,
     exploration,
     exploration_sql,
     exports,
@@ -13,6 +15,10 @@ from starprep.plans import (
     features_sql,
     incremental,
     incremental_sql,
+    lifecycle,
+    lifecycle_sql,
+    maintenance,
+    maintenance_sql,
     market,
     market_sql,
     quality,
@@ -23,6 +29,10 @@ from starprep.plans import (
     repairs_sql,
     reposts,
     reposts_sql,
+    salvage,
+    salvage_sql,
+    spellings,
+    spellings_sql,
     staging,
     staging_sql,
     star,
@@ -46,13 +56,15 @@ STATEMENTS = {
     exports.publish_star_to_database: exports_sql.PUBLISHED_COUNTS_SQL,
     exports.export_dashboard_extract: exports_sql.DASHBOARD_EXTRACT_SQL,
     exports.export_listings_csv: exports_sql.EXPORTED_LISTINGS_SQL,
+    exports.export_calendar: exports_sql.CALENDAR_SQL,
     incremental.append_new_listings: incremental_sql.APPENDED_STAGING_SQL,
     incremental.upsert_staging: incremental_sql.UPSERTED_STAGING_SQL,
     incremental.diff_feed_against_staging: incremental_sql.STAGING_DIFFERENCES_SQL,
     incremental.merge_into_star: incremental_sql.MERGED_STAR_SQL,
     incremental.refresh_monthly_summary: incremental_sql.MONTHLY_SUMMARY_SQL,
-    incremental.remap_location_members: incremental_sql.REMAPPED_LOCATIONS_SQL,
-    repairs.listing_price_history: repairs_sql.PRICE_HISTORY_SQL,
+    maintenance.remap_location_members: maintenance_sql.REMAPPED_LOCATIONS_SQL,
+    maintenance.repair_star: maintenance_sql.REPAIRED_FACTS_SQL,
+    lifecycle.listing_price_history: lifecycle_sql.PRICE_HISTORY_SQL,
     repairs.consolidate_repeats: repairs_sql.CONSOLIDATED_LISTINGS_SQL,
     repairs.coerce_types: repairs_sql.TYPED_RECORDS_SQL,
     repairs.validate_dates_strict: repairs_sql.INVALID_DATES_SQL,
@@ -61,7 +73,9 @@ STATEMENTS = {
     repairs.replace_over_limit: repairs_sql.REPLACED_VALUES_SQL,
     repairs.dedup_rows: repairs_sql.DISTINCT_RECORDS_SQL,
     repairs.sort_by_date: repairs_sql.DATE_POSITIONS_SQL,
-    repairs.recover_from_titles: repairs_sql.TITLE_FINDINGS_SQL,
+    salvage.recover_from_titles: salvage_sql.TITLE_FINDINGS_SQL,
+    salvage.infer_missing_cities: salvage_sql.LIKELY_CITIES_SQL,
+    salvage.repair_price_magnitudes: salvage_sql.SLIPPED_PRICES_SQL,
     exploration.explore_raw_listings: exploration_sql.EXPLORED_RECORDS_SQL,
     exploration.profile_columns: exploration_sql.COLUMN_PROFILES_SQL,
     exploration.preview_first_rows: exploration_sql.FIRST_ROWS_SQL,
@@ -72,12 +86,16 @@ STATEMENTS = {
     exploration.price_tail_quantiles: exploration_sql.PRICE_TAILS_SQL,
     exploration.missing_patterns: exploration_sql.MISSING_PATTERNS_SQL,
     exploration.measure_correlations: exploration_sql.CORRELATIONS_SQL,
+    exploration.measure_dependencies: exploration_sql.DEPENDENCIES_SQL,
+    exploration.profile_value_formats: exploration_sql.VALUE_FORMATS_SQL,
     quality.audit_csv_files: quality_sql.FILE_AUDIT_SQL,
     quality.load_audit: quality_sql.LOAD_AUDIT_SQL,
     quality.check_primary_key: quality_sql.KEY_VIOLATIONS_SQL,
     quality.check_foreign_keys: quality_sql.ORPHANS_SQL,
     quality.check_derived_values: quality_sql.STALE_DERIVED_VALUES_SQL,
-    quality.suggest_city_aliases: quality_sql.ALIAS_SUGGESTIONS_SQL,
+    expectations.check_expectations: expectations_sql.TESTED_EXPECTATIONS_SQL,
+    spellings.suggest_city_aliases: spellings_sql.ALIAS_SUGGESTIONS_SQL,
+    spellings.suggest_district_aliases: spellings_sql.DISTRICT_VARIANTS_SQL,
     quality.backtest_label_rules: quality_sql.LABEL_BACKTEST_SQL,
     quality.iqr_outlier_rows: quality_sql.OUTLIER_ROWS_SQL,
     quality.segment_outliers: quality_sql.SEGMENT_OUTLIERS_SQL,
@@ -97,7 +115,10 @@ STATEMENTS = {
     market.rolling_median_price: market_sql.ROLLING_MEDIAN_SQL,
     market.mix_adjusted_price_index: market_sql.PRICE_INDEX_SQL,
     market.comparable_listings: market_sql.COMPARABLES_SQL,
-    market.price_changes_by_month: market_sql.PRICE_CHANGES_SQL,
+    lifecycle.price_changes_by_month: lifecycle_sql.PRICE_CHANGES_SQL,
+    lifecycle.same_listing_price_index: lifecycle_sql.SAME_LISTING_INDEX_SQL,
+    lifecycle.daily_inventory: lifecycle_sql.DAILY_INVENTORY_SQL,
+    lifecycle.time_on_market: lifecycle_sql.TIME_ON_MARKET_SQL,
     loading.stream_stage_listings: staging_sql.STAGED_LISTINGS_SQL,
     loading.stream_clean_listings: loading_sql.CLEANED_RECORDS_SQL,
     loading.stream_build_star: star_sql.STAR_SQL,

@@ -1,5 +1,6 @@
 """What the loading jobs leave behind, and what happens when they fail or run again."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,17 @@ from starprep.listings import inputs
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.keys import KeyViolation
 from starprep.operators.rows import SchemaError
-from starprep.plans import cleaning, exploration, incremental, repairs, staging, star
+from starprep.plans import (
+    cleaning,
+    expectations,
+    exploration,
+    incremental,
+    maintenance,
+    quality,
+    repairs,
+    staging,
+    star,
+)
 from starprep.plans.features import read_features, with_features
 from starprep.plans.refresh import Refresh, finished_stages, refreshed_star
 from starprep.plans.refresh_sql import REFRESHED_STAR_SQL
@@ -202,9 +213,29 @@ def test_the_summary_rewrites_touched_months_and_loses_emptied_ones(spark, tmp_p
         january = files
 
 
+def test_a_repaired_star_passes_its_checks_and_stays_as_it_is(spark, awkward_data, tmp_path):
+    assert maintenance.repair_star(spark, awkward_data, tmp_path).where("repaired <> ''").count()
+    for table in (tmp_path / "repaired_star").iterdir():
+        shutil.copytree(table, inputs.table_path(tmp_path / "repaired", table.name))
+    repaired = str(tmp_path / "repaired")
+    assert quality.check_foreign_keys(spark, repaired).isEmpty()
+    assert quality.check_derived_values(spark, repaired).isEmpty()
+    assert maintenance.repair_star(spark, repaired).where("repaired <> ''").isEmpty()
+
+
+def test_failed_expectations_are_logged_and_gaps_count_once(spark, tmp_path):
+    sound = {"annonce_id": "A", "ville": "Fes", "quartier": "Centre", "prix": "5000"}
+    records = [{**sound, "row_ord": 1, "prix": "on request"}, {**sound, "row_ord": 2}]
+    data_dir = write_folder(tmp_path / "in", {"annonces_raw": records})
+    expectations.check_expectations(spark, data_dir, tmp_path)
+    (entry,) = Warehouse(spark, tmp_path).history("expectations_tested")
+    assert entry["failed"] == ["annonces_raw.has_date", "annonces_raw.price_is_valid"]
+
+
 def test_the_command_line_runs_any_job_and_fails_loudly(spark, awkward_data, tmp_path, capsys):
     assert set(STATEMENTS) <= set(jobs().values())
     assert main(["jobs"]) == 0 and "rental_yield" in capsys.readouterr().out
+    assert main(["jobs", "rental_yield"]) == 0 and "yield_percent" in capsys.readouterr().out
     folders = ["--input", awkward_data, "--output", str(tmp_path)]
     assert main(["run", "check_primary_key", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "reports" / "check_primary_key")).count()

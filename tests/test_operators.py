@@ -3,6 +3,7 @@
 import random
 import statistics
 from datetime import date, timedelta
+from functools import cache
 
 import numpy as np
 import pytest
@@ -92,7 +93,7 @@ def test_components_follow_long_chains_and_hubs(session):
     links += [(a, b, 1) for a, b in zip(ring, ring[1:] + ring[:1])] + [(*pair, 2), (*pair[::-1], 2)]
     found = connected_components(session.createDataFrame(links, "a long, b long, block int"))
     parts = chain, hub, ring, pair
-    assert rows_of(found) == sorted((node, min(part)) for part in parts for node in part)
+    assert rows_of(found) == sorted((node, min(part), len(part)) for part in parts for node in part)
 
 
 def test_nearest_rows_are_exact_even_where_distances_round_to_ties(session):
@@ -126,13 +127,24 @@ def test_trimming_repeats_until_nothing_is_removed(session):
     assert rows_of(trim_until_stable(df, "v", ["g"])) == in_order(expected)
 
 
+@cache
+def edit_distance(one: str, other: str) -> int:
+    if not one or not other:
+        return len(one + other)
+    return min(
+        edit_distance(one[1:], other) + 1,
+        edit_distance(one, other[1:]) + 1,
+        edit_distance(one[1:], other[1:]) + (one[0] != other[0]),
+    )
+
+
 def test_close_spellings_find_every_pair_within_the_distance(spark):
     chance = random.Random(5)
     names = sorted({"".join(chance.choices("abé🏠", k=chance.randrange(7))) for _ in range(200)})
     texts = spark.createDataFrame([(name,) for name in names], "text string")
     known = spark.createDataFrame([(name,) for name in names[::9]], "known string")
-    everything = texts.crossJoin(known).withColumn("distance", F.levenshtein("text", "known"))
-    assert rows_of(close_spellings(texts, known, 2)) == rows_of(everything.where("distance <= 2"))
+    distances = [(text, name, edit_distance(text, name)) for text in names for name in names[::9]]
+    assert rows_of(close_spellings(texts, known, 2)) == [row for row in distances if row[2] <= 2]
 
 
 @pytest.mark.parametrize(("null_keys", "without_city"), [("keep", "Agdal"), ("erase", None)])

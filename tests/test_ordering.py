@@ -53,10 +53,18 @@ def test_every_running_aggregate_equals_its_window(session, by):
 def test_sampled_ranges_split_a_hot_group(strained):
     df = skewed(strained)
     ranges = ordering.sampled_ranges(df, ["t", "id"], ["g"])
-    largest = ranges.number(df).groupBy("_range").count().agg(F.max("count")).first()[0]
+    largest = ranges.number(df).groupBy("_range", "g").count().agg(F.max("count")).first()[0]
     assert largest < df.where("g = 'hot'").count() / 3
 
 
+def test_only_large_groups_are_cut(spark):
+    rows = spark.range(600_000).withColumn("small", F.col("id") % 5_000)
+    assert ordering.sampled_ranges(rows, ["id"], ["small"]) is None
+    mixed = rows.withColumn("g", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("small")))
+    numbered = ordering.sampled_ranges(mixed, ["id"], ["g"]).number(mixed)
+    assert rows_of(numbered.where("_range > 0").select("g").distinct()) == [(-1,)]
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_positions_do_not_depend_on_partitioning(strained, partitions):
     rows = ordering.sort_nulls_last(skewed(strained, partitions), "t", ["id"]).collect()

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starprep.learning import labels
+from starprep.learning.classifier import fit_classifier, with_probabilities
 from starprep.listings import inputs, schema
 from starprep.listings.warehouse import Warehouse
 from starprep.operators import ordering, quantiles
 from starprep.operators.dimensions import model_star
 from starprep.operators.rows import dedup_by_key
-from starprep.plans import cleaning, exploration, market, quality, steps
+from starprep.plans import cleaning, exploration, market, quality, repairs, steps
 from starprep.plans.features import with_features
 from starprep.runtime import scratch_folder
 from tests.support import plan_of
@@ -49,8 +51,19 @@ def test_limits_and_fact_filters_reach_the_scan(spark, small_data):
 def test_repeats_of_a_key_collapse_before_the_only_shuffle(spark, small_data):
     firsts = dedup_by_key(inputs.feed(spark, small_data), ["annonce_id"], ["row_ord"])
     assert shuffles(firsts) == ["hashpartitioning"]
-    assert "partial_min_by" in plan_of(firsts)
-    assert re.search("WindowGroupLimit.*Partial", plan_of(quality.load_audit(spark, small_data)))
+    assert "partial_min(" in plan_of(firsts)
+
+
+@pytest.mark.parametrize("job", [quality.load_audit, repairs.consolidate_repeats])
+def test_records_are_aggregated_before_their_first_shuffle(spark, small_data, job):
+    below_first_shuffle = plan_of(job(spark, small_data)).split("Exchange hashpartitioning")[-1]
+    assert "partial_" in below_first_shuffle.splitlines()[1]
+
+
+def test_a_classifier_scores_without_a_shuffle(spark, small_data):
+    listings = labels.with_title_tokens(inputs.clean(spark, small_data))
+    model = fit_classifier(listings.where("type_bien = 'Villa'"), "type_bien", ["Villa", "Riad"])
+    assert shuffles(with_probabilities(listings, model)) == []
 
 
 def test_a_preview_sorts_nothing(spark, small_data):

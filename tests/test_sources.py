@@ -15,7 +15,7 @@ from starprep.runtime import in_parallel, materialize, scratch_folder, scratch_s
 from starprep.sources import tables
 from starprep.sources.csv_files import csv_scan, csv_sink
 from starprep.sources.database import Connection, Database, TableDefinition, embedded_database
-from starprep.sources.deliveries import parse_records, read_lines
+from starprep.sources.deliveries import parse_records, read_lines, scan_lines
 from starprep.sources.versioned import VersionedTable, latest_by
 from tests.support import rows_of, settings
 
@@ -68,18 +68,15 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(session, tmp_
     assert found == [(*line, place) for place, line in enumerate(expected, 1)]
 
 
-def test_rejected_lines_tell_their_reason(spark):
+def test_rejected_lines_tell_their_reason(spark, tmp_path):
     texts = ["id,text", "1,ok", "", "2", '3,"open', "4,a,b", "NA,x"]
-    lines = spark.createDataFrame(
-        [("f", n, text) for n, text in enumerate(texts, 1)],
-        "file_name string, line_no long, line_text string",
-    )
-    accepted, rejected = parse_records(lines, ["id", "text"], "id")
+    (tmp_path / "f.csv").write_text("\n".join(texts))
+    accepted, rejected = parse_records(scan_lines(spark, str(tmp_path)), ["id", "text"], "id")
     assert rows_of(accepted.select("id", "text")) == [("1", "ok"), ("2", None)]
-    assert rows_of(rejected.select("line_no", "reason")) == [
-        (5, "broken_quoting"),
-        (6, "too_many_fields"),
-        (7, "missing_id"),
+    assert rows_of(rejected.select("line_no", "line_text", "reason")) == [
+        (5, '3,"open', "broken_quoting"),
+        (6, "4,a,b", "too_many_fields"),
+        (7, "NA,x", "missing_id"),
     ]
 
 
@@ -163,8 +160,10 @@ def test_a_database_enforces_its_keys_and_loads_all_or_nothing(spark):
             database.ensure_tables(both)
             # The repeated rows stand for a task that ran again after it had committed.
             database.table_reload({"parent": parents, "child": children(*stored, *stored)}, both)
-        with pytest.raises(Py4JJavaError, match="foreign key"):
+        with pytest.raises(Py4JJavaError, match="(?i)foreign key"):
             database.table_reload({"parent": parents, "child": orphan}, both)
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.table_append({"child": orphan}, [child])
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.table_append({"parent": pairs(spark, (2, "new"), (1, "again"))}, [parent])
         database.table_append({"parent": pairs(spark, (9, "new"))}, [parent])
