@@ -7,28 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprep.functions.columns import names_where
+from starprep.functions.columns import names_where, present
 from starprep.operators.ordering import Running, running_in_ranges, sampled_ranges
+from starprep.operators.rows import sort_prefix
 from starprep.runtime import materialize_counted
 
 
-def pair_by_key(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per key of either table, both unique by key, with each side as a struct.
+def pair_by_key(
+    old: DataFrame,
+    new: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    order: Sequence[str] = (),
+    last: bool = False,
+) -> DataFrame:
+    """One row per key of either table, with each side's row as a struct; null if it has none.
 
-    ``old`` or ``new`` is null where that side lacks the key. Where neither is,
-    ``changed_fields`` names the columns that differ; null equals null.
+    ``old`` is unique by key. If ``new`` repeats one, its first row in ``order`` counts, or its
+    ``last``. Where both sides have the key, ``changed_fields`` names the columns that differ; null
+    equals null. One aggregation both collapses the repeats and pairs the sides, so each row is
+    shuffled at most once and a hot key sends one row per task.
     """
-    sides = old.select(key, F.struct(*columns).alias("old")).join(
-        new.select(key, F.struct(*columns).alias("new")), key, "full"
-    )
     before, after = F.col("old"), F.col("new")
+    both_sides = old.select(key, F.struct(*columns).alias("old")).unionByName(
+        new.select(key, F.struct(*order, F.struct(*columns).alias("_row")).alias("new")),
+        allowMissingColumns=True,
+    )
+    chosen = F.max(after) if last else F.min(after)
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in columns})
-    both = before.isNotNull() & after.isNotNull()
-    return sides.withColumn("changed_fields", F.when(both, differing))
+    return (
+        both_sides.groupBy(sort_prefix([key]), key)
+        .agg(F.max(before).alias("old"), chosen["_row"].alias("new"))
+        .select(key, "old", "new", F.when(present("old", "new"), differing).alias("changed_fields"))
+    )
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Let each new row replace the old row with its key, whole, or add it.
+def upsert(
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()
+) -> DataFrame:
+    """Let each key's last new row in ``order`` replace its old row, whole, or add it.
 
     ``action`` is ``inserted``, ``updated``, ``resent`` (replaced by an equal row) or ``kept``.
     """
@@ -39,7 +56,7 @@ def upsert(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) ->
         .otherwise("updated")
     )
     return (
-        pair_by_key(old, new, key, columns)
+        pair_by_key(old, new, key, columns, order, last=True)
         .select(key, F.coalesce("new", "old").alias("row"), action.alias("action"))
         .select(key, "row.*", "action")
     )

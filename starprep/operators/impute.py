@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from starprep.functions.columns import ColumnLike, any_of, as_column, present
+from starprep.functions.columns import ColumnLike, as_column, present
 from starprep.functions.text import classify_keywords
 from starprep.operators.joins import lookup, sized
-from starprep.operators.quantiles import histogram, quantile, whole_median, with_ranks
-from starprep.operators.rows import stack_columns
-from starprep.runtime import materialize
+from starprep.operators.quantiles import quantile, whole_median, with_ranks
+from starprep.runtime import materialize, materialize_counted
 
 NullKeys = Literal["keep", "erase"]
 
@@ -79,7 +78,7 @@ GroupFill = ModeFill | MedianFill
 
 
 def fit_fills(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
-    """Compute the fill values: one row per column and group whose keys are all present.
+    """Compute the fill values in one scan: a row per column and group with all keys present.
 
     The columns are ``column_name``, every key (null where a fill does not use it),
     ``fill_text``, ``fill_number``, and the group's ``known`` and ``missing`` values.
@@ -87,7 +86,12 @@ def fit_fills(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
     keys = list(dict.fromkeys(key for fill in fills for key in fill.by))
     modes = [fill for fill in fills if isinstance(fill, ModeFill)]
     medians = [fill for fill in fills if isinstance(fill, MedianFill)]
-    parts = [fit(df, own, keys) for fit, own in ((_modes, modes), (_medians, medians)) if own]
+    counts, stored = materialize_counted(_group_counts(df, fills, keys))
+    group, parts = ["column_name", *keys], []
+    if modes:
+        parts.append(_modes(counts.where(_is_one_of(modes)), group, modes))
+    if medians:
+        parts.append(_medians(counts.where(_is_one_of(medians)), group, stored))
     return reduce(DataFrame.unionByName, parts).select(
         "column_name",
         *keys,
@@ -166,39 +170,36 @@ def _fill_value(df: DataFrame, fill: GroupFill) -> Column:
 
 
 def _group_counts(df: DataFrame, fills: Sequence[GroupFill], keys: Sequence[str]) -> DataFrame:
-    """The histograms of all fills from one scan."""
-    in_a_group = any_of(_is_one_of([fill]) & present(*fill.by) for fill in fills)
-    own_keys = {
-        key: F.when(_is_one_of([fill for fill in fills if key in fill.by]), F.col(key))
-        for key in keys
-    }
-    values = stack_columns(df, [fill.column for fill in fills], keys)
-    grouped = values.where(in_a_group).withColumns(own_keys)
-    return histogram(grouped, "value", ["column_name", *keys])
-
-
-def _modes(df: DataFrame, fills: Sequence[ModeFill], keys: Sequence[str]) -> DataFrame:
-    known = F.col("value").isNotNull()
-    commonest = F.min_by("value", F.when(known, F.struct(-F.col("rows"), "value")))
+    """The histograms of all fills: those of modes by ``text``, those of medians by ``value``."""
+
+    def cell(fill: GroupFill) -> Column:
+        own = {key: F.col(key) for key in fill.by}
+        own["text" if isinstance(fill, ModeFill) else "value"] = F.col(fill.column)
+        unused = {"text": F.lit(None).cast("string"), "value": F.lit(None).cast("long")}
+        fields = dict.fromkeys(keys, F.lit(None)) | unused | own
+        named = [value.alias(name) for name, value in fields.items()]
+        return F.struct(F.when(present(*fill.by), fill.column).alias("column_name"), *named)
+
+    cells = df.select(F.inline(F.array(*map(cell, fills)))).where(present("column_name"))
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+
+
+def _modes(counts: DataFrame, group: Sequence[str], fills: Sequence[ModeFill]) -> DataFrame:
+    commonest = F.min_by("text", F.when(present("text"), F.struct(-F.col("rows"), "text")))
     defaults = [F.when(_is_one_of([fill]), fill.default) for fill in fills]
-    return (
-        _group_counts(df, fills, keys)
-        .groupBy("column_name", *keys)
-        .agg(
-            F.coalesce(commonest, *defaults).alias("fill_text"),
-            F.lit(None).cast("long").alias("fill_number"),
-            F.sum(F.when(known, F.col("rows")).otherwise(0)).alias("known"),
-            F.sum("rows").alias("rows"),
-        )
+    return counts.groupBy(*group).agg(
+        F.coalesce(commonest, *defaults).alias("fill_text"),
+        F.lit(None).cast("long").alias("fill_number"),
+        F.sum(F.when(present("text"), F.col("rows")).otherwise(0)).alias("known"),
+        F.sum("rows").alias("rows"),
     )
 
 
-def _medians(df: DataFrame, fills: Sequence[MedianFill], keys: Sequence[str]) -> DataFrame:
-    counts = _group_counts(df, fills, keys)
+def _medians(counts: DataFrame, group: Sequence[str], stored: int) -> DataFrame:
     integers = isinstance(counts.schema["value"].dataType, IntegralType)
     return (
-        with_ranks(counts, ["column_name", *keys])
-        .groupBy("column_name", *keys)
+        with_ranks(counts, group, stored)
+        .groupBy(*group)
         .agg(
             F.lit(None).cast("string").alias("fill_text"),
             (whole_median() if integers else quantile(0.5)).alias("fill_number"),

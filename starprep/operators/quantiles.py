@@ -24,18 +24,22 @@ def histogram(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataF
 
 
 def with_cumulative(
-    counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str]
+    counts: DataFrame, totals: Mapping[str, Running], by: Sequence[str], stored: int | None = None
 ) -> DataFrame:
-    """Store a histogram and add running totals along each group's values."""
-    stored, rows = materialize_counted(counts)
-    return with_running(stored, totals, ["value"], by, rows)
+    """Add running totals along the values of each group of a histogram.
 
+    The histogram is stored first, unless it already is, with at most ``stored`` rows.
+    """
+    if stored is None:
+        counts, stored = materialize_counted(counts)
+    return with_running(counts, totals, ["value"], by, stored)
 
-def with_ranks(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def with_ranks(counts: DataFrame, by: Sequence[str] = (), stored: int | None = None) -> DataFrame:
     """Add to a histogram how many values of the group are ``below`` each one, and ``known``."""
     weight = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
     totals = {"below": Running("sum", weight), "known": Running("sum", weight, "all")}
-    return with_cumulative(counts, totals, by).withColumn("below", F.col("below") - weight)
+    return with_cumulative(counts, totals, by, stored).withColumn("below", F.col("below") - weight)
 
 
 def ranked_values(df: DataFrame, value: ColumnLike, by: Sequence[str] = ()) -> DataFrame:

@@ -30,10 +30,10 @@ from starprep.operators.changes import pair_by_key, upsert
 from starprep.operators.dimensions import Dimension, Star, build_fact, new_members
 from starprep.operators.joins import lookup
 from starprep.operators.keys import require_primary_key
-from starprep.operators.rows import dedup_by_key, project
+from starprep.operators.rows import project
 from starprep.plans.features import with_features
-from starprep.plans.staging import first_records, type_numbers, with_id, without_id
-from starprep.runtime import in_parallel, materialize, materialize_counted
+from starprep.plans.staging import type_numbers, with_id, without_id
+from starprep.runtime import in_parallel, materialize, materialize_counted, observing
 from starprep.sources import tables
 from starprep.sources.versioned import VersionedTable
 
@@ -84,11 +84,6 @@ def append_new_listings(
     return tables.table_scan(spark, table)
 
 
-def newest_records(feed: DataFrame) -> DataFrame:
-    """Each listing's newest record, typed. A record without a time counts as the oldest."""
-    return type_numbers(dedup_by_key(with_id(feed), [ID], [COLLECTED, ORDER], last=True))
-
-
 def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the staging table: each listing's newest record wins.
 
@@ -99,13 +94,15 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
     table = VersionedTable(spark, warehouse.path("staging", "annonces_merged"), _UPSERTED)
     stored = table.read(initial=inputs.staged(spark, data_dir).withColumn("action", F.lit(None)))
-    merged = upsert(stored, newest_records(feed), ID, DETAILS)
-    in_parallel(
+    merged = upsert(stored, type_numbers(with_id(feed)), ID, DETAILS, order=[COLLECTED, ORDER])
+    merged = merged.replace(["kept", "resent"], "unchanged", "action")
+    quarantined, counts = in_parallel(
         spark,
         lambda: warehouse.quarantine("staging", without_id(feed)),
-        lambda: table.replace(merged.replace(["kept", "resent"], "unchanged", "action")),
+        lambda: _replace_counting(table, merged, ("inserted", "updated")),
     )
-    return _recorded(table.read(), "staging_merged", ("inserted", "updated"), warehouse)
+    warehouse.record("staging_merged", **counts, quarantined=quarantined)
+    return table.read()
 
 
 def diff_feed_against_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +111,14 @@ def diff_feed_against_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per listing that would differ: its ``change`` (``added``, ``removed`` or
     ``changed``), the ``changed_fields``, and its old and new price.
     """
-    new = first_records(inputs.feed(spark, data_dir))
+    records = type_numbers(with_id(inputs.feed(spark, data_dir)))
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when(F.col("changed_fields") != "", "changed")
     )
     return (
-        pair_by_key(inputs.staged(spark, data_dir), new, ID, DETAILS)
+        pair_by_key(inputs.staged(spark, data_dir), records, ID, DETAILS, order=[ORDER])
         .select(
             ID,
             change.alias("change"),
@@ -156,9 +153,9 @@ def merge_features(features: DataFrame, initial: Star, warehouse: Warehouse) ->
         spark, loaded.require_keys, lambda: require_primary_key(stored_facts, [ID], STAR.fact_table)
     )
     merged = upsert(stored_facts, loaded.fact, ID, [*STAR.measures, *STAR.foreign_keys])
-    facts.replace(merged.replace(["updated", "resent"], "replaced", "action"))
-    fact = _recorded(facts.read(), "star_merged", ("inserted", "replaced"), warehouse)
-    return Star(STAR, fact, members)
+    merged = merged.replace(["updated", "resent"], "replaced", "action")
+    warehouse.record("star_merged", **_replace_counting(facts, merged, ("inserted", "replaced")))
+    return Star(STAR, facts.read(), members)
 
 
 def merge_into_star(
@@ -229,10 +226,10 @@ def refresh_monthly_summary(
     return update_monthly_summary(facts, inputs.clean(spark, data_dir), folder)
 
 
-def _recorded(
-    merged: DataFrame, event: str, actions: tuple[str, ...], warehouse: Warehouse
-) -> DataFrame:
-    """Log how many rows of a merged table had each of the ``actions``, and return the table."""
-    counts = merged.agg(*[F.count_if(F.col("action") == one).alias(one) for one in actions])
-    warehouse.record(event, **counts.first().asDict())
-    return merged
+def _replace_counting(
+    table: VersionedTable, merged: DataFrame, actions: tuple[str, ...]
+) -> dict[str, int]:
+    """Make ``merged`` the table's next version, and count its rows of each of the ``actions``."""
+    totals = [F.count_if(F.col("action") == one) for one in actions]
+    _, *counts = observing(merged, table.replace, *totals)
+    return dict(zip(actions, counts))

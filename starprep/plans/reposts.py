@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import all_of, present
-from starprep.functions.text import fold_accents, normalize_text
+from starprep.functions.text import comparable_name, normalize_text, rewrite
 from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
 from starprep.operators.components import link_equal, with_clusters
 from starprep.operators.joins import apply_aliases, lookup
 from starprep.operators.ordering import Running, with_running
-from starprep.plans.cleaning import prepare
+from starprep.plans.cleaning import apply_row_rules, standardize_cities
 from starprep.plans.spellings import alias_suggestions
 from starprep.runtime import materialize, materialize_counted
 
@@ -52,7 +52,7 @@ FALSE_LINK_CHANCE = 0.01
 # Over about these widths spread the logarithms of the areas of similar properties, and of their
 # prices at a given area. Values are quoted in steps of about one per cent.
 _AREA_SPREAD, _PRICE_SPREAD, _QUOTING_STEP = 1.25, 0.5, 0.01
-_FILE_NUMBER = r"(?iu)r[ée]f\.? *+([0-9]{4,}+)"
+_FILE_NUMBER = r"r[ée]f\.? *+([0-9]{4,}+)"
 
 
 def cluster_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,33 +74,45 @@ def cluster_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(ID, "block", *PROPERTY, F.explode(F.array(price, title)).alias("clue"))
         .where(present("clue"))
     )
-    links = link_equal(materialize(clues), ID, [*PROPERTY, "clue"])
+    links = link_equal(materialize(clues), ID, ["block", *PROPERTY, "clue"])
     return with_clusters(listings.select(ID), ID, links.select(ID, "linked_to", "block"))
 
 
 def _skeleton(name: str) -> Column:
     """A name without case, accents, punctuation, inner vowels or doubled letters."""
-    letters = F.regexp_replace(fold_accents(F.lower(name)), r"[^\p{L}\p{N}]+", "")
-    consonants = F.regexp_replace(letters, "(?<=.)[aeiouy]", "")
-    return F.nullif(F.regexp_replace(consonants, r"(\p{L})\1++", "$1"), F.lit(""))
+    return rewrite(comparable_name(name), {"(?<=.)[aeiouy]": "", r"(\p{L})\1++": "$1"})
+
+
+def _places(staged: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each ``ville`` and ``quartier`` as spelled, with the ``city`` and ``district`` to compare."""
+    spelled = materialize(staged.select("ville", "quartier").distinct())
+    suggested = alias_suggestions(spelled, aliases).select("spelling", "suggested_ville")
+    listed = standardize_cities(spelled.withColumn("spelled", F.col("ville")), aliases)
+    return apply_aliases(listed, "ville", materialize(suggested)).select(
+        _skeleton("ville").alias("city"),
+        _skeleton("quartier").alias("district"),
+        F.col("spelled").alias("ville"),
+        "quartier",
+    )
 
 
 def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     """Reduce each listing to what is compared: its market, details, area, price and title."""
-    suggested = alias_suggestions(staged, aliases).select("spelling", "suggested_ville")
-    listings = apply_aliases(prepare(staged, aliases), "ville", materialize(suggested))
+    places = materialize(_places(staged, aliases))
+    listings = lookup(apply_row_rules(staged), places, ["ville", "quartier"])
+    listings = listings.withColumn("titre", normalize_text("titre"))
     rooms = ("nb_chambres", "nb_salles_bain")
-    market = F.xxhash64(_skeleton("ville"), *map(normalize_text, ("type_bien", "transaction")))
+    market = F.xxhash64("city", *map(normalize_text, ("type_bien", "transaction")))
     return listings.select(
         ID,
         market.alias("market"),
-        _skeleton("quartier").alias("district"),
+        "district",
         F.col("etage").alias("floor"),
         F.col("annee_construction").alias("year"),
         F.when(present(*rooms), F.xxhash64(*rooms)).alias("rooms"),
         F.ln(F.rint("surface")).alias("area"),
         F.when(F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE, F.ln("prix")).alias("price"),
-        F.when(normalize_text("titre") != "", F.xxhash64(normalize_text("titre"))).alias("title"),
+        F.when(F.col("titre") != "", F.xxhash64("titre")).alias("title"),
         F.nullif(F.regexp_extract("titre", _FILE_NUMBER, 1), F.lit("")).alias("file_number"),
     )
 

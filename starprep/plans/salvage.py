@@ -52,8 +52,9 @@ def salvage_values(records: DataFrame) -> DataFrame:
     days_ago = F.nullif(F.regexp_extract("text", notations.DAYS_AGO_PATTERN, 1), F.lit(""))
     counted_back = F.date_sub(F.col(COLLECTED).cast("date"), days_ago.cast("int"))
     is_date = F.col("column_name") == DATE
+    # Storing the few refused values keeps the many rules out of the loop over all records.
     return (
-        rows.per_column(records, [ORDER, ID, COLLECTED], refused)
+        materialize(rows.per_column(records, [ORDER, ID, COLLECTED], refused))
         .withColumn("text", _in_plain_digits("raw_text"))
         .withColumn("text", F.coalesce(*rewritten))
         .select(

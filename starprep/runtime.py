@@ -22,6 +22,9 @@ log = logging.getLogger("starprep")
 
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
+# Small row groups let many tasks share a scratch file that one task filled by multiplying rows.
+_ROW_GROUP_BYTES = 8 << 20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +33,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh generates far more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -76,7 +80,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
-    df.write.parquet(folder)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
     _materialized.get([]).append(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may have any scheme."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -24,7 +25,14 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
     system, location = locate(spark, folder)
     system.mkdirs(location)
 
@@ -46,6 +54,7 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, such as a marker or a log entry."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -55,6 +64,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file whole."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:

@@ -38,7 +38,7 @@ class VersionedTable:
 
     ``fold`` turns the rows of several steps, with their ``step`` number, into the contents;
     without it they are simply appended. Changes cost what they hold rather than what the table
-    holds. Once ``fold_after`` steps have piled up, the next one stores the folded contents.
+    holds. One step in ``fold_after`` stores the folded contents, so that reading stays cheap.
     """
 
     def __init__(
@@ -71,15 +71,18 @@ class VersionedTable:
         self._write(contents, max(self._markers(), default=-1) + 1, _WHOLE)
 
     def add(self, changes: DataFrame, step: int) -> bool:
-        """Record ``changes``, already folded among themselves. False if ``step`` was recorded."""
-        steps = self._live_steps()
-        if steps and step <= steps[-1]:
-            if step < steps[-1]:
-                raise ValueError(f"{self.folder} is at step {steps[-1]} and cannot take {step}")
+        """Record ``changes``, already folded among themselves. False if ``step`` was recorded.
+
+        Steps are numbered like a stream's batches, without gaps. Only the last can be replayed.
+        """
+        if self._has(step + 1):
+            raise ValueError(f"{self.folder} is already past step {step}")
+        if self._has(step):
             return False
-        if self.fold and len(steps) >= self.fold_after:
+        earlier = self._live_steps() if self.fold and step % self.fold_after == 0 else []
+        if earlier:
             numbered = project(changes, self.schema).withColumn(STEP, F.lit(step))
-            self._write(self.fold(self._rows_of(steps).unionByName(numbered)), step, _WHOLE)
+            self._write(self.fold(self._rows_of(earlier).unionByName(numbered)), step, _WHOLE)
         else:
             self._write(changes, step, _CHANGES)
         return True
@@ -89,6 +92,12 @@ class VersionedTable:
         live = set(self._live_steps())
         return [self._step_folder(step) for step in self._markers() if step not in live]
 
+    def _marker(self, step: int, kind: str) -> str:
+        return files.join(self.folder, "_steps", f"{step}.{kind}")
+
+    def _has(self, step: int) -> bool:
+        return any(files.exists(self.spark, self._marker(step, k)) for k in (_WHOLE, _CHANGES))
+
     def _markers(self) -> dict[int, str]:
         names = files.list_names(self.spark, files.join(self.folder, "_steps"))
         return dict(sorted((int(step), kind) for step, kind in (n.split(".") for n in names)))
@@ -112,4 +121,4 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
         project(rows, self.schema).write.parquet(self._step_folder(step), mode="overwrite")
-        files.write_text(self.spark, files.join(self.folder, "_steps", f"{step}.{kind}"), "")
+        files.write_text(self.spark, self._marker(step, kind), "")

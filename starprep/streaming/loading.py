@@ -153,7 +153,8 @@ def stream_build_star(
             dimensions[one].add(unseen, number)
 
         in_parallel(spark, *[partial(extend, one) for one in dimensions])
-        listings = with_features(dedup_by_key(batch, [ID], [ORDER], last=True), as_of_year)
+        latest = dedup_by_key(batch.drop("titre"), [ID], [ORDER], last=True)
+        listings = with_features(latest, as_of_year)
         facts.add(build_fact(listings, STAR, members(), distinct=True), number)
 
     stream.run(stream.read_table(data_dir, inputs.CLEAN, schema.CLEAN), load)

@@ -9,6 +9,9 @@ from starprep import limits
 from starprep.runtime import build_session
 from tests import datasets
 
+# Tests run thousands of tiny queries, which end before the JVM's best compiler would pay off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 STRAINED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     limits.BROADCAST_BYTES.setting: "-1",
@@ -38,6 +41,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")
