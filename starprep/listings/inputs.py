@@ -1,4 +1,8 @@
-"""The tables of a data folder. Each is ``<name>.parquet``: one file, or a folder of files."""
+"""The tables that jobs read.
+
+A data folder holds each as ``<name>.parquet``: one file, or a folder of files. A warehouse that a
+refresh has filled can stand in for one, so that checks and reports run on what was just loaded.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,15 @@ STAGED = "annonces_staged"
 CLEAN = "annonces_clean"
 ALIASES = "ville_aliases"
 
+# Where a refresh leaves the same tables in its warehouse.
+IN_WAREHOUSE = {
+    STAGED: "staging/annonces",
+    CLEAN: "clean/annonces",
+    ALIASES: "clean/ville_aliases",
+    schema.STAR.fact_table: f"star/{schema.STAR.fact_table}",
+    **{one.table: f"star/{one.table}" for one in schema.STAR.dimensions},
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -42,8 +55,11 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean hand-off: one typed and filled row per listing."""
-    return _read(spark, data_dir, CLEAN, schema.CLEAN)
+    """The clean listings, typed and filled. ``row_ord`` sorts them as their hand-off does."""
+    if _locate(spark, data_dir, CLEAN) == table_path(data_dir, CLEAN):
+        return _read(spark, data_dir, CLEAN, schema.CLEAN)
+    stored = _read(spark, data_dir, CLEAN, schema.CLEAN_BY_DATE)
+    return stored.withColumnRenamed(schema.DATE_ORDER, schema.ORDER)
 
 
 def read_aliases(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +69,7 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's city aliases."""
-    return read_aliases(spark, table_path(data_dir, ALIASES))
+    return read_aliases(spark, _locate(spark, data_dir, ALIASES))
 
 
 def star(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Star:
@@ -61,7 +77,7 @@ def star(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Star:
 
     The fact's measures keep their stored width, which may be 32 or 64 bits.
     """
-    fact = spark.read.parquet(table_path(data_dir, schema.STAR.fact_table))
+    fact = spark.read.parquet(_locate(spark, data_dir, schema.STAR.fact_table))
     require_columns(fact, schema.FACT.names)
     members = {
         one: _read(spark, data_dir, one.table, schema.MEMBERS[one])
@@ -75,5 +91,14 @@ def facts(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFra
     return star(spark, data_dir, *dimensions).flatten()
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is, in a data folder or else in a warehouse."""
+    usual = table_path(data_dir, name)
+    if name not in IN_WAREHOUSE or files.exists(spark, usual):
+        return usual
+    refreshed = files.join(data_dir, IN_WAREHOUSE[name])
+    return refreshed if files.exists(spark, refreshed) else usual
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(table_path(data_dir, name))
+    return spark.read.schema(declared).parquet(_locate(spark, data_dir, name))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -26,6 +27,7 @@ from starprep.operators.dimensions import Dimension, StarSpec
 ID = "annonce_id"
 DATE = "date_publication"
 ORDER = "row_ord"
+DATE_ORDER = "date_order"
 COLLECTED = "collected_at"
 
 LABELS = ("titre", "ville", "quartier", "type_bien", "transaction")
@@ -46,6 +48,7 @@ STAR = StarSpec("fact_annonces", ID, MEASURES, (DIM_DATE, DIM_LOCATION, DIM_BIEN
 
 
 def columns(kind: DataType, *names: str) -> list[StructField]:
+    """Several columns of one type."""
     return [StructField(name, kind) for name in names]
 
 
@@ -74,6 +77,7 @@ _ORDER = columns(LongType(), ORDER)
 RAW = StructType([*_ORDER, *TEXT_FIELDS, *columns(TimestampNTZType(), COLLECTED)])
 STAGED = StructType([*STAGED_FIELDS, *_ORDER])
 CLEAN = StructType([*CLEAN_FIELDS, *_ORDER])
+CLEAN_BY_DATE = StructType([*CLEAN_FIELDS, *columns(DecimalType(26), DATE_ORDER)])
 LINES = StructType(
     columns(StringType(), "file_name")
     + columns(LongType(), "line_no")

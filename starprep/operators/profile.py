@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where, present
-from starprep.operators.joins import lookup
-from starprep.operators.ordering import with_position
-from starprep.operators.quantiles import mean, quantile, ranked_values
+from starprep.operators.ordering import Running, with_position
+from starprep.operators.quantiles import histogram, quantile, ranked_values, with_ranks
 from starprep.operators.rows import stack_columns
-from starprep.runtime import materialize
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -61,12 +59,13 @@ def group_describe(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
     Rows with a null key are left out.
     """
-    ranked = ranked_values(df.where(present(*by)), column, by)
+    counts = histogram(df.where(present(*by)), column, by)
+    total = Running("sum", F.col("value").cast("double") * F.col("rows"), "all")
     # Summing deviations from the mean, rather than raw squares, avoids cancellation.
-    means = materialize(ranked.groupBy(*by).agg(mean().alias("mean")))
     squares = F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("rows"))
     return (
-        lookup(ranked, means, by)
+        with_ranks(counts, by, total=total)
+        .withColumn("mean", F.try_divide("total", "known"))
         .groupBy(*by)
         .agg(
             F.max("known").alias("count"),

@@ -35,10 +35,15 @@ def with_cumulative(
     return with_running(counts, totals, ["value"], by, stored)
 
 
-def with_ranks(counts: DataFrame, by: Sequence[str] = (), stored: int | None = None) -> DataFrame:
-    """Add to a histogram how many values of the group are ``below`` each one, and ``known``."""
+def with_ranks(
+    counts: DataFrame, by: Sequence[str] = (), stored: int | None = None, **more: Running
+) -> DataFrame:
+    """Add to a histogram how many values of the group are ``below`` each one, and ``known``.
+
+    ``more`` running totals can be added in the same pass.
+    """
     weight = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    totals = {"below": Running("sum", weight), "known": Running("sum", weight, "all")}
+    totals = {"below": Running("sum", weight), "known": Running("sum", weight, "all"), **more}
     return with_cumulative(counts, totals, by, stored).withColumn("below", F.col("below") - weight)
 
 

@@ -1,10 +1,16 @@
-"""Exact medians over a trailing period, without copying each row into every period."""
+"""Exact medians over a trailing period, without copying each row into every period.
+
+1. Each group's values are cut into slices of about equal size.
+2. Sliding counts per slice tell which slice holds each period's median, and how many of the
+   period's values lie in the slices below.
+3. Only the values of that slice are ranked for that period.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import ColumnLike, as_column
@@ -12,6 +18,7 @@ from starprep.operators.joins import lookup
 from starprep.operators.quantiles import histogram, quantile, with_ranks
 from starprep.runtime import materialize
 
+# A power of two. More slices leave fewer values to rank, but make the daily counts wider.
 _SLICES = 32
 
 
@@ -19,29 +26,48 @@ def rolling_median(df: DataFrame, value: str, day: str, by: Sequence[str], days:
     """For each group and day with rows: ``day_rows``, ``period_rows`` and the period's ``median``.
 
     The period is that day and the ``days - 1`` before it. ``value`` and ``day`` hold no nulls.
-
-    Each group's values are cut into slices. Sliding counts per slice tell which slice holds each
-    day's median, and only the values of that slice are then ranked for that day.
     """
-    counts = materialize(histogram(df.withColumn("day", F.unix_date(day)), value, [*by, "day"]))
-    sliced = _with_slices(counts, by)
-    periods = materialize(_median_slices(sliced, by, days))
+    groups = materialize(_numbered_groups(df, value, by))
+    values = df.select(*by, F.unix_date(day).alias("day"), F.col(value).alias("value"))
+    sliced = _with_slice(lookup(values, groups, by)).select("group", "day", "slice", "value")
+    periods = materialize(_median_slices(sliced, days))
 
-    ends = [*by, "end", "day_rows", "period_rows", "skipped"]
+    period = ["group", "end", "day_rows", "period_rows", "skipped"]
     candidates = (
-        lookup(sliced.withColumn("era", _era("day", days)), periods, [*by, "slice", "era"])
-        .select(*by, "day", "value", "rows", F.inline("periods"))
+        lookup(sliced.withColumn("era", _era("day", days)), periods, ["group", "slice", "era"])
+        .select("group", "day", "value", F.inline("periods"))
         .where((F.col("end") - F.col("day")).between(0, days - 1))
-        .groupBy(*ends, "value")
-        .agg(F.sum("rows").alias("rows"))
     )
     in_period = {"below": F.col("below") + F.col("skipped"), "known": F.col("period_rows")}
-    return (
-        with_ranks(candidates, [*by, "end"])
+    medians = (
+        with_ranks(histogram(candidates, "value", period), ["end", "group"])
         .withColumns(in_period)
-        .groupBy(*by, F.date_from_unix_date("end").alias(day), "day_rows", "period_rows")
+        .groupBy(*period)
         .agg(quantile(0.5).alias("median"))
     )
+    return lookup(medians, groups.drop("cuts"), ["group"], match_nulls=False).select(
+        *by, F.date_from_unix_date("end").alias(day), "day_rows", "period_rows", "median"
+    )
+
+
+def _numbered_groups(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each group's number, which is cheaper to sort by than its keys, and its slices' ``cuts``.
+
+    The cuts are approximate, which affects only how evenly the work is spread.
+    """
+    shares = [step / _SLICES for step in range(1, _SLICES)]
+    cuts = F.percentile_approx(value, shares, 10 * _SLICES).alias("cuts")
+    return df.groupBy(*by).agg(cuts).withColumn("group", F.monotonically_increasing_id())
+
+
+def _with_slice(df: DataFrame) -> DataFrame:
+    """Add ``slice``: how many of the row's ``cuts`` lie below its value, by binary search."""
+    df, step = df.withColumn("slice", F.lit(0)), _SLICES // 2
+    while step:
+        beyond = F.col("value") > F.get("cuts", F.col("slice") + (step - 1))
+        df = df.withColumn("slice", F.col("slice") + F.when(beyond, step).otherwise(0))
+        step //= 2
+    return df
 
 
 def _era(day: ColumnLike, days: int) -> Column:
@@ -49,47 +75,42 @@ def _era(day: ColumnLike, days: int) -> Column:
     return F.floor(as_column(day) / days)
 
 
-def _with_slices(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each value's ``slice``. The cuts are approximate, which affects balance only."""
-    shares = [step / _SLICES for step in range(1, _SLICES)]
-    cuts = counts.groupBy(*by).agg(F.percentile_approx("value", shares, 10 * _SLICES).alias("cuts"))
-    passed = F.expr(" + ".join(f"int(value > cuts[{i}])" for i in range(len(shares))))
-    return lookup(counts, materialize(cuts), by).withColumn("slice", passed).drop("cuts")
-
-
-def _median_slices(sliced: DataFrame, by: Sequence[str], days: int) -> DataFrame:
+def _median_slices(sliced: DataFrame, days: int) -> DataFrame:
     """Per group, slice and era: the overlapping periods with a middle value in that slice.
 
     A group has one row per day here, so the calendar bounds the window and the lists.
     """
     names = [f"through_{i}" for i in range(_SLICES)]
-    daily = sliced.groupBy(*by, "day").agg(
-        *[F.expr(f"sum(if(slice <= {i}, rows, 0))").alias(name) for i, name in enumerate(names)]
+    counts = sliced.groupBy("group", "day", "slice").count()
+    daily = counts.groupBy("group", "day").agg(
+        *[F.expr(f"sum(if(slice <= {i}, count, 0)) AS {name}") for i, name in enumerate(names)]
     )
-    calendar = Window.partitionBy(*by).orderBy("day")
-    so_far = calendar.rangeBetween(Window.unboundedPreceding, 0)
-    expired = calendar.rangeBetween(Window.unboundedPreceding, -days)
+    calendar = "PARTITION BY group ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND"
     in_period = [
-        F.sum(name).over(so_far) - F.coalesce(F.sum(name).over(expired), F.lit(0)) for name in names
+        F.expr(
+            f"sum({name}) OVER ({calendar} CURRENT ROW)"
+            f" - zeroifnull(sum({name}) OVER ({calendar} {days} PRECEDING))"
+        )
+        for name in names
     ]
     periods = daily.select(
-        *by,
+        "group",
         F.col("day").alias("end"),
         F.col(names[-1]).alias("day_rows"),
         F.array(*in_period).alias("through"),
     ).withColumn("period_rows", F.element_at("through", -1))
 
-    def slice_of(rank: Column) -> Column:
+    def slice_at(rank: Column) -> Column:
         return F.size(F.filter("through", lambda rows: rows <= rank))
 
     rows = F.col("period_rows")
-    middle = F.array(slice_of(F.shiftright(rows - 1, 1)), slice_of(F.shiftright(rows, 1)))
+    middle = F.array(slice_at(F.shiftright(rows - 1, 1)), slice_at(F.shiftright(rows, 1)))
     eras = F.sequence(_era(F.col("end") - (days - 1), days), _era("end", days))
     return (
         periods.withColumn("middle", middle)
-        .withColumn("skipped", F.coalesce(F.get("through", F.col("middle")[0] - 1), F.lit(0)))
+        .withColumn("skipped", F.zeroifnull(F.get("through", F.col("middle")[0] - 1)))
         .withColumn("slice", F.explode(F.array_distinct("middle")))
         .withColumn("era", F.explode(eras))
-        .groupBy(*by, "slice", "era")
+        .groupBy("group", "slice", "era")
         .agg(F.collect_list(F.struct("end", "day_rows", "period_rows", "skipped")).alias("periods"))
     )

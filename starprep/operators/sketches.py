@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,9 @@ def _quantile_sketch(column: str, probabilities: list[float]) -> Column:
     return F.percentile_approx(column, probabilities, round(1 / _RANK_ERROR))
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], summary) -> DataFrame:
+def _per_column(
+    df: DataFrame, columns: Sequence[str], summary: Callable[[str], list[Column]]
+) -> DataFrame:
     """Aggregate all columns in one scan and return one row for each."""
     rows = [F.struct(F.lit(name).alias("column_name"), *summary(name)) for name in columns]
     return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))

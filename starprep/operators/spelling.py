@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.runtime import materialize
@@ -28,7 +28,7 @@ def close_spellings(texts: DataFrame, known: DataFrame, most_edits: int) -> Data
 
 
 def _with_remnants(df: DataFrame, column: str, deletions: int) -> DataFrame:
-    def shortened(text):
+    def shortened(text: Column) -> Column:
         """The text without each of its characters in turn, and the text itself."""
         return F.transform(
             F.sequence(F.lit(1), F.length(text) + 1),

@@ -11,13 +11,20 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
 
 from starprep.functions.columns import present
 from starprep.functions.parsing import parse_date, round_to_long
 from starprep.functions.text import map_aliases, normalize_text
 from starprep.listings import inputs, rules, schema
-from starprep.listings.schema import DATE, FIELDS, ID, ORDER, ROOMS_AND_FLOOR, WHOLE_NUMBERS
+from starprep.listings.schema import (
+    DATE,
+    DATE_ORDER,
+    FIELDS,
+    ID,
+    ORDER,
+    ROOMS_AND_FLOOR,
+    WHOLE_NUMBERS,
+)
 from starprep.listings.warehouse import Warehouse
 from starprep.operators import impute, outliers
 from starprep.operators.joins import apply_aliases, lookup
@@ -26,11 +33,6 @@ from starprep.runtime import in_parallel, log, logged_step, materialize
 from starprep.sources.csv_files import csv_sink
 from starprep.sources.tables import save
 
-DATE_ORDER = "date_order"
-
-_CLEAN_FOLDER = ("clean", "annonces")
-_DATE_ORDER_TYPE = DecimalType(26)
-_CLEAN_TABLE = StructType([*schema.CLEAN_FIELDS, StructField(DATE_ORDER, _DATE_ORDER_TYPE)])
 _DAY_AFTER_YEAR_9999 = 2_932_897
 _PLACES_PER_DAY = Decimal(2**64)
 
@@ -43,6 +45,12 @@ def standardize_cities(df: DataFrame, aliases: DataFrame | None = None) -> DataF
     return apply_aliases(df.withColumn("ville", spelling), "ville", aliases)
 
 
+def built_in_aliases(spark: SparkSession) -> DataFrame:
+    """The aliases of `rules.CITY_ALIASES` as a table."""
+    listed = F.create_map(*[F.lit(text) for pair in rules.CITY_ALIASES.items() for text in pair])
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(*schema.ALIASES.names))
+
+
 def fix_types(staged: DataFrame) -> DataFrame:
     """Parse the date and round every number but the area."""
     whole = {name: round_to_long(name) for name in WHOLE_NUMBERS}
@@ -95,12 +103,16 @@ def date_order() -> Column:
     Unlike a struct, a number lets the star find first appearances by hashing instead of sorting.
     """
     day = F.coalesce(F.unix_date(DATE), F.lit(_DAY_AFTER_YEAR_9999))
-    return (day * _PLACES_PER_DAY + F.col(ORDER)).cast(_DATE_ORDER_TYPE)
+    return (day * _PLACES_PER_DAY + F.col(ORDER)).cast(schema.CLEAN_BY_DATE[DATE_ORDER].dataType)
 
 
 def clean_table(warehouse: Warehouse) -> DataFrame:
     """The clean listings that a warehouse holds, with their ``date_order``."""
-    return warehouse.spark.read.schema(_CLEAN_TABLE).parquet(warehouse.path(*_CLEAN_FOLDER))
+    return warehouse.spark.read.schema(schema.CLEAN_BY_DATE).parquet(_clean_folder(warehouse))
+
+
+def _clean_folder(warehouse: Warehouse) -> str:
+    return warehouse.path(inputs.IN_WAREHOUSE[inputs.CLEAN])
 
 
 def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Warehouse) -> DataFrame:
@@ -124,7 +136,7 @@ def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Wareho
         with logged_step("cleaning: fill gaps and apply limits"):
             filled = impute.fill_sorted(fill_from_groups(prepared, fitted), DATE, fix_types(staged))
             plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
-            clean = save(plausible, warehouse.path(*_CLEAN_FOLDER))
+            clean = save(plausible, _clean_folder(warehouse))
         with logged_step("cleaning: write the hand-off"):
             in_date_order = clean.orderBy(DATE_ORDER, ID).select(*FIELDS)
             csv_sink(in_date_order, warehouse.path("handoff", "clean"))

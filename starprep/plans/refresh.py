@@ -17,7 +17,7 @@ from starprep.plans import cleaning, features, staging, star
 from starprep.runtime import log, logged_step, scratch_scope
 from starprep.sources import files
 from starprep.sources.csv_files import csv_scan
-from starprep.sources.tables import table_scan
+from starprep.sources.tables import save, table_scan
 
 SourceFormat = Literal["csv", "multiline-csv", "parquet"]
 
@@ -84,10 +84,14 @@ class Refresh:
             staging.stage_feed(inputs.read_feed(self._spark, self.source), self.warehouse)
 
     def clean(self) -> None:
-        """Stage 2: write the clean table, its hand-off and the outlier report."""
-        aliases = inputs.read_aliases(self._spark, self.aliases_path) if self.aliases_path else None
+        """Stage 2: write the clean table, its hand-off, the outlier report and the aliases used."""
+        if self.aliases_path:
+            aliases = inputs.read_aliases(self._spark, self.aliases_path)
+        else:
+            aliases = cleaning.built_in_aliases(self._spark)
+        used = save(aliases, self.warehouse.path(inputs.IN_WAREHOUSE[inputs.ALIASES]))
         staged = table_scan(self._spark, staging.staging_table(self.warehouse))
-        cleaning.clean_staged(staged, aliases, self.warehouse)
+        cleaning.clean_staged(staged, used, self.warehouse)
 
     def enrich(self) -> None:
         """Stage 3: write the feature hand-off."""
@@ -97,7 +101,7 @@ class Refresh:
         """Stage 4: check the keys, then reload the dimensions and the fact."""
         # Deriving the features again from Parquet is cheaper than parsing their CSV hand-off.
         enriched = features.with_features(self.clean_table(), self.as_of_year)
-        star.reload_star(enriched, cleaning.DATE_ORDER, self.warehouse)
+        star.reload_star(enriched, schema.DATE_ORDER, self.warehouse)
 
     def clean_table(self) -> DataFrame:
         """The clean listings that stage 2 stored."""

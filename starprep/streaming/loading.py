@@ -114,10 +114,11 @@ def stream_clean_listings(
     fitted = spark.read.parquet(stream.path("fill_values"))
 
     def append(batch: DataFrame, number: int) -> None:
+        # Cached, so that the batch is parsed and filled once for both tables.
         cleaned = clean_records(batch, aliases, fitted).select(*_CLEANED.names).persist()
         try:
-            clean.add(cleaned.where("accepted"), number)
-            quarantine.add(cleaned.where("NOT accepted"), number)
+            clean.add(cleaned.where(F.col("accepted")), number)
+            quarantine.add(cleaned.where(~F.col("accepted")), number)
         finally:
             cleaned.unpersist()
 

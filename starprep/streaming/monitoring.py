@@ -45,7 +45,7 @@ def stream_daily_city_counts(
     zeros = dict.fromkeys(("records", "listings"), F.lit(0).cast("long"))
     add_up = _summed_by(keys, list(zeros))
     counts = stream.table("counts", records.select(*keys).withColumns(zeros).schema, add_up)
-    counted = stream.table("counted_listings", records.schema)
+    counted = stream.table("counted_listings", records.schema, lambda rows: rows.orderBy(day, ID))
 
     def count(batch: DataFrame, number: int) -> None:
         arrived = standardize_cities(batch, aliases).groupBy(*keys, ID).count()

@@ -17,12 +17,16 @@ from starprep.sources.versioned import Fold, VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+# A backlog is taken in batches of this size, so that a stop loses little work.
+_BYTES_PER_BATCH = 64 << 30
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs. By default it takes all files that have arrived, then stops.
 
-    With ``poll_seconds`` it keeps watching for more. ``files_per_batch`` bounds each batch.
+    With ``poll_seconds`` it keeps watching for more. ``files_per_batch`` bounds each batch by
+    its number of files instead of by its size.
     """
 
     files_per_batch: int | None = None
@@ -51,6 +55,8 @@ class Stream:
         reader = self.spark.readStream.schema(declared)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # Spark would skip a file that arrives with a modification time over a week old.
         return reader.option("maxFileAge", "36500d")
 

@@ -104,6 +104,15 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(
     assert read_features(warehouse).count() == loaded.fact.count()
 
 
+def test_jobs_read_a_refreshed_warehouse_like_a_data_folder(spark, awkward_data, tmp_path):
+    feed, warehouse = inputs.table_path(awkward_data, inputs.FEED), str(tmp_path)
+    loaded = Refresh(Warehouse(spark, warehouse), feed, as_of_year=2025).run()
+    assert quality.check_derived_values(spark, warehouse).isEmpty()
+    assert rows_of(star.build_star(spark, warehouse)) == rows_of(loaded.flatten())
+    used = spark.read.parquet(str(tmp_path / "clean" / "fill_values"))
+    assert rows_of(cleaning.fit_fill_values(spark, warehouse)) == rows_of(used)
+
+
 def test_a_changed_input_or_setting_is_never_resumed(spark, tmp_path, monkeypatch):
     delivery = tmp_path / "delivery.csv"
     delivery.write_text("first")
