@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -125,12 +126,18 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         "pace": _pace(options),
     }
     taken = inspect.signature(job).parameters
-    result = job(spark, options.input, **{k: v for k, v in offered.items() if k in taken})
+    arguments = {name: value for name, value in offered.items() if name in taken}
+    result = job(spark, options.input, **(arguments | dict(options.set)))
     if "output_dir" not in taken:
         result = Warehouse(spark, options.output).report(options.job, result)
     result.show(_SHOWN_ROWS)
 
 
+def _job_argument(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _pace(options: argparse.Namespace) -> Pace:
     return Pace(options.files_per_batch, options.poll_seconds)
 
@@ -163,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "land delivered files as they arrive", deliveries)
     run = command("run", _run, "run one job and store its result", "a folder of Parquet tables")
     run.add_argument("job", choices=list(jobs()), metavar="job")
+    run.add_argument(
+        "--set",
+        type=_job_argument,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="another argument of the job, such as days=30 or strict=true",
+    )
 
     for dated in (reload, run):
         dated.add_argument("--as-of-year", type=int, default=date.today().year, help="for ages")

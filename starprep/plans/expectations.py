@@ -17,6 +17,10 @@ from starprep.operators import rows
 from starprep.operators.expectations import Expectation, evaluate
 
 
+class UnmetExpectations(ValueError):
+    """A load has more faults than its expectations tolerate."""
+
+
 def feed_expectations() -> list[Expectation]:
     """The feed is always dirty; about twice its usual dirt means that a source broke."""
 
@@ -65,13 +69,14 @@ def fact_expectations() -> list[Expectation]:
 
 
 def check_expectations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Test the feed, the clean listings and the facts against what a healthy load looks like.
 
-    This is the one report to look at before publishing; each table is scanned once. Returns one
-    row per table and ``expectation`` with its ``failures`` among the rows ``tested`` and whether
-    it ``passed``. Those that did not are also named in the warehouse's log, for alerting.
+    This is the one report to look at before publishing; each table is scanned once. Returns one row
+    per table and ``expectation`` with its ``failures`` among the rows ``tested`` and whether it
+    ``passed``. Those that did not are named in the warehouse's log, and with ``strict`` they fail
+    the job.
     """
     suites = {
         inputs.FEED: evaluate(inputs.feed(spark, data_dir), feed_expectations()),
@@ -81,6 +86,9 @@ def check_expectations(
     named = [suite.select(F.lit(name).alias("table_name"), "*") for name, suite in suites.items()]
     warehouse = Warehouse(spark, output_dir)
     report = warehouse.report("expectations", reduce(DataFrame.union, named))
-    failed = report.where(~F.col("passed")).select("table_name", "expectation").collect()
-    warehouse.record("expectations_tested", failed=sorted(".".join(row) for row in failed))
+    unmet = report.where(~F.col("passed")).select("table_name", "expectation").collect()
+    failed = sorted(".".join(row) for row in unmet)
+    warehouse.record("expectations_tested", failed=failed)
+    if strict and failed:
+        raise UnmetExpectations(", ".join(failed))
     return report

@@ -86,10 +86,11 @@ def test_frequent_values(spark, data_dir):
     for column in ("annonce_id", "titre", "quartier", "prix"):
         counts = Counter(values_of(column, data_dir))
         reported = {row[1]: row[2:] for row in found if row[0] == column}
-        frequent = {value for value, n in counts.items() if n >= 0.005 * counts.total()}
+        total = counts.total()
+        frequent = {value for value, n in counts.items() if n >= 0.005 * total}
         assert frequent <= set(reported)
         for value, (non_null, estimate) in reported.items():
-            assert non_null == counts.total()
+            assert non_null == total
             assert counts[value] >= 0.004 * non_null
             assert abs(estimate - counts[value]) <= 0.001 * non_null
 

@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
-from starprep.learning.labels import learn_property_type, learn_transaction
+from starprep.learning.classifier import with_probabilities
+from starprep.learning.labels import learn_property_type, learn_transaction, with_title_tokens
 from starprep.learning.numbers import learn_missing_numbers
 from starprep.learning.prices import PriceModel, learn_price_model
 from starprep.learning.segments import find_segments, learn_market_segments
@@ -76,6 +78,15 @@ def test_types_beat_the_keywords(spark, data_dir, tmp_path):
     assert reported["rule_accuracy"] == pytest.approx(1 - rule_error)
 
 
+def test_a_saved_type_model_reads_new_titles(spark, small_data, tmp_path):
+    learn_property_type(spark, small_data, tmp_path)
+    saved = NaiveBayesModel.load(str(tmp_path / "models" / "type_bien"))
+    expected = {"terrain au village": "Terrain", "VILLA avec piscine": "Villa"}
+    titles = spark.createDataFrame([(title,) for title in expected], "titre string")
+    scored = with_probabilities(with_title_tokens(titles), saved).collect()
+    assert {title: rules.PROPERTY_TYPES[np.argmax(shares)] for title, shares in scored} == expected
+
+
 def test_transactions_match_the_price_threshold_at_least(spark, data_dir):
     more = f"SELECT annonce_id, {sql.PRICE_TRANSACTION} AS rule FROM annonces_staged"
     rows = beside(learn_transaction(spark, data_dir), more, data_dir)

@@ -239,6 +239,9 @@ def test_failed_expectations_are_logged_and_gaps_count_once(spark, tmp_path):
     expectations.check_expectations(spark, data_dir, tmp_path)
     (entry,) = Warehouse(spark, tmp_path).history("expectations_tested")
     assert entry["failed"] == ["annonces_raw.has_date", "annonces_raw.price_is_valid"]
+    folders = ["--input", data_dir, "--output", str(tmp_path)]
+    assert main(["run", "check_expectations", *folders, "--set", "strict=true"]) == 1
+    assert len(Warehouse(spark, tmp_path).history("expectations_tested")) == 2
 
 
 def test_the_command_line_runs_any_job_and_fails_loudly(spark, awkward_data, tmp_path, capsys):
