@@ -159,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
 
     deliveries = "a folder of CSV files"
     reload = command("refresh", _refresh, "run all four stages", f"{deliveries}, or a Parquet feed")
-    reload.add_argument("--format", choices=get_args(refresh.SourceFormat), default="csv")
+    formats = get_args(refresh.SourceFormat)
+    reload.add_argument("--format", choices=formats, default="csv", help="how the input is stored")
     reload.add_argument("--aliases", help="Parquet table of city aliases; by default built in")
     reload.add_argument("--resume", action="store_true", help="keep the stages that are finished")
 
@@ -180,8 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     for dated in (reload, run):
-        dated.add_argument("--as-of-year", type=int, default=date.today().year, help="for ages")
+        dated.add_argument(
+            "--as-of-year", type=int, default=date.today().year, help="the year that ages count to"
+        )
     for streaming in (watch, run):
-        streaming.add_argument("--files-per-batch", type=int)
+        streaming.add_argument("--files-per-batch", type=int, help="most files in one batch")
         streaming.add_argument("--poll-seconds", type=float, help="keep watching for new files")
     return parser

@@ -69,7 +69,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored facts that point to a member that does not exist.
 
-    Parquet enforces no references, and a database would refuse these facts. Returns one row per
+    Parquet enforces no keys, and a database would refuse these facts. Returns one row per
     fact and id column, with the ``missing_id``. A null id is no violation.
     """
     star = inputs.star(spark, data_dir)

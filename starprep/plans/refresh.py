@@ -85,13 +85,8 @@ class Refresh:
 
     def clean(self) -> None:
         """Stage 2: write the clean table, its hand-off, the outlier report and the aliases used."""
-        if self.aliases_path:
-            aliases = inputs.read_aliases(self._spark, self.aliases_path)
-        else:
-            aliases = cleaning.built_in_aliases(self._spark)
-        used = save(aliases, self.warehouse.path(inputs.IN_WAREHOUSE[inputs.ALIASES]))
         staged = table_scan(self._spark, staging.staging_table(self.warehouse))
-        cleaning.clean_staged(staged, used, self.warehouse)
+        cleaning.clean_staged(staged, self.stored_aliases(), self.warehouse)
 
     def enrich(self) -> None:
         """Stage 3: write the feature hand-off."""
@@ -103,6 +98,14 @@ class Refresh:
         enriched = features.with_features(self.clean_table(), self.as_of_year)
         star.reload_star(enriched, schema.DATE_ORDER, self.warehouse)
 
+    def stored_aliases(self) -> DataFrame:
+        """Copy the aliases into the warehouse for later jobs, unless they already lie there."""
+        spark, kept = self._spark, self.warehouse.path(inputs.IN_WAREHOUSE[inputs.ALIASES])
+        if not self.aliases_path:
+            return save(cleaning.built_in_aliases(spark), kept)
+        given = inputs.read_aliases(spark, self.aliases_path)
+        return given if files.lies_in(spark, self.aliases_path, kept) else save(given, kept)
+
     def clean_table(self) -> DataFrame:
         """The clean listings that stage 2 stored."""
         return cleaning.clean_table(self.warehouse)

@@ -52,6 +52,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, from which ranges and salts take theirs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -25,6 +25,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something below it."""
+    return f"{absolute(spark, path)}/".startswith(f"{absolute(spark, folder)}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     system, location = locate(spark, path)

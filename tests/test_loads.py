@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from starprep.cli import jobs, main
-from starprep.listings import inputs
+from starprep.listings import inputs, rules
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.keys import KeyViolation
 from starprep.operators.rows import SchemaError
@@ -113,6 +113,15 @@ def test_jobs_read_a_refreshed_warehouse_like_a_data_folder(spark, awkward_data,
     assert rows_of(cleaning.fit_fill_values(spark, warehouse)) == rows_of(used)
 
 
+def test_a_refresh_never_replaces_the_aliases_that_it_reads(spark, tmp_path):
+    warehouse, kept = Warehouse(spark, tmp_path), tmp_path / "clean" / "ville_aliases"
+    built_in = rows_of(Refresh(warehouse, "unused").stored_aliases())
+    before = snapshot(kept)
+    again = Refresh(warehouse, "unused", aliases_path=f"{kept}/").stored_aliases()
+    assert rows_of(again) == built_in == sorted(rules.CITY_ALIASES.items())
+    assert snapshot(kept) == before
+
+
 def test_a_changed_input_or_setting_is_never_resumed(spark, tmp_path, monkeypatch):
     delivery = tmp_path / "delivery.csv"
     delivery.write_text("first")
