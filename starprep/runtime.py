@@ -6,7 +6,7 @@ import logging
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -73,15 +73,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.join(root, f"starprep-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to shared scratch space and read it back.
+def materialize(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Write ``df`` to shared scratch space, with any Parquet ``options``, and read it back.
 
     The result is computed once, outlives any executor, has no lineage and has a known size.
     Its folder is removed when the enclosing `scratch_scope`, or else the application, ends.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
-    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    df.write.options(**{"parquet.block.size": _ROW_GROUP_BYTES, **(options or {})}).parquet(folder)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
     _materialized.get([]).append(folder)
@@ -103,6 +103,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.cancelDeleteOnExit(location)
 
 
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what ``compute`` returns, and remove what it stored along the way."""
+    enclosing = copy_context()
+    with scratch_scope(spark):
+        return enclosing.run(materialize, compute())
+
+
 def observing(df: DataFrame, write: Callable[[DataFrame], Any], *totals: Column) -> tuple:
     """Run ``write`` on ``df``; return its result and then the aggregates, without a second pass."""
     seen = Observation()
