@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starprep.llm.additive import AdditiveModel, Boosting
 from starprep.llm.blocks import Columns, map_texts
 from starprep.llm.corpus import id_and_text
-from starprep.llm.words import LOWERED, Words, run_starts, run_sums, window_hashes, windows
+from starprep.llm.words import AS_WRITTEN, Words, run_starts, run_sums, window_hashes, windows
 
 # The bytes whose share of a text's word bytes is a feature.
 _BYTE_CLASSES = {
@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def text_features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of `FEATURES` per text. A share of nothing is 0."""
-    words = Words.of(texts, LOWERED)
+    words = Words.of(texts, AS_WRITTEN)
     lengths = words.ends - words.starts
     word_bytes = run_sums(lengths, words.first)
     lines, distinct_lines = np.transpose([_line_counts(text or "") for text in texts.to_pylist()])
