@@ -23,10 +23,12 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starprep.llm.storage import store
 from starprep.operators.ordering import Running, with_running
 from starprep.runtime import log
+from starprep.sources.tables import empty_frame
 
 # Gap ranks are cut into so many stretches, by which a gap finds its match in an equi-join.
 _STRETCHES = 4_096
@@ -71,56 +73,49 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.withColumns({"ids": ids, "offsets": F.col("pieces.offset")}).drop("pieces")
 
 
 def sweep(waiting: Mapping[int, range], gaps: Mapping[int, int], capacity: int) -> list[Match]:
     """One superstep's matches, from the ranks that wait per length and the gaps per size.
 
     Gaps are ranked by ascending size; the ranks after the last are new sequences. Pieces that find
-    no free gap wait for the remainders of this step, unless none can hold them or more sequences
-    are needed in any case.
+    no free gap wait for what this step's matches leave over, as far as that has room for them. Only
+    the others open new sequences.
     """
-    sizes, ranks = sorted(gaps), _rank_ranges(gaps)
-    needed, next_new = _fewest_new_sequences(waiting, gaps, capacity), sum(gaps.values())
-    matches, free, widest_remainder = [], [], 0
-    for length in sorted(waiting, reverse=True):
-        while sizes and sizes[-1] >= length:
-            free.append(sizes.pop())
-        pieces = waiting[length]
-        while pieces and (free or needed > 0 or widest_remainder < length):
+    ranks, next_new = _rank_ranges(gaps), sum(gaps.values())
+    matches, free, remainders, room = [], [], Counter(), 0
+    for length in range(capacity, 0, -1):
+        if length in ranks:
+            free.append(length)
+        room += length * remainders[length]
+        pieces = waiting.get(length, range(0))
+        while pieces and (free or len(pieces) > room // length):
             size = free[-1] if free else capacity
             each = min(size // length, len(pieces))
-            number = len(pieces) // each
+            number, rest = len(pieces) // each, size - each * length
             if free:
                 taken, ranks[size] = ranks[size][:number], ranks[size][number:]
                 if not ranks[size]:
                     free.pop()
             else:
-                number = number if widest_remainder < length else min(number, needed)
-                taken = range(next_new, next_new + number)
-                needed, next_new = needed - number, taken.stop
+                homeless = len(pieces) - room // length
+                taken = range(next_new, next_new + min(number, -(-homeless // each)))
+                next_new = taken.stop
             matches.append(Match(size, taken.start, len(taken), length, each, pieces.start))
             pieces = pieces[len(taken) * each :]
-            widest_remainder = max(widest_remainder, size - each * length)
+            remainders[rest] += len(taken)
+            room += rest * len(taken) if rest >= length else 0
+        room -= length * len(pieces)
     return matches
 
 
-def _fewest_new_sequences(
-    waiting: Mapping[int, range], gaps: Mapping[int, int], capacity: int
-) -> int:
-    """A lower bound: pieces from any length up can use only the gaps from that size up."""
-    sizes = sorted({*waiting, *gaps}, reverse=True)
-    excess = accumulate(size * (len(waiting.get(size, ())) - gaps.get(size, 0)) for size in sizes)
-    return -(-max([0, *excess]) // capacity)
-
-
 def _places(pieces: DataFrame, lengths: Counter, capacity: int) -> DataFrame:
     """The ``sequence_id`` and ``offset`` for the ``rank`` of every piece."""
     spark = pieces.sparkSession
     waiting, sizes, sequences = _rank_ranges(lengths), Counter(), 0
-    gaps = spark.createDataFrame([], "sequence_id bigint, gap bigint").limit(0)
-    places = [spark.createDataFrame([], "rank bigint, sequence_id bigint, offset bigint").limit(0)]
+    gaps = empty_frame(spark, StructType.fromDDL("sequence_id long, gap long"))
+    places = [empty_frame(spark, StructType.fromDDL("rank long, sequence_id long, offset long"))]
     while waiting:
         matches = sweep(waiting, sizes, capacity)
         opened = sum(match.gaps for match in matches if match.size == capacity)
