@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Iterator
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprep.functions.columns import all_of, present
+from starprep.functions.columns import present
 from starprep.functions.text import comparable_name, normalize_text, rewrite
 from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
@@ -29,32 +32,64 @@ PROPERTY = (
     "annee_construction",
 )
 
-# The details that tell properties apart, and the sets of them that a repost may lack.
-DETAILS = ("district", "floor", "year", "rooms")
-GAPS = (
-    (),
-    ("district",),
-    ("floor",),
-    ("year",),
-    ("rooms",),
-    ("district", "floor"),
-    ("district", "rooms"),
-    ("floor", "rooms"),
-    ("floor", "year"),
-)
+# The traits that tell properties apart, each with the evidence that is lost if a repost lacks it.
+# It may lack any two of them and the area.
+TRAIT_WEIGHTS = {"city": 1, "rooms": 1, "floor": 2, "year": 3, "district": 3}
+MOST_GAPS = 2
+SLIGHT_LOSS, MODERATE_LOSS = 1, 3
 
-# How far the logarithms of a repost's price and area may move.
-PRICE_TOLERANCE = 0.15
-AREA_TOLERANCE = 0.03
-# The accepted chance that a comparison links a listing to an unrelated one.
-FALSE_LINK_CHANCE = 0.01
+# How far the logarithm of a repost's price may move, with almost all evidence and with less, and
+# that of its area at an unchanged price.
+WIDE_PRICE_MOVE, NARROW_PRICE_MOVE, AREA_MOVE = 0.10, 0.06, 0.03
+# By how many steps its area may move along with the price: of 1 m², or of 1% above 100 m².
+AREA_STEPS = 2
 
-# Over about these widths spread the logarithms of the areas of similar properties, and of their
-# prices at a given area. Values are quoted in steps of about one per cent.
-_AREA_SPREAD, _PRICE_SPREAD, _QUOTING_STEP = 1.25, 0.5, 0.01
+_CLUES = (*TRAIT_WEIGHTS, "area", "price", "title", "file_number")
 _FILE_NUMBER = r"r[ée]f\.? *+([0-9]{4,}+)"
 
 
+class Comparison(NamedTuple):
+    """A way for two listings to match when one of them lacks all ``gaps``.
+
+    They agree in the ``equal`` clues, and the ``close`` one differs by at most ``tolerance``. With
+    a ``grid``, their areas also share a cell of that one of several staggered grids.
+    """
+
+    gaps: tuple[str, ...]
+    equal: tuple[str, ...]
+    close: str
+    tolerance: float = 0.0
+    grid: int | None = None
+
+
+def comparisons() -> Iterator[Comparison]:
+    """All ways to match. The less evidence a pair shares, the closer its numbers must be."""
+    for gaps, place in (((), ("city",)), (("city",), ())):
+        yield Comparison(gaps, (*place, "file_number"), "price", WIDE_PRICE_MOVE)
+        yield Comparison(gaps, (*place, "file_number"), "area", AREA_MOVE)
+    for count in range(MOST_GAPS + 1):
+        for gaps in combinations([*TRAIT_WEIGHTS, "area"], count):
+            yield from _comparisons_despite(gaps)
+
+
+def _comparisons_despite(gaps: tuple[str, ...]) -> Iterator[Comparison]:
+    shared = tuple(trait for trait in TRAIT_WEIGHTS if trait not in gaps)
+    loss = sum(TRAIT_WEIGHTS.get(gap, 0) for gap in gaps)
+    if "area" in gaps:
+        yield Comparison(gaps, shared if loss <= SLIGHT_LOSS else (*shared, "title"), "price")
+    elif loss <= SLIGHT_LOSS:
+        yield Comparison(gaps, (*shared, "area"), "price", WIDE_PRICE_MOVE)
+        yield Comparison(gaps, (*shared, "price"), "area", AREA_MOVE)
+        yield Comparison(gaps, (*shared, "title"), "area")
+        for grid in range(AREA_STEPS + 1):
+            yield Comparison(gaps, shared, "price", NARROW_PRICE_MOVE, grid)
+    elif loss <= MODERATE_LOSS:
+        yield Comparison(gaps, (*shared, "area"), "price", NARROW_PRICE_MOVE)
+    else:
+        # Equal numbers are the last resort, which a listing that quotes a file number does without.
+        yield Comparison((*gaps, "file_number"), (*shared, "area"), "price")
+
+
 def cluster_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group clean listings of one property, so that supply is not counted several times.
 
@@ -97,15 +132,16 @@ def _places(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Reduce each listing to what is compared: its market, details, area, price and title."""
+    """Reduce each listing to what is compared: its market, traits, area, price and title."""
     places = materialize(_places(staged, aliases))
     listings = lookup(apply_row_rules(staged), places, ["ville", "quartier"])
     listings = listings.withColumn("titre", normalize_text("titre"))
     rooms = ("nb_chambres", "nb_salles_bain")
-    market = F.xxhash64("city", *map(normalize_text, ("type_bien", "transaction")))
+    market = F.xxhash64(*map(normalize_text, ("type_bien", "transaction")))
     return listings.select(
         ID,
         market.alias("market"),
+        "city",
         "district",
         F.col("etage").alias("floor"),
         F.col("annee_construction").alias("year"),
@@ -117,68 +153,42 @@ def describe_properties(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(described: DataFrame) -> DataFrame:
-    """Put each listing in one block per set of `GAPS`: those equal in market and other details.
-
-    An ``anchor`` lacks all the details that its block ignores, so it contradicts no one there.
-    Titles that quote the same agency file number form one more block, whatever the details.
-    Blocks without an anchor, or with a single listing, hold no match and are left out.
-    """
-
-    def membership(compared: Sequence[str], anchor: Column, strict: bool) -> Column:
-        kind = F.lit(" ".join(compared))
-        block = F.when(present(*compared), F.xxhash64(kind, "market", *compared))
-        return F.struct(block.alias("block"), anchor.alias("anchor"), F.lit(strict).alias("strict"))
-
-    memberships = [membership(["file_number"], F.lit(True), strict=True)]
-    for gaps in GAPS:
-        compared = [name for name in DETAILS if name not in gaps]
-        lacks_them = all_of(F.col(name).isNull() for name in gaps)
-        memberships.append(membership(compared, lacks_them, strict=set(gaps) <= {"rooms"}))
-    rows = described.select(ID, "market", "area", "price", "title", F.inline(F.array(*memberships)))
-    rows = rows.where(present("block", "area"))
-    blocks = (
-        rows.groupBy("block")
-        .agg(
-            F.count_distinct("area").alias("rivals"),
-            ((F.count("*") > 1) & F.bool_or("anchor")).alias("promising"),
-        )
-        .where("promising")
-    )
-    return lookup(rows, materialize(blocks), ["block"], match_nulls=False).where("promising")
+def _bits(clues: Iterable[str]) -> int:
+    return sum(1 << _CLUES.index(clue) for clue in set(clues))
 
 
-def _comparisons() -> Column:
-    """The ways to compare two listings of a block: they share a cell, and a value is close.
+def _in_cells(described: DataFrame) -> DataFrame:
+    """Put each listing in one ``cell`` for every comparison for which it has the clues.
 
-    The more different properties a block holds, the closer the values must be to prove anything.
-    Where district, floor and year agree, the same area with the same price or title always does.
+    An ``anchor`` lacks all that its comparison ignores, so it contradicts no one in its cell.
     """
-
-    def within(cell_width: float, widest: float) -> Column:
-        chance_per_unit = F.col("rivals") * 2 * cell_width / (_AREA_SPREAD * _PRICE_SPREAD)
-        return F.least(F.lit(widest), FALSE_LINK_CHANCE / chance_per_unit - _QUOTING_STEP / 2)
-
-    equal_if_strict = F.when(F.col("strict"), 0.0)
-    at_same_area = within(_QUOTING_STEP, PRICE_TOLERANCE)
-    # Two areas that differ by up to half a cell share a cell in one of two staggered grids.
-    width = 2 * AREA_TOLERANCE
-    grids = [F.floor(F.col("area") / width + shift) for shift in (0, 0.5)]
     ways = [
-        (F.col("area"), "price", F.greatest(at_same_area, equal_if_strict)),
-        (F.col("price"), "area", within(_QUOTING_STEP, AREA_TOLERANCE)),
-        (F.col("title"), "area", equal_if_strict),
-        *[(grid, "price", within(width, PRICE_TOLERANCE)) for grid in grids],
+        {
+            "number": number,
+            "needed": _bits([*one.equal, one.close, *([] if one.grid is None else ["area"])]),
+            **one._replace(gaps=_bits(one.gaps), equal=_bits(one.equal))._asdict(),
+        }
+        for number, one in enumerate(comparisons())
     ]
-    return F.array(
-        *[
-            F.struct(
-                F.when(present(cell), F.xxhash64("block", F.lit(number), cell)).alias("cell"),
-                F.col(value).alias("value"),
-                tolerance.alias("tolerance"),
-            )
-            for number, (cell, value, tolerance) in enumerate(ways)
-        ]
+    way = "number int, needed int, gaps int, equal int, close string, tolerance double, grid int"
+    lacking = sum(F.col(clue).isNull().cast("int") * _bits([clue]) for clue in _CLUES)
+    metres = F.rint(F.exp("area"))
+    step = F.when(metres <= 100, metres).otherwise(100 + F.rint(100 * F.ln(metres / 100)))
+    equal = [F.when(F.getbit("equal", F.lit(bit)) == 1, F.col(c)) for bit, c in enumerate(_CLUES)]
+    in_grid = F.floor((F.col("step") + F.col("grid")) / (AREA_STEPS + 1))
+    close = F.when(F.col("close") == "area", F.col("area")).otherwise(F.col("price"))
+    return (
+        described.withColumns({"lacking": lacking, "step": step})
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(ways)), f"array<struct<{way}>>")))
+        .where(F.col("lacking").bitwiseAND(F.col("needed")) == 0)
+        .select(
+            ID,
+            "market",
+            F.xxhash64("number", "market", *equal, in_grid).alias("cell"),
+            (F.col("lacking").bitwiseAND(F.col("gaps")) == F.col("gaps")).alias("anchor"),
+            close.alias("value"),
+            "tolerance",
+        )
     )
 
 
@@ -187,13 +197,15 @@ def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Each listing is linked only to the nearest anchor on either side in sorted order. Any anchor
     farther off but within tolerance is reached through that one, so the clusters are those that
-    comparing all pairs would give.
+    comparing all pairs would give. Whether two listings match depends on them alone, so further
+    listings never split a cluster.
     """
     described = materialize(describe_properties(staged, aliases))
+    cells = _in_cells(described)
+    can_match = ((F.count("*") > 1) & F.bool_or("anchor")).alias("can_match")
+    promising = materialize(cells.groupBy("cell").agg(can_match).where("can_match"))
     compared, count = materialize_counted(
-        _in_blocks(described)
-        .select(ID, "market", "anchor", F.inline(_comparisons()))
-        .where(present("cell", "value") & (F.col("tolerance") >= 0))
+        lookup(cells, promising, ["cell"], match_nulls=False).where("can_match")
     )
     anchor = F.when(F.col("anchor"), F.struct("value", ID))
     sides = {"below": Running("max", anchor, "before"), "above": Running("min", anchor, "after")}
@@ -210,9 +222,9 @@ def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 def match_reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match staged listings of one property despite new titles, misspellings, gaps and drift.
 
-    `cluster_reposts` needs exact agreement. Here places compare by their consonants, up to two
-    details may be missing, and price and area may move by less the more look-alikes a listing has.
-    Returns every listing with its ``cluster_id``, the smallest id in its cluster, and the
-    ``cluster_size``.
+    `cluster_reposts` needs exact agreement. Here places compare by their consonants, and one
+    listing of a pair may lack any two of city, district, floor, build year, rooms and area. Price
+    and area may move within fixed tolerances, which are narrower the more is lacking. Returns every
+    listing with its ``cluster_id``, the smallest id in its cluster, and the ``cluster_size``.
     """
     return match_listings(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))

@@ -4,6 +4,7 @@ The planted listings and their misspellings are made up.
 """
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -92,6 +93,52 @@ def test_planted_reposts_are_found_with_few_false_matches(spark, medium_data, tm
     assert merged <= 0.05 * recalled
 
 
+REPOSTS = {
+    "cheaper": lambda row: {"prix": round(0.95 * row["prix"])},
+    "cheaper without district": lambda row: {"prix": round(0.95 * row["prix"]), "quartier": None},
+    "cheaper and larger": lambda row: {"prix": 0.97 * row["prix"], "surface": row["surface"] + 1},
+    "without area": lambda row: {"surface": None},
+    "without city": lambda row: {"ville": None},
+    "without district and year": lambda row: {"quartier": None, "annee_construction": None},
+}
+
+
+def repost_of(row: dict, kind: str) -> dict:
+    return {**row, "annonce_id": f"{kind}/{row['annonce_id']}", "titre": kind, **REPOSTS[kind](row)}
+
+
+def test_unrelated_listings_never_split_a_match(spark, tmp_path):
+    originals = [{"annonce_id": str(n), **FLAT, "etage": float(n)} for n in range(len(REPOSTS))]
+    reposts = list(map(repost_of, originals, REPOSTS))
+    larger = [
+        {**row, "annonce_id": f"{row['annonce_id']}+{n}"}
+        | {"surface": 200 * 1.04**n, "prix": 3e6 * 1.04**n}
+        for row in originals
+        for n in range(80)
+    ]
+    found = clusters(spark, tmp_path, originals + reposts + larger)
+    assert found == {name: name.rpartition("/")[2] for name in found}
+
+
+def test_every_kind_of_repost_is_found_in_a_whole_table(spark, medium_data, tmp_path):
+    staged = pq.read_table(f"{medium_data}/annonces_staged.parquet").to_pylist()
+    complete = [row for row in staged if None not in row.values() and row["prix"] > 1]
+    chance = random.Random(2)
+    planted = [repost_of(row, kind) for kind in REPOSTS for row in chance.sample(complete, 100)]
+    # Strangers resemble a real listing, but were built in another year and cost a fifth more.
+    strangers = [
+        {**row, "annonce_id": f"stranger {n}", "titre": "Autre bien", "prix": 1.2 * row["prix"]}
+        | {"annee_construction": row["annee_construction"] - 1}
+        for n, row in enumerate(chance.sample(complete, 500))
+    ]
+    found = clusters(spark, tmp_path, staged + planted + strangers)
+    names = [row["annonce_id"].partition("/") for row in planted]
+    recalled = Counter(kind for kind, _, own in names if found[f"{kind}/{own}"] == found[own])
+    assert all(recalled[kind] >= 95 for kind in REPOSTS), recalled
+    real = {found[row["annonce_id"]] for row in staged}
+    assert sum(found[row["annonce_id"]] in real for row in strangers) <= 0.03 * len(strangers)
+
+
 def test_planted_errors_rank_first_with_their_reason(spark, medium_data, tmp_path):
     listings = pq.read_table(f"{medium_data}/annonces_clean.parquet").to_pylist()
     flat = {"ville": "Casablanca", "type_bien": "Appartement", "transaction": "Vente", "etage": 2}
