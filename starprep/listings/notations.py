@@ -1,6 +1,8 @@
 """How sellers write numbers and dates, as rules that rewrite lower-case text to strict notation.
 
 Only texts with a single meaning have a rule. ``3+``, ``2010-2012`` and ``1,250`` have none.
+One dot before three digits groups thousands if a unit follows, as in ``850.000 DH``, and is a
+decimal point if a multiplier does, as in ``1.250M``.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ _COUNTS = ("aucune?", "une?", "deux", "trois", "quatre", "cinq", "six", "sept",
 _SEPARATORS = {
     r"(?<=\d)\h(?=\d{3}(?!\d))": "",  # 1 250 000
     r"\A(\d{1,3})\.(\d{3})\.(\d{3})(?![\d.])": "$1$2$3",  # 1.250.000
+    r"\A([1-9]\d{0,2})\.(\d{3})(?=,\d| ?(?:mad|d|m[²2]))": "$1$2",  # 850.000 DH
     r"\A(\d+),(\d{1,2})(?![\d,])": "$1.$2",  # 72,5
 }
 _ROOMS = {rf"\A{word}\z": str(count) for count, word in enumerate(_COUNTS)}
@@ -53,6 +56,9 @@ DAYS_AGO = {
 DAYS_AGO_PATTERN = r"\Ail y a (\d{1,4}) jours?\z"
 
 # How titles state an area ("98 m²"), a district ("... - Agdal réf. 12") and a transaction.
-TITLE_AREA = r"(?:^| )([0-9]{1,6}) ?m[²2]"
+TITLE_AREA = r"(?:^|\h)([1-9]\d{0,2}(?:[\h.]\d{3}){1,2}|[1-9]\d{0,5})\h?m[²2]"
+# After these words a number may be their own, or the thousands of an area: "lot 2 150 m²".
+_NUMBERED = r"(?:[ée]tage|\b(?:lot|bloc|tranche|n°|r[ée]f\.?))"
+TITLE_UNCLEAR_AREA = _NUMBERED + r"\h?\d{1,3}\h[1-9]\d\d\h?m[²2]"
 TITLE_DISTRICT = r" - ([^-]+?)(?: réf\. [0-9]+)?$"
 TITLE_TRANSACTIONS = {"à louer": RENTAL, "à vendre": SALE}

@@ -6,6 +6,8 @@ price histories, the stock on offer and time on the market.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,6 @@ from starprep.operators.spells import as_spells, unite_spells
 from starprep.plans.cleaning import standardize_cities
 from starprep.sources.tables import save
 
-# A price that moves by more than this factor from month to month was mistyped, not changed.
-WIDEST_MONTHLY_MOVE = 2
-
 
 def priced_sightings(records: DataFrame) -> DataFrame:
     """The records that have an id, a collection time and a usable price, which becomes a number."""
@@ -82,13 +81,18 @@ def price_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def same_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_listing_price_index(
+    spark: SparkSession, data_dir: str, widest_move: float = math.inf
+) -> DataFrame:
     """Build a monthly index of asking prices by comparing each listing only with itself.
 
     No change in what is on offer can move it. Returns one row per transaction and month that has
     ``pairs``: listings seen in it and in the month before, each at its lowest price of the month.
     ``month_ratio`` is the geometric mean of their changes, and ``price_index`` chains those
     ratios from 100 (a Jevons index).
+
+    All pairs count. To keep mistyped prices out of the mean, give the factor ``widest_move``;
+    ``left_out`` tells how many of the pairs moved by more.
     """
     monthly = (
         _sales_and_rentals(_asking_prices(inputs.feed(spark, data_dir)))
@@ -99,11 +103,16 @@ def same_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     own_months = Window.partitionBy(ID, "transaction").orderBy("month")
     all_months = Window.partitionBy("transaction").orderBy("month")
     follows = F.lag("month").over(own_months) == F.add_months("month", -1)
+    counted = F.col("ratio").between(1 / widest_move, widest_move)
     return (
         monthly.withColumn("ratio", F.when(follows, F.col("prix") / F.lag("prix").over(own_months)))
-        .where(F.col("ratio").between(1 / WIDEST_MONTHLY_MOVE, WIDEST_MONTHLY_MOVE))
+        .where(present("ratio"))
         .groupBy("transaction", "month")
-        .agg(F.count("*").alias("pairs"), F.exp(F.avg(F.ln("ratio"))).alias("month_ratio"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count_if(~counted).alias("left_out"),
+            F.exp(F.avg(F.when(counted, F.ln("ratio")))).alias("month_ratio"),
+        )
         .withColumn("price_index", 100 * F.product("month_ratio").over(all_months))
     )
 

@@ -55,11 +55,10 @@ monthly AS (
            min(prix) AS prix
     FROM priced WHERE prix > 1 AND {_SALE_OR_RENTAL} GROUP BY ALL),
 links AS (
-    SELECT transaction, later.month, count(*) AS pairs,
+    SELECT transaction, later.month, count(*) AS pairs, 0::BIGINT AS left_out,
            geomean(later.prix / earlier.prix) AS month_ratio
     FROM monthly later JOIN monthly earlier USING (annonce_id, transaction)
     WHERE later.month = earlier.month + INTERVAL 1 MONTH
-          AND later.prix / earlier.prix BETWEEN 0.5 AND 2
     GROUP BY transaction, later.month)
 SELECT *, 100 * product(month_ratio) OVER (PARTITION BY transaction ORDER BY month) AS price_index
 FROM links

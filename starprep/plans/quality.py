@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
 from starprep.functions.derived import month_start, rounded_ratio
+from starprep.learning.holdout import held_out
 from starprep.listings import inputs, rules
 from starprep.listings.schema import (
     COLLECTED,
@@ -170,11 +171,13 @@ def backtest_label_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the group modes and medians with the values that listings state themselves.
 
-    Returns one row per filled column. Over the values ``compared``, ``hit_share`` and
-    ``mean_error`` estimate how far a filled value can be trusted.
+    A fifth of the listings is held out and judged by the statistics of the others. Returns one row
+    per filled column. Over the values ``compared``, ``hit_share`` and ``mean_error`` estimate how
+    far a filled value can be trusted.
     """
     prepared = prepare(inputs.staged(spark, data_dir), inputs.aliases(spark, data_dir))
-    fitted = materialize(impute.fit_fills(prepared, rules.GROUP_FILLS))
+    is_tested = held_out(F.lit(True), "fill_values")
+    fitted = materialize(impute.fit_fills(prepared.where(~is_tested), rules.GROUP_FILLS))
 
     def outcome(fill: impute.GroupFill) -> Column:
         stated, guess = F.col(fill.column), F.col(f"_fill_{fill.column}")
@@ -182,7 +185,7 @@ def backtest_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
         error = F.abs(stated.cast("double") - guess) if is_number else F.lit(None).cast("double")
         return F.struct((stated == guess).alias("hit"), error.alias("error"))
 
-    guessed = impute.with_fill_values(prepared, fitted, rules.GROUP_FILLS)
+    guessed = impute.with_fill_values(prepared.where(is_tested), fitted, rules.GROUP_FILLS)
     return (
         per_column(guessed, [], {fill.column: outcome(fill) for fill in rules.GROUP_FILLS})
         .groupBy("column_name")

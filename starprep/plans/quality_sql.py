@@ -4,7 +4,6 @@ from starprep.listings import sql
 from starprep.listings.rules import OUTLIER_COLUMNS
 from starprep.listings.schema import FIELDS, NUMBERS, STAR
 from starprep.listings.sql import ALL_FIELDS
-from starprep.plans.cleaning_sql import FILL_VALUES_SQL, cleaning_steps
 from starprep.plans.features_sql import PRICE_BAND, SIZE_BAND, UNIT_PRICE
 from starprep.plans.refresh_sql import FEED_STAGES
 from starprep.plans.staging_sql import SPLIT_LINES
@@ -124,20 +123,3 @@ SELECT ville, count(*) AS records, count(*) - count(annonce_id) AS without_id,
        count(annonce_id) FILTER (NOT is_repeat AND kept) AS facts
 FROM records GROUP BY ville
 """
-
-
-def _guesses(column: str) -> str:
-    is_text = column == "quartier"
-    error = "NULL::DOUBLE" if is_text else f"abs({column}::DOUBLE - fill_number)"
-    return f"""SELECT '{column}' AS column_name, {error} AS error,
-        {column} = {"fill_text" if is_text else "fill_number"} AS hit
-    FROM prepared p LEFT JOIN fills f ON f.column_name = '{column}'
-        AND (f.ville IS NULL OR f.ville = p.ville)
-        AND (f.type_bien IS NULL OR f.type_bien = p.type_bien)"""
-
-
-FILL_BACKTEST_SQL = f"""
-WITH {cleaning_steps("annonces_staged")}, fills AS ({FILL_VALUES_SQL})
-SELECT column_name, count(hit) AS compared, avg(hit::INT) AS hit_share, avg(error) AS mean_error
-FROM ({sql.each(_guesses, ["quartier", *NUMBERS[2:]], " UNION ALL ")}) GROUP BY column_name
-"""

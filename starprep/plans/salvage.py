@@ -15,9 +15,10 @@ from starprep.functions.parsing import parse_date, parse_number
 from starprep.functions.text import classify_keywords, normalize_text, rewrite
 from starprep.listings import inputs, notations, rules
 from starprep.listings.schema import COLLECTED, DATE, ID, NUMBERS, ORDER
-from starprep.operators import quantiles, rows
+from starprep.operators import rows
 from starprep.operators.joins import lookup
 from starprep.operators.outliers import fences, outside_fences
+from starprep.operators.peers import Norm, fit_norms, with_norms
 from starprep.operators.profile import commonest
 from starprep.plans.cleaning import standardize_cities
 from starprep.runtime import materialize
@@ -32,6 +33,9 @@ PRICE_SLIPS = (10, 100, 1000)
 LEAST_EXCESS = 5
 FEWEST_PEERS = 15
 
+# A listing is judged in the first of these segments that has so many, or else in the last.
+SEGMENTS = (("ville", "type_bien", "transaction"), ("type_bien", "transaction"), ("transaction",))
+
 
 def _in_plain_digits(text: str) -> Column:
     return F.translate(normalize_text(text), notations.ARABIC_DIGITS, "0123456789")
@@ -92,7 +96,8 @@ def recover_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("quartier").alias("title_quartier"))
         .where(F.col("named") != "")
     )
-    area = F.regexp_extract("titre", notations.TITLE_AREA, 1)
+    clear = F.regexp_replace("titre", notations.TITLE_UNCLEAR_AREA, "")
+    area = F.regexp_replace(F.regexp_extract(clear, notations.TITLE_AREA, 1), r"\D", "")
     titled = listings.withColumn("titre", normalize_text("titre")).withColumns(
         {
             "named": F.regexp_extract("titre", notations.TITLE_DISTRICT, 1),
@@ -144,28 +149,28 @@ def repair_price_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a price often stays within cleaning's limit and then distorts every average. Returns one
     row per clean listing whose unit price is far above the median of its city, type and
     transaction, and within their fences once divided by 10, 100 or 1000: that ``factor``, the
-    ``repaired_prix`` and the segment's ``median_prix_m2``.
+    ``repaired_prix`` and the segment's ``median_prix_m2``. Without a city, or with few peers in it,
+    a listing is judged in one of the coarser `SEGMENTS`.
     """
-    segment = ["ville", "type_bien", "transaction"]
     priced = (
         inputs.clean(spark, data_dir)
         .where((F.col("prix") > rules.HIGHEST_PLACEHOLDER_PRICE) & (F.col("surface") > 0))
-        .select(ID, *segment, "prix", rounded_ratio("prix", "surface").alias("unit_price"))
+        .select(ID, *SEGMENTS[0], "prix", rounded_ratio("prix", "surface").alias("unit_price"))
     )
-    quartiles = {"q1": 0.25, "median_prix_m2": 0.5, "q3": 0.75}
-    norms = quantiles.exact_quantiles(priced, "unit_price", segment, quartiles)
-    norms = norms.where(F.col("known") >= FEWEST_PEERS).withColumns(fences())
-    unit_price, median = F.col("unit_price"), F.col("median_prix_m2")
+    unit_price, median = F.col("unit_price"), F.col("median")
+    norms = [Norm("price", unit_price, SEGMENTS)]
     # A lower fence may lie below zero, so a repaired price must also stay near the median.
     fitting = [
         F.when(~outside_fences(unit_price / slip) & (unit_price / slip >= median / 2), slip)
         for slip in PRICE_SLIPS
     ]
     return (
-        lookup(priced, materialize(norms), segment)
+        with_norms(priced, materialize(fit_norms(priced, norms, FEWEST_PEERS)), norms)
+        .select("*", "price_norm.*")
+        .withColumns(fences())
         .where(unit_price > LEAST_EXCESS * median)
         .withColumn("factor", F.coalesce(*fitting))
         .where(present("factor"))
         .withColumn("repaired_prix", rounded_ratio("prix", "factor"))
-        .select(ID, "prix", "factor", "repaired_prix", "median_prix_m2")
+        .select(ID, "prix", "factor", "repaired_prix", median.alias("median_prix_m2"))
     )

@@ -3,10 +3,15 @@
 from starprep.listings import sql
 from starprep.plans.features_sql import UNIT_PRICE
 
+_AREA = r"(?:^| )([1-9]\d{0,2}(?:[ .]\d{3}){1,2}|[1-9]\d{0,5}) ?m[²2]"
+_UNCLEAR = r"([ée]tage|\b(lot|bloc|tranche|n°|r[ée]f\.?)) ?\d{1,3} [1-9]\d\d ?m[²2]"
+
 TITLE_FINDINGS_SQL = rf"""
 WITH listings AS (
     SELECT *, {sql.normalized("titre")} AS title, {sql.normalized("quartier")} AS district,
-           try_cast(regexp_extract(title, '(?:^| )([0-9]{{1,6}}) ?m[²2]', 1) AS INT) AS area,
+           regexp_replace(regexp_replace(title, '[\t\p{{Zs}}]', ' ', 'g'),
+                          '{_UNCLEAR}', '', 'g') AS clear,
+           try_cast(translate(regexp_extract(clear, '{_AREA}', 1), ' .', '') AS INT) AS area,
            nullif(regexp_extract(title, ' - ([^-]+?)(?: réf\. [0-9]+)?$', 1), '') AS named,
            CASE WHEN title LIKE '%à louer%' THEN 'Location'
                 WHEN title LIKE '%à vendre%' THEN 'Vente' END AS deal
@@ -40,15 +45,18 @@ FROM named LEFT JOIN cities USING (district) WHERE ville IS NULL
 
 SLIPPED_PRICES_SQL = f"""
 WITH listings AS (
-    SELECT *, [ville, type_bien, transaction] AS segment, {UNIT_PRICE}::DOUBLE AS value
+    SELECT *, {UNIT_PRICE}::DOUBLE AS value,
+           unnest([[ville, type_bien, transaction], [type_bien, transaction], [transaction]])
+           AS segment
     FROM annonces_clean WHERE prix > 1 AND surface > 0),
 norms AS (
     SELECT segment, median(value) AS median_prix_m2, {sql.QUARTILES_AND_FENCES}
-    FROM listings GROUP BY segment HAVING count(value) >= 15),
-trials AS (
-    SELECT *, unnest([10, 100, 1000]) AS slip
-    FROM listings l JOIN norms n ON l.segment IS NOT DISTINCT FROM n.segment
-    WHERE value > 5 * median_prix_m2)
+    FROM listings WHERE list_count(segment) = len(segment)
+    GROUP BY segment HAVING count(value) >= 15 OR len(segment) = 1),
+judged AS (
+    FROM listings JOIN norms USING (segment)
+    QUALIFY len(segment) = max(len(segment)) OVER (PARTITION BY annonce_id)),
+trials AS (SELECT *, unnest([10, 100, 1000]) AS slip FROM judged WHERE value > 5 * median_prix_m2)
 SELECT annonce_id, prix, min(slip) AS factor, {sql.whole("prix / min(slip)")} AS repaired_prix,
        median_prix_m2
 FROM trials WHERE value / slip BETWEEN greatest(lower_fence, median_prix_m2 / 2) AND upper_fence
