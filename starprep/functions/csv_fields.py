@@ -18,7 +18,8 @@ MISSING_MARKERS = (
 )
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 
 def split_fields(line: ColumnLike) -> Column:
@@ -30,6 +31,21 @@ def split_fields(line: ColumnLike) -> Column:
     return F.when(plain, F.split(text, ",")).when(well_formed, F.transform(quoted, _unquote))
 
 
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a quote is open at just one end of the line."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def opens_field(line: Column) -> Column:
+    """Whether the line can begin a record and ends within a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line can begin within a quoted field and end a record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def _unquote(text: Column) -> Column:
     inner = text.substr(F.lit(2), F.length(text) - 2)
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)

@@ -40,6 +40,13 @@ def coerce_integer(column: ColumnLike) -> Column:
     return round_to_long(parse_number(column))
 
 
+def parse_whole(column: ColumnLike) -> Column:
+    """Like `coerce_integer`, but plain digits are read exactly and not as a double."""
+    text = as_column(column)
+    plain = F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast("long"))
+    return plain.otherwise(coerce_integer(text))
+
+
 def parse_date(column: ColumnLike, formats: Sequence[str] = ()) -> Column:
     """Text as a date; null if it is none.
 

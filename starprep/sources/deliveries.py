@@ -1,4 +1,4 @@
-"""Delivered CSV files, which hold one record per line and cannot be trusted.
+"""Delivered CSV files, which cannot be trusted.
 
 Files are read as text, so Spark splits a large one among many tasks and a broken line harms no
 other. *Lines* are rows of ``file_name``, ``line_no`` (from 1) and ``line_text``.
@@ -6,38 +6,57 @@ other. *Lines* are rows of ``file_name``, ``line_no`` (from 1) and ``line_text``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starprep.functions import csv_fields
 from starprep.functions.columns import present
 from starprep.functions.csv_fields import null_if_missing, split_fields
+from starprep.operators.joins import lookup
+from starprep.operators.ordering import Running, with_running
+from starprep.operators.rows import SchemaError
+from starprep.runtime import log, materialize, materialize_counted
+from starprep.sources import files
 from starprep.sources.file_order import file_block, number_rows
 
-# Only a line feed ends a line; a carriage return before it is dropped, any other is content.
+# Only a line feed ends a line; a carriage return at the end of a record is dropped.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 TEXT_SCHEMA = "value string"
 
 _BYTE_ORDER_MARK = "\ufeff"
+_REJECTED = ("file_name", "line_no", "line_text", "reason")
+_SHOWN_FILES = 5
+
+# A quote that stays open for more lines than this counts as broken, and its line is rejected.
+_MOST_RECORD_LINES = 100_000
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, located but not yet numbered."""
+    warn_of_hidden_files(spark, folder)
     reader = spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS)
     return locate_lines(reader.format("text").load(folder))
 
 
+def warn_of_hidden_files(spark: SparkSession, folder: str) -> None:
+    """Log the CSV files directly in ``folder`` that Spark passes over as unfinished uploads."""
+    system, pattern = files.locate(spark, files.join(folder, "[_.]*.{csv,CSV,csv.gz}"))
+    hidden = system.globStatus(pattern) or []
+    if hidden:
+        names = [hidden[i].getPath().getName() for i in range(min(len(hidden), _SHOWN_FILES))]
+        log.warning("%d files are not loaded while named like %s", len(hidden), ", ".join(names))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder``, with their overall order as ``row_ord``."""
-    return number_rows(scan_lines(spark, folder))
+    return number_rows(_without_returns(scan_lines(spark, folder)))
 
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Prepare a text source, batch or stream, for `number_rows`."""
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(without_return.alias("line_text"), *file_block())
+    return text.select(F.col("value").alias("line_text"), *file_block())
 
 
 def parse_records(
@@ -45,24 +64,32 @@ def parse_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Split the result of `locate_lines` into accepted records and rejected lines.
 
-    Records have the ``fields`` as text, and ``row_ord``; short ones are padded with nulls.
+    Every line after the first is one record with the ``fields`` in this order, whatever the header
+    says. Records have those fields as text, and ``row_ord``; short ones are padded with nulls.
     Rejected lines have a ``reason``: ``broken_quoting``, ``too_many_fields`` or ``missing_id``.
-    Headers and empty lines are neither. Each line is split once, however often the two are read.
+    Empty lines are neither. Each line is split once, however often the two are read.
     """
-    reason = (
-        F.when(F.col("_fields").isNull(), "broken_quoting")
-        .when(F.size("_fields") > len(fields), "too_many_fields")
-        .when(F.col(key).isNull(), "missing_id")
-    )
-    split = (
-        located.withColumn("_fields", split_fields("line_text"))
-        .withColumns({name: null_if_missing(F.get("_fields", i)) for i, name in enumerate(fields)})
-        .withColumns({"reason": reason, "line_text": F.when(present(reason), F.col("line_text"))})
-    )
-    body = number_rows(split.drop("_fields")).where(F.col("line_no") != 1)
-    accepted = body.where(~present("reason")).drop("line_text", "reason")
-    rejected = body.where(present("reason") & (F.col("line_text") != ""))
-    return accepted, rejected.select("file_name", "line_no", "line_text", "reason")
+    places = {name: F.lit(place) for place, name in enumerate(fields)}
+    return _by_verdict(number_rows(_judged(located, places, F.lit(len(fields)), key)))
+
+
+def parse_by_header(
+    located: DataFrame, fields: Sequence[str], key: str, required: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Like `parse_records`, but each file's header names its columns and quotes may span lines.
+
+    A field that a file lacks is null, and a column ``row_ord`` replaces the order of the files.
+    Raises `SchemaError` if a header lacks ``key`` or a ``required`` field, or if it repeats a
+    column or names an unknown one.
+    """
+    lines = number_rows(located).withColumn("_file", F.col("row_ord") - F.col("line_no"))
+    known = [*fields, "row_ord"]
+    layouts = _layouts(lines, known, [key, *required])
+    records = lookup(_join_quoted_lines(lines), layouts, ["_file"], match_nulls=False)
+    places = {name: F.col("_places")[i] for i, name in enumerate([*fields, "_stated_order"])}
+    judged = _judged(records, places, F.col("_width"), key)
+    order = F.coalesce(F.col("_stated_order").try_cast("bigint"), "row_ord")
+    return _by_verdict(materialize(judged.select(*_REJECTED, *fields, order.alias("row_ord"))))
 
 
 def audit_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -84,3 +111,98 @@ def audit_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
         F.count_if(width == len(fields)).alias("full_lines"),
         F.count_if(width > len(fields)).alias("long_lines"),
     )
+
+
+def _without_returns(lines: DataFrame) -> DataFrame:
+    line = F.col("line_text")
+    shortened = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.withColumn("line_text", shortened)
+
+
+def _judged(records: DataFrame, places: Mapping[str, Column], width: Column, key: str) -> DataFrame:
+    """Add the fields at their ``places``, and any ``reason``. Only a rejected text is kept."""
+    reason = (
+        F.when(F.col("_fields").isNull(), "broken_quoting")
+        .when(F.size("_fields") > width, "too_many_fields")
+        .when(F.col(key).isNull(), "missing_id")
+    )
+    return (
+        _without_returns(records)
+        .withColumn("_fields", split_fields("line_text"))
+        .withColumns({name: null_if_missing(F.get("_fields", at)) for name, at in places.items()})
+        .withColumns({"reason": reason, "line_text": F.when(present(reason), F.col("line_text"))})
+        .drop("_fields")
+    )
+
+
+def _by_verdict(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    body = judged.where(F.col("line_no") != 1)
+    accepted = body.where(~present("reason")).drop("line_text", "reason")
+    return accepted, body.where(present("reason") & (F.col("line_text") != "")).select(*_REJECTED)
+
+
+def _layouts(lines: DataFrame, known: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Per ``_file``: its ``_width``, and the ``_places`` of the known columns, -1 where absent."""
+    names = split_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))).alias("names")
+    first_lines = _without_returns(lines.where(F.col("line_no") == 1))
+    headers = first_lines.select("_file", "file_name", names)
+    is_sound = F.coalesce(
+        (F.array_size(F.array_intersect("names", F.lit(list(known)))) == F.array_size("names"))
+        & (F.array_size(F.array_except(F.lit(list(required)), "names")) == 0),
+        F.lit(False),
+    )
+    headers, refused = materialize_counted(headers, where=~is_sound)
+    if refused:
+        shown = headers.where(~is_sound).orderBy("_file").take(_SHOWN_FILES)
+        raise SchemaError(
+            f"{refused} headers lack one of {sorted(set(required))} or have a column that is "
+            f"unknown or repeated, such as {[(row.file_name, row.names) for row in shown]}"
+        )
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in known])
+    return headers.select("_file", F.size("names").alias("_width"), places.alias("_places"))
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans into one, which takes the place of the first.
+
+    Only the few lines with an odd number of quotes can begin or end such a record, so only they
+    are put in order. A line that can only begin one, or only end one, settles whether a quote is
+    open after it; a line that can do either reverses that. A record that was cut off therefore
+    spoils no other.
+    """
+    text, turns = F.col("line_text"), F.col("opens") & F.col("closes")
+    marks, count = materialize_counted(
+        lines.where(csv_fields.has_odd_quotes(text)).select(
+            "_file",
+            "row_ord",
+            csv_fields.opens_field(text).alias("opens"),
+            csv_fields.closes_field(text).alias("closes"),
+        )
+    )
+    if not count:
+        return lines
+
+    def along_file(df: DataFrame, **columns: Running) -> DataFrame:
+        return with_running(df, columns, ["row_ord"], ["_file"], count)
+
+    parity = (F.col("opens").cast("int") + F.col("turned")).alias("parity")
+    marks = along_file(
+        materialize(along_file(marks, turned=Running("sum", turns.cast("int")))),
+        settled=Running("max", F.when(~turns, F.struct("row_ord", parity))),
+        next=Running("min", F.struct("row_ord", "closes"), "after"),
+    )
+    is_open = (F.col("turned") + F.coalesce("settled.parity", F.lit(0))) % 2 == 1
+    ends = F.col("next.closes") & (F.col("next.row_ord") - F.col("row_ord") < _MOST_RECORD_LINES)
+    spanned = marks.where(is_open & ends).select(
+        F.col("row_ord").alias("_first"),
+        F.explode(F.sequence("row_ord", "next.row_ord")).alias("row_ord"),
+    )
+    marked = lookup(lines, materialize(spanned), ["row_ord"], match_nulls=False)
+    in_order = F.sort_array(F.collect_list(F.struct("row_ord", "line_text")))["line_text"]
+    joined = (
+        marked.where(present("_first"))
+        .groupBy("_first", "_file", "file_name")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+        .withColumnRenamed("_first", "row_ord")
+    )
+    return marked.where(~present("_first")).drop("_first").unionByName(joined)

@@ -1,4 +1,8 @@
-"""Giving rows the order of the files that hold them, which Spark's scans do not keep."""
+"""Giving rows the order of the files that hold them, which Spark's scans do not keep.
+
+A file that is too long for one writer may come in pieces. Each piece lies alone in a folder
+``file=<its file's name as hexadecimal UTF-8>/first_line=<the number of its first line>``.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from starprep.operators.ordering import Running, with_running
 from starprep.runtime import materialize, materialize_counted
 
 _BLOCK = ["_path", "_block"]
+_PIECE = r"/file=([0-9A-Fa-f]++)/first_line=(-?[0-9]++)/[^/]++\z"
 
 
 def file_block() -> list[Column]:
@@ -28,19 +33,25 @@ def number_rows(scan: DataFrame) -> DataFrame:
     are stored once with the task's counter, which then holds however often they are read.
     """
     rows = materialize(scan.withColumn("_counter", F.monotonically_increasing_id()))
-    encoded_name = F.substring_index("_path", "/", -1)
+    is_piece = F.col("_path").rlike(_PIECE)
+    encoded_name = F.replace(F.substring_index("_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    name = F.when(is_piece, F.unhex(F.regexp_extract("_path", _PIECE, 1)).cast("string"))
+    first_line = F.when(is_piece, F.regexp_extract("_path", _PIECE, 2).cast("long")).otherwise(1)
+    so_far = F.sum("_rows").over(Window.partitionBy("_path").orderBy("_block"))
     blocks, count = materialize_counted(
         rows.groupBy(*_BLOCK)
         .agg(F.count("*").alias("_rows"), F.max("_counter").alias("_last_counter"))
         .withColumns(
             {
-                "file_name": F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))),
-                "_last_in_file": F.sum("_rows").over(Window.partitionBy("_path").orderBy("_block")),
+                "file_name": name.otherwise(F.url_decode(encoded_name)),
+                "_whole_path": F.regexp_replace("_path", _PIECE, ""),
+                "_last_in_file": first_line - 1 + so_far,
             }
         )
     )
     overall = {"_last_overall": Running("sum", "_rows")}
-    blocks = materialize(with_running(blocks, overall, ["file_name", *_BLOCK], rows=count))
+    in_order = ["file_name", "_whole_path", "_last_in_file"]
+    blocks = materialize(with_running(blocks, overall, in_order, rows=count))
     to_go = F.col("_last_counter") - F.col("_counter")
     return lookup(rows, blocks, _BLOCK, match_nulls=False).select(
         "file_name",
