@@ -14,16 +14,19 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from starprep.learning import labels, numbers, prices, segments
+from starprep.listings import inputs
 from starprep.listings.schema import FIELDS
 from starprep.listings.warehouse import Warehouse
 from starprep.plans import (
     anomalies,
     cleaning,
+    database_stages,
     estimates,
     expectations,
     exploration,
     exports,
     features,
+    handoffs,
     incremental,
     lifecycle,
     maintenance,
@@ -45,7 +48,7 @@ from starprep.streaming import loading, monitoring
 from starprep.streaming.runner import Pace
 
 _JOB_MODULES = (
-    staging, cleaning, features, star, refresh, incremental, maintenance, exports,
+    staging, cleaning, features, star, refresh, incremental, maintenance, exports, database_stages,
     exploration, estimates, quality, expectations, spellings, anomalies, reposts,
     repairs, salvage, market, lifecycle, loading, monitoring,
     labels, numbers, prices, segments, steps,
@@ -100,12 +103,34 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     ).run(options.resume)
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    feed, warehouse = inputs.read_feed(spark, options.input), Warehouse(spark, options.output)
+    incremental.refresh_with_load(feed, warehouse, options.aliases, options.as_of_year)
+
+
+def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
+    handoffs.enrich_handoff(options.input, Warehouse(spark, options.output), options.as_of_year)
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> None:
+    handoffs.load_handoff(options.input, Warehouse(spark, options.output))
+
+
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     connection = Connection.from_environment()
     if connection is None:
         raise ValueError("name a database with DB_URL, or with DB_HOST and DB_NAME")
-    warehouse = Warehouse(spark, options.output)
-    database = Database(spark, connection, options.schema)
+    return Database(spark, connection, options.schema)
+
+
+def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
+    database, warehouse = _database(spark, options), Warehouse(spark, options.output)
+    aliases = cleaning.keep_aliases(warehouse, options.aliases)
+    database_stages.clean_from_database(database, aliases, warehouse)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    database, warehouse = _database(spark, options), Warehouse(spark, options.output)
     exports.publish_star(refresh.refreshed_star(warehouse), database, warehouse).show()
 
 
@@ -161,9 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     reload = command("refresh", _refresh, "run all four stages", f"{deliveries}, or a Parquet feed")
     formats = get_args(refresh.SourceFormat)
     reload.add_argument("--format", choices=formats, default="csv", help="how the input is stored")
-    reload.add_argument("--aliases", help="Parquet table of city aliases; by default built in")
     reload.add_argument("--resume", action="store_true", help="keep the stages that are finished")
 
+    load = command("load", _load, "merge one load into the warehouse", "a Parquet feed")
+    enrich = command("enrich", _enrich, "run the feature stage alone", "a clean CSV hand-off")
+    command("model", _model, "reload the star alone", "a feature CSV hand-off")
+    clean = command("clean", _clean, "clean the staging table of the database in DB_*")
+    clean.add_argument("--schema", default=database_stages.DATABASE_SCHEMA, help="its schema")
+
     publish = command("publish", _publish, "load the refreshed star into the database in DB_*")
     publish.add_argument("--schema", default=exports.DATABASE_SCHEMA, help="the database schema")
 
@@ -180,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
         help="another argument of the job, such as days=30 or strict=true",
     )
 
-    for dated in (reload, run):
+    for respelling in (reload, load, clean):
+        respelling.add_argument("--aliases", help="Parquet table of city aliases")
+    for dated in (reload, load, enrich, run):
         dated.add_argument(
             "--as-of-year", type=int, default=date.today().year, help="the year that ages count to"
         )

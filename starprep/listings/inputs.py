@@ -1,7 +1,8 @@
 """The tables that jobs read.
 
-A data folder holds each as ``<name>.parquet``: one file, or a folder of files. A warehouse that a
-refresh has filled can stand in for one, so that checks and reports run on what was just loaded.
+A data folder holds each as ``<name>.parquet``: one file, or a folder of files. A warehouse that
+a refresh or incremental loads have filled can stand in for one, so that checks and reports run on
+what was just loaded.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starprep.listings import schema
+from starprep.listings import merged, schema
+from starprep.listings.merged import MergedTables
 from starprep.operators.dimensions import Dimension, Star
 from starprep.operators.rows import project, require_columns
 from starprep.sources import files
@@ -51,12 +53,18 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table: one row per listing, with typed numbers and uncleaned texts."""
+    own = MergedTables(spark, data_dir)
+    match own.note("staging").get("table"):
+        case merged.UPSERTED:
+            return project(own.staging.read(), schema.STAGED)
+        case merged.APPENDED as table:
+            return spark.read.schema(schema.STAGED).parquet(files.join(data_dir, "staging", table))
     return _read(spark, data_dir, STAGED, schema.STAGED)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean listings, typed and filled. ``row_ord`` sorts them as their hand-off does."""
-    if _locate(spark, data_dir, CLEAN) == table_path(data_dir, CLEAN):
+    if locate(spark, data_dir, CLEAN) == table_path(data_dir, CLEAN):
         return _read(spark, data_dir, CLEAN, schema.CLEAN)
     stored = _read(spark, data_dir, CLEAN, schema.CLEAN_BY_DATE)
     return stored.withColumnRenamed(schema.DATE_ORDER, schema.ORDER)
@@ -69,7 +77,7 @@ def read_aliases(spark: SparkSession, path: str) -> DataFrame:
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's city aliases."""
-    return read_aliases(spark, _locate(spark, data_dir, ALIASES))
+    return read_aliases(spark, locate(spark, data_dir, ALIASES))
 
 
 def star(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Star:
@@ -77,7 +85,11 @@ def star(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> Star:
 
     The fact's measures keep their stored width, which may be 32 or 64 bits.
     """
-    fact = spark.read.parquet(_locate(spark, data_dir, schema.STAR.fact_table))
+    own = MergedTables(spark, data_dir)
+    if own.note("star"):
+        stored = own.star(*dimensions)
+        return Star(schema.STAR, project(stored.fact, schema.FACT), stored.members)
+    fact = spark.read.parquet(locate(spark, data_dir, schema.STAR.fact_table))
     require_columns(fact, schema.FACT.names)
     members = {
         one: _read(spark, data_dir, one.table, schema.MEMBERS[one])
@@ -91,8 +103,15 @@ def facts(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFra
     return star(spark, data_dir, *dimensions).flatten()
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table is, in a data folder or else in a warehouse."""
+def holds(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder or a warehouse has a table, in any of its forms."""
+    layer = {STAGED: "staging", schema.STAR.fact_table: "star"}.get(name)
+    is_merged = bool(layer and MergedTables(spark, data_dir).note(layer))
+    return is_merged or files.exists(spark, locate(spark, data_dir, name))
+
+
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is, in a data folder or else in a fully refreshed warehouse."""
     usual = table_path(data_dir, name)
     if name not in IN_WAREHOUSE or files.exists(spark, usual):
         return usual
@@ -101,4 +120,4 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(_locate(spark, data_dir, name))
+    return spark.read.schema(declared).parquet(locate(spark, data_dir, name))

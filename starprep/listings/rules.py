@@ -63,6 +63,3 @@ SIZE_LABELS = ("Petit", "Moyen", "Grand")
 
 # A listing that goes unseen for longer than this has left the market.
 LONGEST_SILENCE = timedelta(days=14)
-
-# The year that the jobs over a data folder count ages to, so that their reruns agree.
-REPORTING_YEAR = 2025

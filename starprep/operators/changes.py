@@ -1,4 +1,4 @@
-"""Comparing and merging keyed tables, and the history of a changing value."""
+"""Comparing keyed tables, and the history of a changing value."""
 
 from __future__ import annotations
 
@@ -14,54 +14,28 @@ from starprep.runtime import materialize_counted
 
 
 def pair_by_key(
-    old: DataFrame,
-    new: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    order: Sequence[str] = (),
-    last: bool = False,
+    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:
     """One row per key of either table, with each side's row as a struct; null if it has none.
 
-    ``old`` is unique by key. If ``new`` repeats one, its first row in ``order`` counts, or its
-    ``last``. Where both sides have the key, ``changed_fields`` names the columns that differ; null
-    equals null. One aggregation both collapses the repeats and pairs the sides, so each row is
-    shuffled at most once and a hot key sends one row per task.
+    ``old`` is unique by key. If ``new`` repeats one, its first row in ``order`` counts. Where both
+    sides have the key, ``changed_fields`` names the columns that differ; null equals null. One
+    aggregation both collapses the repeats and pairs the sides, so each row is shuffled at most once
+    and a hot key sends one row per task.
     """
     before, after = F.col("old"), F.col("new")
     both_sides = old.select(key, F.struct(*columns).alias("old")).unionByName(
         new.select(key, F.struct(*order, F.struct(*columns).alias("_row")).alias("new")),
         allowMissingColumns=True,
     )
-    chosen = F.max(after) if last else F.min(after)
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in columns})
     return (
         both_sides.groupBy(sort_prefix([key]), key)
-        .agg(F.max(before).alias("old"), chosen["_row"].alias("new"))
+        .agg(F.max(before).alias("old"), F.min(after)["_row"].alias("new"))
         .select(key, "old", "new", F.when(present("old", "new"), differing).alias("changed_fields"))
     )
 
 
-def upsert(
-    old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
-    """Let each key's last new row in ``order`` replace its old row, whole, or add it.
-
-    ``action`` is ``inserted``, ``updated``, ``resent`` (replaced by an equal row) or ``kept``.
-    """
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("changed_fields") == "", "resent")
-        .otherwise("updated")
-    )
-    return (
-        pair_by_key(old, new, key, columns, order, last=True)
-        .select(key, F.coalesce("new", "old").alias("row"), action.alias("action"))
-        .select(key, "row.*", "action")
-    )
-
-
 def value_history(df: DataFrame, key: str, value: str, time: str, tiebreak: str) -> DataFrame:
     """One row per run of equal, non-null values of a key, as in a type 2 dimension.
 

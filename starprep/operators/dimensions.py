@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
-from starprep.operators.joins import lookup
+from starprep.operators.joins import lookup, sized
 from starprep.operators.keys import check_foreign_keys, require_none, require_primary_key
 from starprep.operators.ordering import nulls_last, with_position
 from starprep.runtime import in_parallel, materialize
@@ -120,23 +120,70 @@ def build_dimension(df: DataFrame, dimension: Dimension, order: str | None = Non
     return surrogate_keys(extract_dimension(df, dimension.attributes, order), dimension.key, order)
 
 
+def number_members(
+    df: DataFrame,
+    dimensions: Sequence[Dimension],
+    order: str | None = None,
+    stored: Mapping[Dimension, DataFrame] | None = None,
+    after: Mapping[str, int] | None = None,
+) -> dict[Dimension, DataFrame]:
+    """The members of several dimensions that occur in ``df``, from one scan, numbered and stored.
+
+    Members that are ``stored`` already are left out. The ids of a dimension count by first
+    appearance from 1, or from the number after the one that ``after`` gives for its key.
+    """
+    attributes = list(dict.fromkeys(name for one in dimensions for name in one.attributes))
+    # Spark's grouping id has a bit for each attribute that a grouping set leaves out.
+    bits = {name: 1 << place for place, name in enumerate(reversed(attributes))}
+    set_ids = {one: sum(bits[name] for name in bits.keys() - one.attributes) for one in dimensions}
+    sets = list({set_id: one.attributes for one, set_id in set_ids.items()}.values())
+    first = F.min(order or F.lit(0)).alias("_first")
+    members = df.groupingSets(sets, *attributes).agg(F.grouping_id().alias("_set"), first)
+    if stored:
+        marked = [
+            table.drop(one.key).withColumns({"_set": F.lit(set_ids[one]), "_stored": F.lit(True)})
+            for one, table in stored.items()
+        ]
+        members = (
+            _stacked([members, *marked])
+            .groupBy("_set", *attributes)
+            .agg(F.min("_first").alias("_first"), F.count("_stored").alias("_stored"))
+            .where(F.col("_stored") == 0)
+        )
+    natural = [part for name in attributes for part in nulls_last(name)]
+    parts, tiebreak = (natural, []) if order is None else (["_first"], natural)
+    numbered = materialize(with_position(members, parts, ["_set"], "_id", 1, tiebreak))
+
+    def members_of(one: Dimension) -> DataFrame:
+        ids = (F.col("_id") + (after or {}).get(one.key, 0)).alias(one.key)
+        return sized(numbered.where(F.col("_set") == set_ids[one]).select(ids, *one.attributes))
+
+    return {one: members_of(one) for one in dimensions}
+
+
+def greatest_ids(tables: Iterable[DataFrame], keys: Sequence[str]) -> dict[str, int]:
+    """For each of the ``keys``, the greatest value that any of the tables holds; at least 0."""
+    ids = _stacked([table.select(*set(keys).intersection(table.columns)) for table in tables])
+    return ids.agg(*[F.greatest(F.max(key), F.lit(0)).alias(key) for key in keys]).first().asDict()
+
+
 def new_members(
     df: DataFrame,
-    dimension: Dimension,
-    stored: DataFrame,
+    stored: Mapping[Dimension, DataFrame],
     order: str | None = None,
     fact: DataFrame | None = None,
-) -> DataFrame:
-    """The members that occur in ``df`` but not in ``stored``.
+) -> dict[Dimension, DataFrame]:
+    """For each dimension, the members that occur in ``df`` but not among those ``stored``.
 
-    Their ids are positive and follow the greatest one that ``stored`` or ``fact`` holds.
+    Their ids are positive and follow the greatest one that the dimension or ``fact`` holds.
     """
-    key = dimension.key
-    taken = stored.select(key) if fact is None else stored.select(key).union(fact.select(key))
-    start = max(taken.agg(F.max(key)).first()[0] or 0, 0) + 1
-    occurring = extract_dimension(df, dimension.attributes, order)
-    unseen = lookup_keys(occurring, dimension, stored).where(F.col(key).isNull()).drop(key)
-    return surrogate_keys(unseen, key, order, start)
+    holders = [*stored.values(), *([] if fact is None else [fact])]
+    after = greatest_ids(holders, [one.key for one in stored])
+    return number_members(df, list(stored), order, stored, after)
+
+
+def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def lookup_keys(
@@ -165,10 +212,5 @@ def build_fact(
 
 def model_star(df: DataFrame, spec: StarSpec, order: str | None = None) -> Star:
     """Split a flat table into freshly numbered dimensions and their fact."""
-
-    def numbered(dimension: Dimension) -> DataFrame:
-        return materialize(build_dimension(df, dimension, order))
-
-    tables = in_parallel(df.sparkSession, *[partial(numbered, one) for one in spec.dimensions])
-    members = dict(zip(spec.dimensions, tables))
+    members = number_members(df, spec.dimensions, order)
     return Star(spec, build_fact(df, spec, members, distinct=True), members)

@@ -77,29 +77,54 @@ class MedianFill:
 GroupFill = ModeFill | MedianFill
 
 
-def fit_fills(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
-    """Compute the fill values in one scan: a row per column and group with all keys present.
+class ValueCounts:
+    """The histograms behind some fills, per group, and those of any ``others`` over all rows.
 
-    The columns are ``column_name``, every key (null where a fill does not use it),
-    ``fill_text``, ``fill_number``, and the group's ``known`` and ``missing`` values.
+    ``others`` names further numeric expressions. One scan counts all of them, and they are stored.
     """
-    keys = list(dict.fromkeys(key for fill in fills for key in fill.by))
-    modes = [fill for fill in fills if isinstance(fill, ModeFill)]
-    medians = [fill for fill in fills if isinstance(fill, MedianFill)]
-    counts, stored = materialize_counted(_group_counts(df, fills, keys))
-    group, parts = ["column_name", *keys], []
-    if modes:
-        parts.append(_modes(counts.where(_is_one_of(modes)), group, modes))
-    if medians:
-        parts.append(_medians(counts.where(_is_one_of(medians)), group, stored))
-    return reduce(DataFrame.unionByName, parts).select(
-        "column_name",
-        *keys,
-        "fill_text",
-        "fill_number",
-        "known",
-        (F.col("rows") - F.col("known")).alias("missing"),
-    )
+
+    def __init__(
+        self, df: DataFrame, fills: Sequence[GroupFill], others: Mapping[str, Column] | None = None
+    ):
+        self._fills = fills
+        self._keys = list(dict.fromkeys(key for fill in fills for key in fill.by))
+        counts = _group_counts(df, fills, self._keys, others or {})
+        self._counts, self._stored = materialize_counted(counts)
+
+    def fill_values(self) -> DataFrame:
+        """A row per column and group with all keys present.
+
+        The columns are ``column_name``, every key (null where a fill does not use it),
+        ``fill_text``, ``fill_number``, and the group's ``known`` and ``missing`` values.
+        """
+        modes = [fill for fill in self._fills if isinstance(fill, ModeFill)]
+        medians = [fill for fill in self._fills if isinstance(fill, MedianFill)]
+        group, parts = ["column_name", *self._keys], []
+        if modes:
+            parts.append(_modes(self._counts.where(_is_one_of(modes)), group, modes))
+        if medians:
+            parts.append(_medians(self._counts.where(_is_one_of(medians)), group, self._stored))
+        missing = (F.col("rows") - F.col("known")).alias("missing")
+        fitted = reduce(DataFrame.unionByName, parts)
+        return fitted.select(*group, "fill_text", "fill_number", "known", missing)
+
+    def histograms(self, *others: str) -> DataFrame:
+        """The ``rows`` per ``column_name`` and ``value``, a double, for some of the others."""
+        chosen = self._counts.where(F.col("column_name").isin(*others))
+        return chosen.select("column_name", F.col("other").alias("value"), "rows")
+
+    def filled_histograms(self, fills: Sequence[MedianFill], fitted: DataFrame) -> DataFrame:
+        """The same for filled columns, over the rows that are in a group. Values may repeat."""
+        group, chosen = ["column_name", *self._keys], _is_one_of(fills)
+        medians = sized(fitted.where(chosen).select(*group, "fill_number"))
+        value = F.coalesce("value", "fill_number").cast("double").alias("value")
+        counts = lookup(self._counts.where(chosen), medians, group)
+        return counts.select("column_name", value, "rows")
+
+
+def fit_fills(df: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
+    """Compute the fill values in one scan; see `ValueCounts.fill_values`."""
+    return ValueCounts(df, fills).fill_values()
 
 
 def with_fill_values(df: DataFrame, fitted: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
@@ -169,18 +194,25 @@ def _fill_value(df: DataFrame, fill: GroupFill) -> Column:
     return (F.bround("fill_number") if whole else F.col("fill_number")).cast(kind)
 
 
-def _group_counts(df: DataFrame, fills: Sequence[GroupFill], keys: Sequence[str]) -> DataFrame:
-    """The histograms of all fills: those of modes by ``text``, those of medians by ``value``."""
+def _group_counts(
+    df: DataFrame, fills: Sequence[GroupFill], keys: Sequence[str], others: Mapping[str, Column]
+) -> DataFrame:
+    """All histograms: of modes by ``text``, of medians by ``value``, the rest by ``other``."""
+    kinds = {"text": "string", "value": "long", "other": "double"}
+    unused = dict.fromkeys(keys, F.lit(None)) | {n: F.lit(None).cast(k) for n, k in kinds.items()}
+
+    def cell(name: Column, own: dict[str, Column]) -> Column:
+        named = [value.alias(field) for field, value in (unused | own).items()]
+        return F.struct(name.alias("column_name"), *named)
 
-    def cell(fill: GroupFill) -> Column:
+    def group_cell(fill: GroupFill) -> Column:
         own = {key: F.col(key) for key in fill.by}
         own["text" if isinstance(fill, ModeFill) else "value"] = F.col(fill.column)
-        unused = {"text": F.lit(None).cast("string"), "value": F.lit(None).cast("long")}
-        fields = dict.fromkeys(keys, F.lit(None)) | unused | own
-        named = [value.alias(name) for name, value in fields.items()]
-        return F.struct(F.when(present(*fill.by), fill.column).alias("column_name"), *named)
+        return cell(F.when(present(*fill.by), fill.column), own)
 
-    cells = df.select(F.inline(F.array(*map(cell, fills)))).where(present("column_name"))
+    overall = [cell(F.lit(name), {"other": value.cast("double")}) for name, value in others.items()]
+    cells = df.select(F.inline(F.array(*map(group_cell, fills), *overall)))
+    cells = cells.where(present("column_name"))
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
 
 

@@ -38,10 +38,27 @@ def lookup(
     """
     if fits_broadcast(table):
         return left_join(rows, F.broadcast(table), on, match_nulls)
+    return salted_lookup(rows, table, on, match_nulls)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], match_nulls: bool = False
+) -> DataFrame:
+    """`lookup` that never broadcasts, for a table that grows with ``rows``."""
     rows, table = _salt_frequent_keys(rows, table, on)
     return left_join(rows, table, [*on, "_salt"], match_nulls).drop("_salt")
 
 
+def match_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is (``"semi"``) or is not (``"anti"``) in a stored ``table``.
+
+    Within the broadcast limit ``rows`` are not shuffled. No key should be frequent in them.
+    """
+    keys = table.select(F.col(key).alias("_their_key"))
+    listed = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return rows.join(listed, rows[key] == keys["_their_key"], how)
+
+
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace the values of ``column`` that a table of (value, replacement) lists."""
     matched = lookup(df, aliases.toDF(column, "_replacement"), [column], match_nulls=False)

@@ -44,7 +44,7 @@ def column_names(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR) -> DataFrame:
     """The quartiles and fences of each column, from one scan. Nulls are ignored."""
-    return bounds_of(_ranked_columns(df, columns), ["column_name"], k)
+    return bounds_of(_ranked(_histograms(df, columns), columns), ["column_name"], k)
 
 
 def iqr_outliers(
@@ -75,7 +75,14 @@ def outlier_report(df: DataFrame, columns: Sequence[str], k: float = FENCE_FACTO
     There is a row per column and a row ``total``, in which a row counts once per offending
     column; its percentage can therefore pass 100.
     """
-    counts = _ranked_columns(df, columns)
+    return report_on_histograms(_histograms(df, columns), columns, k)
+
+
+def report_on_histograms(
+    histograms: DataFrame, columns: Sequence[str], k: float = FENCE_FACTOR
+) -> DataFrame:
+    """`outlier_report` from the ``rows`` of each ``column_name`` and ``value``, null included."""
+    counts = _ranked(histograms, columns)
     one_row_per_column = F.broadcast(bounds_of(counts, ["column_name"], k))
     is_total = F.grouping("column_name") == 1
     outliers = F.sum(F.when(outside_fences("value"), F.col("rows")).otherwise(0))
@@ -117,7 +124,10 @@ def replace_over_limit(df: DataFrame, limits: Mapping[str, float], by: Sequence[
     )
 
 
-def _ranked_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    counts = histogram(stack_columns(df, columns), "value", ["column_name"])
-    nothing = column_names(df.sparkSession, columns).withColumn("rows", F.lit(0))
+def _histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return histogram(stack_columns(df, columns), "value", ["column_name"])
+
+
+def _ranked(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    nothing = column_names(counts.sparkSession, columns).withColumn("rows", F.lit(0))
     return with_ranks(counts.unionByName(nothing, allowMissingColumns=True), ["column_name"])

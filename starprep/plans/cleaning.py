@@ -29,10 +29,12 @@ from starprep.listings.warehouse import Warehouse
 from starprep.operators import impute, outliers
 from starprep.operators.joins import apply_aliases, lookup
 from starprep.operators.rows import broken_limits, filter_ranges, per_column, within_limits
-from starprep.runtime import in_parallel, log, logged_step, materialize
+from starprep.runtime import in_parallel, log, logged_step, materialize, scratch_scope
+from starprep.sources import files
 from starprep.sources.csv_files import csv_sink
 from starprep.sources.tables import save
 
+_FILL_VALUES = "clean/fill_values"
 _DAY_AFTER_YEAR_9999 = 2_932_897
 _PLACES_PER_DAY = Decimal(2**64)
 
@@ -51,6 +53,15 @@ def built_in_aliases(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias(*schema.ALIASES.names))
 
 
+def keep_aliases(warehouse: Warehouse, path: str | None = None) -> DataFrame:
+    """Copy the aliases at ``path``, or else the built-in ones, into a warehouse for later jobs."""
+    spark, kept = warehouse.spark, warehouse.path(inputs.IN_WAREHOUSE[inputs.ALIASES])
+    if not path:
+        return save(built_in_aliases(spark), kept)
+    given = inputs.read_aliases(spark, path)
+    return given if files.lies_in(spark, path, kept) else save(given, kept)
+
+
 def fix_types(staged: DataFrame) -> DataFrame:
     """Parse the date and round every number but the area."""
     whole = {name: round_to_long(name) for name in WHOLE_NUMBERS}
@@ -86,8 +97,7 @@ def prepare(staged: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
 
 def store_fill_values(prepared: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Compute the group modes and medians and store them, to be inspected and reused."""
-    fitted = impute.fit_fills(prepared, rules.GROUP_FILLS)
-    return save(fitted, warehouse.path("clean", "fill_values"))
+    return save(impute.fit_fills(prepared, rules.GROUP_FILLS), warehouse.path(_FILL_VALUES))
 
 
 def fill_from_groups(
@@ -115,34 +125,70 @@ def _clean_folder(warehouse: Warehouse) -> str:
     return warehouse.path(inputs.IN_WAREHOUSE[inputs.CLEAN])
 
 
-def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Warehouse) -> DataFrame:
-    """Write the clean table, its CSV hand-off and the outlier report; return the table.
+class Cleaning:
+    """One cleaning of a staging table, which is scanned twice: for all statistics, then for rows.
 
-    Listings are shuffled only to sort the hand-off.
+    Making it runs the first scan and stores the fill values.
     """
-    prepared = prepare(staged, aliases).withColumn(DATE_ORDER, date_order())
-    with logged_step("cleaning: normalise, type and find fill values"):
-        fitted = store_fill_values(prepared, warehouse)
 
-    def report() -> None:
+    _FILLED = [fill for fill in rules.ROOM_FILLS if fill.column in rules.OUTLIER_COLUMNS]
+    _AS_STATED = [name for name in rules.OUTLIER_COLUMNS if name not in ROOMS_AND_FLOOR]
+
+    def __init__(self, staged: DataFrame, aliases: DataFrame | None, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._prepared = prepare(staged, aliases).withColumn(DATE_ORDER, date_order())
+        others = {
+            DATE: F.unix_date(DATE),
+            "untyped": F.col("type_bien").isNull(),
+            **{name: F.col(name) for name in self._AS_STATED},
+        }
+        with logged_step("cleaning: normalise, type and find fill values"):
+            self._counts = impute.ValueCounts(self._prepared, rules.GROUP_FILLS, others)
+            self._fitted = save(self._counts.fill_values(), warehouse.path(_FILL_VALUES))
+
+    def store_clean_table(self) -> DataFrame:
+        """Fill gaps, apply the limits and replace the clean table. No listing is shuffled."""
+        latest = F.date_from_unix_date(F.max("value").cast("int"))
+        dated = F.coalesce(DATE, self._counts.histograms(DATE).agg(latest).scalar())
+        with logged_step("cleaning: fill gaps and apply limits"):
+            filled = fill_from_groups(self._prepared, self._fitted).withColumn(DATE, dated)
+            plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
+            return save(plausible, _clean_folder(self._warehouse))
+
+    def report_outliers(self) -> None:
+        """Store and log the outlier report of the filled listings, from the histograms alone."""
+        names = F.explode(F.lit([fill.column for fill in self._FILLED]))
+        untyped = self._counts.histograms("untyped").where(F.col("value") == 1)
+        histograms = (
+            self._counts.histograms(*self._AS_STATED)
+            .union(self._counts.filled_histograms(self._FILLED, self._fitted))
+            .union(untyped.select(names, F.lit(None), "rows"))
+            .groupBy("column_name", "value")
+            .agg(F.sum("rows").alias("rows"))
+        )
         with logged_step("cleaning: report outliers"):
-            tested = fill_from_groups(apply_row_rules(staged), fitted, rules.ROOM_FILLS)
-            counts = outliers.outlier_report(tested, rules.OUTLIER_COLUMNS)
-            for row in warehouse.report("outliers", counts).collect():
+            report = outliers.report_on_histograms(histograms, rules.OUTLIER_COLUMNS)
+            for row in self._warehouse.report("outliers", report).collect():
                 percent = row.percent or 0
                 log.info("outliers in %s: %d (%.2f%%)", row.column_name, row.outliers, percent)
 
+
+def clean_staged(staged: DataFrame, aliases: DataFrame | None, warehouse: Warehouse) -> DataFrame:
+    """Write the clean table, its CSV hand-off and the outlier report; return the table.
+
+    Listings are shuffled only to sort the hand-off.
+    """
+
     def hand_off() -> DataFrame:
-        with logged_step("cleaning: fill gaps and apply limits"):
-            filled = impute.fill_sorted(fill_from_groups(prepared, fitted), DATE, fix_types(staged))
-            plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
-            clean = save(plausible, _clean_folder(warehouse))
+        clean = cleaning.store_clean_table()
         with logged_step("cleaning: write the hand-off"):
             in_date_order = clean.orderBy(DATE_ORDER, ID).select(*FIELDS)
             csv_sink(in_date_order, warehouse.path("handoff", "clean"))
         return clean
 
-    return in_parallel(warehouse.spark, hand_off, report)[0]
+    with scratch_scope(warehouse.spark):
+        cleaning = Cleaning(staged, aliases, warehouse)
+        return in_parallel(warehouse.spark, hand_off, cleaning.report_outliers)[0]
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -55,14 +55,11 @@ def hand_off_features(
 
 
 def enrich_listings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of_year: int | None = rules.REPORTING_YEAR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Add the figures that the dashboard slices by, and write them as the feature hand-off.
 
-    Returns each clean listing with ``prix_m2``, its age in ``as_of_year`` (None means this year),
+    Returns each clean listing with ``prix_m2``, its age in ``as_of_year`` (by default this year),
     its price and size bands, and the year, month and quarter of its publication. The same rows
     replace the CSV files in ``handoff/features``.
     """

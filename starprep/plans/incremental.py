@@ -1,46 +1,74 @@
 """Loading without a full reload: appends, merges and partial rewrites.
 
-These jobs never change the data folder. They keep a working copy in the output folder, which
-starts from the stored tables, so that each further run continues from the one before.
+These jobs never change the data folder. The first run copies the stored tables into the output
+folder, and each further run continues from the one before and writes only what it changes. If the
+data folder holds just the load, the copy starts from the warehouse's own tables. All other jobs
+can read the result by taking the warehouse as their data folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from starprep.functions.columns import present
 from starprep.functions.derived import month_start
-from starprep.listings import inputs, rules, schema
+from starprep.listings import inputs, merged, schema
+from starprep.listings.merged import FEED_ORDER, MergedTables
 from starprep.listings.schema import (
     COLLECTED,
     DATE,
+    DATE_ORDER,
     DETAILS,
     DIM_DATE,
     DIM_LOCATION,
     DIM_TRANSACTION,
+    FIELDS,
     ID,
     ORDER,
     STAR,
 )
 from starprep.listings.warehouse import Warehouse
-from starprep.operators.changes import pair_by_key, upsert
-from starprep.operators.dimensions import Dimension, Star, build_fact, new_members
-from starprep.operators.joins import lookup
+from starprep.operators.changes import pair_by_key
+from starprep.operators.dimensions import Star, build_fact, greatest_ids, number_members
+from starprep.operators.joins import lookup, match_keys
 from starprep.operators.keys import require_primary_key
-from starprep.operators.rows import project
+from starprep.operators.rows import dedup_by_key, project
+from starprep.plans import cleaning
 from starprep.plans.features import with_features
 from starprep.plans.staging import type_numbers, with_id, without_id
-from starprep.runtime import in_parallel, materialize, materialize_counted, observing
+from starprep.runtime import (
+    in_parallel,
+    logged_step,
+    materialize,
+    materialize_counted,
+    scratch_scope,
+)
 from starprep.sources import tables
-from starprep.sources.versioned import VersionedTable
+from starprep.sources.versioned import ACTION, REMOVED, KeyedTable
 
-_APPENDED = StructType([*schema.STAGED_FIELDS, *schema.columns(BooleanType(), "appended")])
-_UPSERTED = StructType([*schema.STAGED_FIELDS, *schema.columns(StringType(), "action")])
-_MERGED_FACT = StructType([*schema.FACT, *schema.columns(StringType(), "action")])
+_APPENDED = StructType([*schema.STAGED, *schema.columns(BooleanType(), "appended")])
 _SUMMARY_KEYS = ("month", "ville", "transaction")
+_SUMMARISED = StructType([schema.CLEAN[c] for c in (ID, DATE, "ville", "transaction", "prix")])
+
+
+def _origin(data_dir: str, warehouse: Warehouse, table: str) -> str:
+    """The folder that a working copy of ``table`` starts from."""
+    return data_dir if inputs.holds(warehouse.spark, data_dir, table) else warehouse.root
+
+
+def _take_over_staging(table: str, data_dir: str, warehouse: Warehouse) -> None:
+    """Make ``table`` the staging table that jobs read, with the aliases that they need."""
+    spark = warehouse.spark
+    if not inputs.holds(spark, warehouse.root, inputs.ALIASES):
+        given = inputs.holds(spark, data_dir, inputs.ALIASES)
+        path = inputs.locate(spark, data_dir, inputs.ALIASES)
+        cleaning.keep_aliases(warehouse, path if given else None)
+    MergedTables(spark, warehouse.root).take_over("staging", table=table)
 
 
 def append_unseen(feed: DataFrame, table: str, warehouse: Warehouse) -> int:
@@ -71,38 +99,73 @@ def append_new_listings(
     """Add the feed's unseen listings to a copy of the staging table and leave its rows alone.
 
     The load is repeated once to confirm that it is complete: the repeat must add nothing. Returns
-    the table, one row per listing, with ``appended`` true for those that came from the feed.
+    the table, one row per listing, with ``appended`` true for those that came from a feed.
     """
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
-    table = warehouse.table("staging", "annonces_appended", _APPENDED)
-    if not warehouse.history("staging_copied"):
-        stored = inputs.staged(spark, data_dir)
+    table = warehouse.table("staging", merged.APPENDED, _APPENDED)
+    if MergedTables(spark, warehouse.root).note("staging").get("table") != merged.APPENDED:
+        stored = inputs.staged(spark, _origin(data_dir, warehouse, inputs.STAGED))
         tables.table_reload(stored.withColumn("appended", F.lit(False)), table)
-        warehouse.record("staging_copied")
+        _take_over_staging(merged.APPENDED, data_dir, warehouse)
     if append_unseen(feed, table, warehouse) and append_unseen(feed, table, warehouse):
         raise RuntimeError(f"{table} still lacked listings after they were appended")
-    return tables.table_scan(spark, table)
+    return tables.table_scan(spark, table).drop(ORDER)
+
+
+def start_merged_staging(data_dir: str, warehouse: Warehouse) -> KeyedTable:
+    """The warehouse's merged staging table; unless it is in use, a new copy of the stored one."""
+    spark, own = warehouse.spark, MergedTables(warehouse.spark, warehouse.root)
+    if own.note("staging").get("table") != merged.UPSERTED:
+        origin = _origin(data_dir, warehouse, inputs.STAGED)
+        stored = tables.empty_frame(spark, schema.STAGED)
+        if inputs.holds(spark, origin, inputs.STAGED):
+            stored = inputs.staged(spark, origin)
+        own.staging.replace(stored.withColumns(dict.fromkeys((COLLECTED, FEED_ORDER), F.lit(None))))
+        _take_over_staging(merged.UPSERTED, data_dir, warehouse)
+    return own.staging
+
+
+def merge_feed(feed: DataFrame, table: KeyedTable, warehouse: Warehouse) -> None:
+    """Let each listing's newest record replace its stored row, unless that is newer still.
+
+    The feed is reduced first, and is compared only with the stored rows that it names.
+    """
+    newest = dedup_by_key(with_id(feed), [ID], [COLLECTED, ORDER], last=True)
+    age, details = F.struct(COLLECTED, FEED_ORDER), F.struct(*DETAILS)
+    action = (
+        F.when(F.col("stored_age").isNull(), "inserted")
+        .when(details.eqNullSafe(F.col("stored_details")), "unchanged")
+        .otherwise("updated")
+    )
+    is_correction = (age == F.col("stored_age")) & (F.col(ACTION) == "updated")
+    with scratch_scope(warehouse.spark):
+        quarantined, load = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.quarantine("staging", without_id(feed)),
+            lambda: materialize(type_numbers(newest).withColumn(FEED_ORDER, F.col(ORDER))),
+        )
+        stored = table.read(named_by=load)
+        stored = stored.select(ID, age.alias("stored_age"), details.alias("stored_details"))
+        changes = (
+            load.join(stored, ID, "left")
+            .withColumn(ACTION, action)
+            .where(F.col("stored_age").isNull() | (age > F.col("stored_age")) | is_correction)
+        )
+        counts = table.apply(changes, ("inserted", "updated"))
+    warehouse.record("staging_merged", **counts, quarantined=quarantined)
 
 
 def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the staging table: each listing's newest record wins.
 
-    Newest goes by collection time, so a late record displaces no fresher one of the same feed. The
-    merge becomes a new version, and the earlier one stays readable if it fails. Returns the table,
-    one row per listing, with an ``action`` of ``inserted``, ``updated`` or ``unchanged``.
+    Newest goes by collection time, so a late record displaces no fresher one, of this feed or an
+    earlier one. The table stays readable as it was if the merge fails. Returns it, one row per
+    listing, with this load's ``action``: ``inserted``, ``updated`` or ``unchanged``.
     """
     warehouse, feed = Warehouse(spark, output_dir), inputs.feed(spark, data_dir)
-    table = VersionedTable(spark, warehouse.path("staging", "annonces_merged"), _UPSERTED)
-    stored = table.read(initial=inputs.staged(spark, data_dir).withColumn("action", F.lit(None)))
-    merged = upsert(stored, type_numbers(with_id(feed)), ID, DETAILS, order=[COLLECTED, ORDER])
-    merged = merged.replace(["kept", "resent"], "unchanged", "action")
-    quarantined, counts = in_parallel(
-        spark,
-        lambda: warehouse.quarantine("staging", without_id(feed)),
-        lambda: _replace_counting(table, merged, ("inserted", "updated")),
-    )
-    warehouse.record("staging_merged", **counts, quarantined=quarantined)
-    return table.read()
+    table = start_merged_staging(data_dir, warehouse)
+    merge_feed(feed, table, warehouse)
+    return table.read().select(*FIELDS, ACTION).fillna({ACTION: "unchanged"})
 
 
 def diff_feed_against_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,82 +193,147 @@ def diff_feed_against_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_features(features: DataFrame, initial: Star, warehouse: Warehouse) -> Star:
-    """Merge enriched listings into the warehouse's versioned star, which starts as ``initial``.
+def start_merged_star(data_dir: str, warehouse: Warehouse) -> MergedTables:
+    """The warehouse's merged tables; unless their star is in use, with a copy of the stored one."""
+    spark, own = warehouse.spark, MergedTables(warehouse.spark, warehouse.root)
+    if own.note("star"):
+        return own
+    origin = _origin(data_dir, warehouse, STAR.fact_table)
+    if inputs.holds(spark, origin, STAR.fact_table):
+        stored = inputs.star(spark, origin)
+    else:
+        members = {one: tables.empty_frame(spark, schema.MEMBERS[one]) for one in STAR.dimensions}
+        stored = Star(STAR, tables.empty_frame(spark, schema.FACT), members)
+    held_by_facts, *_ = in_parallel(
+        spark,
+        partial(greatest_ids, [stored.fact], STAR.foreign_keys),
+        partial(require_primary_key, stored.fact, [ID], STAR.fact_table),
+        partial(own.fact.replace, stored.fact),
+        *[partial(table.replace, stored.members[one]) for one, table in own.dimensions.items()],
+    )
+    own.take_over("star", reserved_ids=held_by_facts)
+    return own
+
+
+def _keyed_facts(features: DataFrame, order: str, own: MergedTables) -> DataFrame:
+    """Store the members that enriched listings bring, then return their facts, checked and stored.
 
-    New members are stored before any fact uses them, so a run that stopped can be repeated.
-    Their ids lie above every id in the dimension or the fact: no orphan gains a member by chance.
+    New ids lie above every id of the dimension and of the first facts, so no orphan gains a member
+    by chance. Members precede the facts that use them, so a run that stopped can be repeated.
     """
-    spark = warehouse.spark
-    facts = VersionedTable(spark, warehouse.path("merged_star", STAR.fact_table), _MERGED_FACT)
-    stored_facts = facts.read(initial=initial.fact.withColumn("action", F.lit(None)))
-
-    def extend(one: Dimension) -> DataFrame:
-        table = VersionedTable(spark, warehouse.path("merged_star", one.table), schema.MEMBERS[one])
-        stored = table.read(initial=initial.members[one])
-        table.replace(stored.unionByName(new_members(features, one, stored, ORDER, stored_facts)))
-        return table.read()
-
-    extended = in_parallel(spark, *[partial(extend, one) for one in STAR.dimensions])
-    members = dict(zip(STAR.dimensions, extended))
-    loaded = Star(STAR, project(build_fact(features, STAR, members), schema.FACT), members)
-    in_parallel(
-        spark, loaded.require_keys, lambda: require_primary_key(stored_facts, [ID], STAR.fact_table)
-    )
-    merged = upsert(stored_facts, loaded.fact, ID, [*STAR.measures, *STAR.foreign_keys])
-    merged = merged.replace(["updated", "resent"], "replaced", "action")
-    warehouse.record("star_merged", **_replace_counting(facts, merged, ("inserted", "replaced")))
-    return Star(STAR, facts.read(), members)
+    spark, stored = own.spark, own.star().members
+    reserved = own.note("star")["reserved_ids"]
+    taken = greatest_ids(stored.values(), STAR.foreign_keys)
+    after = {key: max(reserved[key], taken[key]) for key in taken}
+    unseen = number_members(features, STAR.dimensions, order, stored, after)
+    in_parallel(spark, *[partial(own.dimensions[one].add, rows) for one, rows in unseen.items()])
+    members = own.star().members
+    fact = materialize(project(build_fact(features, STAR, members), schema.FACT))
+    Star(STAR, fact, members).require_keys()
+    return fact
+
+
+def merge_features(features: DataFrame, own: MergedTables) -> Mapping[str, int]:
+    """Let each enriched listing replace its fact or add one. Of stored facts only ids are read."""
+    with scratch_scope(own.spark):
+        loaded = _keyed_facts(features, ORDER, own)
+        known = own.fact.read(named_by=loaded).select(ID, F.lit("replaced").alias(ACTION))
+        changes = loaded.join(known, ID, "left").fillna({ACTION: "inserted"})
+        return own.fact.apply(changes, ("inserted", "replaced"))
 
 
 def merge_into_star(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of_year: int | None = rules.REPORTING_YEAR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Load the clean listings into a copy of the stored star, keeping every member's id.
 
-    Unlike a rebuild, this keeps older facts and whatever refers to the ids. Returns one row per
-    merged fact, with its attributes and an ``action`` of ``inserted``, ``replaced`` or ``kept``.
+    Unlike a rebuild, this keeps older facts and whatever refers to the ids. Ages count to
+    ``as_of_year``, by default the current one. Returns one row per merged fact, with its attributes
+    and this load's ``action``: ``inserted``, ``replaced`` or ``kept``.
     """
+    warehouse = Warehouse(spark, output_dir)
+    own = start_merged_star(data_dir, warehouse)
     features = with_features(inputs.clean(spark, data_dir), as_of_year)
-    merged = merge_features(features, inputs.star(spark, data_dir), Warehouse(spark, output_dir))
-    return merged.flatten().select(*schema.FACT.names, *STAR.attributes, "action")
+    warehouse.record("star_merged", **merge_features(features, own))
+    flat = own.star().flatten().fillna({ACTION: "kept"})
+    return flat.select(*schema.FACT.names, *STAR.attributes, ACTION)
+
 
+def follow_staging(
+    warehouse: Warehouse, aliases_path: str | None = None, as_of_year: int | None = None
+) -> Star:
+    """Clean the warehouse's whole staging table, and change the facts that then differ.
 
-def _summarize(listings: DataFrame, rewritten: bool) -> DataFrame:
-    total = F.sum(F.col("prix").cast("decimal(20, 0)")).cast("double")
-    return listings.groupBy(*_SUMMARY_KEYS).agg(
-        F.count("*").alias("listings"), total.alias("prix_sum"), F.lit(rewritten).alias("rewritten")
+    Any load can move the statistics that fill the gaps of other listings, so all are cleaned
+    again. Without an ``aliases_path``, the warehouse keeps the aliases that it has.
+    """
+    spark, own = warehouse.spark, start_merged_star(warehouse.root, warehouse)
+    if aliases_path:
+        cleaning.keep_aliases(warehouse, aliases_path)
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), REMOVED)
+        .when(F.col("changed_fields") != "", "changed")
     )
+    with logged_step("cleaning and star"), scratch_scope(spark):
+        staged, aliases = inputs.staged(spark, own.root), inputs.aliases(spark, own.root)
+        clean = cleaning.Cleaning(staged, aliases, warehouse).store_clean_table()
+        facts = _keyed_facts(with_features(clean, as_of_year), DATE_ORDER, own)
+        changes = (
+            pair_by_key(own.fact.read(), facts, ID, [*STAR.measures, *STAR.foreign_keys])
+            .select(ID, "new.*", action.alias(ACTION))
+            .where(present(ACTION))
+        )
+        counts = own.fact.apply(changes, ("inserted", "changed", REMOVED))
+    warehouse.record("star_updated", **counts)
+    return inputs.star(spark, warehouse.root)
+
+
+def refresh_with_load(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    aliases_path: str | None = None,
+    as_of_year: int | None = None,
+) -> Star:
+    """Carry one load of raw records through staging, cleaning and features into the star.
+
+    The warehouse may be empty, fully refreshed or the result of earlier loads. Members keep their
+    ids for good, and the facts are the same for any split, order or replay of loads. If a load
+    fails, the earlier star stays readable, and the next load that succeeds catches up.
+    """
+    with logged_step("staging"):
+        table = start_merged_staging(warehouse.root, warehouse)
+        merge_feed(project(feed, schema.RAW), table, warehouse)
+    return follow_staging(warehouse, aliases_path, as_of_year)
 
 
 def _by_month(listings: DataFrame) -> DataFrame:
     return listings.select(ID, month_start(DATE).alias("month"), "ville", "transaction", "prix")
 
 
-def store_monthly_summary(facts: DataFrame, folder: str) -> None:
-    """Store listings and price sums per month, city and transaction, partitioned by month."""
-    tables.save_partitioned(_summarize(_by_month(facts), rewritten=False), folder, "month")
+def _summarize(listings: DataFrame) -> DataFrame:
+    total = F.sum(F.col("prix").cast("decimal(20, 0)")).cast("double").alias("prix_sum")
+    return listings.groupBy(*_SUMMARY_KEYS).agg(F.count("*").alias("listings"), total)
 
 
-def update_monthly_summary(facts: DataFrame, load: DataFrame, folder: str) -> DataFrame:
-    """Rewrite the months that gain or lose a listing when ``load`` is applied to ``facts``.
+def update_monthly_summary(summarised: KeyedTable, load: DataFrame, folder: str) -> DataFrame:
+    """Rewrite the months that gain or lose a listing by ``load``, then add it to ``summarised``.
 
-    Those months are recomputed rather than adjusted, so repeating an update does no harm.
+    Those months are recomputed rather than adjusted, so an update that stopped can be repeated.
     """
-    spark, facts, load = facts.sparkSession, _by_month(facts), _by_month(load)
-    replaced = facts.join(load, ID, "left_semi")
-    touched = materialize(replaced.select("month").union(load.select("month")).distinct())
-    marks = touched.withColumn("touched", F.lit(True))
-    in_touched = lookup(facts, marks, ["month"]).where("touched")
-    staying = in_touched.drop("touched").join(load, ID, "left_anti")
-    months = materialize(_summarize(staying.unionByName(load), rewritten=True))
+    spark, load = load.sparkSession, materialize(project(load, _SUMMARISED))
+    replaced, arriving = _by_month(summarised.read(named_by=load)), _by_month(load)
+    touched = materialize(replaced.union(arriving).select("month").distinct())
+    marks = touched.withColumn("rewritten", F.lit(True))
+    in_touched = lookup(_by_month(summarised.read()), marks, ["month"]).where("rewritten")
+    staying = match_keys(in_touched.drop("rewritten"), load, ID, "anti")
+    months = materialize(_summarize(staying.unionByName(arriving)))
     tables.save_partitioned(months, folder, "month", keep_others=True)
     emptied = [row.month for row in touched.subtract(months.select("month")).collect()]
     tables.clear_partitions(spark, folder, months.schema, "month", emptied)
-    return spark.read.schema(months.schema).parquet(folder).select(*months.columns)
+    summarised.apply(load.withColumn(ACTION, F.lit("loaded")), ["loaded"])
+    summary = spark.read.schema(months.schema).parquet(folder).select(*months.columns)
+    return lookup(summary, marks, ["month"]).fillna({"rewritten": False})
 
 
 def refresh_monthly_summary(
@@ -213,23 +341,17 @@ def refresh_monthly_summary(
 ) -> DataFrame:
     """Bring the monthly summary up to date with the clean listings, month by touched month.
 
-    The first run stores the summary of the star. After that only the months that gain or lose a
-    listing are written. Returns one row per month, city and transaction, with its ``listings``,
-    their ``prix_sum`` and whether the month was ``rewritten``.
+    The first run stores the summary of the star, and the few columns behind it, to which every
+    load is added. After that only the months that gain or lose a listing are written. Returns one
+    row per month, city and transaction, with its ``listings``, their ``prix_sum`` and whether this
+    load had the month ``rewritten``.
     """
     warehouse = Warehouse(spark, output_dir)
     folder = warehouse.path("reports", "monthly_summary")
-    facts = inputs.facts(spark, data_dir, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION)
+    summarised = KeyedTable(spark, warehouse.path("history", "summarised"), _SUMMARISED, ID)
     if not warehouse.history("summary_stored"):
-        store_monthly_summary(facts, folder)
+        origin = _origin(data_dir, warehouse, STAR.fact_table)
+        summarised.replace(inputs.facts(spark, origin, DIM_DATE, DIM_LOCATION, DIM_TRANSACTION))
+        tables.save_partitioned(_summarize(_by_month(summarised.read())), folder, "month")
         warehouse.record("summary_stored")
-    return update_monthly_summary(facts, inputs.clean(spark, data_dir), folder)
-
-
-def _replace_counting(
-    table: VersionedTable, merged: DataFrame, actions: tuple[str, ...]
-) -> dict[str, int]:
-    """Make ``merged`` the table's next version, and count its rows of each of the ``actions``."""
-    totals = [F.count_if(F.col("action") == one) for one in actions]
-    _, *counts = observing(merged, table.replace, *totals)
-    return dict(zip(actions, counts))
+    return update_monthly_summary(summarised, inputs.clean(spark, data_dir), folder)

@@ -4,6 +4,7 @@ from starprep.listings import sql
 from starprep.listings.schema import DETAILS, STAR
 from starprep.listings.sql import ALL_FIELDS, each
 from starprep.operators.dimensions import Dimension
+from starprep.plans.cleaning_sql import cleaning_steps
 from starprep.plans.features_sql import features
 from starprep.plans.staging_sql import STAGED_LISTINGS_SQL
 from starprep.plans.star_sql import ATTRIBUTES, IDS, MEASURES
@@ -28,6 +29,13 @@ FROM newest n LEFT JOIN annonces_staged o ON n.annonce_id = o.annonce_id
 UNION ALL SELECT {ALL_FIELDS}, 'unchanged' FROM annonces_staged ANTI JOIN newest USING (annonce_id)
 """
 
+# Ids depend on how the feed was split into loads, so they are left out.
+FACTS_AFTER_LOADS_SQL = f"""
+WITH upserted AS (SELECT *, 0 AS row_ord FROM ({UPSERTED_STAGING_SQL})),
+{cleaning_steps("upserted")}, {features("clean")}
+SELECT annonce_id, {MEASURES}, {ATTRIBUTES} FROM features
+"""
+
 STAGING_DIFFERENCES_SQL = f"""
 SELECT coalesce(o.annonce_id, n.annonce_id) AS annonce_id,
        CASE WHEN o.annonce_id IS NULL THEN 'added' WHEN n.annonce_id IS NULL THEN 'removed'

@@ -80,10 +80,11 @@ def restate_star(stored: Star, warehouse: Warehouse) -> Star:
         )
     )
 
+    added = new_members(restated, stored.members, fact=stored.fact)
+
     def extend(one: Dimension) -> DataFrame:
-        added = new_members(restated, one, stored.members[one], fact=stored.fact)
         folder = warehouse.path("repaired_star", one.table)
-        return save(stored.members[one].unionByName(added), folder)
+        return save(stored.members[one].unionByName(added[one]), folder)
 
     extended = in_parallel(warehouse.spark, *[partial(extend, one) for one in STAR.dimensions])
     members, keyed = dict(zip(STAR.dimensions, extended)), restated

@@ -10,24 +10,27 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starprep.listings import inputs, rules, schema
+from starprep.listings import inputs, schema
+from starprep.listings.merged import MergedTables
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.dimensions import Star
 from starprep.plans import cleaning, features, staging, star
 from starprep.runtime import log, logged_step, scratch_scope
 from starprep.sources import files
 from starprep.sources.csv_files import csv_scan
-from starprep.sources.tables import save, table_scan
+from starprep.sources.tables import table_scan
 
-SourceFormat = Literal["csv", "multiline-csv", "parquet"]
+SourceFormat = Literal["csv", "fixed-csv", "multiline-csv", "parquet"]
 
 
 @dataclass
 class Refresh:
     """A full reload of a warehouse from a Parquet feed or from a folder of CSV deliveries.
 
-    With ``csv`` each line is a record and bad ones are quarantined. With ``multiline-csv``
-    quoted fields may hold line breaks, but one task reads each file and a bad record is an error.
+    With ``csv`` each file's header names its columns, and quoted fields may hold line breaks.
+    With ``fixed-csv`` the header is ignored, and each line holds the fields in their usual order.
+    Both quarantine bad records, whereas ``multiline-csv`` insists on the usual header and stops at
+    the first bad record.
 
     Each stage reads what the one before stored and replaces its own outputs whole. The
     warehouse's log records every finished stage, which is all that a restart needs.
@@ -75,8 +78,8 @@ class Refresh:
 
     def stage(self) -> None:
         """Stage 1: reload the staging table from the source."""
-        if self.source_format == "csv":
-            staging.stage_deliveries(self.source, self.warehouse)
+        if self.source_format in ("csv", "fixed-csv"):
+            staging.stage_deliveries(self.source, self.warehouse, self.source_format == "csv")
         elif self.source_format == "multiline-csv":
             records = csv_scan(self._spark, self.source, schema.TEXT_FIELDS, order=schema.ORDER)
             staging.stage_feed(records, self.warehouse)
@@ -100,11 +103,7 @@ class Refresh:
 
     def stored_aliases(self) -> DataFrame:
         """Copy the aliases into the warehouse for later jobs, unless they already lie there."""
-        spark, kept = self._spark, self.warehouse.path(inputs.IN_WAREHOUSE[inputs.ALIASES])
-        if not self.aliases_path:
-            return save(cleaning.built_in_aliases(spark), kept)
-        given = inputs.read_aliases(spark, self.aliases_path)
-        return given if files.lies_in(spark, self.aliases_path, kept) else save(given, kept)
+        return cleaning.keep_aliases(self.warehouse, self.aliases_path)
 
     def clean_table(self) -> DataFrame:
         """The clean listings that stage 2 stored."""
@@ -132,29 +131,28 @@ def finished_stages(warehouse: Warehouse) -> dict[str, int]:
 
 
 def refreshed_star(warehouse: Warehouse) -> Star:
-    """The warehouse's star, provided that its latest refresh ran to the end."""
+    """The warehouse's star as loads have merged it, or as a refresh that ran to its end left it."""
+    if MergedTables(warehouse.spark, warehouse.root).note("star"):
+        return inputs.star(warehouse.spark, warehouse.root)
     if "star" not in finished_stages(warehouse):
         raise RuntimeError(f"{warehouse.root} holds no finished refresh")
     return star.loaded_star(warehouse)
 
 
 def refresh_warehouse(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of_year: int = rules.REPORTING_YEAR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Take the raw feed through staging, cleaning and features to a fully reloaded star.
 
     This is the daily run. Each stage logs its outcome, the first failure stops the run, and a rerun
-    leaves the same tables. Members are numbered in order of publication. Returns one row per
-    written fact, with the attributes that its ids point to. Use `Refresh` for CSV input or to
-    resume.
+    leaves the same tables. Members are numbered in order of publication, and ages count to
+    ``as_of_year``, by default the current one. Returns one row per written fact, with the
+    attributes that its ids point to. Use `Refresh` for CSV input or to resume.
     """
     refresh = Refresh(
         Warehouse(spark, output_dir),
         inputs.table_path(data_dir, inputs.FEED),
         aliases_path=inputs.table_path(data_dir, inputs.ALIASES),
-        as_of_year=as_of_year,
+        as_of_year=as_of_year or date.today().year,
     )
     return refresh.run().flatten()

@@ -14,3 +14,5 @@ def stages(records: str) -> str:
 FEED_STAGES = stages("annonces_raw")
 
 REFRESHED_STAR_SQL = f"WITH {FEED_STAGES} {FLAT_STAR}"
+
+CLEANED_FEED_SQL = f"WITH {FEED_STAGES} SELECT * EXCLUDE (row_ord) FROM clean"

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprep.functions.parsing import parse_number
 from starprep.listings import inputs, schema
+from starprep.listings.merged import MergedTables
 from starprep.listings.schema import FIELDS, ID, NUMBERS, ORDER
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.keys import require_primary_key
 from starprep.operators.rows import dedup_by_key, require_columns
-from starprep.runtime import in_parallel, observing
-from starprep.sources.deliveries import parse_records, scan_lines
+from starprep.runtime import in_parallel, materialize, observing, scratch_scope
+from starprep.sources.deliveries import parse_by_header, parse_records, scan_lines
 from starprep.sources.tables import table_reload, table_scan
 
 
@@ -48,28 +51,41 @@ def stage_feed(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return _reload(with_id(feed), without_id(feed), warehouse)
 
 
-def stage_deliveries(folder: str, warehouse: Warehouse) -> DataFrame:
+def stage_deliveries(folder: str, warehouse: Warehouse, by_header: bool = True) -> DataFrame:
     """Reload the staging table from all CSV files under ``folder``, taken in name order.
 
-    Lines with broken quoting, too many fields or no id are quarantined with that reason.
+    Each file's header names its columns, and a header that cannot be understood stops the load.
+    Without ``by_header``, every line holds the listing fields in their usual order. Records with
+    broken quoting, too many fields or no id are quarantined with that reason.
     """
-    return _reload(*parse_records(scan_lines(warehouse.spark, folder), FIELDS, ID), warehouse)
+    parse = parse_by_header if by_header else parse_records
+    with scratch_scope(warehouse.spark):
+        return _reload(*parse(scan_lines(warehouse.spark, folder), FIELDS, ID), warehouse)
 
 
 def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Check the key, then replace the table, and log what became of every record."""
-    table, listings = staging_table(warehouse), first_records(accepted, copies="records")
-    quarantined, _ = in_parallel(
-        warehouse.spark,
-        lambda: warehouse.quarantine("staging", rejected),
-        lambda: require_primary_key(listings, [ID], table),
-    )
-    _, staged, records = observing(
-        listings,
-        lambda rows: table_reload(rows, table),
-        F.count("*"),
-        F.zeroifnull(F.sum("records")),
-    )
+    table = staging_table(warehouse)
+    stage_records(accepted, rejected, warehouse, lambda listings: table_reload(listings, table))
+    MergedTables(warehouse.spark, warehouse.root).hand_back("staging")
+    return table_scan(warehouse.spark, table)
+
+
+def stage_records(
+    accepted: DataFrame,
+    rejected: DataFrame,
+    warehouse: Warehouse,
+    reload: Callable[[DataFrame], None],
+) -> None:
+    """Deduplicate once, check the key of what is stored, ``reload`` it, and log every record."""
+    firsts = first_records(accepted, copies="records")
+    with scratch_scope(warehouse.spark):
+        quarantined, (listings, staged, records) = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.quarantine("staging", rejected),
+            lambda: observing(firsts, materialize, F.count("*"), F.zeroifnull(F.sum("records"))),
+        )
+        require_primary_key(listings, [ID], "the staging table")
+        reload(listings)
     warehouse.record(
         "staging_reloaded",
         rows_read=records + quarantined,
@@ -77,7 +93,6 @@ def _reload(accepted: DataFrame, rejected: DataFrame, warehouse: Warehouse) -> D
         repeats_dropped=records - staged,
         rows_quarantined=quarantined,
     )
-    return table_scan(warehouse.spark, table)
 
 
 def stage_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,11 @@ _COLUMNS = ", ".join(
 )
 
 
+def as_read_from_csv(table: str, texts: tuple[str, ...]) -> str:
+    unmarked = ", ".join(f"if({name} IN ({_MISSING}), NULL, {name}) AS {name}" for name in texts)
+    return f"(SELECT * REPLACE ({unmarked}) FROM {table})"
+
+
 def first_records(table: str) -> str:
     return f"""SELECT {ALL_FIELDS}, row_ord FROM ({with_numbers(table)})
     WHERE annonce_id IS NOT NULL

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starprep.listings import inputs, rules, schema
+from starprep.listings import inputs, schema
+from starprep.listings.merged import MergedTables
 from starprep.listings.schema import ID, ORDER, STAR
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.dimensions import Dimension, Star, build_dimension, lookup_keys, model_star
 from starprep.plans.features import with_features
-from starprep.runtime import in_parallel
+from starprep.runtime import in_parallel, materialize, scratch_scope
 from starprep.sources.tables import save, table_reload, table_scan
 
 DIM_TITLE = Dimension("dim_title", "member_id", ("titre", "ville", "quartier"))
@@ -37,25 +39,26 @@ def reload_star(features: DataFrame, order: str, warehouse: Warehouse) -> Star:
     Members are numbered from 1 by their smallest ``order``, so a rerun gives the same ids.
     """
     fact, dimensions = _star_tables(warehouse)
-    star = model_star(features, STAR, order)
-    star.require_keys()
-    reloads = [partial(table_reload, star.members[one], table) for one, table in dimensions.items()]
-    in_parallel(warehouse.spark, *reloads)
-    table_reload(star.fact, fact)
+    with scratch_scope(warehouse.spark):
+        star = model_star(features, STAR, order)
+        star = replace(star, fact=materialize(star.fact))
+        star.require_keys()
+        reloads = [partial(table_reload, star.members[one], to) for one, to in dimensions.items()]
+        in_parallel(warehouse.spark, *reloads)
+        table_reload(star.fact, fact)
+    MergedTables(warehouse.spark, warehouse.root).hand_back("star")
     return loaded_star(warehouse)
 
 
 def build_star(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of_year: int | None = rules.REPORTING_YEAR,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of_year: int | None = None
 ) -> DataFrame:
     """Rebuild the star from the clean listings: four dimensions and one fact.
 
     Each dimension holds the attribute tuples that occur, numbered from 1 by first appearance. A
     tuple with nulls is a member too, so no fact has a null id. Nothing is replaced unless all keys
-    hold. Returns one row per written fact, with the attributes that its ids point to.
+    hold. Ages count to ``as_of_year``, by default the current one. Returns one row per written
+    fact, with the attributes that its ids point to.
     """
     features = with_features(inputs.clean(spark, data_dir), as_of_year)
     return reload_star(features, ORDER, Warehouse(spark, output_dir)).flatten()

@@ -24,8 +24,8 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fix_types(inputs.staged(spark, data_dir))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_features(inputs.clean(spark, data_dir), rules.REPORTING_YEAR)
+def _features(spark: SparkSession, data_dir: str, as_of_year: int | None = None) -> DataFrame:
+    return with_features(inputs.clean(spark, data_dir), as_of_year)
 
 
 def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir).select(ID, "prix", "surface", "prix_m2")
 
 
-def building_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean listing's age in the reporting year."""
-    return _features(spark, data_dir).select(ID, "annee_construction", "age_bien")
+def building_ages(spark: SparkSession, data_dir: str, as_of_year: int | None = None) -> DataFrame:
+    """Each clean listing's age in ``as_of_year``, by default the current one."""
+    return _features(spark, data_dir, as_of_year).select(ID, "annee_construction", "age_bien")
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +156,6 @@ def transaction_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.build_dimension(_features(spark, data_dir), schema.DIM_TRANSACTION, ORDER)
 
 
-def keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_facts(spark: SparkSession, data_dir: str, as_of_year: int | None = None) -> DataFrame:
     """The fact table that the clean listings give, without loading it."""
-    return dimensions.model_star(_features(spark, data_dir), STAR, ORDER).fact
+    return dimensions.model_star(_features(spark, data_dir, as_of_year), STAR, ORDER).fact

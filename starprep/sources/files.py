@@ -68,9 +68,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file whole."""
+def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
+    """Read a small UTF-8 file whole. Given a ``default``, the file need not exist."""
     system, location = locate(spark, path)
+    if default is not None and not system.exists(location):
+        return default
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

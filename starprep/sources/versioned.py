@@ -7,20 +7,24 @@ earlier contents readable, and a step that is replayed changes nothing.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from starprep.operators.joins import match_keys
 from starprep.operators.rows import dedup_by_key, project
+from starprep.runtime import observing
 from starprep.sources import files
 from starprep.sources.tables import empty_frame
 
 Fold = Callable[[DataFrame], DataFrame]
 
 STEP = "step"
-_WHOLE, _CHANGES = "whole", "changes"
+ACTION, REMOVED = "action", "removed"
+_CHANGED_IN = "changed_in"
 
 
 def latest_by(keys: Sequence[str]) -> Fold:
@@ -34,7 +38,7 @@ def keep_all(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table whose steps hold either its whole contents or only changes.
+    """A table whose steps, numbered from 0 without gaps, hold its whole contents or only changes.
 
     ``fold`` turns the rows of several steps, with their ``step`` number, into the contents;
     without it they are simply appended. Changes cost what they hold rather than what the table
@@ -57,68 +61,124 @@ class VersionedTable:
 
     def read(self, before: int | None = None, initial: DataFrame | None = None) -> DataFrame:
         """The contents now, or ``before`` a step. Until the first step they are ``initial``."""
-        steps = self._live_steps(before)
-        if not steps:
-            rows = empty_frame(self.spark, self.schema) if initial is None else initial
-        elif self.fold and len(steps) > 1:
-            rows = self.fold(self._rows_of(steps))
-        else:
-            rows = self._rows_of(steps)
-        return project(rows, self.schema)
+        steps = self.live_steps(before)
+        rows = self.rows_of(steps) if steps or initial is None else initial
+        return project(self.fold(rows) if self.fold and len(steps) > 1 else rows, self.schema)
 
     def replace(self, contents: DataFrame) -> None:
         """Make ``contents``, which may be computed from `read`, the next step."""
-        self._write(contents, max(self._markers(), default=-1) + 1, _WHOLE)
+        step = self.next_step()
+        self._write(contents, step, builds_on=step)
 
-    def add(self, changes: DataFrame, step: int) -> bool:
+    def add(self, changes: DataFrame, step: int | None = None) -> bool:
         """Record ``changes``, already folded among themselves. False if ``step`` was recorded.
 
-        Steps are numbered like a stream's batches, without gaps. Only the last can be replayed.
+        A stream numbers the steps like its batches. Only the last can be replayed.
         """
-        if self._has(step + 1):
-            raise ValueError(f"{self.folder} is already past step {step}")
-        if self._has(step):
+        steps = self.live_steps()
+        step = steps.stop if step is None else step
+        if step == steps.stop - 1:
             return False
-        earlier = self._live_steps() if self.fold and step % self.fold_after == 0 else []
-        if earlier:
+        if step != steps.stop:
+            raise ValueError(f"{self.folder} expects step {steps.stop}, not {step}")
+        if steps and self.fold and step % self.fold_after == 0:
             numbered = project(changes, self.schema).withColumn(STEP, F.lit(step))
-            self._write(self.fold(self._rows_of(earlier).unionByName(numbered)), step, _WHOLE)
+            self._write(self.fold(self.rows_of(steps).unionByName(numbered)), step, builds_on=step)
         else:
-            self._write(changes, step, _CHANGES)
+            self._write(changes, step, builds_on=steps.start)
         return True
 
     def superseded(self) -> list[str]:
         """The folders that the contents no longer need, for a retention policy to remove."""
-        live = set(self._live_steps())
-        return [self._step_folder(step) for step in self._markers() if step not in live]
-
-    def _marker(self, step: int, kind: str) -> str:
-        return files.join(self.folder, "_steps", f"{step}.{kind}")
-
-    def _has(self, step: int) -> bool:
-        return any(files.exists(self.spark, self._marker(step, k)) for k in (_WHOLE, _CHANGES))
+        return [self._step_folder(step) for step in range(self.live_steps().start)]
+
+    def next_step(self) -> int:
+        """The first step without a marker. It is found by bisection, so no folder is listed."""
+        beyond = 1
+        while self._marked(beyond - 1):
+            beyond *= 2
+        return bisect(range(beyond - 1), False, beyond // 2, key=lambda s: not self._marked(s))
+
+    def live_steps(self, before: int | None = None) -> range:
+        """The steps that make up the contents now, or ``before`` a step."""
+        stop = self.next_step() if before is None else min(self.next_step(), before)
+        return range(int(self._marked(stop - 1)) if stop else 0, stop)
+
+    def rows_of(self, steps: range) -> DataFrame:
+        """The rows of these steps as they were written, each with its ``step``."""
+        schema = StructType([*self.schema, StructField(STEP, LongType())])
+        if not steps:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        if len(steps) <= self.fold_after:
+            return reader.parquet(*map(self._step_folder, steps))
+        return reader.parquet(self.folder).where(F.col(STEP).between(steps[0], steps[-1]))
 
-    def _markers(self) -> dict[int, str]:
-        names = files.list_names(self.spark, files.join(self.folder, "_steps"))
-        return dict(sorted((int(step), kind) for step, kind in (n.split(".") for n in names)))
+    def _marker(self, step: int) -> str:
+        return files.join(self.folder, "_steps", str(step))
 
-    def _live_steps(self, before: int | None = None) -> list[int]:
-        steps: list[int] = []
-        for step, kind in self._markers().items():
-            if before is None or step < before:
-                if kind == _WHOLE:
-                    steps.clear()
-                steps.append(step)
-        return steps
+    def _marked(self, step: int) -> str:
+        """A step's marker, which names the first step that it builds on; empty if it has none."""
+        text = files.read_text(self.spark, self._marker(step), default="")
+        return text if text.endswith("\n") else ""
 
     def _step_folder(self, step: int) -> str:
         return files.join(self.folder, f"{STEP}={step}")
 
-    def _rows_of(self, steps: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(STEP, LongType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*map(self._step_folder, steps))
-
-    def _write(self, rows: DataFrame, step: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, step: int, builds_on: int) -> None:
         project(rows, self.schema).write.parquet(self._step_folder(step), mode="overwrite")
-        files.write_text(self.spark, self._marker(step, kind), "")
+        files.write_text(self.spark, self._marker(step), f"{builds_on}\n")
+
+
+class KeyedTable:
+    """A versioned table with one row per ``key``, to which a load adds only the rows it changes.
+
+    Reading sets aside the stored rows that later steps name. While the changes are few, their
+    keys are broadcast and no stored row is shuffled.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, key: str, fold_after: int = 32
+    ):
+        self.schema, self.key = schema, key
+        marks = StructField(ACTION, StringType()), StructField(_CHANGED_IN, LongType())
+        stored = StructType([*schema, *marks])
+        self.steps = VersionedTable(spark, folder, stored, self._latest, fold_after)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start anew with ``rows``."""
+        self.steps.replace(rows.withColumns(dict.fromkeys((ACTION, _CHANGED_IN), F.lit(None))))
+
+    def apply(self, changes: DataFrame, counted: Sequence[str]) -> dict[str, int]:
+        """Record at most one change per key, and return how many have each ``counted`` action.
+
+        A change whose ``action`` is `REMOVED` removes its key's row; any other is the new row.
+        """
+        step = self.steps.next_step()
+        _, *counts = observing(
+            changes.withColumn(_CHANGED_IN, F.lit(step)),
+            lambda rows: self.steps.add(rows, step),
+            *[F.count_if(F.col(ACTION) == action) for action in counted],
+        )
+        return dict(zip(counted, counts))
+
+    def read(self, named_by: DataFrame | None = None) -> DataFrame:
+        """The rows, or only those whose key the stored table ``named_by`` holds.
+
+        ``action`` is that of the latest load, and null for the rows that it left alone.
+        """
+
+        def rows_of(steps: range) -> DataFrame:
+            rows = self.steps.rows_of(steps)
+            return rows if named_by is None else match_keys(rows, named_by, self.key, "semi")
+
+        live = self.steps.live_steps()
+        rows = rows_of(live[:1])
+        if len(live) > 1:
+            untouched = match_keys(rows, self.steps.rows_of(live[1:]), self.key, "anti")
+            rows = untouched.unionByName(self._latest(rows_of(live[1:])))
+        action = F.when(F.col(_CHANGED_IN) == live.stop - 1, F.col(ACTION))
+        return rows.select(*self.schema.names, action.alias(ACTION))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by([self.key])(rows).where(~F.col(ACTION).eqNullSafe(REMOVED))

@@ -34,20 +34,26 @@ _CLEANED = StructType(
 
 
 def land_deliveries(
-    spark: SparkSession, folder: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    by_header: bool = True,
 ) -> DataFrame:
     """Append the records of each CSV file that arrives under ``folder`` to a landing table.
 
     Every file is loaded exactly once, and rejected lines are quarantined with their file's name.
-    Returns the landing table: each accepted record, repeats included, with typed numbers and its
-    ``file_name``.
+    Files are read as in `staging.stage_deliveries`. Returns the landing table: each accepted
+    record, repeats included, with typed numbers and its ``file_name``.
     """
     stream = Stream(spark, "deliveries", output_dir, pace)
     landing = stream.table("landing", _LANDED)
     quarantine = stream.table("quarantine", StructType([*schema.LINES, *_REASON]))
+    parse = deliveries.parse_by_header if by_header else deliveries.parse_records
+    deliveries.warn_of_hidden_files(spark, folder)
 
     def land(batch: DataFrame, number: int) -> None:
-        accepted, rejected = deliveries.parse_records(batch, FIELDS, ID)
+        accepted, rejected = parse(batch, FIELDS, ID)
         in_parallel(
             spark,
             lambda: landing.add(staging.type_numbers(accepted), number),
@@ -131,12 +137,13 @@ def stream_build_star(
     data_dir: str,
     output_dir: str | None = None,
     pace: Pace = Pace(),
-    as_of_year: int | None = rules.REPORTING_YEAR,
+    as_of_year: int | None = None,
 ) -> DataFrame:
     """Grow a star as clean listings arrive.
 
     A batch's new members are stored before its facts, and keep their ids for good. A listing that
-    comes again replaces its fact. Returns one row per fact, with the attributes of its members.
+    comes again replaces its fact. Ages count to ``as_of_year``, by default the current one.
+    Returns one row per fact, with the attributes of its members.
     """
     stream = Stream(spark, "star", output_dir, pace)
     facts = stream.table(STAR.fact_table, schema.FACT, latest_by([ID]))
@@ -148,12 +155,9 @@ def stream_build_star(
         return {one: table.read() for one, table in dimensions.items()}
 
     def load(batch: DataFrame, number: int) -> None:
-        def extend(one: Dimension) -> None:
-            stored = dimensions[one].read(before=number)
-            unseen = new_members(with_features(batch, as_of_year), one, stored, ORDER)
-            dimensions[one].add(unseen, number)
-
-        in_parallel(spark, *[partial(extend, one) for one in dimensions])
+        stored = {one: table.read(before=number) for one, table in dimensions.items()}
+        unseen = new_members(with_features(batch, as_of_year), stored, ORDER)
+        in_parallel(spark, *[partial(dimensions[one].add, unseen[one], number) for one in unseen])
         latest = dedup_by_key(batch.drop("titre"), [ID], [ORDER], last=True)
         listings = with_features(latest, as_of_year)
         facts.add(build_fact(listings, STAR, members(), distinct=True), number)

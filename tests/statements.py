@@ -1,10 +1,15 @@
 """Each job whose result SQL can state, with its statement."""
 
+import inspect
+from collections.abc import Callable
+from functools import partial
+
 from starprep.plans import (
     anomalies,
     anomalies_sql,
     cleaning,
     cleaning_sql,
+    database_stages,
     expectations,
     expectations_sql,
     exploration,
@@ -53,6 +58,7 @@ STATEMENTS = {
     star.build_star: star_sql.STAR_SQL,
     star.number_large_dimension: star_sql.TITLE_MEMBERS_SQL,
     refresh.refresh_warehouse: refresh_sql.REFRESHED_STAR_SQL,
+    database_stages.stage_and_clean_in_database: refresh_sql.CLEANED_FEED_SQL,
     exports.publish_star_to_database: exports_sql.PUBLISHED_COUNTS_SQL,
     exports.export_dashboard_extract: exports_sql.DASHBOARD_EXTRACT_SQL,
     exports.export_listings_csv: exports_sql.EXPORTED_LISTINGS_SQL,
@@ -102,7 +108,6 @@ STATEMENTS = {
     quality.distribution_drift: quality_sql.DRIFT_SQL,
     quality.dimension_usage: quality_sql.MEMBER_USAGE_SQL,
     quality.listing_funnel: quality_sql.FUNNEL_SQL,
-    quality.backtest_fill_values: quality_sql.FILL_BACKTEST_SQL,
     anomalies.trim_outliers_until_stable: anomalies_sql.TRIMMED_PRICES_SQL,
     reposts.cluster_reposts: reposts_sql.REPOST_CLUSTERS_SQL,
     market.market_overview_cube: market_sql.OVERVIEW_CUBE_SQL,
@@ -152,3 +157,9 @@ STATEMENTS = {
     steps.transaction_members: steps_sql.TRANSACTION_MEMBERS_SQL,
     steps.keyed_facts: steps_sql.KEYED_FACTS_SQL,
 }
+
+
+def as_stated(job: Callable) -> Callable:
+    """The job with any ages counted to 2025, as its statement counts them."""
+    takes_year = "as_of_year" in inspect.signature(job).parameters
+    return partial(job, as_of_year=2025) if takes_year else job

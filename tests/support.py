@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -81,3 +82,19 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextlib.contextmanager
+def stage_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Count the records that Spark reads, shuffles and writes within a block."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(
+            read=stage.inputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+            written=stage.outputRecords(),
+        )

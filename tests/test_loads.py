@@ -25,7 +25,7 @@ from starprep.plans import (
 from starprep.plans.features import read_features, with_features
 from starprep.plans.refresh import Refresh, finished_stages, refreshed_star
 from starprep.plans.refresh_sql import REFRESHED_STAR_SQL
-from starprep.sources.versioned import VersionedTable
+from starprep.sources.versioned import KeyedTable
 from tests.datasets import HEADER, write_folder
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, rows_of
@@ -108,7 +108,7 @@ def test_jobs_read_a_refreshed_warehouse_like_a_data_folder(spark, awkward_data,
     feed, warehouse = inputs.table_path(awkward_data, inputs.FEED), str(tmp_path)
     loaded = Refresh(Warehouse(spark, warehouse), feed, as_of_year=2025).run()
     assert quality.check_derived_values(spark, warehouse).isEmpty()
-    assert rows_of(star.build_star(spark, warehouse)) == rows_of(loaded.flatten())
+    assert rows_of(star.build_star(spark, warehouse, as_of_year=2025)) == rows_of(loaded.flatten())
     used = spark.read.parquet(str(tmp_path / "clean" / "fill_values"))
     assert rows_of(cleaning.fit_fill_values(spark, warehouse)) == rows_of(used)
 
@@ -192,21 +192,17 @@ def test_merging_the_feed_again_changes_no_field(spark, awkward_data, tmp_path):
 def test_a_star_merge_that_stopped_before_its_facts_doubles_no_member(
     spark, awkward_data, tmp_path, monkeypatch
 ):
-    replace = VersionedTable.replace
-
-    def all_but_facts(table, contents):
-        if table.folder.endswith("fact_annonces"):
-            raise OSError("made-up outage")
-        replace(table, contents)
+    def stop(*_):
+        raise OSError("made-up outage")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "replace", all_but_facts)
+        patch.setattr(KeyedTable, "apply", stop)
         incremental.merge_into_star(spark, awkward_data, tmp_path)
-    merged = incremental.merge_into_star(spark, awkward_data, tmp_path)
+    merged = incremental.merge_into_star(spark, awkward_data, tmp_path, as_of_year=2025)
     assert_matches_sql(merged, STATEMENTS[incremental.merge_into_star], awkward_data)
     versions = spark.read.parquet(str(tmp_path / "merged_star" / "dim_location"))
-    stopped, repeated = (versions.where(f"step = {step}").drop("step") for step in (0, 1))
-    assert rows_of(stopped) == rows_of(repeated)
+    stopped, repeated = (versions.where(f"step = {step}").count() for step in (1, 2))
+    assert stopped and not repeated
 
 
 def test_the_summary_rewrites_touched_months_and_loses_emptied_ones(spark, tmp_path):

@@ -209,7 +209,7 @@ def test_a_star_joins_back_to_its_rows_and_numbers_by_order_or_by_value(sales):
 def test_new_members_take_no_id_that_an_orphan_holds(spark, sales):
     stored = spark.createDataFrame([(7, "red"), (8, None)], "colour_id long, colour string")
     fact = spark.createDataFrame([(9,)], "colour_id long")
-    assert rows_of(new_members(sales, COLOUR, stored, "id", fact)) == [(10, "blue")]
+    assert rows_of(new_members(sales, {COLOUR: stored}, "id", fact)[COLOUR]) == [(10, "blue")]
 
 
 @pytest.mark.parametrize(

@@ -12,10 +12,11 @@ from starprep.listings.warehouse import Warehouse
 from starprep.operators import ordering, quantiles
 from starprep.operators.dimensions import model_star
 from starprep.operators.rows import dedup_by_key
-from starprep.plans import cleaning, exploration, market, quality, repairs, steps
+from starprep.plans import cleaning, exploration, market, quality, repairs, staging, star, steps
 from starprep.plans.features import with_features
 from starprep.runtime import scratch_folder
-from tests.support import plan_of
+from tests.datasets import write_folder
+from tests.support import plan_of, stage_totals
 
 
 def shuffles(df) -> list[str]:
@@ -30,6 +31,20 @@ def test_filling_gaps_shuffles_no_listing(spark, small_data):
     assert "Python" not in plan_of(filled)
 
 
+def test_the_stages_pass_over_their_listings_no_more_often_than_needed(spark, tmp_path):
+    count = 20_000
+    feed = [{"annonce_id": str(n), "row_ord": n, "type_bien": "Villa"} for n in range(count)]
+    listings = [{**record, "prix": 9, "surface": 90} for record in feed]
+    tables = {"annonces_raw": feed, "annonces_staged": listings, "annonces_clean": listings}
+    data_dir, passes = write_folder(tmp_path, tables), []
+    for stage in (staging.stage_listings, cleaning.clean_listings, star.build_star):
+        with stage_totals(spark) as records:
+            stage(spark, data_dir)
+        passes.append((records["read"] // count, records["shuffled"] // count))
+    # Staging and the star also read what they stored, to check its keys and to copy it into place.
+    assert passes == [(3, 2), (2, 0), (5, 1)]
+
+
 def test_building_the_fact_shuffles_no_listing_and_reads_no_title(spark, small_data):
     fact = model_star(with_features(inputs.clean(spark, small_data)), schema.STAR, "row_ord").fact
     assert shuffles(fact) == []

@@ -1,5 +1,6 @@
 """Files, tables and databases. All records, and their corrupted texts, are made up."""
 
+import csv
 import gzip
 import random
 from datetime import date
@@ -11,12 +12,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starprep.operators.rows import SchemaError
 from starprep.runtime import in_parallel, materialize, scratch_folder, scratch_scope
 from starprep.sources import tables
 from starprep.sources.csv_files import csv_scan, csv_sink
 from starprep.sources.database import Connection, Database, TableDefinition, embedded_database
-from starprep.sources.deliveries import parse_records, read_lines, scan_lines
-from starprep.sources.versioned import VersionedTable, latest_by
+from starprep.sources.deliveries import parse_by_header, parse_records, read_lines, scan_lines
+from starprep.sources.versioned import KeyedTable, VersionedTable, latest_by
 from tests.support import rows_of, settings
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -80,6 +82,62 @@ def test_rejected_lines_tell_their_reason(spark, tmp_path):
     ]
 
 
+def by_header(session, folder):
+    return parse_by_header(scan_lines(session, str(folder)), ["id", "first", "last"], "id")
+
+
+def test_quoted_line_breaks_survive_when_files_are_split_among_tasks(session, tmp_path):
+    chance = random.Random(2)
+
+    def text() -> str:
+        return "".join(chance.choices('",\r\n\n aé', k=chance.randint(1, 5)))
+
+    records = [{"id": f"{n:03}", "first": text(), "last": text()} for n in range(400)]
+    for number, names in enumerate([("id", "first", "last"), ("last", "id", "first")]):
+        with open(tmp_path / f"{number}.csv", "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.DictWriter(file, names)
+            writer.writeheader()
+            writer.writerows(records[200 * number : 200 * (number + 1)])
+    with settings(session, {"spark.sql.files.maxPartitionBytes": 700}):
+        accepted, rejected = by_header(session, tmp_path)
+    in_order = accepted.orderBy("row_ord").select("id", "first", "last").collect()
+    assert [row.asDict() for row in in_order] == records and rejected.isEmpty()
+
+
+def test_a_record_that_was_cut_off_spoils_no_other(spark, tmp_path):
+    texts = ["last,id", '"cut off', "x,1", '"two', 'lines",2', "x,3,", "short", "", '"cut off']
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    (tmp_path / "b.csv").write_text('id,row_ord,first\n4,-7\n5,,5"')
+    accepted, rejected = by_header(spark, tmp_path)
+    assert rows_of(accepted.select("row_ord", "id", "first", "last")) == [
+        (-7, "4", None, None),
+        (3, "1", None, "x"),
+        (4, "2", None, "two\nlines"),
+    ]
+    assert rows_of(rejected.drop("line_text")) == [
+        ("a.csv", 2, "broken_quoting"),
+        ("a.csv", 6, "too_many_fields"),
+        ("a.csv", 7, "missing_id"),
+        ("a.csv", 9, "broken_quoting"),
+        ("b.csv", 3, "broken_quoting"),
+    ]
+
+
+@pytest.mark.parametrize("header", ["first,last", "id,colour", "id,last,last", '"id', ""])
+def test_a_header_that_cannot_be_understood_is_refused(spark, tmp_path, header):
+    (tmp_path / "sound.csv").write_text("id\n1\n")
+    (tmp_path / "odd.csv").write_text(f"{header}\n2\n")
+    with pytest.raises(SchemaError, match="odd.csv"):
+        by_header(spark, tmp_path)
+
+
+def test_files_that_spark_hides_are_named_in_the_log(spark, tmp_path, caplog):
+    for name in ("a.csv", "_b.csv", ".c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("id\n")
+    scan_lines(spark, str(tmp_path))
+    assert "2 files" in caplog.text and ".c.csv, _b.csv" in caplog.text
+
+
 def test_tables_match_columns_by_name_and_keep_their_definition(spark, tmp_path):
     table, declared = "sources_test.pairs", pairs(spark).schema
     tables.ensure_table(spark, table, declared, str(tmp_path))
@@ -118,6 +176,29 @@ def test_changes_fold_and_a_replayed_step_is_ignored(spark, tmp_path):
         table.add(pairs(spark), 0)
 
 
+def test_many_appended_steps_are_read_as_one_folder_without_an_unmarked_one(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), spark.range(0).schema, fold_after=2)
+    for step in range(5):
+        assert table.next_step() == step and table.add(spark.range(step, step + 1, 1, 1))
+    spark.range(9, 10).write.parquet(str(tmp_path / "step=5"))
+    assert rows_of(table.read()) == [(step,) for step in range(5)]
+
+
+def test_a_keyed_table_shows_the_actions_of_its_latest_load_only(session, tmp_path):
+    table = KeyedTable(session, str(tmp_path), pairs(session).schema, "id", fold_after=2)
+    table.replace(pairs(session, (1, "a"), (2, "b"), (3, "c")))
+    loads = [
+        ([(1, "A", "set"), (2, None, "removed")], [(1, "A", "set"), (3, "c", None)]),
+        ([(4, "d", "set"), (3, None, "removed")], [(1, "A", None), (4, "d", "set")]),
+        ([(2, "B", "set"), (1, None, "removed")], [(2, "B", "set"), (4, "d", None)]),
+    ]
+    for changes, expected in loads:
+        load = session.createDataFrame(changes, "id long, text string, action string")
+        assert table.apply(load, ["set", "removed"]) == {"set": 1, "removed": 1}
+        assert rows_of(table.read()) == expected
+    assert rows_of(table.read(named_by=session.range(3))) == [(2, "B", "set")]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "x").startswith(shared)

@@ -13,7 +13,7 @@ from starprep.plans.staging_sql import ACCEPTED_RECORDS_SQL
 from starprep.streaming import loading, monitoring
 from starprep.streaming.runner import Pace, Stream
 from tests.datasets import awkward_tables
-from tests.statements import STATEMENTS
+from tests.statements import STATEMENTS, as_stated
 from tests.support import assert_matches_sql, rows_of
 
 SOURCES = {
@@ -82,7 +82,8 @@ def test_a_growing_star_keeps_the_ids_that_it_gave(spark, awkward_data, tmp_path
     arrivals = Arrivals(awkward_data, "annonces_clean", tmp_path / "in")
 
     def start():
-        return loading.stream_build_star(spark, arrivals.data_dir, tmp_path / "out", FILE_BY_FILE)
+        job = as_stated(loading.stream_build_star)
+        return job(spark, arrivals.data_dir, tmp_path / "out", FILE_BY_FILE)
 
     arrivals.deliver(0)
     early = rows_of(start())
@@ -113,7 +114,8 @@ def test_each_delivered_file_lands_exactly_once(spark, awkward_data, tmp_path, c
             (inbox / name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
 
     def start():
-        return loading.land_deliveries(spark, str(inbox), tmp_path / "out", Pace(files_per_batch=2))
+        pace = Pace(files_per_batch=2)
+        return loading.land_deliveries(spark, str(inbox), tmp_path / "out", pace, by_header=False)
 
     deliver(contents[2:])
     crash(start)

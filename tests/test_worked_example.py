@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from starprep.cli import main
+from starprep.listings import inputs
 from starprep.listings.warehouse import Warehouse
-from starprep.plans.refresh import refreshed_star
+from starprep.plans.handoffs import enrich_handoff
+from starprep.plans.refresh import Refresh, refreshed_star
+from starprep.plans.star import loaded_star
 from tests.datasets import HEADER
 from tests.support import assert_same_rows, rows_of
 
@@ -95,6 +98,32 @@ def test_members_are_numbered_in_publication_order(spark, output):
     assert [members.count() for members in star.members.values()] == [6, 6, 6, 5]
 
 
+def test_the_last_two_stages_give_the_same_star_from_the_hand_offs(spark, output, tmp_path):
+    features, target = tmp_path / "handoff" / "features", ["--output", str(tmp_path)]
+    clean = ["--input", str(output / "handoff" / "clean"), "--as-of-year", "2025"]
+    assert main(["enrich", *clean, *target]) == 0
+    assert main(["model", "--input", str(features), *target]) == 0
+    expected = rows_of(refreshed_star(Warehouse(spark, output)).flatten())
+    assert rows_of(loaded_star(Warehouse(spark, tmp_path)).flatten()) == expected
+
+    edited = tmp_path / "edited.csv"
+    edited.write_text("\n".join(csv_lines(features)).replace("2024-03-31", "2024-02-31"), "utf-8")
+    assert main(["model", "--input", str(edited), *target]) == 1
+    assert rows_of(loaded_star(Warehouse(spark, tmp_path)).flatten()) == expected
+
+
+def test_columns_bind_by_their_header_and_a_bad_date_is_enriched_as_null(spark, tmp_path):
+    lines = [HEADER, CLEAN.splitlines()[0].replace("2024-01-15", "soon")]
+    mirrored = tmp_path / "mirrored.csv"
+    mirrored.write_text("\n".join(",".join(line.split(",")[::-1]) for line in lines))
+    warehouse = Warehouse(spark, tmp_path / "out")
+    Refresh(warehouse, str(mirrored), "csv").stage()
+    assert rows_of(inputs.staged(spark, warehouse.root).select("prix", "surface")) == [(1e6, 80.0)]
+    enrich_handoff(str(mirrored), warehouse, 2025)
+    enriched = lines[1].replace("soon", "") + ",12500,15,Moyen,Petit,,,"
+    assert csv_lines(tmp_path / "out" / "handoff" / "features")[1:] == [enriched]
+
+
 def test_the_outlier_report_sees_the_listings_that_are_dropped(spark, output):
     report = spark.read.parquet(str(output / "reports" / "outliers"))
     assert_same_rows(
