@@ -132,7 +132,7 @@ def _histogram(term: Term, cells: np.ndarray, slopes: Sequence[np.ndarray]) -> n
 
 
 def _best_stumps(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Split along the last axis: the fit reached, the bins on the left and each bin's leaf value."""
+    """Split along the last axis: the fit reached, the bins on the left and each bin's value."""
     left = np.cumsum(sums, axis=-1)
     gradients, curvatures = np.stack([left, left[..., -1:] - left], axis=1)
     leaves = gradients / (curvatures + _RIDGE)
@@ -157,7 +157,7 @@ def _three_leaf_tree(sums: np.ndarray) -> np.ndarray:
 
 
 def _two_level_tree(sums: np.ndarray) -> tuple[float, np.ndarray]:
-    """The fit and cell values of the best tree that cuts one feature, then each side by the other."""
+    """The fit and values of the best tree that cuts one feature, then each side by the other."""
     options = []
     for axes in ((0, 1, 2), (0, 2, 1)):
         below = np.cumsum(sums.transpose(axes), axis=1)

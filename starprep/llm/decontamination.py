@@ -150,7 +150,8 @@ def _occurrences(document_shingles: DataFrame, prefixes: DataFrame) -> DataFrame
     """One row for each verified occurrence of a window, and each document's own row."""
     start, length, n_words = F.col("place") - F.col("offset"), F.col("length"), F.size("words")
     fits = (start >= 0) & (start + length <= n_words)
-    contained = F.when(fits, F.concat_ws(" ", F.slice("words", start + 1, length)) == F.col("window"))
+    aligned = F.concat_ws(" ", F.slice("words", start + 1, length))
+    contained = F.when(fits, aligned == F.col("window"))
     matches = (F.col("shingle") == F.col("prefix")) & contained
     return (
         document_shingles.join(F.broadcast(prefixes), matches, "left")

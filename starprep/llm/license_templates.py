@@ -58,7 +58,7 @@ _GNU_LICENSES = {
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
 }
-_GNU_WORDINGS = {
+_WORDINGS |= {
     (name, "copyleft"): [
         f"GNU {kind} Public License, version {version}",
         f"GNU {kind} Public License as published by the Free Software Foundation, either "
@@ -75,7 +75,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
     "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
 }
-_CREATIVE_COMMONS_WORDINGS = {
+_WORDINGS |= {
     (f"CC-{terms}-{version}", category): [
         f"CC {terms} {version}",
         f"Commons {spelt_out} {version}",
@@ -87,7 +87,7 @@ _CREATIVE_COMMONS_WORDINGS = {
 TEMPLATES = (
     *(
         Template(name, category, text)
-        for (name, category), texts in (_WORDINGS | _GNU_WORDINGS | _CREATIVE_COMMONS_WORDINGS).items()
+        for (name, category), texts in _WORDINGS.items()
         for text in (*texts, f"License-Identifier: {name}")
     ),
     *(

@@ -128,8 +128,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
         spans = [[(*span, is_base) for span, is_base in own.items()] for own in found]
         return {"doc_id": block["doc_id"], "spans": spans}
 
-    schema = "doc_id bigint, spans array<struct<kind string, start bigint, end bigint, base boolean>>"
-    return map_texts(id_and_text(docs), tag, schema)
+    span = "kind string, start bigint, end bigint, base boolean"
+    return map_texts(id_and_text(docs), tag, f"doc_id bigint, spans array<struct<{span}>>")
 
 
 def redacted(text: Column, tagger: Tagger | None = None) -> Column:

@@ -77,7 +77,8 @@ _FORMATS = {
     ],
     "name": [
         (
-            ["Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sra. ", "name is "],
+            ["Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sra. "]
+            + ["name is "],
             ["{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"],
         )
     ],

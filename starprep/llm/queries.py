@@ -43,7 +43,8 @@ def quality_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:

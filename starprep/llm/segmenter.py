@@ -109,7 +109,7 @@ class Segmenter:
     def _forward(
         self, lattice: _Indexed, scores: np.ndarray, combine: np.ufunc
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per boundary and label: the paths that end there with it, and those that go on with it."""
+        """Per boundary and label: the paths that end with it there, and those that enter it."""
         ended = np.full((lattice.tokens + 1, len(self.transitions)), -np.inf)
         entering = np.empty_like(ended)
         ended[0, OUTSIDE], entering[0] = 0, self.transitions[OUTSIDE]

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprep.operators.joins import fits_broadcast
+from starprep.operators.joins import match_keys
 from starprep.runtime import materialize, observing
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,6 +34,4 @@ def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
     The ids are stored to learn their size. If they may be broadcast, no text is shuffled.
     """
-    ids = store(ids.select("doc_id").distinct())
-    matched = docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", how)
-    return matched.to(docs.schema)
+    return match_keys(docs, store(ids.select("doc_id").distinct()), "doc_id", how)

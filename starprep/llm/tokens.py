@@ -27,7 +27,8 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Texts that are left to the tokenizer's own library: those with very long runs, on which the
 # faster one is slow, and those with characters whose class depends on the Unicode version.
-_UNUSUAL = r"\S{256}|[\s\v\x85\pZ]{256}|[^\x00-\x{052F}\x{1E00}-\x{206F}\x{3040}-\x{30FF}\x{4E00}-\x{9FA5}]"
+_LONG_SETTLED = r"\x00-\x{052F}\x{1E00}-\x{206F}\x{3040}-\x{30FF}\x{4E00}-\x{9FA5}"
+_UNUSUAL = rf"\S{{256}}|[\s\v\x85\pZ]{{256}}|[^{_LONG_SETTLED}]"
 
 
 def token_pieces(

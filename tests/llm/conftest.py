@@ -22,7 +22,7 @@ CRAMPED = {
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session in which a small corpus needs many blocks, cells and ranges, as a large one does."""
+    """A session in which a small corpus needs many blocks, cells and ranges, like a large one."""
     session = spark.newSession()
     for name, value in CRAMPED.items():
         session.conf.set(name, str(value))

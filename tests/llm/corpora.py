@@ -37,7 +37,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9_002, " \t\r\n\v\f"),
         (9_003, "x" * 70_000),
         (9_004, prose(2, 30_000)),
-        (9_005, "Émile ÉMILE İstanbul ΣΟΦΟΣ no break \x00 \x1c 😀 漢字 " * 9),
+        (9_005, "Émile ÉMILE İstanbul ΣΟΦΟΣ\xa0no break \x00 \x1c 😀 漢字 " * 9),
         (9_006, "la " * 500),
         repeated,
         repeated,

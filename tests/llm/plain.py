@@ -56,7 +56,7 @@ def jaccard_classes(rows: Rows) -> list[tuple]:
 
 
 def without_repeated_passages(rows: Rows, window: int = 13) -> list[tuple]:
-    ranked = [(math.inf if doc_id is None else doc_id, doc_id, words(text)) for doc_id, text in rows]
+    ranked = [(math.inf if n is None else n, n, words(text)) for n, text in rows]
     earliest = {}
     for rank, _, own in ranked:
         for run in runs(own, window):

@@ -25,7 +25,8 @@ def test_words_split_as_their_patterns_do_and_only_equal_words_hash_alike(texts)
     ):
         found = Words.of(pa.array(texts, pa.string()), spelling)
         expected = [word for text in texts for word in split(text)]
-        assert [bytes(found.data[a:b]).decode() for a, b in zip(found.starts, found.ends)] == expected
+        spelt = [bytes(found.data[a:b]).decode() for a, b in zip(found.starts, found.ends)]
+        assert spelt == expected
         assert found.counts.tolist() == [len(split(text)) for text in texts]
         assert len(set(zip(expected, found.hashes))) == len(set(expected)) == len(set(found.hashes))
 

@@ -59,8 +59,8 @@ def test_an_empty_side(spark, rows, items):
 def test_the_job(spark, medium_data, realistic):
     table = pq.read_table(f"{medium_data}/benchmark.parquet", columns=["item_id", "text"])
     expected = [
-        (doc_id, words, len(hit), len(ids), plain.sha256(",".join(sorted(map(str, ids)))), bool(hit))
-        for doc_id, words, hit, ids in plain.contamination(realistic, rows_of(table))
+        (n, words, len(hit), len(ids), plain.sha256(",".join(sorted(map(str, ids)))), bool(hit))
+        for n, words, hit, ids in plain.contamination(realistic, rows_of(table))
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(rows_of(queries.benchmark_decontamination(spark, medium_data)), expected)

@@ -39,7 +39,8 @@ def test_familiar_word_order_scores_higher_than_the_same_words_shuffled(spark):
     words = prose(1, 200).split()
     rows = [(n, " ".join(words[n : n + 100])) for n in range(50)]
     rows += [(100, " ".join(words[20:80])), (101, " ".join(Random(0).sample(words[20:80], 60)))]
-    natural, shuffled = score_texts(frame(spark, rows), F.col("doc_id") < 50).orderBy("doc_id").tail(2)
+    scores = score_texts(frame(spark, rows), F.col("doc_id") < 50)
+    natural, shuffled = scores.orderBy("doc_id").tail(2)
     assert math.isclose(natural.base_score, shuffled.base_score)
     assert natural.score > natural.base_score > shuffled.score
 

@@ -84,7 +84,8 @@ def test_lengths_that_complement_each_other_fill_every_sequence(spark):
 
 def test_no_pieces_and_impossible_lengths(spark):
     assert queries.packing_manifest(frame(spark, [])).isEmpty()
-    pieces = spark.createDataFrame([(1, 0, n) for n in (0, 5, 11, None)], ["doc_id", "piece", "length"])
+    rows = [(1, 0, length) for length in (0, 5, 11, None)]
+    pieces = spark.createDataFrame(rows, ["doc_id", "piece", "length"])
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(pieces, 10)
 

@@ -21,11 +21,12 @@ from tests.llm import plain
 from tests.llm.corpora import frame, odd_rows
 from tests.support import assert_same_rows, rows_of
 
-PIECES = ["a", "é", "@", "b.c", ".", " ", "-", "+", "(", "1", "255", "256.", "4111111111111111", "\n"]
+PIECES = ["a", "é", "@", "b.c", ".", " ", "-", "+", "(", "1", "255", "256.", "\n"]
+PIECES += ["1.2.3", "+1 555 010 99", "4111111111111111"]
 
 
 @settings(max_examples=1_000, deadline=None)
-@given(st.lists(st.sampled_from([*PIECES, "1.2.3", "+1 555 010 99"]), max_size=16).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_the_linear_searches_equal_the_plain_patterns(text):
     assert base_spans(text) == set(plain.base_spans(text))
 
@@ -50,8 +51,8 @@ def test_the_best_path_is_the_best_of_all_segmentations():
         return sum(own) + model.transitions[order[:-1], order[1:]].sum()
 
     for chance in map(np.random.default_rng, range(20)):
-        weights, transitions = chance.normal(size=(len(bounds) + 1, labels)), chance.normal(size=(3, 3))
-        model = Segmenter(numbers, weights, transitions)
+        weights = chance.normal(size=(len(bounds) + 1, labels))
+        model = Segmenter(numbers, weights, chance.normal(size=(labels + 1, labels + 1)))
         best = max(paths(0), key=lambda path: score(model, path))
         assert model.best_entities(lattice) == {(a, b): label for a, b, label in best if label}
 
@@ -93,7 +94,8 @@ def test_odd_rows_and_very_long_runs(session):
 
 
 def test_annotated_texts_teach_a_new_format(spark):
-    examples = [(f"holder BK{100_000 + 977 * n} signed", [("national_id", 7, 15)]) for n in range(80)]
+    spans = [("national_id", 7, 15)]
+    examples = [(f"holder BK{100_000 + 977 * n} signed", spans) for n in range(80)]
     schema = "text string, spans array<struct<kind string, start int, end int>>"
     tagger = fit_tagger(spark.createDataFrame([*examples, (None, None)], schema))
     assert not default_tagger().spans("the holder BK654321 left")
@@ -115,4 +117,5 @@ def test_the_job_keeps_every_base_span_and_leaves_plain_prose_alone(spark, mediu
 
 @pytest.mark.parametrize("text", ["1 " * 3_000, "a.1-" * 2_000, "@" * 20_000])
 def test_a_line_that_is_one_long_stretch_is_decoded_whole(text):
-    assert ("email", len(text) + 1, len(text) + 14) in default_tagger().spans(f"{text} a@example.org")
+    found = default_tagger().spans(f"{text} a@example.org")
+    assert ("email", len(text) + 1, len(text) + 14) in found

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of
 
 
 def loads_of(weights: list[int], parts: int) -> list[int]:
-    return sorted(np.bincount(difference(weights, [0] * parts), weights, parts).astype(int).tolist())
+    return sorted(np.bincount(difference(weights, [0] * parts), weights, parts).tolist())
 
 
 def checked_loads(rows, group: str, size: str) -> list[int]:
