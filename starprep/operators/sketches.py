@@ -18,6 +18,10 @@ _RANK_ERROR = 0.0002
 _REGISTER_BITS = 14
 # Tracking this many values keeps a count's error below 0.05% of the values.
 _TRACKED_VALUES = 4096
+# A mergeable quantile sketch of this size stays within that rank error.
+_KLL_SIZE = 16_384
+# The sketches of all tasks are first merged into so many, so that no task merges them all.
+_MERGERS = 512
 
 
 def distinct_sketch(column: ColumnLike) -> Column:
@@ -32,7 +36,8 @@ def approx_quantiles(
     df: DataFrame, column: str, by: Sequence[str], percentiles: Sequence[int]
 ) -> DataFrame:
     """Per group with values and ``percentile``: the ``known`` values and one near that rank."""
-    estimates = _quantile_sketch(column, [percentile / 100 for percentile in percentiles])
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx(column, shares, round(1 / _RANK_ERROR))
     return (
         df.where(present(column))
         .groupBy(*by)
@@ -47,12 +52,16 @@ def approx_outlier_report(
 ) -> DataFrame:
     """Per column: ``known`` values, estimated quartiles and fences, and the exact ``outliers``."""
 
-    def summary(name: str) -> list[Column]:
-        quartiles = _quantile_sketch(name, [0.25, 0.75])
-        return [F.count(name).alias("known"), quartiles[0].alias("q1"), quartiles[1].alias("q3")]
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE)
+
+    def summary(known: Column, sketches: Column) -> list[Column]:
+        merged = F.kll_merge_agg_double(sketches, _KLL_SIZE)
+        quartiles = F.when(known > 0, F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.75])))
+        return [known.alias("known"), quartiles[0].alias("q1"), quartiles[1].alias("q3")]
 
     # Estimates vary between runs, so the counted fences must be the very ones that are returned.
-    bounds = materialize(_per_column(df, columns, summary).withColumns(fences(k)))
+    bounds = materialize(_per_column(df, columns, sketch, summary).withColumns(fences(k)))
     one_row_per_column = F.broadcast(bounds)
     outside = (
         stack_columns(df, columns)
@@ -67,11 +76,11 @@ def approx_outlier_report(
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its ``non_null`` values and a ``distinct_estimate``."""
 
-    def summary(name: str) -> list[Column]:
-        estimate = F.hll_sketch_estimate(distinct_sketch(name))
-        return [F.count(name).alias("non_null"), estimate.alias("distinct_estimate")]
+    def summary(known: Column, sketches: Column) -> list[Column]:
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(sketches))
+        return [known.alias("non_null"), estimate.alias("distinct_estimate")]
 
-    return _per_column(df, columns, summary)
+    return _per_column(df, columns, distinct_sketch, summary)
 
 
 def approx_frequent(df: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -81,25 +90,38 @@ def approx_frequent(df: DataFrame, columns: Sequence[str], share: float) -> Data
     # No more values than this can reach the share; the sketch also ranks null.
     most = int(1 / share) + 2
 
-    def summary(name: str) -> list[Column]:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(2 * most), F.lit(_TRACKED_VALUES))
-        return [F.count(name).alias("non_null"), top.alias("top")]
+    def sketch(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), F.lit(_TRACKED_VALUES))
+
+    def summary(known: Column, sketches: Column) -> list[Column]:
+        merged = F.call_function("approx_top_k_combine", sketches, F.lit(_TRACKED_VALUES))
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(2 * most))
+        return [known.alias("non_null"), top.alias("top")]
 
     return (
-        _per_column(df, columns, summary)
+        _per_column(df, columns, sketch, summary)
         .select("column_name", "non_null", F.inline("top").alias("value", "estimate"))
         .where(present("value") & (F.col("estimate") >= share * F.col("non_null")))
         .select("column_name", "value", "non_null", "estimate")
     )
 
 
-def _quantile_sketch(column: str, probabilities: list[float]) -> Column:
-    return F.percentile_approx(column, probabilities, round(1 / _RANK_ERROR))
-
-
 def _per_column(
-    df: DataFrame, columns: Sequence[str], summary: Callable[[str], list[Column]]
+    df: DataFrame,
+    columns: Sequence[str],
+    sketch: Callable[[str], Column],
+    summary: Callable[[Column, Column], list[Column]],
 ) -> DataFrame:
-    """Aggregate all columns in one scan and return one row for each."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *summary(name)) for name in columns]
-    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+    """Sketch all columns in one scan and return one row for each.
+
+    ``summary`` gets a column's number of values, and its partial sketches to merge.
+    """
+    # One row of nulls counts for nothing, but gives even an empty table a sketch to merge.
+    nulls = df.sparkSession.range(1, numPartitions=1).select(*[F.lit(None) for _ in columns])
+    own = [F.struct(F.count(c).alias("known"), sketch(c).alias("state")).alias(c) for c in columns]
+    partial = df.select(*columns).union(nulls).groupBy(F.spark_partition_id() % _MERGERS).agg(*own)
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), *summary(F.sum(f"{c}.known"), F.col(f"{c}.state")))
+        for c in columns
+    ]
+    return partial.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
