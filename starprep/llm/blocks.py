@@ -10,7 +10,9 @@ cannot be broadcast. Instead the question goes to the data and the answer comes
 3. Each key range combines what all blocks sent, and answers each with one number per key.
 4. A block and its answers meet in one task.
 
-There is one key range for each block's worth of text, so ranges do not grow with the corpus.
+There is one key range for each block's worth of text, so ranges do not grow with the corpus. In a
+very large corpus a block would have just a key or two for each range. Its questions then go to
+relays, each of which combines one wide range for some of the blocks and asks on as a block does.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,12 @@ from starprep.runtime import observing
 # Bytes of text that a task works on at once. A longer document is still taken whole.
 BLOCK_BYTES = SizeLimit("spark.starprep.llm.blockBytes", 6 << 20)
 
+# The most key ranges that a block or relay asks, and so about the most that ask one range.
+FAN_OUT = SizeLimit("spark.starprep.llm.fanOut", 16_384)
+
+_QUESTIONS = "block bigint, range bigint, keys binary, values binary"
+_ANSWERS = "block bigint, range bigint, values binary, counted_keys bigint, total bigint"
+
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
@@ -134,19 +143,15 @@ class Blocks:
 
         ``entries`` is called like a kernel of `map`, and returns a block's keys and their values.
         """
-        key_ranges = self.key_ranges
+        most = max(FAN_OUT.of(self.rows), 2)
+        hops = next(hops for hops in count(1) if most**hops >= self.key_ranges)
+        fan_out = math.ceil(self.key_ranges ** (1 / hops))
 
         def ask(block: int, *inputs: object) -> Columns:
-            return _questions(block, *entries(*inputs), operation, key_ranges)
-
-        answers = (
-            self._apply(ask, "block bigint, range bigint, keys binary, values binary", earlier)
-            .groupBy("range")
-            .applyInArrow(
-                lambda questions: _answers(questions, operation),
-                "block bigint, range bigint, values binary, counted_keys bigint, total bigint",
-            )
-        )
+            return _questions(block, *entries(*inputs), operation, fan_out)
+
+        route = [fan_out**hop for hop in range(1, hops + 1)]
+        answers = _resolve(self._apply(ask, _QUESTIONS, earlier), route, operation)
         return Tally(store(answers, {**_PACKED_ROWS, "compression": "zstd"}))
 
     def map(self, kernel: Callable[..., Columns], schema: str, *tallies: Tally) -> DataFrame:
@@ -159,7 +164,7 @@ class Blocks:
     def _apply(
         self, kernel: Callable[..., Columns], schema: str, tallies: Sequence[Tally]
     ) -> DataFrame:
-        fields, count = _arrow_schema(schema), len(tallies)
+        fields, numbers = _arrow_schema(schema), range(len(tallies))
 
         def run(block: pa.Scalar, content: pa.Scalar, *totals: np.ndarray) -> pa.Table:
             rows = pa.ipc.open_stream(content.as_buffer()).read_all()
@@ -171,9 +176,8 @@ class Blocks:
                     yield from run(block, content).to_batches()
 
         def answered(row: pa.Table, answers: pa.Table) -> pa.Table:
-            own = (answers.filter(pc.equal(answers["tally"], number)) for number in range(count))
-            totals = [_unpack(part.sort_by("range")["values"]) for part in own]
-            return run(row["block"][0], row["content"][0], *totals)
+            own = (answers.filter(pc.equal(answers["tally"], number)) for number in numbers)
+            return run(row["block"][0], row["content"][0], *map(_totals, own))
 
         if not tallies:
             return self.rows.mapInArrow(alone, schema)
@@ -185,6 +189,32 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(answers).applyInArrow(answered, schema)
 
 
+def _resolve(questions: DataFrame, route: Sequence[int], operation: np.ufunc) -> DataFrame:
+    """Answer ``questions``. ``route`` counts the key ranges of this hop and each further one."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, values = _entries(asked)
+        groups = KeyGroups(keys)
+        totals = groups.combine(values, operation)
+        return _answers(asked, totals[groups.numbers()], np.count_nonzero(totals), totals.sum())
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        name = asked["relay"][0].as_py()
+        return pa.table(_questions(name, *_entries(asked), operation, route[1]))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        summary = [pc.sum(answers[name]).as_py() for name in ("counted_keys", "total")]
+        return _answers(asked, _totals(answers)[KeyGroups(_entries(asked)[0]).numbers()], *summary)
+
+    if len(route) == 1:
+        return questions.groupBy("range").applyInArrow(answer, _ANSWERS)
+    per_range = route[-1] // route[0]
+    relay = F.col("range") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    answers = _resolve(relays.applyInArrow(ask_on, _QUESTIONS), route[1:], operation)
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
 def _questions(
     block: int, keys: np.ndarray, values: np.ndarray, operation: np.ufunc, key_ranges: int
 ) -> Columns:
@@ -202,24 +232,32 @@ def _questions(
     }
 
 
-def _answers(questions: pa.Table, operation: np.ufunc) -> pa.Table:
-    """Answer the questions of one key range. The first row also summarises the range."""
+def _entries(questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and values of all ``questions``."""
     values = _unpack(questions["values"])
-    groups = KeyGroups(_unpack(questions["keys"]).reshape(len(values), -1))
-    totals = groups.combine(values, operation)
-    bounds = boundaries(pc.binary_length(questions["values"]).to_numpy() // values.itemsize)
+    return _unpack(questions["keys"]).view(np.uint64).reshape(len(values), -1), values
+
+
+def _answers(questions: pa.Table, totals: np.ndarray, counted_keys: int, total: int) -> pa.Table:
+    """Each question's share of ``totals``. The first row also carries the summary."""
+    bounds = boundaries(pc.binary_length(questions["values"]).to_numpy() // totals.itemsize)
     is_first = np.arange(len(questions)) == 0
     return pa.table(
         {
             "block": questions["block"],
             "range": questions["range"],
-            "values": pack(totals[groups.numbers()], bounds),
-            "counted_keys": is_first * np.count_nonzero(totals),
-            "total": is_first * totals.sum(),
+            "values": pack(totals, bounds),
+            "counted_keys": is_first * counted_keys,
+            "total": is_first * total,
         }
     )
 
 
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals that one asker got, in the order of its keys."""
+    return _unpack(answers.sort_by("range")["values"])
+
+
 def pack(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the rows between consecutive ``bounds``, without copying them."""
     offsets = pa.array(bounds * rows.itemsize * math.prod(rows.shape[1:]), pa.int32())

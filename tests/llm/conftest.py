@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starprep import limits
-from starprep.llm.blocks import BLOCK_BYTES
+from starprep.llm.blocks import BLOCK_BYTES, FAN_OUT
 from starprep.llm.decontamination import INDEX_BYTES
 from starprep.llm.sharding import CELL_GROUPS
 
@@ -15,6 +15,7 @@ CRAMPED = {
     limits.GROUP_ROWS.setting: 80,
     limits.TASK_LINKS.setting: 30,
     BLOCK_BYTES.setting: 20_000,
+    FAN_OUT.setting: 3,
     INDEX_BYTES.setting: 6_000,
     CELL_GROUPS.setting: 50,
 }
