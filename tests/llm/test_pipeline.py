@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starprep.llm.__main__ import JOBS, main
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.llm.test_packing import checked_sequences, plain_pieces
 from tests.support import assert_same_rows, rows_of
@@ -61,3 +62,10 @@ def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, rows):
 def test_redaction_keeps_odd_rows_as_they_are(spark):
     docs = frame(spark, odd_rows())
     assert rows_of(corpus_pipeline.redact(spark, docs, "unused")) == rows_of(docs)
+
+
+def test_the_command_line_runs_a_single_job(spark, tmp_path):
+    data_dir = data_folder(spark, tmp_path, [(1, "Released under the MIT License.")])
+    main(["license_scan", "--input", data_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().licenses == "MIT"
+    assert len(JOBS) == 10
