@@ -8,7 +8,8 @@ solved as in Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Gu
 - a large prefix meets all others through the inverted lists of its shingles, and counts the hits;
 - the boundary between the two is the size at which their summed cost is least.
 
-Every candidate is verified on its whole sets. Equal sets take part only once.
+Every candidate is verified on its whole sets. Equal sets take part only once, and a crowd of near
+copies is united beforehand, so that its members never meet one another.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from starprep.llm.words import (
     window_hashes,
 )
 from starprep.operators.components import connected_components
-from starprep.operators.joins import lookup
+from starprep.operators.joins import salted_lookup
 from starprep.runtime import log, materialize_outcome
 
 # The shingles that two similar prefixes share, and so the size of the enumerated subsets.
@@ -45,6 +46,9 @@ _OVERLAP = 2
 # The largest boundary that is considered. It bounds the cost table and the subsets of one row.
 _LARGEST_BOUNDARY = 256
 
+# A list with more entries than this may hold a crowd of near copies.
+_CROWDED_LIST = 8
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -60,9 +64,8 @@ class JaccardJoin:
 
     rows: DataFrame
     sets: DataFrame
-    prefixes: DataFrame
-    boundary: int
     percent: int
+    boundary: int | None
 
     @classmethod
     def of(
@@ -81,19 +84,13 @@ class JaccardJoin:
                 F.first("shared").alias("shared"),
             )
         )
-        prefixes = _prefixes(sets, percent)
-        if boundary is None:
-            size = F.least(F.size("prefix"), F.lit(_LARGEST_BOUNDARY))
-            costs = prefixes.groupBy(size).agg(F.count("*"), F.sum("list_entries"))
-            boundary = cheapest_boundary(costs.collect())
-            log.info("prefixes of fewer than %d shingles enumerate their subsets", boundary)
-        return cls(rows, sets, prefixes, boundary, percent)
+        return cls(rows, sets, percent, boundary)
 
     def copies(self) -> DataFrame:
         """``doc_id`` and ``copy_of``, for each document whose set one with a smaller id has too."""
         members = self.rows.where(F.col("digest").isNotNull()).select("doc_id", "digest")
-        firsts = store(self.sets.select("digest", F.col("id").alias("copy_of")))
-        matched = lookup(members, firsts, ["digest"], match_nulls=False)
+        firsts = self.sets.select("digest", F.col("id").alias("copy_of"))
+        matched = salted_lookup(members, firsts, ["digest"])
         return matched.where(F.col("doc_id") != F.col("copy_of")).drop("digest")
 
     def links(self) -> DataFrame:
@@ -102,102 +99,118 @@ class JaccardJoin:
         A set is named by its smallest document; see `copies` for the rest. Many near copies of
         one text have quadratically many links, which `classes` never lists.
         """
-        alone = self.prefixes.withColumn("class", F.col("id"))
-        return self._verified(self._candidates_across_classes(alone))
+        return self._links_across_classes(self.sets.withColumn("class", F.col("id")))
 
     def classes(self) -> DataFrame:
         """Per input row ``doc_id``, ``n_shingles`` and ``component_id``, the least reachable id.
 
-        Each set first meets only the leader of every list and subset that it looks up, which
-        joins a crowd of near copies at linear cost. Then it meets all entries there that are not
-        in its class yet, so no link that would join two classes is missed.
+        The sets of a crowded list are first compared with just one of them, which unites near
+        copies at linear cost. The join then finds every link between sets that are still apart.
         """
-        led = self._verified(self._candidates_with_leaders()).drop("jaccard")
-        known = _components(led.union(self.copies())).toDF("id", "class")
-        classed = self.prefixes.join(known, "id", "left")
-        classed = store(classed.withColumn("class", F.coalesce("class", "id")))
-        further, count = store_counted(self._verified(self._candidates_across_classes(classed)))
-        if count:
-            stars = known.where(F.col("id") != F.col("class"))
-            known = _components(stars.union(further.drop("jaccard")))
+        crowds = _components(self._verified(self._candidates_with_leaders())).toDF("id", "class")
+        classed = self.sets.join(crowds, "id", "left")
+        links = (
+            self._links_across_classes(classed.withColumn("class", F.coalesce("class", "id")))
+            .drop("jaccard")
+            .union(crowds.where(F.col("id") != F.col("class")))
+            .union(self.copies())
+        )
         return (
             self.rows.select("doc_id", "n_shingles")
-            .join(known.toDF("doc_id", "component_id"), "doc_id", "left")
+            .join(_components(links).toDF("doc_id", "component_id"), "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         )
 
+    def _postings(self, sets: DataFrame, *more: str) -> DataFrame:
+        """A row for each ``shingle`` of each prefix.
+
+        Its ``reach`` is the largest intersection of which it can be among the first two shingles.
+        """
+        own, listed = ["id", "size", *more], F.col("listed")
+        length = F.size("shared") - F.ceil(F.col("size") * self.percent / 100) + _OVERLAP
+        prefix = F.posexplode(F.slice("shared", 1, length.cast("int"))).alias("place", "shingle")
+        reach = F.least(listed - F.col("place") + (_OVERLAP - 1), listed).alias("reach")
+        postings = sets.select(*own, F.size("shared").alias("listed"), prefix)
+        return postings.select(*own, "shingle", reach)
+
     def _candidates_with_leaders(self) -> DataFrame:
-        """Pair each set with the entry that has the fewest rarer shingles, in each of its lists."""
-        probes, filed = self._probes(self.prefixes), self._filed(self.prefixes)
-        rarer = (F.col("other_size") - F.col("other_reach")).alias("rarer")
-        leader = F.min(F.struct(rarer, "other_id", "other_size", "other_reach")).alias("leader")
-        leaders = store(filed.groupBy("key").agg(leader).select("key", "leader.*"))
-        met = lookup(probes, leaders, ["key"], match_nulls=False)
+        """Pair the sets of each crowded list with the one that has the fewest rarer shingles."""
+        postings = self._postings(self.sets)
+        entry = F.struct(F.col("size") - F.col("reach"), *_as_other("id", "size", "reach"))
+        leaders = store(
+            postings.groupBy("shingle")
+            .agg(F.min(entry).alias("leader"), F.count("*").alias("entries"))
+            .where(F.col("entries") > _CROWDED_LIST)
+            .select("shingle", "leader.other_id", "leader.other_size", "leader.other_reach")
+        )
+        met = salted_lookup(postings, leaders, ["shingle"])
         return met.where((F.col("id") != F.col("other_id")) & self._within_reach())
 
-    def _candidates_across_classes(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs from different classes that share enough of their prefixes.
+    def _prefixes(self, classed: DataFrame) -> DataFrame:
+        """Each set's ``prefix`` without the shingles on which no two classes can meet, stored.
 
-        A list is first read as one entry per class, so a set passes its own class in one step,
-        as it does every class whose best entry is out of reach.
+        ``list_entries`` estimates how many entries of other classes it would read in their lists.
         """
-        filed = self._filed(prefixes, "class")
+        postings = store(self._postings(classed, "class"))
+        readers, filed = F.col("readers").cast("double"), F.col("filed")
+        foreign = F.sum(filed) - F.sum(readers * filed) / F.sum(readers)
+        contested = store(
+            postings.groupBy("shingle", "class")
+            .agg(F.count("*").alias("readers"), F.count_if(self._is_filed()).alias("filed"))
+            .groupBy("shingle")
+            .agg(F.when((F.count("*") > 1) & (F.sum(filed) > 0), foreign).alias("foreign"))
+            .where(F.col("foreign").isNotNull())
+        )
+        return store(
+            salted_lookup(postings, contested, ["shingle"])
+            .where(F.col("foreign").isNotNull())
+            .groupBy("id", "size", "class")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("shingle", "reach"))).alias("prefix"),
+                F.sum("foreign").alias("list_entries"),
+            )
+            .where(F.size("prefix") >= _OVERLAP)
+        )
+
+    def _links_across_classes(self, classed: DataFrame) -> DataFrame:
+        """The size-aware join of the sets that have different values of ``class``."""
+        prefixes, boundary = self._prefixes(classed), self.boundary
+        if boundary is None:
+            by_size = prefixes.groupBy(F.least(F.size("prefix"), F.lit(_LARGEST_BOUNDARY)))
+            boundary = cheapest_boundary(by_size.agg(F.count("*"), F.sum("list_entries")).collect())
+            log.info("prefixes of fewer than %d shingles enumerate their subsets", boundary)
+        prefixes = prefixes.withColumn("is_large", F.size("prefix") >= boundary)
+
+        # Each list has a copy for large readers and one for small readers. Small sets are left out
+        # of the second, because they meet one another through their subsets.
+        probes = _entries(prefixes, F.array("is_large"))
+        filed = _entries(prefixes, F.array_distinct(F.array(F.lit(True), ~F.col("is_large"))))
+        filed = filed.where(self._is_filed())
+        filed = filed.select("key", *_as_other("id", "size", "reach", "class"))
+
+        # A list is first read as one entry per class, so a set passes its own class in one step,
+        # as it does every class whose best entry is out of reach.
         best = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
         visits = (
-            self._probes(prefixes, "class")
-            .join(filed.groupBy("key", "other_class").agg(*best), "key")
+            probes.join(filed.groupBy("key", "other_class").agg(*best), "key")
             .where((F.col("class") != F.col("other_class")) & self._within_reach())
             .drop("other_size", "other_reach")
         )
-        smaller = F.array("other_size", "other_id") < F.array("size", "id")
-        return (
+        is_smaller = F.array("other_size", "other_id") < F.array("size", "id")
+        return self._verified(
             visits.join(filed, ["key", "other_class"])
-            .where(smaller & self._within_reach())
+            .where(is_smaller & self._within_reach())
             .groupBy("id", "other_id")
             .agg(F.sum("hits").alias("hits"))
             .where(F.col("hits") >= _OVERLAP)
         )
 
-    def _probes(self, prefixes: DataFrame, *more: str) -> DataFrame:
-        """What each set looks up. Large and small sets read separate copies of a list."""
-        return self._entries(prefixes, F.array(self._is_large()), more)
-
-    def _filed(self, prefixes: DataFrame, *more: str) -> DataFrame:
-        """Where each set is found as the smaller of a pair, for which a shorter prefix will do.
-
-        Small sets are left out of the lists that small sets read: they meet through subsets.
-        """
-        readers = F.when(self._is_large(), F.lit([True, False])).otherwise(F.lit([True]))
-        return (
-            self._entries(prefixes, readers, more)
-            .where(self._enough(F.col("reach"), 2 * F.col("size")))
-            .select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "reach", *more)])
-        )
-
-    def _entries(self, prefixes: DataFrame, readers: Column, more: Iterable[str]) -> DataFrame:
-        """One row for each list of a prefix's shingles, and for each subset of a small prefix."""
-        own = ["id", "size", *more]
-        in_lists = (
-            prefixes.select(*own, "prefix", F.explode(readers).alias("reader"))
-            .select(*own, "reader", F.inline("prefix"))
-            .select(*own, F.xxhash64("shingle", "reader"), "reach", F.lit(1))
-        )
-        later = F.slice("prefix", F.col("pos") + 2, F.size("prefix"))
-        subset = F.xxhash64("col.shingle", "shingle")
-        in_subsets = (
-            prefixes.where(~self._is_large())
-            .select(*own, "prefix", F.posexplode("prefix"))
-            .select(*own, "col", F.inline(later))
-            .select(*own, subset, F.least("col.reach", "reach"), F.lit(_OVERLAP))
-        )
-        return in_lists.union(in_subsets).toDF(*own, "key", "reach", "hits")
-
     def _verified(self, candidates: DataFrame) -> DataFrame:
         ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
         pairs = store(candidates.select(*ends).distinct())
-        sets = self.sets.select("id", "size", "shared")
-        for side in (sets, sets.toDF("other_id", "other_size", "other_shared")):
-            pairs = lookup(pairs, side, side.columns[:1], match_nulls=False)
+        columns = "id", "size", "shared"
+        for side in (self.sets.select(*columns), self.sets.select(*_as_other(*columns))):
+            pairs = salted_lookup(pairs, side, side.columns[:1])
         common, sizes = F.col("common"), F.col("size") + F.col("other_size")
         return (
             pairs.withColumn("common", F.size(F.array_intersect("shared", "other_shared")))
@@ -206,17 +219,18 @@ class JaccardJoin:
             .toDF("doc_id", "other_id", "jaccard")
         )
 
-    def _is_large(self) -> Column:
-        return F.size("prefix") >= self.boundary
+    def _is_filed(self) -> Column:
+        """A set need be found only as the smaller of a pair, for which a shorter prefix will do."""
+        return self._enough(F.col("reach"), 2 * F.col("size"))
 
     def _within_reach(self) -> Column:
         return self._enough(F.least("reach", "other_reach"), F.col("size") + F.col("other_size"))
 
     def _enough(self, common: Column, both_sizes: Column) -> Column:
-        return common * 100 >= (both_sizes - common) * self.percent
+        return common.cast("long") * 100 >= (both_sizes - common) * self.percent
 
 
-def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
+def cheapest_boundary(costs: Iterable[tuple[int, int, float]]) -> int:
     """The prefix size from which scanning lists is cheaper overall than enumerating subsets.
 
     ``costs`` gives, per size, the number of prefixes and the list entries that they would scan.
@@ -300,31 +314,29 @@ def _ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return blocks.map(order, schema, blocks.tally(entries))
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's ``prefix``, without the shingles that no other prefix holds.
-
-    A shingle's ``reach`` is the largest intersection of which it can be among the first two.
-    ``list_entries`` is what scanning the prefix's inverted lists would cost.
-    """
-    shared = F.size("shared")
-    length = shared - F.ceil(F.col("size") * percent / 100) + _OVERLAP
-    reach = F.least(F.col("listed") - F.col("pos") + (_OVERLAP - 1), F.col("listed"))
-    postings = sets.select(
-        "id", "size", shared.alias("listed"), F.posexplode(F.slice("shared", 1, length.cast("int")))
-    ).select("id", "size", F.col("col").alias("shingle"), reach.alias("reach"))
-    lists = store(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    return store(
-        lookup(postings, lists, ["shingle"], match_nulls=False)
-        .where(F.col("count").isNotNull())
-        .groupBy("id", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("shingle", "reach"))).alias("prefix"),
-            F.sum("count").alias("list_entries"),
-        )
-        .where(F.size("prefix") >= _OVERLAP)
+def _entries(prefixes: DataFrame, readers: Column) -> DataFrame:
+    """A ``key`` for each list of a prefix's shingles, and for each subset of a small prefix."""
+    own = ["id", "size", "class"]
+    in_lists = (
+        prefixes.select(*own, "prefix", F.explode(readers).alias("reader"))
+        .select(*own, "reader", F.inline("prefix"))
+        .select(*own, F.xxhash64("shingle", "reader"), "reach", F.lit(1))
+    )
+    later = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
+    subset, reach = F.xxhash64("first.shingle", "shingle"), F.least("first.reach", "reach")
+    in_subsets = (
+        prefixes.where(~F.col("is_large"))
+        .select(*own, "prefix", F.posexplode("prefix").alias("place", "first"))
+        .select(*own, "first", F.inline(later))
+        .select(*own, subset, reach, F.lit(_OVERLAP))
     )
+    return in_lists.union(in_subsets).toDF(*own, "key", "reach", "hits")
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
 
 
 def _components(links: DataFrame) -> DataFrame:
     """Each linked document with the smallest one that it reaches, stored."""
-    return store(connected_components(links.withColumn("block", F.lit(0))).drop("size"))
+    return store(connected_components(links.select("doc_id", "other_id", F.lit(0))).drop("size"))
