@@ -105,9 +105,13 @@ def facts(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> DataFra
 
 def holds(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder or a warehouse has a table, in any of its forms."""
+    return is_merged(spark, data_dir, name) or files.exists(spark, locate(spark, data_dir, name))
+
+
+def is_merged(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether incremental loads have taken over a table of a warehouse."""
     layer = {STAGED: "staging", schema.STAR.fact_table: "star"}.get(name)
-    is_merged = bool(layer and MergedTables(spark, data_dir).note(layer))
-    return is_merged or files.exists(spark, locate(spark, data_dir, name))
+    return bool(layer and MergedTables(spark, data_dir).note(layer))
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -57,8 +57,10 @@ _SUMMARISED = StructType([schema.CLEAN[c] for c in (ID, DATE, "ville", "transact
 
 
 def _origin(data_dir: str, warehouse: Warehouse, table: str) -> str:
-    """The folder that a working copy of ``table`` starts from."""
-    return data_dir if inputs.holds(warehouse.spark, data_dir, table) else warehouse.root
+    """The folder that a working copy of ``table`` starts from. Earlier loads are never undone."""
+    spark, root = warehouse.spark, warehouse.root
+    is_first = inputs.holds(spark, data_dir, table) and not inputs.is_merged(spark, root, table)
+    return data_dir if is_first else root
 
 
 def _take_over_staging(table: str, data_dir: str, warehouse: Warehouse) -> None:

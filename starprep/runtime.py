@@ -73,6 +73,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.join(root, f"starprep-{label}-{uuid.uuid4().hex}")
 
 
+def write_scratch(spark: SparkSession, label: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new scratch folder, which lasts as long as those of `materialize`."""
+    folder = scratch_folder(spark, label)
+    write(folder)
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
+    _materialized.get([]).append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write ``df`` to shared scratch space, with any Parquet ``options``, and read it back.
 
@@ -80,11 +90,8 @@ def materialize(df: DataFrame, options: Mapping[str, object] | None = None) -> D
     Its folder is removed when the enclosing `scratch_scope`, or else the application, ends.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    df.write.options(**{"parquet.block.size": _ROW_GROUP_BYTES, **(options or {})}).parquet(folder)
-    system, location = files.locate(spark, folder)
-    system.deleteOnExit(location)
-    _materialized.get([]).append(folder)
+    writer = df.write.options(**{"parquet.block.size": _ROW_GROUP_BYTES, **(options or {})})
+    folder = write_scratch(spark, "step", writer.parquet)
     return spark.read.schema(df.schema).parquet(folder)
 
 
