@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from starprep.limits import SizeLimit
 from starprep.llm.corpus import id_and_text
-from starprep.llm.storage import match_ids, store
+from starprep.llm.storage import store
+from starprep.operators.joins import fits_broadcast
 from starprep.runtime import materialize_outcome, observing
 
 # Bytes of benchmark windows that are broadcast at once.
@@ -45,27 +46,35 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     Null and wordless texts match nothing, on either side. Items that share an id are listed once;
     an item without an id marks words but is not listed.
     """
-    spark = docs.sparkSession
-    return materialize_outcome(spark, lambda: _contamination(id_and_text(docs), items, window))
+    found = materialize_outcome(docs.sparkSession, lambda: _contamination(docs, items, window))
+    repeats = F.explode(F.sequence(F.lit(1), "repeats"))
+    return found.withColumn("repeats", repeats).drop("text_hash", "repeats")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no window of any item.
 
-    Rows that share an id go together. Rows without an id cannot be cleared, and go too.
+    Each row is judged by its own text, even if its id is null or repeated. A null text stays.
     """
-    found = find_contamination(docs, items, window).where(F.size("hit_words") > 0)
-    return match_ids(docs.where(F.col("doc_id").isNotNull()), found, "anti")
+
+    def contaminated() -> DataFrame:
+        found = _contamination(docs, items, window).where(F.size("hit_words") > 0)
+        return found.select(F.array("doc_id", "text_hash").alias("row"))
+
+    listed = materialize_outcome(docs.sparkSession, contaminated)
+    is_listed = F.array("doc_id", F.xxhash64("text")).cast("array<bigint>") == listed["row"]
+    return docs.join(F.broadcast(listed) if fits_broadcast(listed) else listed, is_listed, "anti")
 
 
 def _contamination(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The hits of each distinct row, which its id and ``text_hash`` name, and its ``repeats``."""
     row_bytes = F.octet_length("window") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     windows, size, widths = observing(
         _windows(items, window), store, F.sum(row_bytes + _ROW_BYTES), F.collect_set("width")
     )
     parts = max(math.ceil((size or 0) / INDEX_BYTES.of(docs)), 1)
     part = F.pmod(F.xxhash64("window", "item_id"), F.lit(parts))
-    shingles = _document_shingles(docs, sorted(widths) or [_SHINGLE_WORDS])
+    shingles = _document_shingles(id_and_text(docs), sorted(widths) or [_SHINGLE_WORDS])
 
     found = []
     for number in range(parts):
@@ -81,8 +90,6 @@ def _contamination(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.count_if("is_own_row").alias("repeats"),
         )
-        .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-        .drop("text_hash", "repeats")
     )
 
 

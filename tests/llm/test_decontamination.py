@@ -45,9 +45,10 @@ def test_hits_equal_a_scan_of_every_window(session):
 
 
 def test_clean_rows_stay_with_all_their_columns(session):
-    docs = frame(session, [(1, f"So: {QUESTION}."), (2, prose(2, 40)), (3, None), (None, "clean")])
+    clean = [(1, prose(2, 40)), (3, None), (None, "clean"), (None, "clean")]
+    docs = frame(session, [(1, f"So: {QUESTION}."), (2, QUESTION), (None, QUESTION), *clean])
     kept = drop_contaminated(docs, items_of(session, ITEMS[:1]))
-    assert rows_of(kept) == rows_of(docs.where("doc_id > 1"))
+    assert rows_of(kept) == rows_of(frame(session, clean))
 
 
 @pytest.mark.parametrize("rows, items", [([], ITEMS), ([(1, "a b"), (2, None)], [])])

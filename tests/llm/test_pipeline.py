@@ -43,8 +43,8 @@ def test_planted_cases_leave_at_their_stage(spark, tmp_path):
     assert [[row[0] for row in rows_of(stage.select("doc_id"))] for stage in kept] == [
         [1, 2, 4, 5, 7, 9_004, 9_007, 9_007, None],
         [1, 4, 5, 7, 9_004, 9_007, None],
-        [1, 5, 7, 9_004, 9_007],
-        [1, 5, 7, 9_004, 9_007],
+        [1, 5, 7, 9_004, 9_007, None],
+        [1, 5, 7, 9_004, 9_007, None],
     ]
     final = rows_of(kept[-1].select("doc_id", "text"))
     assert dict(final).items() - dict(rows).items() == {(5, f"{prose(13, 60)} mail [EMAIL] today")}
