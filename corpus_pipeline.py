@@ -26,17 +26,23 @@ from starprep.sources import files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together.
+    """
     return Cascade.tuned(docs).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one row of a repeated id."""
+    """Keep the smallest id of each group of near duplicates, and one row of a repeated id.
+
+    Rows without an id or without a word are nobody's duplicate, and stay.
+    """
     return drop_near_duplicates(docs, words=5, percent=75)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of an item of ``benchmark``."""
+    """Drop the rows that hold ten consecutive words of an item of ``benchmark``; nulls stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
