@@ -9,7 +9,8 @@ solved as in Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Gu
 - the boundary between the two is the size at which their summed cost is least.
 
 Every candidate is verified on its whole sets. Equal sets take part only once, and a crowd of near
-copies is united beforehand, so that its members never meet one another.
+copies is united beforehand, so that its members never meet one another. Those that just fail to
+link are told apart by bitmaps (Sandes, Teodoro and Melo, 2020) before any pair of them is emitted.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starprep.llm.blocks import Blocks, Columns, KeyGroups
 from starprep.llm.corpus import id_and_text
-from starprep.llm.storage import match_ids, store, store_counted
+from starprep.llm.storage import store, store_counted
 from starprep.llm.words import (
     LOWERED,
     Words,
@@ -37,7 +38,7 @@ from starprep.llm.words import (
     window_hashes,
 )
 from starprep.operators.components import connected_components
-from starprep.operators.joins import salted_lookup
+from starprep.operators.joins import match_keys, salted_lookup
 from starprep.runtime import log, materialize_outcome
 
 # The shingles that two similar prefixes share, and so the size of the enumerated subsets.
@@ -46,6 +47,11 @@ _OVERLAP = 2
 # The largest boundary that is considered. It bounds the cost table and the subsets of one row.
 _LARGEST_BOUNDARY = 256
 
+# A subset is shuffled and sorted, which costs as much as stepping over so many entries of a list.
+_SUBSET_COST = 20
+
+_BITMAP_WORDS = 8
+
 # A list with more entries than this may hold a crowd of near copies.
 _CROWDED_LIST = 8
 
@@ -82,6 +88,7 @@ class JaccardJoin:
                 F.min("doc_id").alias("id"),
                 F.min("n_shingles").alias("size"),
                 F.first("shared").alias("shared"),
+                F.first("bitmap").alias("bitmap"),
             )
         )
         return cls(rows, sets, percent, boundary)
@@ -170,6 +177,7 @@ class JaccardJoin:
                 F.sum("foreign").alias("list_entries"),
             )
             .where(F.size("prefix") >= _OVERLAP)
+            .join(self.sets.select("id", "size", "bitmap"), ["id", "size"])
         )
 
     def _links_across_classes(self, classed: DataFrame) -> DataFrame:
@@ -186,20 +194,25 @@ class JaccardJoin:
         probes = _entries(prefixes, F.array("is_large"))
         filed = _entries(prefixes, F.array_distinct(F.array(F.lit(True), ~F.col("is_large"))))
         filed = filed.where(self._is_filed())
-        filed = filed.select("key", *_as_other("id", "size", "reach", "class"))
+        filed = filed.select("key", *_as_other("id", "size", "reach", "class", "bitmap"))
 
         # A list is first read as one entry per class, so a set passes its own class in one step,
         # as it does every class whose best entry is out of reach.
-        best = F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+        best_entries = filed.groupBy("key", "other_class").agg(
+            F.min("other_size").alias("other_size"),
+            F.max("other_reach").alias("other_reach"),
+            F.when(F.count("*") == 1, F.first("other_bitmap")).alias("other_bitmap"),
+        )
+        can_link = self._within_reach() & self._bitmaps_agree()
         visits = (
-            probes.join(filed.groupBy("key", "other_class").agg(*best), "key")
-            .where((F.col("class") != F.col("other_class")) & self._within_reach())
-            .drop("other_size", "other_reach")
+            probes.join(best_entries, "key")
+            .where((F.col("class") != F.col("other_class")) & can_link)
+            .drop("other_size", "other_reach", "other_bitmap")
         )
         is_smaller = F.array("other_size", "other_id") < F.array("size", "id")
         return self._verified(
             visits.join(filed, ["key", "other_class"])
-            .where(is_smaller & self._within_reach())
+            .where(is_smaller & can_link)
             .groupBy("id", "other_id")
             .agg(F.sum("hits").alias("hits"))
             .where(F.col("hits") >= _OVERLAP)
@@ -226,8 +239,15 @@ class JaccardJoin:
     def _within_reach(self) -> Column:
         return self._enough(F.least("reach", "other_reach"), F.col("size") + F.col("other_size"))
 
+    def _bitmaps_agree(self) -> Column:
+        """Each bit in which two bitmaps differ stands for a shared shingle that one set lacks."""
+        mine, theirs = F.col("bitmap"), F.col("other_bitmap")
+        words = [mine["bits"][i].bitwiseXOR(theirs["bits"][i]) for i in range(_BITMAP_WORDS)]
+        most = (mine["shingles"] + theirs["shingles"] - sum(map(F.bit_count, words))) / 2
+        return theirs.isNull() | self._enough(most, F.col("size") + F.col("other_size"))
+
     def _enough(self, common: Column, both_sizes: Column) -> Column:
-        return common.cast("long") * 100 >= (both_sizes - common) * self.percent
+        return common.cast("long") * (100 + self.percent) >= both_sizes * self.percent
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, float]]) -> int:
@@ -237,7 +257,7 @@ def cheapest_boundary(costs: Iterable[tuple[int, int, float]]) -> int:
     """
     boundary, saved, most_saved = _OVERLAP, 0, 0
     for size, prefixes, list_entries in sorted(costs):
-        saved += list_entries - prefixes * math.comb(size, _OVERLAP)
+        saved += list_entries - _SUBSET_COST * prefixes * math.comb(size, _OVERLAP)
         if size < _LARGEST_BOUNDARY and saved > most_saved:
             boundary, most_saved = size + 1, saved
     return boundary
@@ -259,11 +279,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     is_first = F.col("doc_id") == F.col("component_id")
     rows_per_id = classes.where(is_first).groupBy("doc_id").count()
     repeated, count = store_counted(rows_per_id.where(F.col("count") > 1).select("doc_id"))
-    kept = match_ids(docs, classes.where(~is_first).select("doc_id").union(repeated), "anti")
+    leaving = store(classes.where(~is_first).select("doc_id").union(repeated))
+    kept = match_keys(docs, leaving, "doc_id", "anti")
     if not count:
         return kept
-    row = F.struct("*")
-    rows = match_ids(docs, repeated, "semi").select("doc_id", "text", row.alias("row"))
+    row = F.struct("*").alias("row")
+    rows = match_keys(docs, repeated, "doc_id", "semi").select("doc_id", "text", row)
     first = F.min_by("row", F.struct("text", F.to_json("row"))).alias("row")
     return kept.union(rows.groupBy("doc_id").agg(first).select("row.*"))
 
@@ -284,11 +305,16 @@ def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.bincount(text[distinct], minlength=len(counts))
 
 
+def _parity_bits(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount(shingles % (64 * _BITMAP_WORDS), minlength=64 * _BITMAP_WORDS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def _ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's set size and, if it can link at all, its digest and ``shared`` shingles.
 
     A shingle that only one row has is in no intersection, so only the others are listed, rarest
-    first. Most documents share too few to link, and end here.
+    first, and each of them flips one bit of a ``bitmap``. Most documents share too few to link.
     """
 
     def entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -301,22 +327,32 @@ def _ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         shared = run_sums(frequency > 1, bounds)
         linkable = (sizes > 0) & (100 * shared >= percent * sizes)
         linkable &= block["doc_id"].is_valid().to_numpy()
-        digests, ordered = [None] * len(sizes), [None] * len(sizes)
+        digests, ordered, bitmaps = ([None] * len(sizes) for _ in range(3))
         for row in np.flatnonzero(linkable):
             own = slice(bounds[row], bounds[row + 1])
             digests[row] = xxhash.xxh3_128_digest(shingles[own])
             by_rarity = np.argsort(frequency[own], kind="stable")
             ordered[row] = shingles[own].view(np.int64)[by_rarity[-shared[row] :]]
-        return dict(doc_id=block["doc_id"], n_shingles=sizes, digest=digests, shared=ordered)
+            bitmaps[row] = shared[row], _parity_bits(ordered[row])
+        return {
+            "doc_id": block["doc_id"],
+            "n_shingles": sizes,
+            "digest": digests,
+            "shared": ordered,
+            "bitmap": bitmaps,
+        }
 
     blocks = Blocks.of(id_and_text(docs))
-    schema = "doc_id bigint, n_shingles bigint, digest binary, shared array<bigint>"
+    schema = (
+        "doc_id bigint, n_shingles bigint, digest binary, shared array<bigint>, "
+        "bitmap struct<shingles bigint, bits array<bigint>>"
+    )
     return blocks.map(order, schema, blocks.tally(entries))
 
 
 def _entries(prefixes: DataFrame, readers: Column) -> DataFrame:
     """A ``key`` for each list of a prefix's shingles, and for each subset of a small prefix."""
-    own = ["id", "size", "class"]
+    own = ["id", "size", "class", "bitmap"]
     in_lists = (
         prefixes.select(*own, "prefix", F.explode(readers).alias("reader"))
         .select(*own, "reader", F.inline("prefix"))

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprep.operators.joins import match_keys
 from starprep.runtime import materialize, observing
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,11 +26,3 @@ def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFra
 def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """`store`, also returning the number of rows."""
     return observing(df, store, F.count("*"))
-
-
-def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is (``"semi"``) or is not (``"anti"``) among ``ids``.
-
-    The ids are stored to learn their size. If they may be broadcast, no text is shuffled.
-    """
-    return match_keys(docs, store(ids.select("doc_id").distinct()), "doc_id", how)

@@ -63,6 +63,12 @@ def test_crowds_of_near_copies_and_of_shared_passages_are_not_paired(spark, monk
     near, passage = prose(5, 120), prose(6, 80)
     rows = [(n, f"{near} {prose(n, 3)}") for n in range(1_000)]
     rows += [(n, f"{passage} {prose(n, 20)}") for n in range(1_000, 2_000)]
+    for n in range(2_000, 2_300):
+        # Each shares just enough of its shingles to link, but never the same ones as another.
+        words = prose(7, 150).split()
+        for stretch, place in enumerate((n % 20, n // 20 % 20, (n + n // 20) % 20, 0)):
+            words[10 + 30 * stretch + place] = f"edit{n}"
+        rows.append((n, " ".join(words)))
     verify, compared = JaccardJoin._verified, []
 
     def counting(join, candidates):
@@ -71,14 +77,14 @@ def test_crowds_of_near_copies_and_of_shared_passages_are_not_paired(spark, monk
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
     found = near_duplicate_classes(frame(spark, rows)).select("doc_id", "component_id")
-    assert rows_of(found) == [(n, 0 if n < 1_000 else n) for n in range(2_000)]
+    assert rows_of(found) == [(n, 0 if n < 1_000 else n) for n in range(len(rows))]
     assert sum(compared) < 2 * len(rows)
 
 
 def test_the_boundary_minimises_the_summed_cost():
     assert cheapest_boundary([]) == 2
-    assert cheapest_boundary([(2, 10, 40), (4, 10, 50), (6, 10, 900), (50, 10, 1_000)]) == 7
-    assert cheapest_boundary([(2, 10, 40), (4, 10, 50), (256, 1, 10**9)]) == 3
+    assert cheapest_boundary([(2, 1, 80), (4, 1, 100), (6, 1, 1_800), (50, 1, 2_000)]) == 7
+    assert cheapest_boundary([(2, 1, 80), (4, 1, 100), (256, 1, 10**9)]) == 3
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
