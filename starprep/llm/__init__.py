@@ -2,7 +2,8 @@
 
 Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. Operators that
 report on documents read only those two columns, and operators that filter or rewrite documents
-hand all other columns through, so no further column can clash with a name used here.
+hand all other columns through, so no further column can clash with a name used here. Texts are
+always taken whole, however long, and an empty table gives an empty result.
 """
 
 import sys

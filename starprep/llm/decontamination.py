@@ -44,7 +44,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     places, from 0, of the words inside any occurrence) and ``item_ids``, both sorted.
 
     Null and wordless texts match nothing, on either side. Items that share an id are listed once;
-    an item without an id marks words but is not listed.
+    an item without an id marks words but is not listed. A repeated row is reported each time. Long
+    texts are taken whole and further columns are ignored. Without items there are no hits, and
+    without documents no rows.
     """
     found = materialize_outcome(docs.sparkSession, lambda: _contamination(docs, items, window))
     repeats = F.explode(F.sequence(F.lit(1), "repeats"))

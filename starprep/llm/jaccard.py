@@ -65,7 +65,8 @@ class JaccardJoin:
     least ``percent`` of their union. Shingles are compared by 64-bit hashes.
 
     A null or wordless text has an empty set, and like a row without an id it links with nothing.
-    Rows that share an id are one document, which has the links of all of them.
+    Rows that share an id are one document, which has the links of all of them. Long texts are
+    taken whole, further columns are ignored, and an empty table gives no rows.
     """
 
     rows: DataFrame

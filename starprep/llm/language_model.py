@@ -105,7 +105,9 @@ def score_texts(
     text under single tokens alone and under the whole model.
 
     A null or empty text is just the end mark. A repeated row is counted and scored each time. If
-    nothing is learned from, every token is the one unknown token and all scores are 0.
+    nothing is learned from, every token is the one unknown token and all scores are 0. A null in
+    ``training`` counts as false. Long texts are taken whole, further columns are ignored, and an
+    empty table gives no rows.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")

@@ -158,7 +158,8 @@ def scan_licenses(docs: DataFrame, index: TemplateIndex | None = None) -> DataFr
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lowered, and count from 0.
     Of notices that overlap, the most complete is kept, then the longest, then the first by name.
-    A null or empty text has no notices. Rows are scanned one by one, whatever their ids.
+    A null or empty text has no notices. Rows are scanned one by one, whatever their ids. Long texts
+    are taken whole, further columns are ignored, and an empty table gives no rows.
     """
     index = index or TemplateIndex()
 

@@ -52,7 +52,8 @@ def pack_pieces(
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. ``order`` decides
     between pieces of one length, nulls first; repeated rows are placed once each. Columns named
-    ``sequence_id`` or ``offset`` are replaced. Any other length, or none, raises ``ValueError``.
+    ``sequence_id`` or ``offset`` are replaced, all others stay, and an empty table gives no rows.
+    `token_pieces` gives valid lengths for any text; another length, or none, raises ``ValueError``.
     """
     rows = store(pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))

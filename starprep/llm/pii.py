@@ -119,7 +119,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
 
     Places count code points, and ``end`` is exclusive. Spans are ordered by their start, then as
     `KINDS` lists them, and may overlap. ``base`` tells whether a base pattern matches the span.
-    A null or empty text has no spans. Rows are tagged one by one, whatever their ids.
+    A null or empty text has no spans. Rows are tagged one by one, whatever their ids. Long texts
+    are taken whole, further columns are ignored, and an empty table gives no rows.
     """
     tagger = tagger or default_tagger()
 

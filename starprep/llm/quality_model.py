@@ -73,7 +73,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Per row, ``doc_id`` and ``score``: the probability of good quality, from the text alone.
 
-    A null text is scored as an empty one, and equal texts get equal scores.
+    A null text is scored as an empty one, and equal texts get equal scores, whatever their ids.
+    Long texts are taken whole, further columns are ignored, and an empty table gives no rows.
     """
 
     def score(block: pa.Table) -> Columns:

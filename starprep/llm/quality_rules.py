@@ -135,7 +135,8 @@ class Cascade:
     """Rules in the order in which they are tried.
 
     Words are split at ASCII white space, and a null text counts as empty. Every row is judged by
-    its own text alone, whatever its id and however often it is repeated.
+    its whole text alone, whatever its id or further columns and however often it is repeated. A
+    measure exactly on a rule's limit passes. An empty table gives no rows.
     """
 
     rules: Sequence[Rule]

@@ -43,7 +43,8 @@ def assign_shards(
 
     Rows with an equal ``group`` share a shard, and the shards' sums of ``size`` are as near equal
     as the groups allow. Null is a group like any other, and a null size counts as 0. Repeated
-    rows get a slot each. Columns named ``shard`` or ``slot`` are replaced.
+    rows get a slot each, and groups of equal weight are placed the same way in every run. Columns
+    named ``shard`` or ``slot`` are replaced, all others stay, and an empty table gives no rows.
 
     All columns are stored and shuffled. For a manifest, leave the text out and pass its digest.
     """

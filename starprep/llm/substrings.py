@@ -85,7 +85,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, period: int = 7)
     kept words joined by single blanks.
 
     A null or empty text has no words and gives an empty text. Repeats within a document stay, as
-    do those between rows of one id. A row without an id counts as later than all others.
+    do those between rows of one id. A row without an id counts as later than all others. Long texts
+    are taken whole, further columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= period <= window:
         raise ValueError("the period must lie between 1 and the window")

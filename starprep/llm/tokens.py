@@ -39,7 +39,7 @@ def token_pieces(
     All pieces of a cut document are full, except perhaps the first. Returns one row per piece:
     ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit numbers). A null or empty text is one piece with just
-    ``end_id``, and a repeated row gives its pieces again.
+    ``end_id``, and a repeated row gives its pieces again. Further columns are ignored.
 
     ``tokenizer_file`` is a local file of the ``tokenizers`` library, by default `DEFAULT_TOKENIZER`
     in the folder ``TOKENIZER_DIR``. The ids are that library's, without added special tokens.
