@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starprep.llm.additive import AdditiveModel, Boosting
 from starprep.llm.blocks import Columns, map_texts
 from starprep.llm.corpus import id_and_text
-from starprep.llm.words import AS_WRITTEN, Words, run_starts, run_sums, window_hashes, windows
+from starprep.llm.words import LOWERED, Words, run_starts, run_sums, window_hashes, windows
 
 # The bytes whose share of a text's word bytes is a feature.
 _BYTE_CLASSES = {
@@ -62,7 +62,10 @@ def fit_quality_model(
         return {"doc_id": block["doc_id"], "quality": block["quality"], "values": values}
 
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").cast("double").isin(0, 1))
-    chosen = sampled(usable.select("doc_id", F.col("quality").cast("int")))
+    usable = usable.select("doc_id", F.col("quality").cast("int")).distinct()
+    # Thinned out where they lie, so that the task that cuts the sample never reads many more.
+    one_in = max(usable.count() // (2 * sample_rows), 1)
+    chosen = sampled(usable.where(F.xxhash64("doc_id") % one_in == 0))
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     schema = "doc_id bigint, quality int, values array<double>"
     sample = sampled(map_texts(labelled, measure, schema)).toArrow()
@@ -85,10 +88,11 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def text_features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of `FEATURES` per text. A share of nothing is 0."""
-    words = Words.of(texts, AS_WRITTEN)
+    words = Words.of(texts, LOWERED)
     lengths = words.ends - words.starts
     word_bytes = run_sums(lengths, words.first)
-    lines, distinct_lines = np.transpose([_line_counts(text or "") for text in texts.to_pylist()])
+    as_written = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    lines, distinct_lines = np.transpose([_line_counts(text) for text in as_written])
     repeats = {width: _repeats(words, width) for width in _RUN_WIDTHS}
     fractions = [
         (words.counts, 1),
@@ -99,13 +103,13 @@ def text_features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         (distinct_lines, lines),
         (repeats[1][1], words.counts),
         *((repeats[width][0], words.counts - width + 1) for width in _RUN_WIDTHS),
-        *((counts, word_bytes) for counts in _byte_class_counts(words).T),
+        *((counts, word_bytes) for counts in _byte_class_counts(as_written).T),
     ]
     return np.column_stack([part / np.maximum(whole, 1) for part, whole in fractions])
 
 
-def _line_counts(text: str) -> tuple[int, int]:
-    lines = [line for line in text.split("\n") if line.strip()]
+def _line_counts(text: bytes) -> tuple[int, int]:
+    lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines), len(set(lines))
 
 
@@ -122,10 +126,10 @@ def _repeats(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(text[firsts], minlength=len(words.counts)), commonest
 
 
-def _byte_class_counts(words: Words) -> np.ndarray:
+def _byte_class_counts(texts: list[bytes]) -> np.ndarray:
     other = len(_BYTE_CLASSES)
     class_of = np.full(256, other, np.uint8)
     for number, members in enumerate(_BYTE_CLASSES.values()):
         class_of[list(members)] = number
-    texts = np.split(words.data, words.offsets[1:-1])
-    return np.array([np.bincount(class_of[text], minlength=other + 1)[:other] for text in texts])
+    classes = (np.frombuffer(text.translate(class_of), np.uint8) for text in texts)
+    return np.array([np.bincount(own, minlength=other + 1)[:other] for own in classes])

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.limits import SizeLimit
-from starprep.llm.storage import store
+from starprep.llm.storage import store, store_counted
 from starprep.operators.joins import lookup
 from starprep.operators.ordering import with_position
 from starprep.runtime import observing
@@ -32,6 +32,9 @@ CELL_GROUPS = SizeLimit("spark.starprep.llm.cellGroups", 4_096)
 
 _LEAST_GROUPS_PER_SHARD = 8
 
+# At most so many cells' worth of groups compete for a place among the heaviest.
+_CONTENDING_CELLS = 64
+
 # A part is its load and its members; a partial partition lists its filled parts, heaviest first.
 _Part = tuple[int, list[int]]
 
@@ -98,9 +101,10 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     """The ``shard`` of each ``group``, stored."""
     groups, number, total = observing(groups, store, F.count("*"), F.sum("weight"))
     per_cell = max(CELL_GROUPS.of(groups), _LEAST_GROUPS_PER_SHARD * shards)
-    heaviest = groups.orderBy(F.desc("weight"), "group").limit(per_cell)
-    heavy = store(_difference_in_cells(heaviest, 1, [0.0] * shards))
-    if number <= per_cell:
+    contenders = groups.where(F.col("weight") > (total or 0) / (_CONTENDING_CELLS * per_cell))
+    heaviest = contenders.orderBy(F.desc("weight"), "group").limit(per_cell)
+    heavy, placed = store_counted(_difference_in_cells(heaviest, 1, [0.0] * shards))
+    if placed == number:
         return heavy.drop("weight")
 
     loads = dict(heavy.groupBy("shard").sum("weight").collect())
@@ -108,7 +112,7 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     taken = F.broadcast(heavy.select(F.col("group").alias("taken")))
     light = _difference_in_cells(
         groups.join(taken, F.col("group").eqNullSafe(F.col("taken")), "anti"),
-        math.ceil((number - per_cell) / per_cell),
+        math.ceil((number - placed) / per_cell),
         [loads.get(shard, 0) / light_total for shard in range(shards)],
     )
     return store(heavy.union(light).drop("weight"))
