@@ -63,7 +63,7 @@ def map_texts(docs: DataFrame, kernel: Callable[[pa.Table], Columns], schema: st
     limit, fields = BLOCK_BYTES.of(docs), _arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _regroup(batches, limit):
+        for table in regroup(batches, limit):
             yield from pa.table(kernel(table), fields).to_batches()
 
     return docs.mapInArrow(apply, schema)
@@ -220,8 +220,9 @@ def _questions(
 ) -> Columns:
     """A block's distinct keys with their combined values, as one row per key range."""
     groups = KeyGroups(keys)
-    keys, values = keys[groups.examples()], groups.combine(values, operation)
-    ranges = ((np.atleast_2d(keys.T)[0] >> 32) * key_ranges >> 32).astype(np.int64)
+    values = groups.combine(values, operation)
+    keys = keys[groups.examples()]
+    ranges = ((np.atleast_2d(keys.T)[0] >> 32) * key_ranges >> 32).view(np.int64)
     firsts = np.flatnonzero(run_starts(ranges))
     bounds = np.append(firsts, len(keys))
     return {
@@ -275,7 +276,7 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _regroup(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+def regroup(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """Cut and join batches into tables that end with the row that reaches ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starprep.llm.blocks import Blocks, Columns, KeyGroups
+from starprep.llm.blocks import Blocks, Columns, KeyGroups, regroup
 from starprep.llm.corpus import id_and_text
 from starprep.llm.storage import store, store_counted
 from starprep.llm.words import (
@@ -52,6 +52,9 @@ _SUBSET_COST = 20
 
 _BITMAP_WORDS = 8
 
+# Shingling takes some twenty times a text's size in memory, so a block is shingled in slices.
+_SLICE_BYTES = 256 << 10
+
 # A list with more entries than this may hold a crowd of near copies.
 _CROWDED_LIST = 8
 
@@ -292,7 +295,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
 
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and how many each text has."""
-    words = Words.of(block["text"], LOWERED)
+    slices = regroup(block.to_batches(), _SLICE_BYTES)
+    shingles, sizes = zip(*(_shingles_of(part["text"], width) for part in slices))
+    return np.concatenate(shingles), np.concatenate(sizes)
+
+
+def _shingles_of(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.of(texts, LOWERED)
     counts = np.where(words.counts < width, words.counts > 0, words.counts - width + 1)
     text, place = enumerate_runs(counts)
     starts, widths = words.first[text] + place, np.minimum(words.counts, width)

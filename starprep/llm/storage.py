@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 from starprep.runtime import materialize, observing
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing needs the shuffle files of a stored result again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def store(df: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
-    """`materialize` ``df`` and have Spark release its shuffle files, which nothing needs again."""
+    """`materialize` ``df``, sparing the executors' disk and memory."""
     settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(df, options)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
