@@ -17,7 +17,9 @@ relays, each of which combines one wide range for some of the blocks and asks on
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -64,7 +66,7 @@ def map_texts(docs: DataFrame, kernel: Callable[[pa.Table], Columns], schema: st
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in regroup(batches, limit):
-            yield from pa.table(kernel(table), fields).to_batches()
+            yield from _finished(kernel(table), fields).to_batches()
 
     return docs.mapInArrow(apply, schema)
 
@@ -168,7 +170,7 @@ class Blocks:
 
         def run(block: pa.Scalar, content: pa.Scalar, *totals: np.ndarray) -> pa.Table:
             rows = pa.ipc.open_stream(content.as_buffer()).read_all()
-            return pa.table(kernel(block.as_py(), rows, *totals), fields)
+            return _finished(kernel(block.as_py(), rows, *totals), fields)
 
         def alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -272,6 +274,18 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(pc.binary_join(rows, pa.scalar(b"", packed.type))[0].as_buffer(), np.int64)
 
 
+def _finished(columns: Columns, fields: pa.Schema) -> pa.Table:
+    """A kernel's result as a table. The memory that the kernel freed goes back to the system.
+
+    Workers outlive their tasks, and Arrow's allocator and the C library's would otherwise each keep
+    the most that any kernel ever took from them.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+    return pa.table(columns, fields)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
