@@ -29,6 +29,8 @@ from starprep.runtime import materialize_counted, shuffle_partitions
 # Ranges are hashed to partitions, so it takes many small ones to fill all partitions evenly.
 _RANGES_PER_PARTITION = 32
 _MOST_RANGES = 65_536
+# Cutting only at every so many sampled rows makes the ranges more even.
+_SAMPLES_PER_RANGE = 16
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -78,7 +80,8 @@ def sampled_ranges(
     rows_per_range = max(rows / most, RANGE_ROWS.of(df))
 
     key = F.struct(*[as_column(part).alias(f"k{i}") for i, part in enumerate([*by, *order])])
-    sample = df.sample(1 / rows_per_range, seed=0).select(key.alias("key"))
+    per_cut = max(int(min(_SAMPLES_PER_RANGE, rows_per_range * min(_MOST_RANGES / rows, 1))), 1)
+    sample = df.sample(per_cut / rows_per_range, seed=0).select(key.alias("key"))
     key_type = sample.schema["key"].dataType
     group = _group_hash([F.col("key")[f"k{i}"] for i in range(len(by))])
     # JSON may round a value, so the cuts are sorted and hashed as they will be read back.
@@ -88,7 +91,7 @@ def sampled_ranges(
         .limit(2 * _MOST_RANGES)
         .select(F.to_json("key").alias("cut"), group.alias("group"))
         .collect()
-    )
+    )[per_cut - 1 :: per_cut]
     hits, needed = Counter(row.group for row in sampled), max(uncut_rows / rows_per_range, 2)
     large = {group for group, count in hits.items() if count >= needed}
     cuts = [row.cut for row in sampled if row.group in large]
