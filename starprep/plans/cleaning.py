@@ -38,6 +38,10 @@ _FILL_VALUES = "clean/fill_values"
 _DAY_AFTER_YEAR_9999 = 2_932_897
 _PLACES_PER_DAY = Decimal(2**64)
 
+# The columns of the outlier report: those that cleaning fills, and those that it leaves alone.
+_FILLED = [fill for fill in rules.ROOM_FILLS if fill.column in rules.OUTLIER_COLUMNS]
+_AS_STATED = [name for name in rules.OUTLIER_COLUMNS if name not in ROOMS_AND_FLOOR]
+
 
 def standardize_cities(df: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Give each city its standard name. Spellings that no alias lists stay in lower case."""
@@ -125,23 +129,35 @@ def _clean_folder(warehouse: Warehouse) -> str:
     return warehouse.path(inputs.IN_WAREHOUSE[inputs.CLEAN])
 
 
+def _counted_for_outliers() -> dict[str, Column]:
+    """What `_outlier_report` needs histograms of, besides those behind the fills."""
+    return {"untyped": F.col("type_bien").isNull(), **{name: F.col(name) for name in _AS_STATED}}
+
+
+def _outlier_report(counts: impute.ValueCounts, fitted: DataFrame) -> DataFrame:
+    """The outlier report of the filled listings, from the histograms of the unfilled ones."""
+    names = F.explode(F.lit([fill.column for fill in _FILLED]))
+    untyped = counts.histograms("untyped").where(F.col("value") == 1)
+    histograms = (
+        counts.histograms(*_AS_STATED)
+        .union(counts.filled_histograms(_FILLED, fitted))
+        .union(untyped.select(names, F.lit(None), "rows"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    return outliers.report_on_histograms(histograms, rules.OUTLIER_COLUMNS)
+
+
 class Cleaning:
     """One cleaning of a staging table, which is scanned twice: for all statistics, then for rows.
 
     Making it runs the first scan and stores the fill values.
     """
 
-    _FILLED = [fill for fill in rules.ROOM_FILLS if fill.column in rules.OUTLIER_COLUMNS]
-    _AS_STATED = [name for name in rules.OUTLIER_COLUMNS if name not in ROOMS_AND_FLOOR]
-
     def __init__(self, staged: DataFrame, aliases: DataFrame | None, warehouse: Warehouse):
         self._warehouse = warehouse
         self._prepared = prepare(staged, aliases).withColumn(DATE_ORDER, date_order())
-        others = {
-            DATE: F.unix_date(DATE),
-            "untyped": F.col("type_bien").isNull(),
-            **{name: F.col(name) for name in self._AS_STATED},
-        }
+        others = {DATE: F.unix_date(DATE), **_counted_for_outliers()}
         with logged_step("cleaning: normalise, type and find fill values"):
             self._counts = impute.ValueCounts(self._prepared, rules.GROUP_FILLS, others)
             self._fitted = save(self._counts.fill_values(), warehouse.path(_FILL_VALUES))
@@ -157,17 +173,8 @@ class Cleaning:
 
     def report_outliers(self) -> None:
         """Store and log the outlier report of the filled listings, from the histograms alone."""
-        names = F.explode(F.lit([fill.column for fill in self._FILLED]))
-        untyped = self._counts.histograms("untyped").where(F.col("value") == 1)
-        histograms = (
-            self._counts.histograms(*self._AS_STATED)
-            .union(self._counts.filled_histograms(self._FILLED, self._fitted))
-            .union(untyped.select(names, F.lit(None), "rows"))
-            .groupBy("column_name", "value")
-            .agg(F.sum("rows").alias("rows"))
-        )
         with logged_step("cleaning: report outliers"):
-            report = outliers.report_on_histograms(histograms, rules.OUTLIER_COLUMNS)
+            report = _outlier_report(self._counts, self._fitted)
             for row in self._warehouse.report("outliers", report).collect():
                 percent = row.percent or 0
                 log.info("outliers in %s: %d (%.2f%%)", row.column_name, row.outliers, percent)
@@ -228,7 +235,9 @@ def report_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per column with its exact quartiles, its fences, its ``outliers`` and their
     ``percent`` of all listings, and a row ``total`` that adds up the four.
     """
-    return outliers.outlier_report(as_tested(inputs.staged(spark, data_dir)), rules.OUTLIER_COLUMNS)
+    listings = apply_row_rules(inputs.staged(spark, data_dir))
+    counts = impute.ValueCounts(listings, _FILLED, _counted_for_outliers())
+    return _outlier_report(counts, materialize(counts.fill_values()))
 
 
 def cleaning_rejects(

@@ -45,6 +45,13 @@ def test_the_stages_pass_over_their_listings_no_more_often_than_needed(spark, tm
     assert passes == [(3, 2), (2, 0), (5, 1)]
 
 
+def test_the_outlier_report_scans_the_listings_once(spark, tmp_path):
+    listings = [{"annonce_id": str(n), "type_bien": "Villa", "prix": 9.0} for n in range(5_000)]
+    with stage_totals(spark) as records:
+        cleaning.report_outliers(spark, write_folder(tmp_path, {inputs.STAGED: listings})).collect()
+    assert records["read"] // len(listings) == 1
+
+
 def test_building_the_fact_shuffles_no_listing_and_reads_no_title(spark, small_data):
     fact = model_star(with_features(inputs.clean(spark, small_data)), schema.STAR, "row_ord").fact
     assert shuffles(fact) == []
