@@ -176,9 +176,15 @@ class KeyedTable:
         rows = rows_of(live[:1])
         if len(live) > 1:
             untouched = match_keys(rows, self.steps.rows_of(live[1:]), self.key, "anti")
-            rows = untouched.unionByName(self._latest(rows_of(live[1:])))
+            # One load changes a key at most once, so its changes need no shuffle to be folded.
+            fold = self._latest if len(live) > 2 else _without_removals
+            rows = untouched.unionByName(fold(rows_of(live[1:])))
         action = F.when(F.col(_CHANGED_IN) == live.stop - 1, F.col(ACTION))
         return rows.select(*self.schema.names, action.alias(ACTION))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_by([self.key])(rows).where(~F.col(ACTION).eqNullSafe(REMOVED))
+        return _without_removals(latest_by([self.key])(rows))
+
+
+def _without_removals(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(ACTION).eqNullSafe(REMOVED))

@@ -19,7 +19,7 @@ from starprep.sources.csv_files import csv_scan, csv_sink
 from starprep.sources.database import Connection, Database, TableDefinition, embedded_database
 from starprep.sources.deliveries import parse_by_header, parse_records, read_lines, scan_lines
 from starprep.sources.versioned import KeyedTable, VersionedTable, latest_by
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -199,6 +199,14 @@ def test_a_keyed_table_shows_the_actions_of_its_latest_load_only(session, tmp_pa
     assert rows_of(table.read(named_by=session.range(3))) == [(2, "B", "set")]
 
 
+def test_a_keyed_table_with_one_load_is_read_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), pairs(spark).schema, "id")
+    table.replace(pairs(spark, (1, "a"), (2, "b")))
+    table.apply(pairs(spark, (2, "B"), (3, "c")).withColumn("action", F.lit("set")), ["set"])
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
+    assert rows_of(table.read()) == [(1, "a", None), (2, "B", "set"), (3, "c", "set")]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "x").startswith(shared)
