@@ -15,7 +15,8 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # By its full name the class takes one call to the JVM, not one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
