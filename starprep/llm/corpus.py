@@ -18,6 +18,15 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
+def split_words(text: Column, separators: str) -> Column:
+    """The runs of characters between any of the ASCII ``separators``.
+
+    Java finds listed characters several times faster than it matches runs of all the others.
+    """
+    listed = "".join(f"\\x{ord(separator):02X}" for separator in separators)
+    return F.array_remove(F.split(text, f"[{listed}]"), "")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id`` as text leaves that remainder; false without one."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
