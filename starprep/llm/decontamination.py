@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starprep.limits import SizeLimit
-from starprep.llm.corpus import id_and_text
+from starprep.llm.corpus import id_and_text, split_words
 from starprep.llm.storage import store
 from starprep.operators.joins import fits_broadcast
 from starprep.runtime import materialize_outcome, observing
@@ -28,7 +28,7 @@ from starprep.runtime import materialize_outcome, observing
 # Bytes of benchmark windows that are broadcast at once.
 INDEX_BYTES = SizeLimit("spark.starprep.llm.indexBytes", 64 << 20)
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 _SHINGLE_WORDS = 3
 _ROW_BYTES = 96
 
@@ -97,8 +97,11 @@ def _contamination(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
 def _words() -> Column:
     text = F.coalesce(F.col("text"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    # The much faster `lower` would also change the capitals beyond ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+    return split_words(lowered, _SEPARATORS).alias("words")
 
 
 def _shingle(place: Column) -> Column:

@@ -44,6 +44,14 @@ def test_hits_equal_a_scan_of_every_window(session):
     assert_same_rows(rows_of(found), plain.contamination(rows, ITEMS))
 
 
+def test_only_ascii_marks_separate_and_only_ascii_capitals_are_lowered(spark):
+    signs = [*map(chr, range(0x100)), "\N{KELVIN SIGN}", "\N{EM SPACE}", "\N{GRINNING FACE}"]
+    texts = [f"{sign}TWO{sign}{sign}Words{sign} {sign}" for sign in signs]
+    rows, items = list(enumerate(texts)), [(1, "two words"), (2, "k"), (3, "é")]
+    found = find_contamination(frame(spark, rows), items_of(spark, items))
+    assert_same_rows(rows_of(found), plain.contamination(rows, items))
+
+
 def test_clean_rows_stay_with_all_their_columns(session):
     clean = [(1, prose(2, 40)), (3, None), (None, "clean"), (None, "clean")]
     docs = frame(session, [(1, f"So: {QUESTION}."), (2, QUESTION), (None, QUESTION), *clean])
