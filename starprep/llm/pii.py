@@ -1,9 +1,9 @@
 """Finding and redacting personal data with a semi-Markov conditional random field.
 
-Around every clue, such as a digit, an at sign or a title of address, each run of up to 16 tokens
-is a candidate. Features of the whole run score it under every kind: its shape, its check digits,
-how it ends and the words before it. Dynamic programming then picks boundaries and kinds together.
-The matches of the base patterns are features too, and always stay in the result.
+Every run of up to 16 tokens and 256 characters of a line is a candidate. Features of the whole run
+score it under every kind: its shape, its check digits, how it ends and the words before it. Dynamic
+programming then picks boundaries and kinds together, and `ScoreBounds` spares it the runs that
+cannot win. The matches of the base patterns are features too, and always stay in the result.
 
 Each text is tagged where it lies, so nothing is shuffled.
 """
@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +24,19 @@ from pyspark.sql import functions as F
 
 from starprep.llm.blocks import Columns, map_texts
 from starprep.llm.corpus import id_and_text
+from starprep.llm.pii_bounds import (
+    CUE_CHARS,
+    CUE_WORDS,
+    ENTITY_CHARS,
+    ENTITY_TOKENS,
+    SHARED_CUES,
+    ScoreBounds,
+    digits_feature,
+    folded,
+    length_feature,
+    outline_of,
+    shape_of,
+)
 from starprep.llm.pii_examples import made_up_examples
 from starprep.llm.pii_patterns import (
     KINDS,
@@ -33,69 +47,43 @@ from starprep.llm.pii_patterns import (
     in_reading_order,
     is_card,
 )
-from starprep.llm.segmenter import Lattice, Segment, Segmenter
-
-_ENTITY_TOKENS, _ENTITY_CHARS, _CUE_WORDS, _CUE_CHARS = 16, 256, 2, 32
-
-_TITLE = r"\b(?:(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|name is)"
-_SPELT_OUT = r"[\[(](?:at|dot)[\])]"
-_CLUE = rf"[0-9@]|{_SPELT_OUT}|{_TITLE} [A-Z]"
+from starprep.llm.segmenter import Entities, Lattice, Segment, Segmenter
 
-# A stretch is a run of blank-separated chunks that each hold a clue or belong to one.
-_CHUNK = (
-    rf"(?:{_TITLE}(?: [A-Z]\S*+){{1,3}}"
-    rf"|\S++(?: {_SPELT_OUT} \S++)++"
-    rf"|(?=\S*?(?:[0-9@]|{_SPELT_OUT}))\S++)"
-)
-_STRETCH = re.compile(rf"(?<!\S){_CHUNK}(?: {_CHUNK})*+")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_HEX = re.compile(r"[0-9a-f]+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
+_MORE_GROUPS = re.compile(r"::|:?[0-9A-Fa-f]{1,4}\b")
 _MAIL = re.compile(r"[\w.%+-]+(?:@| ?[\[(]at[\])] ?)[\w-]+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]+)+")
 
 
-@dataclass(frozen=True)
 class Tagger:
     """A trained model that finds the `KINDS` of personal data in one text."""
 
-    segmenter: Segmenter
+    def __init__(self, segmenter: Segmenter):
+        self.segmenter, self._bounds = segmenter, ScoreBounds(segmenter)
 
     @classmethod
     def fit(cls, examples: Iterable[tuple[str, Sequence[Span]]]) -> Tagger:
         """Learn from texts and their spans. A span that is no candidate is passed over."""
-        cases = []
-        for text, spans in examples:
-            labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
-            for tokens, lattice in _lattices(text, base_spans(text)):
-                entities, free_from = {}, 0
-                for first, end, _ in lattice.segments:
-                    label = labels.get((tokens[first].start(), tokens[end - 1].end()))
-                    if label and first >= free_from:
-                        entities[first, end], free_from = label, end
-                cases.append((lattice, entities))
-        return cls(Segmenter.fit(cases, len(KINDS)))
+        return cls(Segmenter.fit(_cases(examples), len(KINDS)))
 
     def spans(self, text: str) -> dict[Span, bool]:
         """All spans in reading order, each with whether a base pattern matches it."""
         base = base_spans(text)
         found = set(base)
-        for tokens, lattice in _lattices(text, base):
+        for tokens, lattice in _lattices(text, base, self._bounds.contenders(text, base)):
             for (first, end), label in self.segmenter.best_entities(lattice).items():
                 found.add(Span(KINDS[label - 1], tokens[first].start(), tokens[end - 1].end()))
         return {span: span in base for span in sorted(found, key=in_reading_order)}
 
     def tag(self, texts: pa.Array) -> list[dict[Span, bool]]:
-        """`spans` for many texts. No span crosses a line, so only lines with a clue are read."""
-        by_text = pc.split_pattern(texts.fill_null(""), "\n")
-        lines, first_line = by_text.flatten(), by_text.offsets.to_numpy()
-        sizes = pc.utf8_length(lines).to_numpy() + 1
-        begins, text_of = sizes.cumsum() - sizes, by_text.value_parent_indices().to_numpy()
-        found = [{} for _ in range(len(texts))]
-        for line in pc.indices_nonzero(pc.match_substring_regex(lines, _CLUE)).to_pylist():
-            shift = int(begins[line] - begins[first_line[text_of[line]]])
-            for (kind, start, end), is_base in self.spans(lines[line].as_py()).items():
-                found[text_of[line]][Span(kind, start + shift, end + shift)] = is_base
+        """`spans` for many texts. No span crosses a line, so they are read as the lines of one."""
+        parts = texts.fill_null("").to_pylist()
+        begins = [0, *accumulate(len(part) + 1 for part in parts)]
+        found = [{} for _ in parts]
+        for (kind, start, end), is_base in self.spans("\n".join(parts)).items():
+            row = bisect_right(begins, start) - 1
+            found[row][Span(kind, start - begins[row], end - begins[row])] = is_base
         return found
 
 
@@ -155,46 +143,68 @@ def _replace(text: str | None, spans: Iterable[Span]) -> str | None:
     return "".join(parts) + text[done:] if parts else text
 
 
-def _lattices(text: str, base: Iterable[Span]) -> Iterator[tuple[list[re.Match], Lattice]]:
-    """The tokens and the candidate segments of every stretch of ``text``."""
+def _cases(examples: Iterable[tuple[str, Sequence[Span]]]) -> Iterator[tuple[Lattice, Entities]]:
+    """The whole lattice of every line, with its true entities."""
+    for text, spans in examples:
+        labels = {(start, end): KINDS.index(kind) + 1 for kind, start, end in spans}
+        for tokens, lattice in _lattices(text, base_spans(text), _all_runs(text)):
+            entities, free_from = {}, 0
+            for first, end, _ in lattice.segments:
+                label = labels.get((tokens[first].start(), tokens[end - 1].end()))
+                if label and first >= free_from:
+                    entities[first, end], free_from = label, end
+            yield lattice, entities
+
+
+def _all_runs(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of every candidate, in ascending order."""
+    tokens = list(_TOKEN.finditer(text))
+    for number, first in enumerate(tokens):
+        for last in tokens[number : number + ENTITY_TOKENS]:
+            start, end = first.start(), last.end()
+            if end - start <= ENTITY_CHARS and "\n" not in text[start:end]:
+                yield start, end
+
+
+def _lattices(
+    text: str, base: Iterable[Span], runs: Iterable[tuple[int, int]]
+) -> Iterator[tuple[list[re.Match], Lattice]]:
+    """The tokens and the segments of each group of ascending ``runs``."""
     base_kinds = {(start, end): kind for kind, start, end in sorted(base)}
-    for stretch in _STRETCH.finditer(text):
-        tokens = list(_TOKEN.finditer(text, *stretch.span()))
-        yield tokens, Lattice(len(tokens), list(_segments(text, tokens, base_kinds)))
+    for group in _groups(text, runs):
+        tokens = list(_TOKEN.finditer(text, group[0][0], max(end for _, end in group)))
+        yield tokens, Lattice(len(tokens), list(_segments(text, tokens, group, base_kinds)))
+
+
+def _groups(text: str, runs: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Part the runs where every path is outside: at a line end, and at a token that none covers."""
+    group, reach = [], 0
+    for start, end in runs:
+        if group and start > reach:
+            if _TOKEN.search(text, reach, start) or "\n" in text[reach:start]:
+                yield group
+                group = []
+        group.append((start, end))
+        reach = max(reach, end)
+    if group:
+        yield group
 
 
 def _segments(
-    text: str, tokens: Sequence[re.Match], base_kinds: Mapping[tuple[int, int], str]
+    text: str,
+    tokens: Sequence[re.Match],
+    runs: Iterable[tuple[int, int]],
+    base_kinds: Mapping[tuple[int, int], str],
 ) -> Iterator[Segment]:
-    """Every bounded run of tokens that begins and ends as an entity can, ordered by its end."""
-    shapes = [" " * (text[t.start() - 1] == " ") + _shape(t[0]) for t in tokens]
-    openings = {
-        first: _opening_features(text, token.start())
-        for first, token in enumerate(tokens)
-        if token[0].isalnum() or token[0] in "+("
-    }
-    for end, last in enumerate(tokens, 1):
-        if not last[0].isalnum():
-            continue
-        closing = f"after {_edge(text[last.end() : last.end() + 2])}"
-        for first in range(max(end - _ENTITY_TOKENS, 0), end):
-            place = tokens[first].start(), last.end()
-            if first in openings and place[1] - place[0] <= _ENTITY_CHARS:
-                own = _span_features(text[slice(*place)], "".join(shapes[first:end]).lstrip())
-                features = [*own, *openings[first], closing, f"base {base_kinds.get(place)}"]
-                yield Segment(first, end, features)
-
-
-def _shape(token: str) -> str:
-    """A token's class of characters, with the length of a number or the magnitude of a code."""
-    if token.isdigit():
-        return f"d{min(len(token), 20)}"
-    if token.isalpha():
-        return token if token in ("at", "dot") else "W" if token[0].isupper() else "w"
-    if token.isalnum():
-        letters = "x" if _HEX.fullmatch(token) else "m" if token.islower() else "M"
-        return f"{letters}{len(token).bit_length()}"
-    return token
+    """The runs with their features, ordered by their end."""
+    shapes = [" " * (text[t.start() - 1] == " ") + shape_of(t[0]) for t in tokens]
+    openings = {t.start(): (n, _opening_features(text, t)) for n, t in enumerate(tokens)}
+    closings = {t.end(): (n, _closing_feature(text, t)) for n, t in enumerate(tokens, 1)}
+    for place in sorted(runs, key=lambda run: run[1]):
+        (first, opening), (end, closing) = openings[place[0]], closings[place[1]]
+        shape = "".join(shapes[first:end]).lstrip()
+        own = _span_features(text, *place, shape, base_kinds.get(place))
+        yield Segment(first, end, [*own, *opening, closing])
 
 
 def _edge(outside: str) -> str:
@@ -202,33 +212,47 @@ def _edge(outside: str) -> str:
     return "".join("d" if c.isdigit() else "w" if c.isalpha() else c for c in outside.rstrip())
 
 
-def _opening_features(text: str, start: int) -> list[str]:
-    before = text[max(start - _CUE_CHARS, 0) : start].rpartition("\n")[2]
-    cues = _LETTERS.findall(before.lower())[::-1][:_CUE_WORDS]
-    return [f"before {_edge(before[:-3:-1])}", *[f"cue {i} {cue}" for i, cue in enumerate(cues)]]
+def _opening_features(text: str, token: re.Match) -> list[str]:
+    before = text[max(token.start() - CUE_CHARS, 0) : token.start()].rpartition("\n")[2]
+    cues = map(folded, _LETTERS.findall(before)[::-1][:CUE_WORDS])
+    return [
+        f"before {_edge(before[:-3:-1])}",
+        f"begins {token[0][:3] if token[0][0].isalpha() else token[0][0]}",
+        *[f"cue {i} {SHARED_CUES.get(cue, cue)}" for i, cue in enumerate(cues)],
+    ]
+
+
+def _closing_feature(text: str, token: re.Match) -> str:
+    after = text[token.end() : token.end() + 2].partition("\n")[0]
+    return f"after {_edge(after)}"
 
 
-def _span_features(value: str, shape: str) -> list[str]:
+def _span_features(text: str, start: int, end: int, shape: str, base: str | None) -> list[str]:
+    value = text[start:end]
     compact = value.replace(" ", "")
     tests = {
         "luhn": not _LETTERS.search(value) and is_card(value),
         "iban": _IBAN.fullmatch(compact) and iban_remainder(compact) == 1,
         "mail": _MAIL.fullmatch(value),
-        "ipv6": value.count(":") > 1 and _is_ipv6(value),
+        "ipv6": value.count(":") > 1 and _is_ipv6(text, start, end),
     }
+    passed = [name for name, result in tests.items() if result]
     return [
         f"shape {shape}",
-        f"outline {''.join(c for c in shape if not c.isdigit())}",
-        f"digits {min(len(digits_of(value)), 24)}",
-        f"length {min(len(value) // 4, 16)}",
-        f"begins {value[:3] if value[0].isalpha() else value[0]}",
-        *[name for name, passed in tests.items() if passed],
+        f"outline {outline_of(shape)}",
+        digits_feature(len(digits_of(value))),
+        length_feature(len(value)),
+        f"base {base or ('tested' if passed else None)}",
+        *passed,
     ]
 
 
-def _is_ipv6(value: str) -> bool:
+def _is_ipv6(text: str, start: int, end: int) -> bool:
+    """Whether a span is a whole address. Most parts of one would be valid on their own too."""
+    if _MORE_GROUPS.match(text, end) or _MORE_GROUPS.match(text[max(start - 6, 0) : start][::-1]):
+        return False
     try:
-        ipaddress.IPv6Address(value)
+        ipaddress.IPv6Address(text[start:end])
     except ValueError:
         return False
     return True

@@ -19,6 +19,9 @@ _WILDCARDS = {
     "¤": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "~": string.ascii_letters + string.digits,
+    "¬": string.ascii_letters,
+    "¶": string.ascii_uppercase,
+    "ª": "abcdef",
 }
 
 # Per kind, pairs of the words that may lead up to a value and the formats that it then takes.
@@ -39,7 +42,7 @@ _FORMATS = {
             ["", "", "from ", "IP ", "host "],
             [
                 "{octet}.{octet}.{octet}.{octet}", "2001:db8:¤¤¤¤::¤¤¤:¤¤", "fe80::¤¤¤:¤¤¤¤:¤¤¤¤",
-                "2001:0db8:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤",
+                "2001:0db8:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤:¤¤¤¤", "fdªª:ªªªª::ªªªª", "{ipv6}",
             ],
         )
     ],
@@ -74,12 +77,22 @@ _FORMATS = {
             ["¤" * 32, "¤" * 40, "¤" * 64, "#" + "~" * 15, "#" + "~" * 23, "#" + "~" * 39],
         ),
         (["", "key ", "export KEY="], ["AKIA#" + "^" * 15, "ghp_#" + "~" * 35, "sk-#" + "~" * 31]),
+        (
+            ['token = "', "api_key=", 'password: "', "secret = '", "Bearer ", "access_token: "],
+            ["¬" * 16, "¬" * 24, "¬" * 40],
+        ),
+        (["", "key ", "export KEY="], ["AKIA" + "¶" * 16, "ghp_" + "¬" * 36, "sk-" + "¬" * 32]),
+        (
+            ['password: "', 'password = "', "password=", "secret = '", 'passphrase: "'],
+            ["{word}{word}", "{word}{word}{word}", "{Word}{Word}{Word}", "{word}-{word}-{word}"],
+        ),
     ],
     "name": [
         (
             ["Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sra. "]
             + ["name is "],
-            ["{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"],
+            ["{Word}", "{Word} {Word}", "{Word} {Word}-{Word}"]
+            + ["{Accented}", "{Accented} {Word}", "{Accented} {Accented}"],
         )
     ],
 }
@@ -98,8 +111,21 @@ _LOOK_ALIKES = [
         ],
     ),
     (["", "commit ", "sha256: ", "checksum ", 'id = "'], ["#" + "¤" * n for n in (6, 31, 39, 63)]),
+    (
+        ["password ", "token ", "secret ", "key ", "bearer ", "account ", "name ", "name is "],
+        ["{common}", "{word}", "{common} {Word}", "{word} {word}"],
+    ),
+    (
+        ["", "is ", '"', 'said: "', 'title = "', "mode = '", "lang=", "note: "],
+        ["{word}", "{word}{word}", "{word}-{word}-{word}", "{Word} {Word}", "{Accented}", "¶¶¶¶"],
+    ),
 ]
 _COMMON_WORDS = "the of and to in is for with that on de la que et le und der die en el".split()
+_ALPHABETS = ["éèçñöüáíåøłšžanerlo", "абвгдеиклмнопрст", "αβγδεικλμνοπρτ"]
+_ACCOUNTS = {
+    "DE": "#" * 18, "FR": "#" * 23, "ES": "#" * 20, "BE": "#" * 12, "GB": "¶" * 4 + "#" * 14,
+    "NL": "¶" * 4 + "#" * 10, "IT": "¶" + "#" * 22, "MT": "¶" * 4 + "#" * 5 + "^" * 18,
+}
 
 
 def made_up_examples(count: int = 3_000, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -116,7 +142,7 @@ def made_up_examples(count: int = 3_000, seed: int = 0) -> Iterator[tuple[str, l
                 spans.append(Span(kind, len(text + lead), len(text + lead + value)))
             closing = lead[-1] if lead.endswith(("'", '"')) else ""
             text += lead + value + closing + random.choice([" ", " ", " ", ", ", ". ", "! ", "\n"])
-        yield (text + _filler(random)).rstrip(), spans
+        yield f"{text}{_filler(random)}{_prose(random)}".rstrip(), spans
 
 
 def _value(random: Random, form: str, kind: str | None) -> str:
@@ -134,9 +160,17 @@ def _value(random: Random, form: str, kind: str | None) -> str:
 def _part(random: Random, name: str) -> str:
     if name == "octet":
         return str(random.randrange(256))
+    if name == "ipv6":
+        groups = [f"{random.getrandbits(16):x}" for _ in range(random.randint(3, 7))]
+        gap = random.randrange(1, len(groups))
+        return f"{':'.join(groups[:gap])}::{':'.join(groups[gap:])}"
+    if name == "common":
+        return random.choice(_COMMON_WORDS)
+    if name == "Accented":
+        return "".join(random.choices(random.choice(_ALPHABETS), k=random.randint(2, 12))).title()
     if name.endswith("iban"):
-        country, length = random.choice([("DE", 18), ("FR", 23), ("ES", 20), ("BE", 12)])
-        account = "".join(random.choices(string.digits, k=length))
+        country, form = random.choice(list(_ACCOUNTS.items()))
+        account = "".join(random.choice(_WILDCARDS[sign]) for sign in form)
         iban = f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         fours = [iban[start : start + 4] for start in range(0, len(iban), 4)]
         return iban if name == "iban" else " ".join(fours)
@@ -147,3 +181,14 @@ def _part(random: Random, name: str) -> str:
 def _filler(random: Random) -> str:
     choices = [*random.sample(_COMMON_WORDS, 3), *[_part(random, n) for n in ("word", "Word") * 2]]
     return "".join(f"{word} " for word in random.sample(choices, random.randrange(4)))
+
+
+def _prose(random: Random) -> str:
+    """A few words and signs that hold nothing personal, after a common word."""
+    parts = [_part(random, "common")]
+    for name in random.choices(["common", "word", "Word", "Accented"], k=random.randrange(6)):
+        word = "".join(_part(random, name) for _ in range(random.choice([1, 1, 1, 2, 3])))
+        signs = random.choice(string.punctuation) * random.randint(1, 3)
+        parts.append(random.choice([" ", " ", " ", " ", ", ", ". ", ".\n", f"{signs} "]))
+        parts.append(word.upper() if random.random() < 0.1 else word)
+    return "".join(parts) + random.choice(["", "."]) if len(parts) > 1 else ""

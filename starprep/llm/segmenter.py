@@ -8,7 +8,7 @@ Cohen, "Semi-Markov Conditional Random Fields for Information Extraction" (2004)
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -43,7 +43,8 @@ class _Indexed:
         self.tokens = lattice.tokens
         self.starts = np.array([segment.start for segment in segments])
         self.ends = np.array([segment.end for segment in segments])
-        self.features = np.array([numbers.get(f, 0) for one in segments for f in one.features])
+        features = [numbers.get(name, 0) for segment in segments for name in segment.features]
+        self.features = np.array(features, np.int32)
         self.sizes = np.array([len(segment.features) for segment in segments])
         self.ending = np.searchsorted(self.ends, np.arange(self.tokens + 2)).tolist()
 
@@ -63,16 +64,24 @@ class Segmenter:
     @classmethod
     def fit(
         cls,
-        examples: Sequence[tuple[Lattice, Entities]],
+        examples: Iterable[tuple[Lattice, Entities]],
         labels: int,
         epochs: int = 3,
         rate: float = 0.5,
     ) -> Segmenter:
-        """Maximise the likelihood of the given entities, of ``labels`` kinds, with AdaGrad."""
-        names = sorted({f for lattice, _ in examples for s in lattice.segments for f in s.features})
-        numbers = {name: number for number, name in enumerate(names, 1)}
-        model = cls(numbers, np.zeros((len(names) + 1, labels)), np.zeros((labels + 1, labels + 1)))
-        cases = [(_Indexed(one, numbers), truth) for one, truth in examples if one.segments]
+        """Maximise the likelihood of the given entities, of ``labels`` kinds, with AdaGrad.
+
+        Examples become arrays one by one, since their features take far more memory as text.
+        """
+        numbers, cases = {}, []
+        for lattice, truth in examples:
+            for segment in lattice.segments:
+                for name in segment.features:
+                    numbers.setdefault(name, len(numbers) + 1)
+            if lattice.segments:
+                cases.append((_Indexed(lattice, numbers), truth))
+        weights = np.zeros((len(numbers) + 1, labels))
+        model = cls(numbers, weights, np.zeros((labels + 1, labels + 1)))
         weight_squares = np.full_like(model.weights, 0.1)
         transition_squares = np.full_like(model.transitions, 0.1)
         for epoch in range(epochs):
@@ -88,6 +97,20 @@ class Segmenter:
                 model.transitions[...] += rate * by_transition / np.sqrt(transition_squares)
         return model
 
+    def score(self, features: Sequence[str]) -> np.ndarray:
+        """What the features add up to under each entity label."""
+        return self.weights[[self.numbers.get(feature, 0) for feature in features]].sum(0)
+
+    def path_gain(self, tokens: int) -> np.ndarray:
+        """Per label, the most that transitions gain when so many outside tokens become an entity.
+
+        A segment whose score and this gain add up to less than 0 is on no best path.
+        """
+        moves = self.transitions
+        entering = (moves[:, 1:] - moves[:, [OUTSIDE]]).max(0)
+        leaving = (moves[1:] - moves[OUTSIDE]).max(1)
+        return entering + leaving - (tokens - 1) * moves[OUTSIDE, OUTSIDE]
+
     def best_entities(self, lattice: Lattice) -> Entities:
         """The label of each entity on the best path, by its first token and its end."""
         if not lattice.segments:

@@ -12,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starprep.llm import queries
-from starprep.llm.pii import default_tagger, find_personal_data, fit_tagger, redacted
+from starprep.llm import pii, pii_bounds, queries
+from starprep.llm.pii import Tagger, default_tagger, find_personal_data, fit_tagger, redacted
 from starprep.llm.pii_examples import made_up_examples
-from starprep.llm.pii_patterns import BASE_KINDS, base_spans
+from starprep.llm.pii_patterns import BASE_KINDS, KINDS, base_spans
 from starprep.llm.segmenter import OUTSIDE, Lattice, Segment, Segmenter
 from tests.llm import plain
 from tests.llm.corpora import frame, odd_rows
@@ -85,6 +85,51 @@ def test_redaction_replaces_what_patterns_miss_and_spares_look_alikes(spark):
     assert rows_of(found) == list(enumerate([*cases.values(), *spared]))
 
 
+@pytest.mark.parametrize(
+    "kind, before, value, after",
+    [
+        # Made up for the test, like all other values here.
+        ("iban", "pay to ", "GB82 WEST 1234 5698 7654 32", " today"),
+        ("iban", "IBAN ", "NL91 ABNA 0417 1643 00", "."),
+        ("secret", 'password: "', "correcthorsebattery", '"'),
+        ("secret", "use api_key=", "qWhTzLpXvNbRkYsD", " here"),
+        ("name", "ask Dr. ", "Émile Østergaard", " about it"),
+        ("name", "Frau ", "Özdemir", " kommt"),
+        ("ip", "host ", "fdab:beef::cafe", " is down"),
+    ],
+)
+def test_spans_of_letters_are_found(kind, before, value, after):
+    found = default_tagger().tag(pa.array(["plain words", None, before + value + after]))
+    assert found == [{}, {}, {(kind, len(before), len(before + value)): False}]
+
+
+def test_annotated_texts_teach_names_without_a_title():
+    names = ["Ada Quill", "Émile Roux", "Bo Fenwick", "Ines Marlowe"] * 10
+    tagger = Tagger.fit((f"signed by {n} today", [("name", 10, 10 + len(n))]) for n in names)
+    assert list(tagger.spans("signed by Noor Vance today")) == [("name", 10, 20)]
+
+
+@pytest.mark.parametrize("noise", [0, 0.5, 1, 3])
+def test_bounds_never_change_the_best_path_whatever_the_weights(noise, monkeypatch):
+    trained, chance = default_tagger().segmenter, np.random.default_rng(0)
+    weights = trained.weights + noise * chance.normal(size=trained.weights.shape)
+    weights[0] = 0
+    transitions = trained.transitions + noise * chance.normal(size=trained.transitions.shape)
+    model = Segmenter(trained.numbers, weights, transitions)
+    odd = [*PIECES, *"İΣ½²_:[]\t\r\0😀   ", "at", "(at)", "Dr. ", "Ada", "token", "z" * 29, "y" * 250]
+    lines = [text for text, _ in made_up_examples(80, seed=2)]
+    text = "\n".join([*lines, "".join(odd[n] for n in chance.integers(len(odd), size=1_000))])
+
+    expected = base_spans(text)
+    for tokens, lattice in pii._lattices(text, base_spans(text), pii._all_runs(text)):
+        for (first, end), label in model.best_entities(lattice).items():
+            expected.add((KINDS[label - 1], tokens[first].start(), tokens[end - 1].end()))
+    tagger = Tagger(model)
+    assert tagger.spans(text).keys() == expected
+    monkeypatch.setattr(pii_bounds, "_WINDOW", 97)
+    assert tagger.spans(text).keys() == expected
+
+
 def test_odd_rows_and_very_long_runs(session):
     rows = [(1, "7" * 70_000), (2, f"{'x' * 70_000} é\n{'y' * 70_000}@example.org"), *odd_rows()]
     address = {"kind": "email", "start": 70_003, "end": 140_015, "base": True}
