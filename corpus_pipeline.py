@@ -20,7 +20,7 @@ from starprep.llm.decontamination import drop_contaminated
 from starprep.llm.jaccard import drop_near_duplicates
 from starprep.llm.pii import redacted
 from starprep.llm.quality_rules import Cascade
-from starprep.llm.queries import packing_manifest
+from starprep.llm.queries import packed_tokens
 from starprep.runtime import build_session, logged_step, materialize_outcome, scratch_scope
 from starprep.sources import files
 
@@ -58,8 +58,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 2,048 tokens; a null text counts as empty."""
-    return packing_manifest(docs)
+    """Place every piece of every row in a sequence of 2,048 tokens; a null text counts as empty.
+
+    Each piece keeps its token ``ids``, which `packing.assemble_sequences` joins into sequences.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

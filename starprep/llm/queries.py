@@ -21,6 +21,7 @@ from starprep.llm.pii_patterns import BASE_KINDS
 from starprep.llm.quality_model import fit_quality_model, score_quality
 from starprep.llm.quality_rules import Cascade
 from starprep.llm.sharding import assign_shards
+from starprep.llm.storage import store
 from starprep.llm.substrings import remove_repeated_passages
 from starprep.llm.tokens import token_pieces
 
@@ -87,6 +88,19 @@ def packing_manifest(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
     return pack_pieces(pieces, capacity)
 
 
+def packed_tokens(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The columns of `packing_manifest`, and then each piece's token ``ids``.
+
+    The pieces are placed without their ids, which are so shuffled only once.
+    """
+    pieces = store(token_pieces(docs, capacity).withColumn("key", F.monotonically_increasing_id()))
+    placed = pack_pieces(pieces.drop("ids"), capacity).join(pieces.select("key", "ids"), "key")
+    digest = F.crc32("ids").alias("ids_crc32")
+    return placed.select(
+        "doc_id", "piece", "start", "length", digest, "sequence_id", "offset", "ids"
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of four fifths of the corpus.
 

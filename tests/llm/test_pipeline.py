@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starprep.llm.__main__ import JOBS, main
+from starprep.llm.packing import assemble_sequences
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.llm.test_packing import checked_sequences, plain_pieces
 from tests.support import assert_same_rows, rows_of
@@ -54,6 +55,16 @@ def test_planted_cases_leave_at_their_stage(spark, tmp_path):
     checked_sequences(pieces, 2_048)
 
 
+def test_the_last_stage_keeps_the_token_ids(spark):
+    rows = [(1, prose(11, 3_000)), (1, prose(12, 40)), (None, prose(13, 40)), *odd_rows()]
+    packed = corpus_pipeline.pack(spark, frame(spark, rows), "unused")
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert_same_rows([(*row[:4], row.ids) for row in pieces], list(plain_pieces(rows, 2_048)))
+    checked_sequences(pieces, 2_048)
+    sequences = assemble_sequences(packed).orderBy("sequence_id").collect()
+    assert b"".join(row.ids for row in sequences) == b"".join(row.ids for row in pieces)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).isEmpty()
