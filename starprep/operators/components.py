@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starprep.limits import TASK_LINKS
 from starprep.operators.groups import split_by_size
 from starprep.operators.joins import lookup
+from starprep.operators.ordering import Running, with_running
 from starprep.runtime import materialize, materialize_counted, shuffle_partitions
 
 # Blocks are bundled so that an average bundle has this share of the links that a task may hold.
@@ -48,9 +49,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = _join_up_in_tasks(small, bundles)
     if large is None:
         return components
-    contracted = materialize(_contract_to_stars(large))
-    sizes = materialize(contracted.groupBy("component").agg(F.count("*").alias("size")))
-    return components.unionByName(lookup(contracted, sizes, ["component"], match_nulls=False))
+    labelled = _contract(large)
+    named = labelled.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    contracted = lookup(labelled, materialize(named), ["label"], match_nulls=False)
+    return components.unionByName(contracted.drop("label"))
 
 
 def with_clusters(df: DataFrame, key: str, links: DataFrame) -> DataFrame:
@@ -86,37 +90,46 @@ def _join_up_in_tasks(links: DataFrame, bundles: int) -> DataFrame:
     )
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star.
+def _contract(links: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``label`` that it shares with exactly its component, and store them.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The links never
-    grow in number, and a chain of n nodes takes about log n passes.
+    Each pass merges every node into a leader and keeps only the links between different leaders,
+    until one task can join up the rest. See Bögeholz et al., "In-database connected component
+    analysis" (2020). The links never grow in number, finished components drop out, and the other
+    nodes are expected to shrink by a quarter or more in each pass, however long their chains are.
     """
-
-    def lowest_neighbours(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-    ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
-    edges = materialize(links.select(*ends))
-    while True:
-        # Large star: move each link's lower end on to that node's own lowest neighbour.
-        lowest = lowest_neighbours(edges).withColumnRenamed("high", "low")
-        lowered = (
-            lookup(edges, lowest, ["low"], match_nulls=False)
-            .groupBy("high", F.coalesce("lowest", "low").alias("low"))
-            .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
+    edges, count = materialize_counted(links.select("one", "other"))
+    ends = F.least("one", "other"), F.greatest("one", "other")
+    merges = []
+    while count > TASK_LINKS.of(links):
+        led = materialize(_with_leaders(edges, count, seed=len(merges)))
+        merges.append(led.where("is_first").select(F.col("one").alias("node"), "leader"))
+        edges, count = materialize_counted(
+            led.groupBy(*ends)
+            .agg(F.max("leader").alias("one"), F.min("leader").alias("other"))
+            .select("one", "other")
+            .where(F.col("one") != F.col("other"))
+            .distinct()
         )
-        edges, moved = materialize_counted(lowered, where=F.col("moved"))
-
-        # Small star: link a node's other lower neighbours to its lowest one instead.
-        lowest = lowest_neighbours(edges)
-        siblings = (
-            lookup(edges, lowest, ["high"], match_nulls=False)
-            .where(F.col("low") != F.col("lowest"))
-            .select("low", "lowest")
-        )
-        siblings, joined = materialize_counted(siblings)
-        if not moved and not joined:
-            centres = lowest.select("lowest", "lowest").distinct()
-            return lowest.union(centres).toDF("node", "component")
-        edges = lowest.union(siblings).toDF("high", "low")
+    rest = _join_up_in_tasks(edges.withColumn("bundle", F.lit(0)), 1)
+    labels = materialize(rest.select("node", F.col("component").alias("label")))
+    for merged in reversed(merges):
+        found = lookup(merged, labels.toDF("leader", "label"), ["leader"], match_nulls=False)
+        labels = materialize(found.select("node", F.coalesce("label", "leader").alias("label")))
+    return labels
+
+
+def _with_leaders(edges: DataFrame, count: int, seed: int) -> DataFrame:
+    """Each link in both directions, with the ``leader`` of its end ``one``.
+
+    Of a node and its neighbours, the one with the least hash leads. One row per node ``is_first``.
+    """
+    both_ways = edges.union(edges.select("other", "one"))
+    ranked = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("one", "other")
+    ]
+    around = {"least": Running("min", F.least(*ranked), "all"), "place": Running("sum", F.lit(1))}
+    return with_running(both_ways, around, ["other"], ["one"], 2 * count).select(
+        "one", "other", F.col("least.node").alias("leader"), (F.col("place") == 1).alias("is_first")
+    )

@@ -7,19 +7,21 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import present
 from starprep.functions.text import comparable_name, normalize_text, rewrite
+from starprep.limits import GROUP_ROWS
 from starprep.listings import inputs, rules
 from starprep.listings.schema import ID
 from starprep.operators.components import link_equal, with_clusters
+from starprep.operators.groups import split_by_size
 from starprep.operators.joins import apply_aliases, lookup
-from starprep.operators.ordering import Running, with_running
+from starprep.operators.ordering import Ranges, Running, running_in_ranges, sampled_ranges
 from starprep.plans.cleaning import apply_row_rules, standardize_cities
 from starprep.plans.spellings import alias_suggestions
-from starprep.runtime import materialize, materialize_counted
+from starprep.runtime import materialize, materialize_counted, shuffle_partitions
 
 # What never differs between two listings of one property.
 PROPERTY = (
@@ -47,6 +49,21 @@ AREA_STEPS = 2
 _CLUES = (*TRAIT_WEIGHTS, "area", "price", "title", "file_number")
 _FILE_NUMBER = r"r[ée]f\.? *+([0-9]{4,}+)"
 
+# A comparison is made among the listings of a market that agree in the first of these sets of clues
+# in which all its matches agree. The empty set suits any comparison that no other does.
+_BLOCKINGS = (
+    ("file_number",),
+    ("district", "floor", "year"),
+    ("title", "price"),
+    ("area", "price"),
+    ("district", "year", "area"),
+    ("city", "rooms", "floor", "area"),
+    (),
+)
+# Blocks are bundled so that an average bundle has this share of the rows that a task may sort.
+_BUNDLE_SHARE = 0.05
+_CELL, _CELL_ORDER = ("cell", "market", "bundle"), ("value", ID)
+
 
 class Comparison(NamedTuple):
     """A way for two listings to match when one of them lacks all ``gaps``.
@@ -61,6 +78,12 @@ class Comparison(NamedTuple):
     tolerance: float = 0.0
     grid: int | None = None
 
+    @property
+    def blocking(self) -> tuple[str, ...]:
+        """The clues by which listings are brought together for this comparison."""
+        exact = {*self.equal, *([] if self.tolerance else [self.close])}
+        return next(clues for clues in _BLOCKINGS if exact.issuperset(clues))
+
 
 def comparisons() -> Iterator[Comparison]:
     """All ways to match. The less evidence a pair shares, the closer its numbers must be."""
@@ -157,20 +180,40 @@ def _bits(clues: Iterable[str]) -> int:
     return sum(1 << _CLUES.index(clue) for clue in set(clues))
 
 
-def _in_cells(described: DataFrame) -> DataFrame:
-    """Put each listing in one ``cell`` for every comparison for which it has the clues.
+def _in_blocks(described: DataFrame, bundles: int) -> DataFrame:
+    """Copy each listing once for every ``blocking`` for which it has the clues.
+
+    Copies that agree in those clues are a block, and get the same one of so many ``bundles``.
+    """
+    used = {one.blocking for one in comparisons()}
+    blocks = [
+        F.when(present(*clues) & F.lit(clues in used), F.xxhash64("market", *clues))
+        for clues in _BLOCKINGS
+    ]
+    numbers = F.array(*[F.pmod(block, F.lit(bundles)) for block in blocks])
+    copies = described.select("*", F.posexplode(numbers).alias("blocking", "bundle"))
+    return copies.where(present("bundle"))
+
+
+def _in_cells(blocks: DataFrame) -> DataFrame:
+    """Put each copy in one ``cell`` for every comparison of its blocking whose clues it has.
 
     An ``anchor`` lacks all that its comparison ignores, so it contradicts no one in its cell.
     """
     ways = [
-        {
-            "number": number,
-            "needed": _bits([*one.equal, one.close, *([] if one.grid is None else ["area"])]),
-            **one._replace(gaps=_bits(one.gaps), equal=_bits(one.equal))._asdict(),
-        }
-        for number, one in enumerate(comparisons())
+        [
+            {
+                "number": number,
+                "needed": _bits([*one.equal, one.close, *([] if one.grid is None else ["area"])]),
+                **one._replace(gaps=_bits(one.gaps), equal=_bits(one.equal))._asdict(),
+            }
+            for number, one in enumerate(comparisons())
+            if one.blocking == clues
+        ]
+        for clues in _BLOCKINGS
     ]
     way = "number int, needed int, gaps int, equal int, close string, tolerance double, grid int"
+    by_blocking = F.from_json(F.lit(json.dumps(ways)), f"array<array<struct<{way}>>>")
     lacking = sum(F.col(clue).isNull().cast("int") * _bits([clue]) for clue in _CLUES)
     metres = F.rint(F.exp("area"))
     step = F.when(metres <= 100, metres).otherwise(100 + F.rint(100 * F.ln(metres / 100)))
@@ -178,12 +221,13 @@ def _in_cells(described: DataFrame) -> DataFrame:
     in_grid = F.floor((F.col("step") + F.col("grid")) / (AREA_STEPS + 1))
     close = F.when(F.col("close") == "area", F.col("area")).otherwise(F.col("price"))
     return (
-        described.withColumns({"lacking": lacking, "step": step})
-        .select("*", F.inline(F.from_json(F.lit(json.dumps(ways)), f"array<struct<{way}>>")))
+        blocks.withColumns({"lacking": lacking, "step": step})
+        .select("*", F.inline(F.get(by_blocking, "blocking")))
         .where(F.col("lacking").bitwiseAND(F.col("needed")) == 0)
         .select(
             ID,
             "market",
+            "bundle",
             F.xxhash64("number", "market", *equal, in_grid).alias("cell"),
             (F.col("lacking").bitwiseAND(F.col("gaps")) == F.col("gaps")).alias("anchor"),
             close.alias("value"),
@@ -192,6 +236,32 @@ def _in_cells(described: DataFrame) -> DataFrame:
     )
 
 
+def _links(cells: DataFrame, ranges: Ranges | None = None) -> DataFrame:
+    """Link each listing to the nearest anchor on either side in its cell, if within tolerance."""
+    anchor = F.when(F.col("anchor"), F.struct(*_CELL_ORDER))
+    sides = {"below": Running("max", anchor, "before"), "above": Running("min", anchor, "after")}
+    return (
+        running_in_ranges(cells, sides, _CELL_ORDER, _CELL, ranges)
+        .withColumn("other", F.explode(F.array("below", "above")))
+        .where(F.abs(F.col("other.value") - F.col("value")) <= F.col("tolerance"))
+        .select(F.greatest(ID, F.col("other")[ID]), F.least(ID, F.col("other")[ID]), "market")
+    )
+
+
+def _links_in_tasks(blocks: DataFrame, tasks: int) -> DataFrame:
+    """`_links` of bundles that a task may sort. Their cells are made after the only shuffle."""
+    cell = Window.partitionBy(*_CELL)
+    can_match = (F.count("*").over(cell) > 1) & F.bool_or("anchor").over(cell)
+    cells = _in_cells(blocks.repartition(tasks, "bundle"))
+    return _links(cells.withColumn("can_match", can_match).where("can_match"))
+
+
+def _links_in_ranges(blocks: DataFrame) -> DataFrame:
+    """`_links` of bundles of any size. A crowded cell is spread over many tasks."""
+    cells, count = materialize_counted(_in_cells(blocks))
+    return _links(cells, sampled_ranges(cells, _CELL_ORDER, _CELL, count))
+
+
 def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     """Give each listing a ``cluster_id`` that it shares with its reposts, and a ``cluster_size``.
 
@@ -199,24 +269,17 @@ def match_listings(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     farther off but within tolerance is reached through that one, so the clusters are those that
     comparing all pairs would give. Whether two listings match depends on them alone, so further
     listings never split a cluster.
+
+    A listing is shuffled once per blocking, of which there are far fewer than comparisons.
     """
-    described = materialize(describe_properties(staged, aliases))
-    cells = _in_cells(described)
-    can_match = ((F.count("*") > 1) & F.bool_or("anchor")).alias("can_match")
-    promising = materialize(cells.groupBy("cell").agg(can_match).where("can_match"))
-    compared, count = materialize_counted(
-        lookup(cells, promising, ["cell"], match_nulls=False).where("can_match")
-    )
-    anchor = F.when(F.col("anchor"), F.struct("value", ID))
-    sides = {"below": Running("max", anchor, "before"), "above": Running("min", anchor, "after")}
-    links = (
-        with_running(compared, sides, ["value", ID], ["cell", "market"], count)
-        .withColumn("other", F.explode(F.array("below", "above")))
-        .where(F.abs(F.col("other.value") - F.col("value")) <= F.col("tolerance"))
-        .select(F.greatest(ID, F.col("other")[ID]), F.least(ID, F.col("other")[ID]), "market")
-        .distinct()
-    )
-    return with_clusters(described.select(ID), ID, links)
+    described, count = materialize_counted(describe_properties(staged, aliases))
+    portions = count * len(_BLOCKINGS) / GROUP_ROWS.of(described)
+    blocks = _in_blocks(described, 1 + int(portions / _BUNDLE_SHARE))
+    small, crowded = split_by_size(blocks, count * len(_BLOCKINGS), ["bundle"], GROUP_ROWS)
+    links = _links_in_tasks(small, max(int(portions), shuffle_partitions(staged.sparkSession)))
+    if crowded is not None:
+        links = links.union(_links_in_ranges(crowded))
+    return with_clusters(described.select(ID), ID, links.distinct())
 
 
 def match_reworded_reposts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            # `stage_totals` needs every stage, and Spark forgets skipped ones first.
+            "spark.ui.retainedStages": "1000000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _QUICK_JVM,
         },

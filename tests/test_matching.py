@@ -8,9 +8,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from starprep.limits import GROUP_ROWS
 from starprep.plans.anomalies import score_suspect_listings
 from starprep.plans.reposts import match_reworded_reposts
 from tests.datasets import ALIASES, write_folder
+from tests.support import settings, stage_totals
 
 FLAT = {
     "titre": "Bel appartement",
@@ -65,6 +67,25 @@ def test_a_flood_of_near_copies_is_one_cluster(spark, tmp_path):
     assert set(clusters(spark, tmp_path, listings).values()) == {"00000"}
 
 
+def test_a_listing_is_shuffled_a_few_times_and_not_once_per_comparison(spark, tmp_path):
+    listings = [
+        {"annonce_id": str(n), **FLAT, "etage": float(n), "prix": 1e6 + n, "surface": 50.0 + n}
+        for n in range(3000)
+    ]
+    with stage_totals(spark) as records:
+        found = clusters(spark, tmp_path, listings)
+    assert found == {name: name for name in found}
+    assert records["shuffled"] < 8 * len(listings)
+
+
+def test_crowded_blocks_give_the_same_clusters(spark, small_data, tmp_path):
+    listings = pq.read_table(f"{small_data}/annonces_staged.parquet").to_pylist()
+    listings += [{"annonce_id": f"crowd {n}", **FLAT, "prix": 1e6 * 1.05**n} for n in range(90)]
+    with settings(spark, {GROUP_ROWS.setting: 80}):
+        crowded = clusters(spark, tmp_path / "crowded", listings)
+    assert crowded == clusters(spark, tmp_path / "roomy", listings)
+
+
 def test_planted_reposts_are_found_with_few_false_matches(spark, medium_data, tmp_path):
     chance = random.Random(1)
     staged = pq.read_table(f"{medium_data}/annonces_staged.parquet").to_pylist()
