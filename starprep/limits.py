@@ -36,3 +36,6 @@ TRIM_VALUES = SizeLimit("spark.starprep.trimValues", 500_000)
 
 # Links up to which one task joins up clusters; larger sets of links iterate on Spark.
 TASK_LINKS = SizeLimit("spark.starprep.taskLinks", 200_000)
+
+# Changed rows up to which a load is only added to a keyed table; more may have it stored anew.
+PATCH_ROWS = SizeLimit("spark.starprep.patchRows", 50_000)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from typing import Literal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructType
 
 from starprep.listings import schema
@@ -42,9 +42,11 @@ class MergedTables:
 
     def star(self, *dimensions: Dimension) -> Star:
         """The fact, with each row's latest ``action``, and the given dimensions, by default all."""
-        fact = self.fact.read()
-        members = {one: self.dimensions[one].read() for one in dimensions or STAR.dimensions}
-        return Star(STAR, fact, members)
+        return Star(STAR, self.fact.read(), self.members(*dimensions))
+
+    def members(self, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
+        """The members of the given dimensions, by default of all."""
+        return {one: self.dimensions[one].read() for one in dimensions or STAR.dimensions}
 
     def note(self, layer: Layer) -> dict:
         """What was noted when a load took the layer over; nothing if none has it."""

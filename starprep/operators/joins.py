@@ -16,10 +16,14 @@ _PORTIONS_PER_PARTITION = 64
 _EXACT_TYPES = (IntegralType, StringType, DateType)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of the files behind ``table``; huge if it is unknown."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the files behind ``table`` are within the broadcast limit. Unknown sizes are not."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_BYTES.of(table)
+    return stored_bytes(table) <= BROADCAST_BYTES.of(table)
 
 
 def sized(part: DataFrame) -> DataFrame:

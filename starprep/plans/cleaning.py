@@ -6,7 +6,7 @@ every statistic sees the listings that the limits drop afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,14 +162,14 @@ class Cleaning:
             self._counts = impute.ValueCounts(self._prepared, rules.GROUP_FILLS, others)
             self._fitted = save(self._counts.fill_values(), warehouse.path(_FILL_VALUES))
 
-    def store_clean_table(self) -> DataFrame:
+    def store_clean_table(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """Fill gaps, apply the limits and replace the clean table. No listing is shuffled."""
         latest = F.date_from_unix_date(F.max("value").cast("int"))
         dated = F.coalesce(DATE, self._counts.histograms(DATE).agg(latest).scalar())
         with logged_step("cleaning: fill gaps and apply limits"):
             filled = fill_from_groups(self._prepared, self._fitted).withColumn(DATE, dated)
             plausible = filter_ranges(filled, rules.LIMITS).select(*FIELDS, DATE_ORDER)
-            return save(plausible, _clean_folder(self._warehouse))
+            return save(plausible, _clean_folder(self._warehouse), options)
 
     def report_outliers(self) -> None:
         """Store and log the outlier report of the filled listings, from the histograms alone."""

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from starprep.functions.columns import present
 from starprep.functions.derived import month_start
 from starprep.listings import inputs, merged, schema
 from starprep.listings.merged import FEED_ORDER, MergedTables
@@ -35,9 +34,10 @@ from starprep.listings.schema import (
 from starprep.listings.warehouse import Warehouse
 from starprep.operators.changes import pair_by_key
 from starprep.operators.dimensions import Star, build_fact, greatest_ids, number_members
-from starprep.operators.joins import lookup, match_keys
+from starprep.operators.joins import fits_broadcast, lookup, match_keys
 from starprep.operators.keys import require_primary_key
 from starprep.operators.rows import dedup_by_key, project
+from starprep.operators.sifting import sift_repeats, sifted_lookup
 from starprep.plans import cleaning
 from starprep.plans.features import with_features
 from starprep.plans.staging import type_numbers, with_id, without_id
@@ -49,7 +49,7 @@ from starprep.runtime import (
     scratch_scope,
 )
 from starprep.sources import tables
-from starprep.sources.versioned import ACTION, REMOVED, KeyedTable
+from starprep.sources.versioned import ACTION, INSERTED, KeyedTable
 
 _APPENDED = StructType([*schema.STAGED, *schema.columns(BooleanType(), "appended")])
 _SUMMARY_KEYS = ("month", "ville", "transaction")
@@ -130,30 +130,35 @@ def start_merged_staging(data_dir: str, warehouse: Warehouse) -> KeyedTable:
 def merge_feed(feed: DataFrame, table: KeyedTable, warehouse: Warehouse) -> None:
     """Let each listing's newest record replace its stored row, unless that is newer still.
 
-    The feed is reduced first, and is compared only with the stored rows that it names.
+    The feed is reduced first, and is compared only with the stored rows that it names. Of a
+    listing that is new and sent once, as most are, only the id is shuffled.
     """
-    newest = dedup_by_key(with_id(feed), [ID], [COLLECTED, ORDER], last=True)
+
+    def store_newest() -> DataFrame:
+        repeated, once = sift_repeats(with_id(feed), ID)
+        newest = dedup_by_key(repeated, [ID], [COLLECTED, ORDER], last=True).unionByName(once)
+        typed = type_numbers(newest).withColumn(FEED_ORDER, F.col(ORDER))
+        return materialize(typed, tables.COMPACT)
+
     age, details = F.struct(COLLECTED, FEED_ORDER), F.struct(*DETAILS)
     action = (
-        F.when(F.col("stored_age").isNull(), "inserted")
+        F.when(F.col("stored_age").isNull(), INSERTED)
         .when(details.eqNullSafe(F.col("stored_details")), "unchanged")
         .otherwise("updated")
     )
     is_correction = (age == F.col("stored_age")) & (F.col(ACTION) == "updated")
     with scratch_scope(warehouse.spark):
         quarantined, load = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.quarantine("staging", without_id(feed)),
-            lambda: materialize(type_numbers(newest).withColumn(FEED_ORDER, F.col(ORDER))),
+            warehouse.spark, lambda: warehouse.quarantine("staging", without_id(feed)), store_newest
         )
         stored = table.read(named_by=load)
         stored = stored.select(ID, age.alias("stored_age"), details.alias("stored_details"))
         changes = (
-            load.join(stored, ID, "left")
+            sifted_lookup(load, materialize(stored), ID)
             .withColumn(ACTION, action)
             .where(F.col("stored_age").isNull() | (age > F.col("stored_age")) | is_correction)
         )
-        counts = table.apply(changes, ("inserted", "updated"))
+        counts = table.apply(changes, (INSERTED, "updated"))
     warehouse.record("staging_merged", **counts, quarantined=quarantined)
 
 
@@ -218,19 +223,22 @@ def start_merged_star(data_dir: str, warehouse: Warehouse) -> MergedTables:
 
 
 def _keyed_facts(features: DataFrame, order: str, own: MergedTables) -> DataFrame:
-    """Store the members that enriched listings bring, then return their facts, checked and stored.
+    """Store the members that enriched listings bring, then return their facts, with checked keys.
 
     New ids lie above every id of the dimension and of the first facts, so no orphan gains a member
     by chance. Members precede the facts that use them, so a run that stopped can be repeated.
     """
-    spark, stored = own.spark, own.star().members
+    spark, stored = own.spark, own.members()
     reserved = own.note("star")["reserved_ids"]
     taken = greatest_ids(stored.values(), STAR.foreign_keys)
     after = {key: max(reserved[key], taken[key]) for key in taken}
     unseen = number_members(features, STAR.dimensions, order, stored, after)
     in_parallel(spark, *[partial(own.dimensions[one].add, rows) for one, rows in unseen.items()])
-    members = own.star().members
-    fact = materialize(project(build_fact(features, STAR, members), schema.FACT))
+    members = own.members()
+    fact = project(build_fact(features, STAR, members), schema.FACT)
+    # Looking up broadcast members again costs less than storing the facts.
+    if not all(map(fits_broadcast, members.values())):
+        fact = materialize(fact)
     Star(STAR, fact, members).require_keys()
     return fact
 
@@ -238,10 +246,10 @@ def _keyed_facts(features: DataFrame, order: str, own: MergedTables) -> DataFram
 def merge_features(features: DataFrame, own: MergedTables) -> Mapping[str, int]:
     """Let each enriched listing replace its fact or add one. Of stored facts only ids are read."""
     with scratch_scope(own.spark):
-        loaded = _keyed_facts(features, ORDER, own)
+        loaded = materialize(_keyed_facts(features, ORDER, own))
         known = own.fact.read(named_by=loaded).select(ID, F.lit("replaced").alias(ACTION))
-        changes = loaded.join(known, ID, "left").fillna({ACTION: "inserted"})
-        return own.fact.apply(changes, ("inserted", "replaced"))
+        changes = loaded.join(known, ID, "left").fillna({ACTION: INSERTED})
+        return own.fact.apply(changes, (INSERTED, "replaced"))
 
 
 def merge_into_star(
@@ -272,21 +280,11 @@ def follow_staging(
     spark, own = warehouse.spark, start_merged_star(warehouse.root, warehouse)
     if aliases_path:
         cleaning.keep_aliases(warehouse, aliases_path)
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), REMOVED)
-        .when(F.col("changed_fields") != "", "changed")
-    )
     with logged_step("cleaning and star"), scratch_scope(spark):
         staged, aliases = inputs.staged(spark, own.root), inputs.aliases(spark, own.root)
-        clean = cleaning.Cleaning(staged, aliases, warehouse).store_clean_table()
+        clean = cleaning.Cleaning(staged, aliases, warehouse).store_clean_table(tables.COMPACT)
         facts = _keyed_facts(with_features(clean, as_of_year), DATE_ORDER, own)
-        changes = (
-            pair_by_key(own.fact.read(), facts, ID, [*STAR.measures, *STAR.foreign_keys])
-            .select(ID, "new.*", action.alias(ACTION))
-            .where(present(ACTION))
-        )
-        counts = own.fact.apply(changes, ("inserted", "changed", REMOVED))
+        counts = own.fact.align_with(facts)
     warehouse.record("star_updated", **counts)
     return inputs.star(spark, warehouse.root)
 

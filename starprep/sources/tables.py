@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,10 @@ from starprep.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Parquet options for tables that every load writes again. Version 2 stores ids, places and times as
+# differences from the row before.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -22,9 +26,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def save(df: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder`` with ``df`` as Parquet, and return what is stored there."""
-    df.write.parquet(folder, mode="overwrite")
+def save(df: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace ``folder`` with ``df`` as Parquet, with any ``options``; return what is stored."""
+    df.write.options(**(options or {})).parquet(folder, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -8,23 +8,28 @@ earlier contents readable, and a step that is replayed changes nothing.
 from __future__ import annotations
 
 from bisect import bisect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starprep.operators.joins import match_keys
+from starprep.limits import PATCH_ROWS
+from starprep.operators.joins import fits_broadcast, sized, stored_bytes
 from starprep.operators.rows import dedup_by_key, project
-from starprep.runtime import observing
+from starprep.operators.sifting import sifted_match
+from starprep.runtime import materialize, observing, scratch_scope
 from starprep.sources import files
-from starprep.sources.tables import empty_frame
+from starprep.sources.tables import COMPACT, empty_frame
 
 Fold = Callable[[DataFrame], DataFrame]
 
 STEP = "step"
-ACTION, REMOVED = "action", "removed"
+ACTION = "action"
+INSERTED, CHANGED, REMOVED = "inserted", "changed", "removed"
 _CHANGED_IN = "changed_in"
+# Changes beyond this share of a table cost its readers more than storing it anew costs once.
+_PATCH_SHARE = 1 / 8
 
 
 def latest_by(keys: Sequence[str]) -> Fold:
@@ -52,12 +57,14 @@ class VersionedTable:
         schema: StructType,
         fold: Fold | None = None,
         fold_after: int = 32,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.fold = fold
         self.fold_after = fold_after
+        self.options = options or {}
 
     def read(self, before: int | None = None, initial: DataFrame | None = None) -> DataFrame:
         """The contents now, or ``before`` a step. Until the first step they are ``initial``."""
@@ -126,7 +133,8 @@ class VersionedTable:
         return files.join(self.folder, f"{STEP}={step}")
 
     def _write(self, rows: DataFrame, step: int, builds_on: int) -> None:
-        project(rows, self.schema).write.parquet(self._step_folder(step), mode="overwrite")
+        writer = project(rows, self.schema).write.options(**self.options)
+        writer.parquet(self._step_folder(step), mode="overwrite")
         files.write_text(self.spark, self._marker(step), f"{builds_on}\n")
 
 
@@ -134,7 +142,8 @@ class KeyedTable:
     """A versioned table with one row per ``key``, to which a load adds only the rows it changes.
 
     Reading sets aside the stored rows that later steps name. While the changes are few, their
-    keys are broadcast and no stored row is shuffled.
+    keys are broadcast and no stored row is shuffled. Once large loads have changed much of the
+    table it is stored anew, so that readers need not fold those changes again and again.
     """
 
     def __init__(
@@ -143,7 +152,7 @@ class KeyedTable:
         self.schema, self.key = schema, key
         marks = StructField(ACTION, StringType()), StructField(_CHANGED_IN, LongType())
         stored = StructType([*schema, *marks])
-        self.steps = VersionedTable(spark, folder, stored, self._latest, fold_after)
+        self.steps = VersionedTable(spark, folder, stored, self._latest, fold_after, COMPACT)
 
     def replace(self, rows: DataFrame) -> None:
         """Start anew with ``rows``."""
@@ -153,13 +162,41 @@ class KeyedTable:
         """Record at most one change per key, and return how many have each ``counted`` action.
 
         A change whose ``action`` is `REMOVED` removes its key's row; any other is the new row.
+        `INSERTED` is only for keys that the table lacks.
         """
         step = self.steps.next_step()
-        _, *counts = observing(
+        _, changed, *counts = observing(
             changes.withColumn(_CHANGED_IN, F.lit(step)),
             lambda rows: self.steps.add(rows, step),
-            *[F.count_if(F.col(ACTION) == action) for action in counted],
+            F.count("*"),
+            *_counts_of(counted),
         )
+        if changed > PATCH_ROWS.of(changes):
+            self._absorb_large_changes()
+        return dict(zip(counted, counts))
+
+    def align_with(self, rows: DataFrame) -> dict[str, int]:
+        """Make ``rows`` the contents, and return how many were inserted, changed and removed.
+
+        ``rows`` is unique by key and is read twice. To compare it with the table, only keys and
+        64-bit digests are shuffled. If much differs, the table starts anew as with `replace`.
+        """
+        counted = (INSERTED, CHANGED, REMOVED)
+        with scratch_scope(self.steps.spark):
+            if self.steps.rows_of(self.steps.live_steps()).isEmpty():
+                _, inserted = observing(rows, self.replace, F.count("*"))
+                return {INSERTED: inserted, CHANGED: 0, REMOVED: 0}
+            actions, keys, *counts = observing(
+                self._compared_with(project(rows, self.schema)),
+                lambda compared: materialize(compared.dropna(subset=ACTION), COMPACT),
+                F.count("*"),
+                *_counts_of(counted),
+            )
+            if sum(counts) > max(PATCH_ROWS.of(rows), keys * _PATCH_SHARE):
+                self.replace(rows)
+            else:
+                differing = sifted_match(rows, actions, self.key, "semi")
+                self.apply(actions.join(differing, self.key, "left"), counted)
         return dict(zip(counted, counts))
 
     def read(self, named_by: DataFrame | None = None) -> DataFrame:
@@ -167,24 +204,58 @@ class KeyedTable:
 
         ``action`` is that of the latest load, and null for the rows that it left alone.
         """
+        live = self.steps.live_steps()
+        if named_by is not None and not fits_broadcast(named_by.select(self.key)):
+            # Most keys of a large load are new, which shows from the keys alone.
+            held = self.steps.rows_of(live).select(self.key)
+            named_by = materialize(sifted_match(held, named_by, self.key, "semi"))
 
         def rows_of(steps: range) -> DataFrame:
             rows = self.steps.rows_of(steps)
-            return rows if named_by is None else match_keys(rows, named_by, self.key, "semi")
+            return rows if named_by is None else sifted_match(rows, named_by, self.key, "semi")
 
-        live = self.steps.live_steps()
         rows = rows_of(live[:1])
         if len(live) > 1:
-            untouched = match_keys(rows, self.steps.rows_of(live[1:]), self.key, "anti")
+            replacing = self.steps.rows_of(live[1:]).where(~F.col(ACTION).eqNullSafe(INSERTED))
+            untouched = sifted_match(rows, sized(replacing.select(self.key)), self.key, "anti")
             # One load changes a key at most once, so its changes need no shuffle to be folded.
             fold = self._latest if len(live) > 2 else _without_removals
             rows = untouched.unionByName(fold(rows_of(live[1:])))
         action = F.when(F.col(_CHANGED_IN) == live.stop - 1, F.col(ACTION))
         return rows.select(*self.schema.names, action.alias(ACTION))
 
+    def _compared_with(self, rows: DataFrame) -> DataFrame:
+        """Each key of the table or of ``rows``, with its ``action``; null if both rows agree."""
+        # A hash skips nulls, so it is also told which values are null.
+        digest = F.xxhash64(*self.schema.names, *[F.isnull(name) for name in self.schema.names])
+        old, new = F.max(F.when(~F.col("_new"), F.col("_digest"))), F.max_by("_digest", "_new")
+        action = (
+            F.when(old.isNull(), INSERTED)
+            .when(~F.bool_or("_new"), REMOVED)
+            .when(old != new, CHANGED)
+        )
+        before, after = [
+            side.select(self.key, digest.alias("_digest"), F.lit(is_new).alias("_new"))
+            for side, is_new in ((self.read(), False), (rows, True))
+        ]
+        # Keys are unique on each side, so aggregating before the shuffle would only fill memory.
+        return before.union(after).repartition(self.key).groupBy(self.key).agg(action.alias(ACTION))
+
+    def _absorb_large_changes(self) -> None:
+        """Store the table anew, with the latest actions, if its changes are a large share of it."""
+        live = self.steps.live_steps()
+        whole, changes = [stored_bytes(self.steps.rows_of(part)) for part in (live[:1], live[1:])]
+        if changes > whole * _PATCH_SHARE:
+            with scratch_scope(self.steps.spark):
+                self.steps.replace(self.read().withColumn(_CHANGED_IN, F.lit(live.stop)))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return _without_removals(latest_by([self.key])(rows))
 
 
+def _counts_of(actions: Sequence[str]) -> list[Column]:
+    return [F.count_if(F.col(ACTION) == action) for action in actions]
+
+
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(ACTION).eqNullSafe(REMOVED))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from starprep.cli import main
+from starprep.limits import BROADCAST_BYTES, PATCH_ROWS
 from starprep.listings import inputs
 from starprep.listings.schema import STAR
 from starprep.listings.warehouse import Warehouse
@@ -14,7 +15,7 @@ from starprep.plans.incremental_sql import FACTS_AFTER_LOADS_SQL
 from starprep.plans.refresh import refreshed_star
 from starprep.sources.versioned import KeyedTable
 from tests.datasets import write_folder
-from tests.support import assert_matches_sql, rows_of, stage_totals
+from tests.support import assert_matches_sql, plan_of, rows_of, settings, stage_totals
 
 FLAT = {"ville": "Fes", "type_bien": "Appartement", "transaction": "Vente"}
 
@@ -103,6 +104,38 @@ def test_a_small_load_neither_rewrites_nor_shuffles_the_stored_rows(spark, tmp_p
     assert 0 < records["written"] < 100 and records["shuffled"] < 100
 
 
+def test_large_loads_leave_tables_that_are_read_without_a_shuffle(spark, awkward_data):
+    warehouse, feed = Warehouse(spark), inputs.feed(spark, awkward_data)
+    incremental.start_merged_staging(awkward_data, warehouse)
+    with settings(spark, {PATCH_ROWS.setting: 5}):
+        for half in range(2):
+            load = feed.where(f"pmod(hash(row_ord), 2) = {half}")
+            star = incremental.refresh_with_load(load, warehouse, None, 2025)
+    assert "Exchange" not in plan_of(inputs.staged(spark, warehouse.root)) + plan_of(star.fact)
+    assert_matches_sql(star.flatten().drop(*STAR.foreign_keys), FACTS_AFTER_LOADS_SQL, awkward_data)
+    entries = warehouse.history("star_updated")
+    assert sum(entry["inserted"] - entry["removed"] for entry in entries) == star.fact.count()
+
+
+def test_a_load_too_large_to_broadcast_keeps_its_actions(spark, small_data):
+    expected = rows_of(incremental.upsert_staging(spark, small_data))
+    with settings(spark, {PATCH_ROWS.setting: 5, BROADCAST_BYTES.setting: 200}):
+        assert rows_of(incremental.upsert_staging(spark, small_data)) == expected
+
+
+@pytest.mark.parametrize("patch_rows", [1, 100])
+def test_aligning_a_table_notices_a_value_that_moved_into_a_null(spark, tmp_path, patch_rows):
+    columns = "id long, a long, b long"
+    old = spark.createDataFrame([(1, 5, None), (2, 5, None), (3, None, None)], columns)
+    new = [(1, 5, None), (2, None, 5), (4, None, None)]
+    table = KeyedTable(spark, str(tmp_path), old.schema, "id")
+    table.replace(old)
+    with settings(spark, {PATCH_ROWS.setting: patch_rows}):
+        counts = table.align_with(spark.createDataFrame(new, columns))
+    assert counts == {"inserted": 1, "changed": 1, "removed": 1}
+    assert rows_of(table.read().drop("action")) == new
+
+
 def test_untouched_listings_follow_the_statistics_of_later_loads(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "out")
     first = [record("A", 1, 1), record("B", 2, 1, nb_chambres=None), record("C", 3, 1, ville="x")]
