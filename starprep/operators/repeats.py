@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starprep.functions.columns import names_where, present
-from starprep.operators.joins import lookup
 from starprep.operators.rows import sort_prefix
+from starprep.operators.sifting import sift_repeats, sifted_lookup
 from starprep.runtime import materialize
 
 
@@ -23,16 +23,12 @@ def consolidate(df: DataFrame, key: str, columns: Sequence[str], order: str) ->
     Adds the number of ``records`` and the ``conflicts``: the columns with differing values.
     Rows without a key are left out.
     """
-    rows = _with_first_of_repeated(df.where(present(key)).select(key, *columns, order), key, order)
-    singles = rows.where(~present("_first")).select(
-        key, *columns, F.lit(1).alias("records"), F.lit("").alias("conflicts")
-    )
+    repeated, once = sift_repeats(df.where(present(key)).select(key, *columns, order), key)
+    singles = once.select(key, *columns, F.lit(1).alias("records"), F.lit("").alias("conflicts"))
     firsts = [F.min_by(name, F.when(present(name), F.col(order))).alias(name) for name in columns]
     conflicts = names_where({name: F.min(name) != F.max(name) for name in columns})
-    merged = (
-        rows.where(present("_first"))
-        .groupBy(sort_prefix([key]), key)
-        .agg(*firsts, F.count("*").alias("records"), conflicts.alias("conflicts"))
+    merged = repeated.groupBy(sort_prefix([key]), key).agg(
+        *firsts, F.count("*").alias("records"), conflicts.alias("conflicts")
     )
     return merged.select(*singles.columns).union(singles)
 
@@ -79,4 +75,4 @@ def _with_first_of_repeated(df: DataFrame, key: str, order: str) -> DataFrame:
         .agg(F.when(F.count("*") > 1, F.min(order)).alias("_first"))
         .where(present("_first"))
     )
-    return lookup(df, materialize(repeated), [key], match_nulls=False)
+    return sifted_lookup(df, materialize(repeated), key)

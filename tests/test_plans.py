@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starprep.learning import labels
 from starprep.learning.classifier import fit_classifier, with_probabilities
+from starprep.limits import BROADCAST_BYTES
 from starprep.listings import inputs, schema
 from starprep.listings.warehouse import Warehouse
 from starprep.operators import ordering, quantiles
@@ -16,7 +17,7 @@ from starprep.plans import cleaning, exploration, market, quality, repairs, stag
 from starprep.plans.features import with_features
 from starprep.runtime import scratch_folder
 from tests.datasets import write_folder
-from tests.support import plan_of, stage_totals
+from tests.support import plan_of, rows_of, settings, stage_totals
 
 
 def shuffles(df) -> list[str]:
@@ -82,6 +83,18 @@ def test_records_are_aggregated_before_their_first_shuffle(spark, small_data, jo
     assert "partial_" in below_first_shuffle.splitlines()[1]
 
 
+@pytest.mark.parametrize("job", [quality.load_audit, repairs.consolidate_repeats])
+def test_single_records_are_not_shuffled_when_repeats_exceed_a_broadcast(spark, tmp_path, job):
+    feed = [{"annonce_id": str(n % 19_500), "row_ord": n, "prix": str(n)} for n in range(20_000)]
+    data_dir = write_folder(tmp_path, {inputs.FEED: feed})
+    tight = {BROADCAST_BYTES.setting: 2_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, tight), stage_totals(spark) as records:
+        found = rows_of(job(spark, data_dir))
+    assert found == rows_of(job(spark, data_dir))
+    # Every id is shuffled once, to be counted.
+    assert records["shuffled"] < 1.3 * len(feed)
+
+
 def test_a_classifier_scores_without_a_shuffle(spark, small_data):
     listings = labels.with_title_tokens(inputs.clean(spark, small_data))
     model = fit_classifier(listings.where("type_bien = 'Villa'"), "type_bien", ["Villa", "Riad"])
