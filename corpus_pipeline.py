@@ -21,6 +21,7 @@ from starprep.llm.jaccard import drop_near_duplicates
 from starprep.llm.pii import redacted
 from starprep.llm.quality_rules import Cascade
 from starprep.llm.queries import packed_tokens
+from starprep.llm.storage import store
 from starprep.runtime import build_session, logged_step, materialize_outcome, scratch_scope
 from starprep.sources import files
 
@@ -51,7 +52,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays. A null text stays null, and has a null length.
     """
-    docs = docs.withColumn("text", redacted(F.col("text")))
+    # Stored here, because whoever writes the result would send the texts in far larger batches.
+    docs = store(docs.withColumn("text", redacted(F.col("text"))), {"compression": "zstd"})
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

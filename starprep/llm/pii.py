@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starprep.llm.blocks import Columns, map_texts
+from starprep.llm.blocks import SLICE_BYTES, Columns, map_texts, regroup, release_memory
 from starprep.llm.corpus import id_and_text
 from starprep.llm.pii_bounds import (
     CUE_CHARS,
@@ -76,7 +76,7 @@ class Tagger:
                 found.add(Span(KINDS[label - 1], tokens[first].start(), tokens[end - 1].end()))
         return {span: span in base for span in sorted(found, key=in_reading_order)}
 
-    def tag(self, texts: pa.Array) -> list[dict[Span, bool]]:
+    def tag(self, texts: pa.Array | pa.ChunkedArray) -> list[dict[Span, bool]]:
         """`spans` for many texts. No span crosses a line, so they are read as the lines of one."""
         parts = texts.fill_null("").to_pylist()
         begins = [0, *accumulate(len(part) + 1 for part in parts)]
@@ -118,19 +118,27 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
         return {"doc_id": block["doc_id"], "spans": spans}
 
     span = "kind string, start bigint, end bigint, base boolean"
-    return map_texts(id_and_text(docs), tag, f"doc_id bigint, spans array<struct<{span}>>")
+    schema = f"doc_id bigint, spans array<struct<{span}>>"
+    return map_texts(id_and_text(docs), tag, schema, SLICE_BYTES)
 
 
 def redacted(text: Column, tagger: Tagger | None = None) -> Column:
     """``text`` with each span replaced by its kind, such as ``[EMAIL]``.
 
     Spans that overlap become one, named after the first. All other text stays, as does null.
+    Texts are taken whole, but only a slice of each batch at a time.
     """
     tagger = tagger or default_tagger()
 
-    def redact(texts: pa.Array) -> pa.Array:
+    def redact_slice(texts: pa.ChunkedArray) -> pa.Array:
         return pa.array(map(_replace, texts.to_pylist(), tagger.tag(texts)), pa.string())
 
+    def redact(texts: pa.Array) -> pa.Array:
+        slices = regroup([pa.record_batch({"text": texts})], SLICE_BYTES)
+        parts = [redact_slice(part["text"]) for part in slices]
+        release_memory()
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
     return F.arrow_udf(redact, "string")(text.cast("string"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -103,14 +103,23 @@ class ScoreBounds:
                 np.maximum(best, segmenter.score([f"shape {shape}", f"outline {shape}"]), out=best)
         self._forms = (forms + self._digits[0] + self._gains[:, None]).astype(np.float32)
         this_long_or_longer = np.maximum.accumulate(self._forms[::-1])[::-1]
-        self._ceilings = this_long_or_longer + self._lengths.max(0) + self._after.weights.max(0)
+        self._ceilings = this_long_or_longer + self._lengths.max(0) + self._after.highest
+
+    def __getstate__(self) -> dict[str, object]:
+        return {name: value for name, value in vars(self).items() if name != "_alphabet"}
+
+    @cached_property
+    def _alphabet(self) -> _Alphabet:
+        """Built by each task for itself, so that a worker does not keep it for later jobs."""
+        return _Alphabet()
 
     def contenders(self, text: str, base: Iterable[Span]) -> Iterator[tuple[int, int]]:
         """The start and end of every run that may be on a best path, in ascending order."""
         matches = np.sort([sys.maxsize, *(_place_keys(start, end) for _, start, end in base)])
         for begin in range(0, len(text), _WINDOW):
             left, found = max(begin - _MARGIN, 0), []
-            tokens = _Tokens(_PADDING + text[left : begin + _WINDOW + _MARGIN] + _PADDING)
+            window = text[left : begin + _WINDOW + _MARGIN]
+            tokens = _Tokens(_PADDING + window + _PADDING, self._alphabet)
             for first, last, scores in self._roughly_bounded(tokens):
                 places = np.stack([tokens.starts[first], tokens.ends[last]]) + left - len(_PADDING)
                 keys = _place_keys(*places)
@@ -170,7 +179,9 @@ class _Family:
             numbers[_hash(alias)] = segmenter.numbers.get(prefix + value, 0)
         keys = sorted(numbers)
         self._keys = np.array(keys, np.uint64)
-        self.weights = segmenter.weights[[*map(numbers.get, keys), 0]].astype(np.float32)
+        self._numbers = np.array([*map(numbers.get, keys), 0], np.int32)
+        self._weights = segmenter.weights
+        self.highest = self._weights[self._numbers].max(0).astype(np.float32)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         unknown = len(self._keys)
@@ -180,29 +191,28 @@ class _Family:
         else:
             rows = np.searchsorted(self._keys, keys)
             rows[self._keys.take(rows, mode="clip") != keys] = unknown
-        return self.weights.take(rows, 0)
+        return self._weights.take(self._numbers.take(rows), 0).astype(np.float32)
 
 
 class _Joined:
     """The hashes of runs of strings, from their own, their sizes and the blanks before them."""
 
-    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, blanks: np.ndarray):
-        self._offsets = np.cumsum(sizes + blanks) - sizes
+    def __init__(self, hashes: np.ndarray, sizes: np.ndarray, blanks: np.ndarray, table: _Alphabet):
+        self._offsets, self._table = np.cumsum(sizes + blanks) - sizes, table
         blank = np.uint64(_hash(" ") * pow(_BASE, -1, _MODULUS) % _MODULUS)
-        powers = _alphabet().powers[self._offsets]
+        powers = table.powers[self._offsets]
         self._through = ((hashes + blanks * blank) * powers).cumsum()
         self._before = self._through - hashes * powers
 
     def of(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        shift = _alphabet().inverse_powers[self._offsets[first]]
+        shift = self._table.inverse_powers[self._offsets[first]]
         return (self._through[last] - self._before[first]) * shift
 
 
 class _Tokens:
     """The tokens of a padded text, with what it takes to hash the features of any run."""
 
-    def __init__(self, text: str):
-        table = _alphabet()
+    def __init__(self, text: str, table: _Alphabet):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.intp)
         alnum, visible = table.alnum.take(codes), table.visible.take(codes)
         apart = ~(alnum[1:] & alnum[:-1])
@@ -228,7 +238,7 @@ class _Tokens:
 
         self.before = edge(codes[starts - 1], codes[starts - 2])
         self.after = edge(codes[ends], codes[ends + 1])
-        self.cues = list(self._cue_hashes(codes))
+        self.cues = list(self._cue_hashes(codes, table))
 
         is_sign = ~alnum[starts]
         cases = np.where(capitals > 0, ord("W"), ord("w"))
@@ -244,11 +254,11 @@ class _Tokens:
         coded = np.unique(np.searchsorted(ends, numerals, "right"))
         for n in coded.tolist():
             token = text[starts[n] : ends[n]]
-            shapes[n], shape_sizes[n], outlines[n], outline_sizes[n] = _hashed(shape_of(token))
+            shapes[n], shape_sizes[n], outlines[n], outline_sizes[n] = table.hashed(shape_of(token))
             digits[n] = len(digits_of(token))
         previous = codes[starts - 1]
-        self.shapes = _Joined(shapes, shape_sizes, previous == ord(" "))
-        self.outlines = _Joined(outlines, outline_sizes, previous == ord(" "))
+        self.shapes = _Joined(shapes, shape_sizes, previous == ord(" "), table)
+        self.outlines = _Joined(outlines, outline_sizes, previous == ord(" "), table)
 
         bracketed = (previous == ord("[")) | (previous == ord("("))
         at_signs = (initials == ord("@")) | (bracketed & (shapes == np.uint64(_hash("at"))))
@@ -267,8 +277,7 @@ class _Tokens:
         short = self.ends[last] - self.starts[first] <= ENTITY_CHARS
         return short & (self._lines[first] == self._lines[last])
 
-    def _cue_hashes(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        table = _alphabet()
+    def _cue_hashes(self, codes: np.ndarray, table: _Alphabet) -> Iterator[np.ndarray]:
         letters = table.letter.take(codes)
         turns = np.flatnonzero(letters[1:] != letters[:-1])
         # A word lies after one turn up to the next; empty ones stand before the first.
@@ -300,11 +309,7 @@ class _Alphabet:
         exponents = np.arange(2 * (_WINDOW + 2 * (_MARGIN + len(_PADDING))), dtype=np.uint64)
         self.powers = np.uint64(_BASE) ** exponents
         self.inverse_powers = np.uint64(pow(_BASE, -1, _MODULUS)) ** exponents
-
-
-@cache
-def _alphabet() -> _Alphabet:
-    return _Alphabet()
+        self.hashed = cache(_hashed)
 
 
 def _hash(text: str) -> int:
@@ -314,7 +319,6 @@ def _hash(text: str) -> int:
     return total
 
 
-@cache
 def _hashed(shape: str) -> tuple[int, int, int, int]:
     """The hash and size of one token's shape, and those of its outline."""
     return _hash(shape), len(shape), _hash(outline_of(shape)), len(outline_of(shape))

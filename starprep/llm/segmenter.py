@@ -7,12 +7,17 @@ Cohen, "Semi-Markov Conditional Random Fields for Information Extraction" (2004)
 
 from __future__ import annotations
 
+import pickle
 import random
-from collections.abc import Iterable, Mapping, Sequence
+import zlib
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 # The label of a single token that belongs to no entity. Entity labels count from 1.
 OUTSIDE = 0
@@ -35,6 +40,40 @@ class Lattice(NamedTuple):
     segments: Sequence[Segment]
 
 
+class _FeatureNumbers(Mapping[str, int]):
+    """The number of each feature, found by a 64-bit hash of its name.
+
+    Every worker holds the model, and a dict of the names would take more room than the weights.
+    """
+
+    def __init__(self, names: Sequence[str], numbers: np.ndarray):
+        hashes = np.fromiter(map(_name_hash, names), np.uint64)
+        order = np.argsort(hashes)
+        self._hashes, self._numbers = array("Q", hashes[order]), array("i", numbers[order])
+        self._names = zlib.compress(pickle.dumps(names))
+
+    def get(self, name: str, default: int | None = None) -> int | None:
+        key = _name_hash(name)
+        place = bisect_left(self._hashes, key)
+        is_known = place < len(self._hashes) and self._hashes[place] == key
+        return self._numbers[place] if is_known else default
+
+    def __getitem__(self, name: str) -> int:
+        if (number := self.get(name)) is None:
+            raise KeyError(name)
+        return number
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(pickle.loads(zlib.decompress(self._names)))
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+
+def _name_hash(name: str) -> int:
+    return xxhash.xxh3_64_intdigest(name.encode("utf-8", "surrogatepass"))
+
+
 class _Indexed:
     """A lattice as arrays. Feature 0 stands for all unknown ones, and keeps its weights of 0."""
 
@@ -95,7 +134,14 @@ class Segmenter:
                 transition_squares += by_transition**2
                 model.weights[touched] += rate * by_feature / np.sqrt(weight_squares[touched])
                 model.transitions[...] += rate * by_transition / np.sqrt(transition_squares)
-        return model
+        del cases, weight_squares
+        return model._compacted()
+
+    def _compacted(self) -> Segmenter:
+        """The same scores from less memory. Features with equal weights share a row of them."""
+        rows, places = np.unique(self.weights[1:], axis=0, return_inverse=True)
+        numbers = _FeatureNumbers(list(self.numbers), places.ravel() + 1)
+        return Segmenter(numbers, np.vstack([self.weights[:1], rows]), self.transitions)
 
     def score(self, features: Sequence[str]) -> np.ndarray:
         """What the features add up to under each entity label."""

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starprep.llm.blocks import Columns, map_texts, pack
+from starprep.llm.blocks import SLICE_BYTES, Columns, map_texts, pack
 from starprep.llm.corpus import id_and_text
 from starprep.llm.words import boundaries, enumerate_runs
 
@@ -80,7 +80,7 @@ def token_pieces(
         }
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(id_and_text(docs), cut, schema)
+    return map_texts(id_and_text(docs), cut, schema, SLICE_BYTES)
 
 
 def _faster_encoder(definition: dict) -> tiktoken.Encoding | None:

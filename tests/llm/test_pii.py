@@ -3,6 +3,8 @@
 Every address, number, key and name here is made up for the test.
 """
 
+import pickle
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -164,3 +166,32 @@ def test_the_job_keeps_every_base_span_and_leaves_plain_prose_alone(spark, mediu
 def test_a_line_that_is_one_long_stretch_is_decoded_whole(text):
     found = default_tagger().spans(f"{text} a@example.org")
     assert ("email", len(text) + 1, len(text) + 14) in found
+
+
+def test_a_used_tagger_is_small_in_a_worker_and_finds_the_same():
+    text = "\n".join(text for text, _ in made_up_examples(50, seed=3))
+    expected, sent = default_tagger().spans(text), pickle.dumps(default_tagger())
+    tracemalloc.start()
+    try:
+        received = pickle.loads(sent)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(sent) + peak < 50 << 20
+    assert expected and received.spans(text) == expected
+
+
+def test_redaction_takes_a_large_batch_in_slices_and_a_long_text_whole(spark):
+    class Frugal(Tagger):
+        def spans(self, text):
+            if len(text) > 3 << 20:
+                raise MemoryError(f"{len(text)} characters at once")
+            return super().spans(text)
+
+    def rows(address):
+        blanks = [4_000] * 500 + [1_500_000, None] + [4_000] * 500
+        return [(n, size and f"😀 {' ' * size}to {address}") for n, size in enumerate(blanks)]
+
+    docs = frame(spark, rows("a@example.org")).coalesce(1)
+    found = docs.select("doc_id", redacted(F.col("text"), Frugal(default_tagger().segmenter)))
+    assert rows_of(found) == rows("[EMAIL]")

@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_redaction_keeps_odd_rows_as_they_are(spark):
     assert rows_of(corpus_pipeline.redact(spark, docs, "unused")) == rows_of(docs)
 
 
+def test_redaction_gets_small_batches_whoever_reads_its_result(spark, monkeypatch):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([str(texts.nbytes)] * len(texts))
+
+    monkeypatch.setattr(corpus_pipeline, "redacted", F.arrow_udf(batch_bytes, "string"))
+    text = F.rpad(F.col("id").cast("string"), 4_000, "x").alias("text")
+    docs = spark.range(3_000, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    sizes = [int(row.text) for row in corpus_pipeline.redact(spark, docs, "unused").collect()]
+    assert len(sizes) == 3_000 and max(sizes) < 3 << 20
+
+
 def test_the_command_line_runs_a_single_job(spark, tmp_path):
     data_dir = data_folder(spark, tmp_path, [(1, "Released under the MIT License.")])
     main(["license_scan", "--input", data_dir, "--output", str(tmp_path / "out")])
